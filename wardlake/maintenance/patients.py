@@ -57,7 +57,7 @@ def patient_upsert(spark: SparkSession, source: Source, output: str | None = Non
         }
 
     store.run_step("upsert", db.fingerprint(["patient", "change_request"]), build)
-    return store["upserted"]
+    return store["upserted"].drop("created_at")
 
 
 def _contact_versions(db: Tables) -> DataFrame:
