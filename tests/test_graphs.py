@@ -7,7 +7,6 @@ from datetime import date
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from tests.brute_force import folded
 from tests.support import assert_same_rows, expected, read_tables, rows_of, tuples_of

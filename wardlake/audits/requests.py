@@ -18,20 +18,26 @@ def audit_types(spark: SparkSession, source: Source) -> DataFrame:
     All tables are handled in one pass, and only the findings are shuffled, to drop redeliveries.
     """
     requests = parsed_requests(open_tables(spark, source)["change_request"], ["INSERT", "UPDATE"], once=False)
-    parsed = F.col("literals").isNotNull()
-    cells = requests.select("*", F.inline_outer(F.when(parsed, declared_fields()))).withColumn(
-        "raw_value", F.when(parsed, literal_of(F.col("literals"), F.col("column_name"))).otherwise(F.col("payload"))
+    names, index = F.col("literals.names"), F.col("index")
+    malformed = F.isnull("literals")
+    cells = (
+        requests.select("*", F.posexplode_outer(names).alias("index", "column_name"))
+        .where(malformed | (F.array_position(names, F.col("column_name")) == index + 1))
+        .select(
+            "request_id",
+            "target_table",
+            F.nvl("column_name", F.lit("payload")).alias("column_name"),
+            F.when(malformed, F.col("payload")).otherwise(F.get("literals.texts", index)).alias("raw_value"),
+            malformed.alias("malformed"),
+        )
+        .join(declared_fields(spark), ["target_table", "column_name"], "left")
     )
-    fault = F.when(~parsed, "MALFORMED")
+    fault = F.when(F.col("malformed"), "MALFORMED")
     for dtype in dict.fromkeys(field.dtype for name in STORED_TABLES for field in TABLES[name].value_fields):
         found = literal_fault(F.col("raw_value"), dtype, F.col("max_length"))
         fault = fault.when(F.col("type_name") == dtype.simpleString(), found)
-    return (
-        cells.withColumns({"fault": fault, "column_name": F.coalesce("column_name", F.lit("payload"))})
-        .where(F.col("fault").isNotNull())
-        .select("request_id", "target_table", "column_name", "fault", "raw_value")
-        .distinct()
-    )
+    findings = cells.select("request_id", "target_table", "column_name", fault.alias("fault"), "raw_value")
+    return findings.where(F.isnotnull("fault")).distinct()
 
 
 def audit_code_prefix(spark: SparkSession, source: Source) -> DataFrame:

@@ -36,8 +36,10 @@ def payload_literals(payload: Column) -> Column:
     the first value, so the payload is parsed inside an array that must close with the payload's own
     hash. Bare numbers are quoted first, or they would come back in floating-point notation.
     """
+    has_numbers = payload.rlike(r'"\s*:\s*-?\d')
+    quoted = F.when(has_numbers, F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"')).otherwise(payload)
     seal = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit("["), F.regexp_replace(payload, _BARE_NUMBER, '$1"$2"'), F.lit(',{"seal":'), seal, F.lit("}]"))
+    wrapped = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
 
     def members(objects: Column) -> Column:
         body = F.get(objects, 0)

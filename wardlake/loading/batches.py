@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlake.audits.rows import broken_checks, missing_values
 from wardlake.functions import labels_where
 from wardlake.loading.rows import number_requests
-from wardlake.operators import flag_matches, lookup, union_all
+from wardlake.operators import flag_matches, lookup, narrowed, union_all
 from wardlake.schema import STORED_TABLES, TABLES, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, next_snapshot, open_tables
@@ -32,11 +32,12 @@ def _with_key_faults(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> Dat
     sound = F.size("faults") == 0
     judged, clashes = rows, {}
     for index, key in enumerate(spec.supplied_keys):
-        values = {f"_key_{column}": spec[column].comparable() for column in key}
-        claims = union_all([stored.select(*key), rows.where(sound).select(*key, "request_id")]).withColumns(values)
+        values = spec.comparable(key)
+        requested = rows.where(sound).withColumns(values).select(*values, "request_id")
+        claims = union_all([narrowed(stored.withColumns(values).select(*values), requested, list(values)), requested])
         first_claim = F.when(F.every(F.isnotnull("request_id")), F.min("request_id"))
         free = claims.groupBy(*values).agg(first_claim.alias(f"_first_{index}")).dropna()
-        judged = lookup(judged.withColumns(values), free, list(values), "left", keys_like=rows.withColumns(values))
+        judged = lookup(judged.withColumns(values), free, list(values), "left", keys_like=requested)
         clashes[f"{', '.join(key)} is taken"] = ~F.col("request_id").eqNullSafe(F.col(f"_first_{index}"))
     return judged.withColumn("faults", F.when(sound, labels_where(clashes)).otherwise(F.col("faults"))).select(rows.columns)
 

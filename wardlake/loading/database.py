@@ -10,7 +10,7 @@ from wardlake.loading.insurance import derive_plans
 from wardlake.operators import count_rows, flag_matches, lookup, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
-from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
+from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables
 
 OUTCOMES = ("INVALID", "ORPHANED", "DUPLICATE", "LOADED")
 
@@ -29,7 +29,12 @@ def _invalid_reason(spec: TableSpec) -> Column:
     )
 
 
-def _with_orphan_reason(rows: DataFrame, references: Iterable[ForeignKey], parents: Tables, raw: DataFrame) -> DataFrame:
+def _references(spec: TableSpec) -> list[ForeignKey]:
+    """The references that raw rows can break. Plans are derived from coverages, so that one always holds."""
+    return [key for key in spec.foreign_keys if key.parent in RAW_TABLES]
+
+
+def _mark_orphans(rows: DataFrame, references: Iterable[ForeignKey], parents: Tables, raw: DataFrame) -> DataFrame:
     """Add ``orphaned``, which names the first reference whose parent is not among ``parents``."""
     flagged, dangling = rows, {}
     for key in references:
@@ -38,54 +43,64 @@ def _with_orphan_reason(rows: DataFrame, references: Iterable[ForeignKey], paren
     return flagged.select(*rows.columns, _first_label(dangling).alias("orphaned"))
 
 
-def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """The table's rows with an ``outcome``, a ``reason`` unless loaded, and their number of ``copies``.
+def _with_rival(rows: DataFrame, raw: DataFrame, spec: TableSpec, key: tuple[str, ...], parents: Tables) -> DataFrame:
+    """Add ``_rival`` where several valid rows with loaded parents hold the key: their lowest first column."""
+    # A reference inside the key orphans all holders of that key alike, so it need not be followed here.
+    outside = [reference for reference in _references(spec) if reference.column not in key]
+    values = spec.comparable(key)
+    contested = (
+        _mark_orphans(raw, outside, parents, raw)
+        .where("invalid IS NULL AND orphaned IS NULL")
+        .withColumns(values)
+        .groupBy(*values)
+        .agg(F.when(F.count("*") > 1, F.min(spec.columns[0])).alias("_rival"))
+        .where(F.isnotnull("_rival"))
+    )
+    return lookup(rows.withColumns(values), materialize(contested), list(values), "left")
 
-    A row that breaks a rule of its own is INVALID, and one that refers to no row of ``parents`` is
-    ORPHANED. The others contend for their keys. With own ids, the lowest id keeps a unique key.
-    Without, there is no telling which version of a row is right, so all are DUPLICATE unless they are
-    identical, in which case one loads. Identical rows travel as one row with a count.
-    """
-    references = [key for key in spec.foreign_keys if key.parent in parents]
-    rows = raw.withColumn("copies", F.lit(1).cast("bigint")) if spec.own_id else raw.groupBy(spec.columns).count()
-    rows = rows.toDF(*spec.columns, "copies").withColumn("invalid", _invalid_reason(spec))
-    judged, clashes = _with_orphan_reason(rows, references, parents, raw), {}
-
-    for index, key in enumerate(spec.supplied_keys):
-        # A reference inside the key orphans all rows with that key alike, so it need not be followed here.
-        outside = [reference for reference in references if reference.column not in key]
-        contenders = _with_orphan_reason(rows, outside, parents, raw).where("invalid IS NULL AND orphaned IS NULL")
-        values = {f"_key_{column}": spec[column].comparable() for column in key}
-        contested = (
-            contenders.withColumns(values)
-            .groupBy(*values)
-            .agg(F.count("*").alias("_rivals"), F.min(spec.columns[0]).alias(f"_lowest_{index}"))
-            .where("_rivals > 1")
-            .drop("_rivals")
-        )
-        judged = lookup(judged.withColumns(values), contested, list(values), "left", keys_like=raw.withColumns(values))
-        lowest = F.col(f"_lowest_{index}")
-        clashes[f"{', '.join(key)} is repeated"] = lowest < F.col(spec.own_id) if spec.own_id else lowest.isNotNull()
-
-    judged = judged.withColumn("duplicate", _first_label(clashes))
-    outcome = F.coalesce(_first_label({name: F.isnotnull(name.lower()) for name in OUTCOMES[:-1]}), F.lit("LOADED"))
-    reason = F.coalesce("invalid", "orphaned", "duplicate")
-    return judged.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
+
+def _mark_later_ids(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """In a table with own ids, the lowest id keeps a unique key and every other holder is a ``duplicate``."""
+    rows = raw.selectExpr("*", "1L AS copies", "string(NULL) AS duplicate")
+    for key in spec.unique:
+        clash = F.when(F.col("_rival") < F.col(spec.own_id), f"{', '.join(key)} belongs to a lower id")
+        marked = _with_rival(rows, raw, spec, key, parents).withColumn("duplicate", F.coalesce("duplicate", clash))
+        rows = marked.select(rows.columns)
+    return rows
 
 
-def _set_extra_copies_apart(judged: DataFrame, spec: TableSpec) -> DataFrame:
-    """Of a loaded row that came several times, keep one copy and make the others duplicates."""
+def _mark_versions(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """Without own ids nothing tells which version of a row is right, so all holders of a key are ``duplicate``.
+
+    Only if they are all identical does one load. Identical rows travel as one row with a count of ``copies``.
+    """
+    key = list(spec.comparable(spec.natural_key))
+    rows = _with_rival(raw, raw, spec, spec.natural_key, parents)
+    is_contested = F.isnotnull("_rival") & F.isnull("invalid")
+    versions = materialize(rows.where(is_contested).groupBy(*key, *spec.columns).agg(F.count("*").alias("times")))
     verdicts = """
-        CASE WHEN outcome = 'LOADED' AND copies > 1
-             THEN array(struct(outcome, reason, 1L AS copies),
-                        struct('DUPLICATE' AS outcome, 'copy of a loaded row' AS reason, copies - 1 AS copies))
-             ELSE array(struct(outcome, reason, copies)) END
+        stack(2,
+              NULL, if(versions = 1, 1L, 0L),
+              if(versions = 1, 'copy of a loaded row', 'key has several versions'), times - if(versions = 1, 1, 0))
+        AS (duplicate, copies)
     """
-    return judged if spec.own_id else judged.select(*spec.columns, F.inline(F.expr(verdicts)))
+    counted = lookup(versions, versions.groupBy(key).agg(F.count("*").alias("versions")), key)
+    uncontested = rows.where(~is_contested).selectExpr(*raw.columns, "1L AS copies")
+    return union_all([uncontested, counted.selectExpr(*spec.columns, verdicts).where("copies > 0")])
+
 
+def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """The table's rows with an ``outcome``, a ``reason`` unless loaded, and their number of ``copies``.
 
-def _parents_of(name: str) -> list[str]:
-    return [key.parent for key in TABLES[name].foreign_keys if key.parent in RAW_TABLES]
+    A row that breaks a rule of its own is INVALID. One that refers to no row of ``parents`` is ORPHANED.
+    Of the others, one that cannot keep its key is a DUPLICATE, and the rest are LOADED.
+    """
+    raw = raw.select(*spec.columns, _invalid_reason(spec).alias("invalid"))
+    mark_duplicates = _mark_later_ids if spec.own_id else _mark_versions
+    judged = _mark_orphans(mark_duplicates(raw, spec, parents), _references(spec), parents, raw)
+    outcome = F.coalesce(_first_label({name: F.isnotnull(name.lower()) for name in OUTCOMES[:-1]}), F.lit("LOADED"))
+    reason = F.coalesce("invalid", "orphaned", "duplicate")
+    return judged.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
 
 
 def build_database(db: Tables, store: Store) -> None:
@@ -101,15 +116,15 @@ def build_database(db: Tables, store: Store) -> None:
         if name == "insurance_plan":
             plans = derive_plans(store["staged.insurance_coverage"]).select(spec.columns)
             return {f"staged.{name}": store.write(name, plans)}
-        parents = open_tables(db.spark, {parent: store[f"staged.{parent}"] for parent in _parents_of(name)})
-        judged = _set_extra_copies_apart(judge_rows(db[name].select(spec.columns), spec, parents), spec)
-        loaded, rejected = store.write_split(name, judged, F.col("outcome") == "LOADED")
+        parents = open_tables(db.spark, {key.parent: store[f"staged.{key.parent}"] for key in _references(spec)})
+        loaded, rejected = store.write_split(name, judge_rows(db[name], spec, parents), F.col("outcome") == "LOADED")
         return {f"staged.{name}": loaded.select(spec.columns), f"staged.quarantine.{name}": rejected}
 
     def unstaged() -> dict[str, TableFiles]:
         return {name.removeprefix("staged."): files for name, files in store.files.items() if name.startswith("staged.")}
 
-    after = {**{name: _parents_of(name) for name in RAW_TABLES}, "insurance_plan": ["insurance_coverage"]}
+    after = {name: [key.parent for key in _references(TABLES[name])] for name in RAW_TABLES}
+    after["insurance_plan"] = ["insurance_coverage"]
     concurrently(db.spark, lambda name: store.run_step(f"load {name}", inputs, lambda: load(name)), after, after)
     store.run_step("publish database", inputs, unstaged)
 

@@ -13,8 +13,8 @@ from wardlake.sources.change_feed import ADDRESSABLE_TABLES
 
 
 def _blockers(db: Tables, targets: DataFrame, tables: Collection[str]) -> DataFrame:
-    references = count_references(db, tables, [OnDelete.RESTRICT]).withColumnRenamed("n_rows", "blocking_rows")
-    return lookup(targets, references, TARGET).select("batch_id", *TARGET, "child_table", "blocking_rows")
+    references = lookup(targets, count_references(db, targets, tables, [OnDelete.RESTRICT]), TARGET)
+    return references.select("batch_id", *TARGET, "child_table", F.col("n_rows").alias("blocking_rows"))
 
 
 def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,12 +54,12 @@ def apply_deletes(db: Tables, tables: Collection[str] = ADDRESSABLE_TABLES, outp
     store = next_snapshot(db, output)
 
     def build() -> dict[str, TableFiles]:
-        targets = materialize(stored_targets(db, "DELETE", tables, "batch_id"))
+        targets = stored_targets(db, "DELETE", tables, "batch_id")
         blockers = store.write("rejected_batches", _blockers(db, targets, tables))
         rejected = store.read(blockers).select("batch_id").distinct()
         doomed = materialize(lookup(targets, rejected, "batch_id", "left_anti").select(TARGET).distinct())
 
-        dependants = doomed.join(count_references(db, tables, [OnDelete.CASCADE]), TARGET)
+        dependants = doomed.join(count_references(db, doomed, tables, [OnDelete.CASCADE]), TARGET)
         deletions = dependants.union(doomed.select(*TARGET, "target_table", F.lit(1)))
         changed = tables_after_delete(db, doomed, tables)
         written = store.write_all({**changed, "deletions": deletions.toDF(*TARGET, "table_name", "rows_removed")})

@@ -13,7 +13,7 @@ from wardlake.sources.change_feed import ADDRESSABLE_TABLES, deliveries, target_
 
 def _judge_changes(db: Tables) -> DataFrame:
     """Each distinct change of a stored row's id, with its ``outcome``."""
-    changes = materialize(stored_targets(db, "REKEY", ADDRESSABLE_TABLES, "new_id"))
+    changes = stored_targets(db, "REKEY", ADDRESSABLE_TABLES, "new_id")
 
     def shared(column: str) -> DataFrame:
         return changes.groupBy("target_table", column).count().where("count > 1").drop("count")
@@ -56,8 +56,8 @@ def update_cascade(spark: SparkSession, source: Source, output: str | None = Non
     def build() -> dict[str, TableFiles]:
         changes = materialize(_judge_changes(db))
         is_applied = F.col("outcome") == "APPLIED"
-        references = count_references(db, ADDRESSABLE_TABLES).groupBy(TARGET).agg(F.sum("n_rows").alias("n_rows"))
-        log = lookup(changes, references, TARGET, "left").select(
+        references = count_references(db, changes, ADDRESSABLE_TABLES).groupBy(TARGET)
+        log = lookup(changes, references.agg(F.sum("n_rows").alias("n_rows")), TARGET, "left").select(
             "target_table",
             F.col("target_id").alias("old_id"),
             "new_id",

@@ -1,7 +1,7 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from wardlake.operators.joins import flag_matches, lookup
+from wardlake.operators.joins import flag_matches, lookup, narrowed
 from wardlake.operators.ordered import exact_quantiles, rank_within, running
 from wardlake.operators.unions import count_rows, union_all
 
-__all__ = ["count_rows", "exact_quantiles", "flag_matches", "lookup", "rank_within", "running", "union_all"]
+__all__ = ["count_rows", "exact_quantiles", "flag_matches", "lookup", "narrowed", "rank_within", "running", "union_all"]

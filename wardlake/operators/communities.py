@@ -7,6 +7,7 @@ rather than from single nodes, saves most of the passes.
 
 from dataclasses import dataclass
 from itertools import count
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ class _Division:
 
 
 def _best(options: DataFrame, chooser: str, choice: str, gain: Column) -> DataFrame:
-    """For each chooser, the choice with the greatest gain; the lowest among equals."""
-    return options.groupBy(chooser).agg(F.min(F.struct(-gain, choice))[choice].alias(choice))
+    """For each chooser, the choice with the greatest ``gain``; the lowest among equals."""
+    best = F.min(F.struct((-gain).alias("loss"), choice))
+    return options.groupBy(chooser).agg(best[choice].alias(choice), (-best["loss"]).alias("gain"))
 
 
 class _Graph:
@@ -66,7 +68,8 @@ class _Graph:
             options = lookup(options, self.degrees, "node")
             options = lookup(options, self.degrees.toDF("neighbour", "other_degree"), "neighbour", keys_like=self.arcs)
             gain -= F.col("degree") / self.weight * F.col("other_degree")
-        return self.divide(with_component(self.degrees, "node", _best(options, "node", "neighbour", gain), "community"))
+        links = _best(options, "node", "neighbour", gain).drop("gain")
+        return self.divide(with_component(self.degrees, "node", links, "community"))
 
     def move_nodes(self, division: _Division, turn: int) -> _Division:
         """Let most nodes move to the community in which they add the most modularity."""
@@ -76,16 +79,21 @@ class _Graph:
         moves = _best(awake, "node", "other", F.col("weight") - degree * (F.col("other_volume") - own_share))
         return self.divide(division.members.join(moves, "node", "left").withColumn("community", F.nvl("other", "community")))
 
-    def merge_communities(self, division: _Division) -> _Division:
-        """Merge the communities that are each other's most gainful partner. The best pair of all always is."""
-        gain = F.col("weight") / self.weight - F.col("volume") * F.col("other_volume")
+    def merge_communities(self, division: _Division, min_gain: float) -> _Division:
+        """Merge the communities that are each other's most gainful partner. The best pair of all always is.
+
+        The gains of separate pairs add up, so nothing is merged unless their sum exceeds ``min_gain``.
+        """
+        gain = F.sum("weight") / self.weight - F.col("volume") * F.col("other_volume")
         between = division.ties.where("community <> other").groupBy("community", "other", "volume", "other_volume")
-        wishes = _best(between.agg(F.sum("weight").alias("weight")).where(gain > 0), "community", "other", gain)
+        wishes = _best(between.agg(gain.alias("gain")).where("gain > 0"), "community", "other", F.col("gain"))
         pair = [F.greatest("community", "other").alias("community"), F.least("community", "other").alias("other")]
-        merges = materialize(wishes.groupBy(pair).count().where("count = 2"))
-        if merges.isEmpty():
+        mutual = wishes.groupBy(pair).agg(F.count("*").alias("wishes"), F.sum("gain").alias("gain")).where("wishes = 2")
+        merges, total = materialize_measured(mutual, gain=F.sum("gain"))
+        if (total.gain or 0) <= min_gain:
             return division
-        return self.divide(lookup(division.members, merges, "community", "left").withColumn("community", F.nvl("other", "community")))
+        merged = lookup(division.members, merges, "community", "left")
+        return self.divide(merged.withColumn("community", F.nvl("other", "community")))
 
 
 def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
@@ -96,14 +104,15 @@ def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """
     graph = _Graph(edges)
     starts = concurrently(edges.sparkSession, graph.join_best_neighbours, [False, True])
-    best = max(starts.values(), key=lambda division: division.modularity)
+    modularity = attrgetter("modularity")
+    best = max(starts.values(), key=modularity)
     for turn in count():
         before = best
-        for improve in (graph.merge_communities, lambda division: graph.move_nodes(division, turn)):
-            candidate = improve(best)
-            if candidate.modularity > best.modularity + min_gain:
-                best = candidate
-        if best is before:
-            break
+        best = max(best, graph.move_nodes(best, turn), key=modularity)
+        if best.modularity <= before.modularity + min_gain:
+            merged = graph.merge_communities(best, min_gain)
+            if merged is best:
+                break
+            best = merged
     names = best.members.groupBy("community").agg(F.min("node").alias("lowest"))
     return lookup(best.members, names, "community").select("node", "degree", F.col("lowest").alias("community"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.sources import materialize
@@ -17,18 +17,43 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """For each key that would overfill a shuffle partition, the number of parts to split it into.
 
     Each such key holds more than half of one partition's share of the rows, so the result has fewer
     than two rows per shuffle partition, whatever the size of the input.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(F.xxhash64(*keys).alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count()
+    counts = rows.select(key_hash.alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count()
     salts = F.ceil(2 * partitions * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")
     return materialize(counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1"))
 
 
+def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` cut down to the keys of ``rows`` if those are few enough to broadcast, and otherwise whole.
+
+    Ahead of a join with ``rows`` this changes no result, but a small batch no longer shuffles a large table.
+    """
+    wanted = rows.select(*keys)
+    return table.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else table
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame) -> DataFrame:
+    # Both sides must hash a key alike, even if one holds it in a narrower type.
+    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    hot_keys = F.broadcast(_salts_of_hot_keys(keys_like, key_hash))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    # Salting by input partition also spreads identical rows, which a hash of their values would not.
+    spread = salted(rows, F.spark_partition_id() % salts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -39,30 +64,22 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` that has few rows per key.
 
-    A table within the broadcast threshold is left for Spark to broadcast. Otherwise the rows of each
-    hot key, null included, are spread over several partitions, and only the table's rows for those
-    keys are copied to each. ``how`` is inner, left, left_semi or left_anti. Hot keys are found in a
-    sample of ``rows``, or of ``keys_like`` if that has the same keys and is cheaper to read.
+    If either side is within the broadcast threshold, a hot key does no harm and Spark plans the join.
+    Otherwise the rows of each hot key, null included, are spread over several partitions, and only the
+    table's rows for those keys are copied to each. ``how`` is inner, left, left_semi or left_anti. Hot
+    keys are found in a sample of ``rows``, or of ``keys_like`` if that has them and is cheaper to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"lookup cannot do a {how} join")
     if fits_broadcast(table):
         return rows.join(table, keys, how)
-
-    hot_keys = F.broadcast(_salts_of_hot_keys(rows if keys_like is None else keys_like, keys))
-    is_hot = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]) == F.col("_hot_key")
-    salts = F.coalesce("_salts", F.lit(1))
-    # Salting by input partition also spreads identical rows, which a hash of their values would not.
-    spread = rows.join(hot_keys, is_hot, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.join(hot_keys, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    helpers = ("_hot_key", "_salts")
-    return spread.drop(*helpers).join(copied.drop(*helpers), [*keys, "_salt"], how).drop("_salt")
+    if fits_broadcast(rows):
+        return rows.join(table if how == "inner" else narrowed(table, rows, keys), keys, how)
+    return _salted_join(rows, table, keys, how, rows if keys_like is None else keys_like)
 
 
-def flag_matches(
-    rows: DataFrame, keys: DataFrame, flag: str, *, keys_like: DataFrame | None = None
-) -> DataFrame:
+def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, *, keys_like: DataFrame | None = None) -> DataFrame:
     """Add a boolean ``flag`` that tells whether a row is among ``keys``, a table of distinct keys."""
     matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", keys_like=keys_like)
     return matched.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

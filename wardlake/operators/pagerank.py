@@ -39,8 +39,9 @@ def _step(links: DataFrame, scores: DataFrame, step: int, damping: float, sharde
     if sharded:
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     kept = [F.expr(f"max(nvl2(own_shards, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step)]
+    # Hashing each partition's scores spares sorting the far more numerous links at every step.
     return (
-        links.join(scores, ["node", "shard"] if sharded else "node")
+        links.join(scores.hint("shuffle_hash"), ["node", "shard"] if sharded else "node")
         .groupBy(F.col("target").alias("node"))
         .agg(F.max("own_shards").alias("shards"), *kept, F.expr(f"1 + {damping!r}D * sum(share * x{step - 1}) AS x{step}"))
     )

@@ -16,19 +16,25 @@ from wardlake.sources import materialize
 
 MAX_EDITS = 2
 
+# Up to this many texts in a block, each has fewer rivals than remainders and is compared with them directly.
+SMALL_BLOCK = 16
+
 # The text without its characters at ``first`` and ``second``. A position past the end deletes nothing.
 _REMAINDER = "concat(left(text, first - 1), substr(text, first + 1, second - first - 1), substr(text, second + 1))"
 
 
 def near_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """From distinct rows of ``block`` and ``text``: each ``text`` and greater ``other`` text at a small ``distance``."""
-    crowded = texts.groupBy(*block).count().where("count > 1").drop("count")
-    rivals = materialize(lookup(texts, crowded, block, "left_semi"))
+    sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size")).where("block_size > 1")
+    rivals = materialize(lookup(texts, sizes, block))
+    is_crowded = F.col("block_size") > SMALL_BLOCK
     remainders = (
-        rivals.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
+        rivals.where(is_crowded)
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
         .selectExpr("*", "explode(sequence(first + 1, greatest(first, length(text)) + 1)) AS second")
         .select(*block, "text", F.xxhash64(F.expr(_REMAINDER)).alias("remainder"))
         .distinct()
+        .union(rivals.where(~is_crowded).select(*block, "text", F.lit(0)))
     )
     # The size of the remainders cannot be estimated from their source, so they must not be broadcast.
     others = remainders.withColumnRenamed("text", "other").hint("merge")

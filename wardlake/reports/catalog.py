@@ -103,7 +103,8 @@ def monthly_department_revenue(
 def patient_age(spark: SparkSession, source: Source, *, patient_id: int = 1, as_of: date = PERIOD_END) -> DataFrame:
     """One row with the age of one patient, which is null if the id or the birth date is unknown."""
     create_age_function(open_tables(spark, source), as_of)
-    return spark.sql(f"SELECT {AGE_FUNCTION}({patient_id:d}) AS patient_age")
+    patient = spark.table("vw_patient_age").where(F.col("patient_id") == patient_id)
+    return patient.selectExpr(f"{AGE_FUNCTION}(patient_id) AS age").select(F.max("age").alias("patient_age"))
 
 
 def yearly_collection_rate(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,5 +1,6 @@
 """The vocabulary in which a table is declared."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -36,10 +37,6 @@ class Field:
     def is_text(self) -> bool:
         return isinstance(self.dtype, StringType)
 
-    def comparable(self) -> Column:
-        """The value under which keys clash: text ignores case and accents."""
-        return fold(self.name) if self.is_text else F.col(self.name)
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -88,3 +85,7 @@ class TableSpec:
     def schema(self) -> StructType:
         """The Spark schema. Every column is nullable, since raw rows may break any rule."""
         return StructType([StructField(field.name, field.dtype) for field in self.fields])
+
+    def comparable(self, key: Iterable[str]) -> dict[str, Column]:
+        """Columns ``_key_<name>`` with the values under which a key clashes: text ignores case and accents."""
+        return {f"_key_{column}": fold(column) if self[column].is_text else F.col(column) for column in key}

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import labels_where
@@ -43,17 +43,21 @@ def parsed_requests(
     return with_literals(requests.distinct() if once else requests)
 
 
-def declared_fields() -> Column:
-    """The columns that a request can set, as an array of their name, type, length and default."""
-    by_table = {
-        name: [
-            {"column_name": f.name, "type_name": f.dtype.simpleString(), "max_length": f.max_length, "default": f.default}
-            for f in TABLES[name].value_fields
-        ]
-        for name in STORED_TABLES
-    }
-    schema = "map<string,array<struct<column_name:string,type_name:string,max_length:int,default:string>>>"
-    return F.from_json(F.lit(json.dumps(by_table)), schema)[F.col("target_table")]
+def declared_fields(spark: SparkSession) -> DataFrame:
+    """The columns that requests can set, with their type, length and default. The schema fixes its size."""
+    fields = [
+        {
+            "target_table": table,
+            "column_name": field.name,
+            "type_name": field.dtype.simpleString(),
+            "max_length": field.max_length,
+            "default": field.default,
+        }
+        for table in STORED_TABLES
+        for field in TABLES[table].value_fields
+    ]
+    schema = "array<struct<target_table:string,column_name:string,type_name:string,max_length:int,default:string>>"
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(fields)), schema))))
 
 
 def names_column(column: str) -> Column:

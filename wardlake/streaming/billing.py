@@ -8,17 +8,7 @@ from wardlake.maintenance.invoices import AMOUNTS, as_patches, combine_patches,
 from wardlake.operators import union_all
 from wardlake.reports.monthly import add_summaries, billing_report, place_invoices, summarize
 from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import (
-    append,
-    cached,
-    id_bucket,
-    merge,
-    read_stream,
-    run_stream,
-    state_on_disk,
-    stored,
-    upsert,
-)
+from wardlake.streaming.runner import append, cached, id_bucket, merge, read_stream, run_stream, stored, upsert
 
 
 def stream_monthly_billing(
@@ -108,19 +98,12 @@ def stream_patient_balances(
     return store["debtors"].drop("bucket")
 
 
-def _billing_status(visits: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Per visit id, the completed visit if it has come and the time of its first invoice if one has."""
-    visits = visits.where(F.isnotnull("visit_start") & is_completed()).select("visit_id", "department_id", "visit_start")
-    return (
-        union_all([visits, invoices.select("visit_id", "issued_at").dropna()])
-        .groupBy("visit_id")
-        .agg(
-            F.max("department_id").alias("department_id"),
-            F.max("visit_start").alias("visit_start"),
-            F.min("issued_at").alias("first_issued_at"),
-        )
-        .withColumn("bucket", id_bucket("visit_id"))
-    )
+def _billing_events(visits: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Visits and invoices in one shape. ``billable`` is true or false for a visit, and null for an invoice."""
+    billable = F.isnotnull("visit_start") & is_completed().eqNullSafe(True)
+    visits = visits.select("visit_id", "department_id", "visit_start", billable.alias("billable"))
+    invoices = invoices.select("visit_id", F.col("issued_at").alias("first_issued_at")).dropna()
+    return union_all([visits, invoices]).withColumn("bucket", id_bucket("visit_id"))
 
 
 def stream_unbilled_visits(
@@ -134,17 +117,25 @@ def stream_unbilled_visits(
 ) -> DataFrame:
     """Keep a worklist of completed visits that are UNBILLED, or were billed LATE: after ``within_hours``.
 
-    The two streams are stacked and aggregated by visit instead of joined. State is then one small row
-    per visit, either side may come first, and a late invoice can still take its visit off the list.
+    The two streams are stacked and matched by visit in ``open_items``, which holds the worklist and the
+    invoices that came ahead of their visit. A visit that was billed on time can never be listed again,
+    so it is forgotten at once, and the table grows with the open cases rather than with all visits.
     """
     db, store = open_tables(spark, source), Store(spark, output)
-    on_time = (seconds_between("visit_start", "first_issued_at") <= within_hours * 3600).eqNullSafe(True)
+    tables = ("clinical_visit", "invoice")
+
+    def still_open(items: DataFrame, events: DataFrame) -> DataFrame:
+        key = ["visit_id", "bucket"]
+        known = [F.min(column).alias(column) for column in items.columns if column not in key]
+        on_time = seconds_between("visit_start", "first_issued_at") <= within_hours * 3600
+        closed = (on_time | ~F.col("billable")).eqNullSafe(True)
+        return items.unionByName(events).groupBy(key).agg(*known).where(~closed)
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
-        return {"worklist": upsert(store, "worklist", batch, ["visit_id"], "bucket", F.isnotnull("visit_start") & ~on_time)}
+        return {"open_items": merge(store, "open_items", batch, "bucket", still_open)}
 
-    tables = ("clinical_visit", "invoice")
-    with state_on_disk(spark):
-        run_stream(_billing_status(*[read_stream(db, name, files_per_batch) for name in tables]), store, apply, every)
-    worklist = store.read(stored(store, "worklist", _billing_status(*[db[name] for name in tables])))
-    return worklist.drop("bucket").withColumn("finding", F.nvl2("first_issued_at", F.lit("LATE"), F.lit("UNBILLED")))
+    events = _billing_events(*[read_stream(db, name, files_per_batch) for name in tables])
+    run_stream(events, store, apply, every)
+    finding = F.nvl2("first_issued_at", F.lit("LATE"), F.lit("UNBILLED"))
+    worklist = store.read(stored(store, "open_items", events)).where("billable")
+    return worklist.select("visit_id", "department_id", "visit_start", "first_issued_at", finding.alias("finding"))
