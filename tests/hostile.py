@@ -35,11 +35,14 @@ PARENT_OF = {spec.own_id: name for name, spec in TABLES.items() if name in SIZES
 DAYS = [date(2023, 1, 1), date(2024, 1, 1), date(2024, 2, 29), date(2025, 3, 30), date(2025, 6, 1)]
 DAYS += [date(2025, 10, 26), date(2026, 2, 28), date(2026, 3, 31)]
 BIRTHS = [date(1900, 1, 1), date(1960, 2, 28), date(2000, 2, 29), date(1985, 3, 1), date(2025, 7, 1), date(2026, 3, 1)]
-NAMES = ["Ana", "ana ", " Anna", "Ánna", "Hanna", "Anne", "Bo", "B", "Bob", "Zoë😀", "Zoe", "ÖZ", "öz", "", "Maximiliane"]
+NAMES = ["Ana", "ana ", " Anna", "Ánna", "Hanna", "Anne", "Bo", "B", "Bob"]
+NAMES += ["Zoë😀", "Zoe", "ÖZ", "öz", "", "Maximiliane"]
 AMOUNTS = ["0", "0.99", "1", "35", "50", "100", "100.01", "120", "120", "200", "200.01", "600", "-20"]
-TEXTS = ["", " ", " a, b ", 'say "hi"', "back\\", '\\"', "one\ntwo", "one\r\ntwo\r", "\t", "😀", "null", '""', "#", "\\N"]
+TEXTS = ["", " ", " a, b ", 'say "hi"', "back\\", '\\"', "one\ntwo", "one\r\ntwo\r", "\t"]
+TEXTS += ["😀", "null", '""', "#", "\\N"]
 ODD_LITERALS = ["", " 1", "1.5", "-0", "007", "40000", "99999999.995", "12,50", "1e3", "yes", "2026-04-31", "2026-4-1"]
-ODD_LITERALS += ["2026-04-01T10:00", "2026-04-01 24:00", "2026-04-01 10:00:60", "5\n", "٣", "41.605", "-0.005", "x" * 201]
+ODD_LITERALS += ["2026-04-01T10:00", "2026-04-01 24:00", "2026-04-01 10:00:60", "5\n", "٣"]
+ODD_LITERALS += ["41.605", "-0.005", "x" * 201]
 MALFORMED = [None, "", "{", "[]", "null", '"text"', "{'phone': '1'}", '{"phone": "1"} x', '{"phone": "1",}', "[{}]"]
 
 
@@ -70,7 +73,8 @@ class _Clinic:
 
     def text(self, column: str) -> str:
         if column in CODES:
-            return self.restyled("COMPLETED" if column == "visit_status" and self.chance(0.6) else self.pick(CODES[column]))
+            is_usual_visit = column == "visit_status" and self.chance(0.6)
+            return self.restyled("COMPLETED" if is_usual_visit else self.pick(CODES[column]))
         if column in ("first_name", "last_name"):
             return self.pick(NAMES)
         if column == "email":

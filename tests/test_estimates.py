@@ -5,25 +5,14 @@ from collections import Counter
 from math import ceil, sqrt
 from statistics import mean
 
-from tests.support import assert_same_rows, query, rows_of
+from tests.support import assert_same_rows, expected, rows_of
 from wardlake import estimates
 from wardlake.sources import open_tables
 
-PLACED_INVOICES = "invoice JOIN clinical_visit USING (visit_id) JOIN department USING (department_id)"
-
 
 def test_distinct_patients_at_every_level(clinic):
     spark, folder = clinic
-    exact = query(
-        folder,
-        """
-        SELECT department_id, strftime(visit_start, '%Y-%m') AS visit_month, count(*) AS n_visits,
-            count(DISTINCT patient_id) AS patients
-        FROM clinical_visit JOIN department USING (department_id)
-        WHERE visit_start IS NOT NULL AND patient_id IS NOT NULL
-        GROUP BY CUBE (department_id, visit_month)
-        """,
-    )
+    exact = expected(folder, "exact_distinct_patients")
     found = rows_of(estimates.approx_distinct_patients(spark, folder))
     by_key = {(row["department_id"], row["visit_month"], row["n_visits"]): row["approx_patients"] for row in found}
     assert len(found) == len(exact)
@@ -34,13 +23,7 @@ def test_distinct_patients_at_every_level(clinic):
 
 def test_quantiles_occur_near_their_rank(clinic):
     spark, folder = clinic
-    groups = query(
-        folder,
-        f"""
-        SELECT department_id, year(visit_start) AS visit_year, list(total_amount ORDER BY total_amount) AS amounts
-        FROM {PLACED_INVOICES} WHERE total_amount IS NOT NULL AND visit_start IS NOT NULL GROUP BY ALL
-        """,
-    )
+    groups = expected(folder, "sorted_invoice_amounts")
     amounts_of = {(row["department_id"], row["visit_year"]): row["amounts"] for row in groups}
     found = rows_of(estimates.approx_invoice_quantiles(spark, folder))
     assert len(found) == len(groups)
@@ -55,16 +38,7 @@ def test_quantiles_occur_near_their_rank(clinic):
 
 def test_the_sample_has_exact_sizes_and_no_bias(clinic):
     spark, folder = clinic
-    population = query(
-        folder,
-        f"""
-        SELECT invoice_id, department_id, year(issued_at) AS issue_year, count(*) OVER w AS stratum_size, total_amount,
-            (row_number() OVER (w ORDER BY invoice_id) - 0.5) / stratum_size AS by_id,
-            (row_number() OVER (w ORDER BY total_amount NULLS FIRST, invoice_id) - 0.5) / stratum_size AS by_amount
-        FROM {PLACED_INVOICES} WHERE issued_at IS NOT NULL
-        WINDOW w AS (PARTITION BY department_id, year(issued_at))
-        """,
-    )
+    population = expected(folder, "sampling_frame")
     invoices = {row["invoice_id"]: row for row in population}
     sample = rows_of(estimates.invoice_audit_sample(spark, folder))
     assert all(row.items() <= invoices[row["invoice_id"]].items() for row in sample)

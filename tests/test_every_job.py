@@ -9,7 +9,13 @@ from wardlake import reports
 from wardlake.jobs import JOBS
 
 # Jobs that account for tables or reports, and so return rows even when there is no data.
-ROWS_WITHOUT_DATA = {"database_build": 13, "publish_tables": 13, "report_run": 10, "retention_purge": 6, "patient_age": 1}
+ROWS_WITHOUT_DATA = {
+    "database_build": 13,
+    "publish_tables": 13,
+    "report_run": 10,
+    "retention_purge": 6,
+    "patient_age": 1,
+}
 
 
 @pytest.fixture(scope="module")
@@ -46,4 +52,10 @@ def test_reports_read_no_wide_columns_and_force_no_broadcast_of_a_table(distribu
 
 
 def test_top_bills_are_cut_down_before_the_shuffle(distributed, sample_dir, plan_of):
-    assert re.search(r"rank\(total_amount#\d+\), 3, Partial", plan_of(reports.top_billed_visits(distributed, sample_dir)))
+    plan = plan_of(reports.top_billed_visits(distributed, sample_dir))
+    assert re.search(r"rank\(total_amount#\d+\), 3, Partial", plan)
+
+
+def test_a_filter_on_the_pressure_view_passes_through_its_salted_join(distributed, sample_dir, plan_of):
+    plan = plan_of(reports.patient_bp_trend(distributed, sample_dir).where("patient_id = 12"))
+    assert len(re.findall(r"PushedFilters:.*EqualTo\(patient_id,12\)", plan)) == 2

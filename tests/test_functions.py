@@ -36,7 +36,8 @@ def test_payloads(spark):
     broken = [None, "", "{", "[]", "null", "7", "{'a': '1'}", '{"a": NaN}', '{"a": 01}', '{"a": 1.}', "{a: 1}"]
     broken += ['{"a": "1"} x', '{"a": "1"}{}', '{"a": "1"},{}', '{"a": "1"},{"seal": "0"}]', '{"a": "1",}', "[{}]"]
     literals = payload_literals(F.col("text"))
-    found = evaluate(spark, [*wanted, *broken], F.when(literals.isNull(), MALFORMED).otherwise(literal_of(literals, "a")))
+    outcome = F.when(literals.isNull(), MALFORMED).otherwise(literal_of(literals, "a"))
+    found = evaluate(spark, [*wanted, *broken], outcome)
     assert {text: value for text, (value,) in found.items()} == wanted | dict.fromkeys(broken, MALFORMED)
 
 
@@ -72,5 +73,6 @@ def test_folding_covers_other_alphabets(spark):
 
 def test_times_are_wall_clock_across_a_clock_change(spark):
     time, before_change = F.col("text").cast("timestamp_ntz"), F.expr("TIMESTAMP_NTZ '2025-03-30 01:30'")
-    found = evaluate(spark, ["2025-03-30 02:30", "2025-03-31 23:30"], seconds_between(before_change, time), month_label(time))
+    times = ["2025-03-30 02:30", "2025-03-31 23:30"]
+    found = evaluate(spark, times, seconds_between(before_change, time), month_label(time))
     assert list(found.values()) == [[3600, "2025-03"], [46 * 3600, "2025-03"]]

@@ -17,7 +17,8 @@ from tests.support import (
     tuples_of,
     write_tables,
 )
-from wardlake import audits, loading, plans
+from wardlake import audits, loading, maintenance, plans
+from wardlake.loading.direct import insert_rows
 from wardlake.loading.exchange import import_csv
 from wardlake.schema import PLAN_TEXTS, RAW_TABLES, STORED_TABLES, TABLES
 from wardlake.sources import Store, open_tables
@@ -51,6 +52,16 @@ def test_the_published_database_passes_every_audit(spark, built, name):
     assert rows_of(findings.where("table_name <> 'insurance_plan'")) == []
 
 
+def test_a_built_database_takes_inserts_and_the_change_feed(spark, data_root, tmp_path):
+    database = str(tmp_path)
+    loading.database_build(spark, data_root / "sf0.001", database)
+    before = rows_of(open_tables(spark, database)["diagnosis"])
+    insert_rows(database, "diagnosis", spark.sql("SELECT 'NEW' AS icd10_code, 'Finding' AS name"), ["name"])
+    added = {"diagnosis_id": max(row["diagnosis_id"] for row in before) + 1, "icd10_code": "NEW", "name": "Finding"}
+    assert_same_rows(open_tables(spark, database)["diagnosis"], [*before, added])
+    assert not maintenance.delete_restrict(spark, database).isEmpty()
+
+
 def test_a_stopped_run_publishes_nothing_and_resumes_where_it_was(spark, sample_dir, tmp_path):
     output = str(tmp_path / "out")
     with failing_writes("invoice"), pytest.raises(InterruptedError):

@@ -102,6 +102,12 @@ def test_skipped_and_unmatched_invoice_requests_are_quarantined(spark, hostile_d
     assert sorted(tuples_of(Store(spark, str(tmp_path))["quarantine"], "request_id", "payload")) == sorted(wanted)
 
 
+def test_a_snapshot_keeps_nothing_of_an_earlier_job_in_its_folder(spark, hostile_dir, tables, tmp_path):
+    maintenance.invoice_change_merge(spark, hostile_dir, str(tmp_path))
+    maintenance.patient_upsert(spark, hostile_dir, str(tmp_path))
+    assert_same_rows(open_tables(spark, tmp_path)["invoice"], tables["invoice"])
+
+
 def test_a_job_refuses_to_write_into_its_own_input(spark, hostile_dir, tmp_path):
     maintenance.invoice_change_merge(spark, hostile_dir, str(tmp_path))
     for output in (str(tmp_path), hostile_dir):

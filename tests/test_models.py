@@ -9,51 +9,19 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import FILES, assert_same_rows, query, rows_of
+from tests.support import FILES, assert_same_rows, expected, query, rows_of
 from wardlake import models
 from wardlake.schema import NESTED
 from wardlake.sources import Store, open_tables
 
-STATUS = "upper(strip_accents(visit_status))"
-PRIMARY = "upper(strip_accents(diagnosis_role)) = 'PRIMARY'"
-
-# The columns of each job that do not depend on the model.
+# For each job, the statement of the columns that do not depend on the model.
 FACTS = {
-    "no_show_model": f"""
-        SELECT visit_id, {STATUS} = 'NO_SHOW' AS no_show FROM clinical_visit
-        WHERE scheduled_start >= '2025-07-01' AND {STATUS} IN ('NO_SHOW', 'COMPLETED')
-    """,
-    "unpaid_invoice_model": """
-        SELECT invoice_id,
-            (paid_amount >= total_amount AND paid_at <= issued_at + INTERVAL 90 DAYS) IS NOT TRUE AS unpaid
-        FROM invoice
-        WHERE total_amount > 0 AND issued_at >= '2025-04-01' AND issued_at < '2026-01-01'
-            AND upper(strip_accents(invoice_status)) IS DISTINCT FROM 'VOID'
-    """,
-    "visit_duration_model": f"""
-        SELECT visit_id, date_diff('second', visit_start, visit_end) / 60 AS actual_minutes FROM clinical_visit
-        WHERE {STATUS} = 'COMPLETED' AND visit_start >= '2025-07-01' AND actual_minutes > 0 AND actual_minutes <= 480
-    """,
-    "diagnosis_from_complaint": f"""
-        SELECT visit_id, min(diagnosis_id) FILTER ({PRIMARY}) AS actual_diagnosis_id
-        FROM clinical_visit LEFT JOIN (FROM visit_diagnosis JOIN diagnosis USING (diagnosis_id)) USING (visit_id)
-        WHERE visit_start >= '2025-07-01' AND trim(chief_complaint, ' ') <> ''
-        GROUP BY ALL
-    """,
-    "visit_demand_forecast": """
-        SELECT d.department_id, forecast_day, count(visit_id) AS actual_visits
-        FROM (SELECT department_id, DATE '2026-03-01' + unnest(range(28))::INT AS forecast_day FROM department) AS d
-        LEFT JOIN clinical_visit AS v ON v.department_id = d.department_id AND visit_start::DATE = forecast_day
-        GROUP BY ALL
-    """,
-    "patient_segments": """
-        SELECT patient_id, count(*) AS n_visits,
-            count(*) FILTER (upper(strip_accents(visit_type)) = 'EMERGENCY') AS n_emergencies,
-            sum((SELECT count(*) FROM visit_procedure WHERE visit_id = v.visit_id))::BIGINT AS procedure_rows,
-            greatest(sum((SELECT sum(total_amount) FROM invoice WHERE visit_id = v.visit_id)), 0) AS billed
-        FROM clinical_visit AS v SEMI JOIN patient USING (patient_id)
-        GROUP BY patient_id
-    """,
+    "no_show_model": "scored_appointments",
+    "unpaid_invoice_model": "scored_invoices",
+    "visit_duration_model": "scored_durations",
+    "diagnosis_from_complaint": "scored_complaints",
+    "visit_demand_forecast": "forecast_days",
+    "patient_segments": "patient_measures",
 }
 
 
@@ -79,7 +47,7 @@ def area_under_roc(outcome: pd.Series, probability: pd.Series) -> float:
 @pytest.mark.parametrize("name", FACTS)
 def test_every_eligible_row_gets_a_finite_answer(distributed, hostile_dir, name):
     result = getattr(models, name)(distributed, hostile_dir)
-    assert_same_rows(result.select(result.columns[:-1]), query(hostile_dir, FACTS[name]))
+    assert_same_rows(result.select(result.columns[:-1]), expected(hostile_dir, FACTS[name]))
     answers = table_of(result).iloc[:, -1].astype(float)
     assert len(answers) and np.isfinite(answers).all() and (answers >= 0).all()
 
@@ -100,7 +68,7 @@ def test_classifiers_rank_well_and_are_calibrated(spark, large_dir, tmp_path, na
 
 def test_durations_beat_the_median(spark, sample_dir, tmp_path):
     scored = table_of(models.visit_duration_model(spark, sample_dir, str(tmp_path)))
-    training = pd.DataFrame(query(sample_dir, FACTS["visit_duration_model"].replace(">= '2025", "< '2025")))
+    training = pd.DataFrame(expected(sample_dir, "timed_visits")).query("training")
     error = (scored.actual_minutes - scored.predicted_minutes).abs().mean()
     assert error <= 0.6 * (scored.actual_minutes - training.actual_minutes.median()).abs().mean()
     assert Store(spark, str(tmp_path))["quality"].first().mean_absolute_error == pytest.approx(error)
@@ -146,8 +114,8 @@ def test_the_forecast_beats_last_week_and_the_yearly_mean(spark, large_dir):
 def test_the_forecast_ignores_the_days_that_it_predicts(spark, sample_dir):
     tables = frames(spark, sample_dir)
     tables["clinical_visit"] = tables["clinical_visit"].where("visit_start < TIMESTAMP_NTZ '2026-03-01'")
-    blind, informed = [models.visit_demand_forecast(spark, source).drop("actual_visits") for source in (tables, sample_dir)]
-    assert_same_rows(blind, informed)
+    blind, informed = [models.visit_demand_forecast(spark, source) for source in (tables, sample_dir)]
+    assert_same_rows(blind.drop("actual_visits"), informed.drop("actual_visits"))
 
 
 def test_a_no_show_score_ignores_its_own_and_later_outcomes(spark, sample_dir):

@@ -16,8 +16,9 @@ BIRTHS = {1: date(1982, 5, 14), 2: date(2000, 2, 29), 3: date(2030, 1, 1), 4: No
 
 def visit(patient=1, department=1, start="2025-06-01", systolic=(), diagnoses=(), charges=(), bills=()) -> dict:
     """A visit with its readings, diagnosis ids, (procedure, price) charges and (billed, paid) invoices."""
+    header = {"patient_id": patient, "department_id": department, "visit_start": datetime.fromisoformat(start)}
     return {
-        "clinical_visit": [{"patient_id": patient, "department_id": department, "visit_start": datetime.fromisoformat(start)}],
+        "clinical_visit": [header],
         "visit_vitals": [{"systolic_bp": value} for value in systolic],
         "visit_diagnosis": [{"diagnosis_id": code} for code in diagnoses],
         "visit_procedure": [{"procedure_id": code, "unit_price": Decimal(price)} for code, price in charges],
@@ -82,7 +83,8 @@ def test_utilization_weighs_readings_by_procedures(spark, clinic_of):
 
 def test_pricing_keeps_only_means_strictly_above_the_overall_mean(spark, clinic_of):
     source = clinic_of(visit(charges=[(1, 120), (3, "180.01"), (3, 180), (3, 180), (4, 200), (2, 100), (9, "-260.01")]))
-    assert tuples_of(reports.procedure_pricing(spark, source), "proc_code", "avg_charged_price", "pricing_position") == [
+    pricing = reports.procedure_pricing(spark, source)
+    assert tuples_of(pricing, "proc_code", "avg_charged_price", "pricing_position") == [
         ("P4", 200, "BELOW_BASE"),
         ("P3", 180, "ABOVE_BASE"),
         ("P1", 120, "AT_BASE"),

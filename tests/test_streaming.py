@@ -1,6 +1,8 @@
 """Streams give the batch answer, however rows arrive and wherever a run is interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from unittest import mock
@@ -86,3 +88,25 @@ def test_a_late_invoice_rewrites_only_its_month(spark, tmp_path):
     summary = streaming.stream_monthly_billing(spark, source, output)
     assert tuples_of(summary) == [("Ward", "2024-01", 2, 20, None), ("Ward", "2024-02", 1, 10, None)]
     assert Store(spark, output).files["monthly_billing"].only(["2024-02"]) == before.only(["2024-02"])
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    source, output = write_tables(tmp_path / "in", {}), str(tmp_path / "out")
+    arrival = {"department_id": 1, "visit_start": datetime(2025, 3, 30, 2, 30), "visit_status": "completed"}
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while Store(spark, output).progress.get("batch") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_department_arrivals, spark, source, output, every="1 second")
+        try:
+            wait_for_batch(0)
+            add_file(source, "clinical_visit", [{"visit_id": 1, **arrival}])
+            wait_for_batch(1)
+        finally:
+            for active in spark.streams.active:
+                active.stop()
+    assert sorted(tuples_of(running.result(), "window_start"))[-1] == (datetime(2025, 3, 30, 2),)

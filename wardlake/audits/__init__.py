@@ -8,6 +8,7 @@ from wardlake.audits.rows import (
     audit_not_null,
     audit_period,
     audit_range,
+    audit_scorecard,
     audit_text_length,
 )
 
@@ -20,6 +21,7 @@ __all__ = [
     "audit_period",
     "audit_primary_key",
     "audit_range",
+    "audit_scorecard",
     "audit_text_length",
     "audit_types",
     "audit_unique",

@@ -60,6 +60,5 @@ def audit_code_prefix(spark: SparkSession, source: Source) -> DataFrame:
             .withColumnRenamed(check.column, "code")
         )
 
-    return union_all(
-        offenders(table, check) for table in STORED_TABLES for check in TABLES[table].checks if isinstance(check, Prefix)
-    )
+    checks = [(table, check) for table in STORED_TABLES for check in TABLES[table].checks]
+    return union_all(offenders(table, check) for table, check in checks if isinstance(check, Prefix))

@@ -9,6 +9,8 @@ from typing import get_args, get_origin
 from wardlake.jobs import JOBS
 from wardlake.session import build_session
 
+_OUTPUT_HELP = "folder for the tables that the job publishes; without it they last only as long as the run"
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
@@ -17,7 +19,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if get_origin(parameter.annotation) is Collection else None,
         default=parameter.default,
-        help="folder for the tables that the job publishes" if parameter.name == "output" else "default: %(default)s",
+        help=_OUTPUT_HELP if parameter.name == "output" else "default: %(default)s",
     )
 
 

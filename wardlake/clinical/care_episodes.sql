@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM ${completed_visits} AS v
     WHERE patient_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap IS NULL OR gap > 30) OVER (PARTITION BY patient_id ORDER BY visit_start) AS episode_no
+    SELECT *,
+        count(*) FILTER (gap IS NULL OR gap > 30) OVER (PARTITION BY patient_id ORDER BY visit_start) AS episode_no
     FROM gaps
 )
 SELECT patient_id, episode_no, min(visit_start) AS first_start, max(visit_start) AS last_start, count(*) AS n_visits,

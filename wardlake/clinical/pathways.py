@@ -40,8 +40,13 @@ def emergency_returns(spark: SparkSession, source: Source, *, within_hours: int
         AS (time, change, arrival)
     """
     events = visits.selectExpr("patient_id", "visit_id", "emergency", leave_and_return).where("emergency OR change = 0")
-    order = [F.desc("time"), F.abs("change"), F.desc("visit_id")]
-    swept = running(events.drop("emergency"), ["patient_id"], order, sums={"n_returns": "change"}, previous={"next": "arrival"})
+    swept = running(
+        events.drop("emergency"),
+        ["patient_id"],
+        [F.desc("time"), F.abs("change"), F.desc("visit_id")],
+        sums={"n_returns": "change"},
+        previous={"next": "arrival"},
+    )
     first_return = F.when(F.col("n_returns") > 0, F.col("next"))
     return swept.where("change = 0").select(
         "visit_id",
@@ -103,7 +108,8 @@ def diagnostic_funnel(spark: SparkSession, source: Source) -> DataFrame:
     for before, column in zip(FUNNEL, later):
         reached = materialize(reached)
         candidates = lookup(events.where(F.col("stage") == column), reached.select("patient_id", before), "patient_id")
-        reached = reached.join(earliest(candidates.where(F.col("performed_at") > F.col(before)), column), "patient_id", "left")
+        in_order = candidates.where(F.col("performed_at") > F.col(before))
+        reached = reached.join(earliest(in_order, column), "patient_id", "left")
     return reached.withColumn("stages_reached", sum(F.isnotnull(column).cast("int") for column in FUNNEL))
 
 

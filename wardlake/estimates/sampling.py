@@ -24,7 +24,8 @@ def stratified_sample(rows: DataFrame, strata: list[str], row_id: str, one_in: i
     limits = (
         rows.groupBy(*strata, "_bucket")
         .count()
-        .withColumns({"stratum_size": F.sum("count").over(stratum), "_through": F.sum("count").over(stratum.orderBy("_bucket"))})
+        .withColumn("stratum_size", F.sum("count").over(stratum))
+        .withColumn("_through", F.sum("count").over(stratum.orderBy("_bucket")))
         .where(F.col("_through") >= quota)
         .groupBy(*strata, "stratum_size")
         .agg(F.min("_bucket").alias("_last_bucket"))

@@ -49,7 +49,7 @@ def approx_invoice_quantiles(spark: SparkSession, source: Source, *, accuracy: i
     """
     db = open_tables(spark, source)
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    visits = db["clinical_visit"].select("visit_id", "department_id", F.year("visit_start").alias("visit_year")).dropna()
+    visits = db["clinical_visit"].where(F.isnotnull("visit_start")).withColumn("visit_year", F.year("visit_start"))
     estimates = F.percentile_approx("total_amount", list(quantiles.values()), accuracy)
     return (
         db["invoice"]

@@ -13,7 +13,8 @@ from wardlake.sources import Source, open_tables
 def billed_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Each invoice whose visit exists, with that visit's start."""
     db = open_tables(spark, source)
-    return db["invoice"].join(db["clinical_visit"], "visit_id").select("invoice_id", "visit_id", "visit_start", "total_amount")
+    billed = db["invoice"].join(db["clinical_visit"], "visit_id")
+    return billed.select("invoice_id", "visit_id", "visit_start", "total_amount")
 
 
 def invoice_register(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,9 +56,9 @@ def patient_balances(spark: SparkSession, source: Source) -> DataFrame:
 def patient_billed_totals(spark: SparkSession, source: Source) -> DataFrame:
     """All that each patient was ever billed, which is null without an invoice."""
     db = open_tables(spark, source)
-    own_invoices = db["invoice"].join(db["clinical_visit"], "visit_id").where(F.col("patient_id") == F.col("payer_id").outer())
-    patients = db.ids("patient").toDF("payer_id")
-    return patients.select("payer_id", own_invoices.select(F.sum("total_amount")).scalar()).toDF("patient_id", "billed")
+    invoices = db["invoice"].join(db["clinical_visit"], "visit_id")
+    billed = invoices.where(F.col("patient_id") == F.col("own_id").outer()).select(F.sum("total_amount")).scalar()
+    return db.ids("patient").toDF("own_id").select("own_id", billed).toDF("patient_id", "billed")
 
 
 def visit_balances(spark: SparkSession, source: Source) -> DataFrame:

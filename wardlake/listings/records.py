@@ -14,7 +14,7 @@ from wardlake.functions import (
 )
 from wardlake.schema import TABLES
 from wardlake.sources import Source, open_tables
-from wardlake.sources.change_feed import is_readable, parsed_requests, with_values
+from wardlake.sources.change_feed import is_faultless, parsed_requests, with_values
 
 
 def table_rows(spark: SparkSession, source: Source, *, table: str = "clinical_visit") -> DataFrame:
@@ -40,7 +40,8 @@ def patient_names(spark: SparkSession, source: Source) -> DataFrame:
 
 def visit_months(spark: SparkSession, source: Source) -> DataFrame:
     """The month under which each visit is reported."""
-    return open_tables(spark, source)["clinical_visit"].select("visit_id", month_label("visit_start").alias("visit_month"))
+    visits = open_tables(spark, source)["clinical_visit"]
+    return visits.select("visit_id", month_label("visit_start").alias("visit_month"))
 
 
 def invoice_balances(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,8 +80,8 @@ def alarming_vitals(spark: SparkSession, source: Source, *, fast_pulse: int = 90
 
 def unattended_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Visits that were cancelled or missed."""
-    visits = open_tables(spark, source)["clinical_visit"].select("visit_id", "patient_id", "scheduled_start", "visit_status")
-    return visits.where(has_code("visit_status", "CANCELLED", "NO_SHOW"))
+    visits = open_tables(spark, source)["clinical_visit"].where(has_code("visit_status", "CANCELLED", "NO_SHOW"))
+    return visits.select("visit_id", "patient_id", "scheduled_start", "visit_status")
 
 
 def unfinished_visits(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,5 +98,5 @@ def patients_in_series(spark: SparkSession, source: Source, *, series: str = "RE
 def requested_procedures(spark: SparkSession, source: Source) -> DataFrame:
     """The readable procedure inserts in the feed, with their literals as a time, a quantity and an amount."""
     requests = parsed_requests(open_tables(spark, source)["change_request"], ["INSERT"], ["visit_procedure"])
-    typed = with_values(requests, TABLES["visit_procedure"], fill_defaults=True).where(is_readable())
+    typed = with_values(requests, TABLES["visit_procedure"], fill_defaults=True).where(is_faultless())
     return typed.select("request_id", *TABLES["visit_procedure"].columns)

@@ -42,7 +42,8 @@ def department_reach(spark: SparkSession, source: Source) -> DataFrame:
 
 def mean_procedure_prices(spark: SparkSession, source: Source) -> DataFrame:
     """The mean price charged for each procedure, to six decimals."""
-    return open_tables(spark, source)["visit_procedure"].groupBy("procedure_id").agg(F.avg("unit_price").alias("mean_price"))
+    by_procedure = open_tables(spark, source)["visit_procedure"].groupBy("procedure_id")
+    return by_procedure.agg(F.avg("unit_price").alias("mean_price"))
 
 
 def mean_visit_prices(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,7 +55,8 @@ def mean_visit_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 def last_visit_times(spark: SparkSession, source: Source) -> DataFrame:
     """When each patient's latest visit starts."""
-    return open_tables(spark, source)["clinical_visit"].groupBy("patient_id").agg(F.max("visit_start").alias("last_visit_start"))
+    by_patient = open_tables(spark, source)["clinical_visit"].groupBy("patient_id")
+    return by_patient.agg(F.max("visit_start").alias("last_visit_start"))
 
 
 def frequent_visitors(spark: SparkSession, source: Source, *, min_visits: int = 3) -> DataFrame:

@@ -1,52 +1,19 @@
-"""Appending batches of inserts under all declared rules. One bad row rejects its whole batch."""
+"""Appending the feed's batches of inserts under all declared rules. One bad row rejects its whole batch."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.audits.rows import broken_checks, missing_values
-from wardlake.functions import labels_where
 from wardlake.loading.rows import number_requests
-from wardlake.operators import flag_matches, lookup, narrowed, union_all
-from wardlake.schema import STORED_TABLES, TABLES, TableSpec
+from wardlake.loading.validation import judge_inserts
+from wardlake.operators import lookup, union_all
+from wardlake.schema import STORED_TABLES, TABLES
 from wardlake.session import concurrently
-from wardlake.sources import Source, Store, TableFiles, Tables, materialize, next_snapshot, open_tables
-from wardlake.sources.change_feed import is_readable, parsed_requests, with_values
-
-_VERDICT = ["request_id", "batch_id", "target_table", "payload", "faults"]
-
-
-def _with_row_faults(db: Tables, feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """One table's inserts as typed rows, with the ``faults`` that each has regardless of other requests."""
-    rows = with_values(parsed_requests(feed, ["INSERT"], [spec.name]), spec, fill_defaults=True)
-    rules = {f"{column} is null": rule for column, rule in missing_values(spec).items() if column != spec.own_id}
-    rules |= broken_checks(spec)
-    for key in spec.foreign_keys:
-        rows = flag_matches(rows, db.ids(key.parent), f"_has_{key.parent}", keys_like=feed)
-        rules[f"{key.column} has no parent"] = F.isnotnull(key.column) & ~F.col(f"_has_{key.parent}")
-    rows = rows.withColumn("faults", F.when(is_readable(), labels_where(rules)).otherwise(F.col("faults")))
-    return rows.select(*_VERDICT, *[column for column in spec.columns if column != spec.own_id])
-
+from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
+from wardlake.sources.change_feed import is_faultless, parsed_requests, target_tables
 
-def _with_key_faults(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add a fault to each sound row whose key a stored row, or an earlier sound request, has claimed."""
-    sound = F.size("faults") == 0
-    judged, clashes = rows, {}
-    for index, key in enumerate(spec.supplied_keys):
-        values = spec.comparable(key)
-        requested = rows.where(sound).withColumns(values).select(*values, "request_id")
-        claims = union_all([narrowed(stored.withColumns(values).select(*values), requested, list(values)), requested])
-        first_claim = F.when(F.every(F.isnotnull("request_id")), F.min("request_id"))
-        free = claims.groupBy(*values).agg(first_claim.alias(f"_first_{index}")).dropna()
-        judged = lookup(judged.withColumns(values), free, list(values), "left", keys_like=requested)
-        clashes[f"{', '.join(key)} is taken"] = ~F.col("request_id").eqNullSafe(F.col(f"_first_{index}"))
-    return judged.withColumn("faults", F.when(sound, labels_where(clashes)).otherwise(F.col("faults"))).select(rows.columns)
-
-
-def judge_inserts(db: Tables, feed: DataFrame, table: str) -> DataFrame:
-    """Each insert for one table once, typed and with defaults filled, and the list of its ``faults``."""
-    spec = TABLES[table]
-    rows = materialize(_with_row_faults(db, feed.where(F.col("target_table") == table), spec))
-    return materialize(_with_key_faults(rows, db[table], spec)) if spec.supplied_keys else rows
+_ENVELOPE = ("batch_id", "target_table", "payload")
 
 
 def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, TableFiles]:
@@ -56,32 +23,33 @@ def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, Table
     same feed inserts. Tables that no request addresses are not rewritten.
     """
     inserts = feed.where(F.col("change_type") == "INSERT")
-    is_known = F.col("target_table").isin([name for name in STORED_TABLES if name in db])
-    tables = sorted(inserts.where(is_known).agg(F.collect_set("target_table")).first()[0])
-    judged = concurrently(db.spark, lambda table: judge_inserts(db, inserts, table), tables)
 
-    unknown = inserts.where(~is_known).distinct().withColumn("faults", F.array(F.lit("unknown table")))
-    verdicts = union_all(rows.select(_VERDICT) for rows in [unknown, *judged.values()])
+    def judge(table: str) -> DataFrame:
+        return judge_inserts(db, parsed_requests(feed, ["INSERT"], [table]), TABLES[table], *_ENVELOPE)
+
+    judged = concurrently(db.spark, judge, target_tables(inserts))
+    unknown = inserts.where(~F.col("target_table").isin(*STORED_TABLES)).distinct()
+    unknown = unknown.withColumn("faults", F.lit(["unknown table"]))
+    verdicts = union_all(rows.select("request_id", *_ENVELOPE, "faults") for rows in [unknown, *judged.values()])
     batches = store.write(
         "batches",
         verdicts.groupBy("batch_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.size("faults") > 0).alias("failed_rows"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(~is_faultless()).alias("failed_rows"))
         .withColumn("accepted", F.col("failed_rows") == 0),
     )
     rejected = store.read(batches).where("NOT accepted").select("batch_id")
     ids = materialize(number_requests(db, lookup(verdicts, rejected, "batch_id", "left_anti")))
 
-    def appended(table: str) -> DataFrame:
+    tables = {"quarantine": lookup(verdicts, rejected, "batch_id", "left_semi")}
+    for table, rows in judged.items():
         spec = TABLES[table]
         if spec.own_id:
             own_ids = ids.where(F.col("target_table") == table).withColumnRenamed("assigned_id", spec.own_id)
-            accepted = judged[table].join(own_ids, "request_id")
+            accepted = rows.join(own_ids, "request_id")
         else:
-            accepted = lookup(judged[table], rejected, "batch_id", "left_anti")
-        return db[table].unionByName(accepted.select(spec.columns))
-
-    quarantine = lookup(verdicts, rejected, "batch_id", "left_semi")
-    return {"batches": batches, **store.write_all({"quarantine": quarantine, **{t: appended(t) for t in tables}})}
+            accepted = lookup(rows, rejected, "batch_id", "left_anti")
+        tables[table] = db[table].unionByName(accepted.select(spec.columns))
+    return {"batches": batches, **store.write_all(tables)}
 
 
 def insert_batches(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -91,17 +59,13 @@ def insert_batches(spark: SparkSession, source: Source, output: str | None = Non
     batch goes to ``quarantine`` with its payload and its own faults, if any.
     """
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
-    inputs = db.fingerprint(["change_request", *STORED_TABLES])
-    store.run_step("insert", inputs, lambda: append_batches(db, db["change_request"], store))
-    return store["batches"]
+    inputs = db.fingerprint(["change_request", *STORED_TABLES], "insert")
+    return publish_changes(db, output, inputs, partial(append_batches, db, db["change_request"]))["batches"]
 
 
 def inserted_invoices(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Append only the feed's invoice inserts, under the rules of ``insert_batches``, and return all invoices."""
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
     feed = db["change_request"].where(F.col("target_table") == "invoice")
-    inputs = db.fingerprint(["change_request", "invoice", "clinical_visit"])
-    store.run_step("insert", inputs, lambda: append_batches(db, feed, store))
-    return store["invoice"] if "invoice" in store else db["invoice"]
+    inputs = db.fingerprint(["change_request", "invoice", "clinical_visit"], "insert invoices")
+    return publish_changes(db, output, inputs, partial(append_batches, db, feed)).get("invoice", db["invoice"])

@@ -5,28 +5,19 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.audits.rows import broken_checks, missing_values, overlong_texts, present_tables
+from wardlake.audits.rows import present_tables, row_rules
 from wardlake.loading.insurance import derive_plans
-from wardlake.operators import count_rows, flag_matches, lookup, union_all
+from wardlake.operators import count_rows, flag_matches, listed, lookup, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
-from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables
+from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, output_store
 
 OUTCOMES = ("INVALID", "ORPHANED", "DUPLICATE", "LOADED")
 
 
 def _first_label(conditions: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()], F.lit(None).cast("string"))
-
-
-def _invalid_reason(spec: TableSpec) -> Column:
-    return _first_label(
-        {
-            **{f"{column} is null": rule for column, rule in missing_values(spec).items()},
-            **{f"{column} is too long": rule for column, rule in overlong_texts(spec).items()},
-            **broken_checks(spec),
-        }
-    )
+    labels = [F.when(condition, label) for label, condition in conditions.items()]
+    return F.coalesce(*labels, F.lit(None).cast("string"))
 
 
 def _references(spec: TableSpec) -> list[ForeignKey]:
@@ -95,7 +86,7 @@ def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     A row that breaks a rule of its own is INVALID. One that refers to no row of ``parents`` is ORPHANED.
     Of the others, one that cannot keep its key is a DUPLICATE, and the rest are LOADED.
     """
-    raw = raw.select(*spec.columns, _invalid_reason(spec).alias("invalid"))
+    raw = raw.select(*spec.columns, _first_label(row_rules(spec)).alias("invalid"))
     mark_duplicates = _mark_later_ids if spec.own_id else _mark_versions
     judged = _mark_orphans(mark_duplicates(raw, spec, parents), _references(spec), parents, raw)
     outcome = F.coalesce(_first_label({name: F.isnotnull(name.lower()) for name in OUTCOMES[:-1]}), F.lit("LOADED"))
@@ -103,13 +94,14 @@ def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     return judged.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
 
 
-def build_database(db: Tables, store: Store) -> None:
-    """Load the raw tables into ``store``, parents first, and publish all fourteen tables in one step.
+def build_database(db: Tables, output: str | None = None) -> Store:
+    """Load the raw tables, parents first, and publish all fourteen tables in one step.
 
     Each table is judged and written in one pass, and noted as ``staged.<table>`` when it is done, so
-    a restart goes on with the rest. Rejected rows are published as ``quarantine.<table>``.
+    a restart goes on with the rest. Rejected rows are published as ``quarantine.<table>``. Jobs that
+    read the database find the change feed where it was, beside the raw tables.
     """
-    inputs = db.fingerprint(RAW_TABLES)
+    store, inputs = output_store(db, output), db.fingerprint(RAW_TABLES)
 
     def load(name: str) -> dict[str, TableFiles]:
         spec = TABLES[name]
@@ -120,13 +112,15 @@ def build_database(db: Tables, store: Store) -> None:
         loaded, rejected = store.write_split(name, judge_rows(db[name], spec, parents), F.col("outcome") == "LOADED")
         return {f"staged.{name}": loaded.select(spec.columns), f"staged.quarantine.{name}": rejected}
 
-    def unstaged() -> dict[str, TableFiles]:
-        return {name.removeprefix("staged."): files for name, files in store.files.items() if name.startswith("staged.")}
+    def release() -> dict[str, TableFiles]:
+        store.base = db.location
+        return {name.removeprefix("staged."): store.files[name] for name in store if name.startswith("staged.")}
 
     after = {name: [key.parent for key in _references(TABLES[name])] for name in RAW_TABLES}
     after["insurance_plan"] = ["insurance_coverage"]
     concurrently(db.spark, lambda name: store.run_step(f"load {name}", inputs, lambda: load(name)), after, after)
-    store.run_step("publish database", inputs, unstaged)
+    store.run_step("publish database", inputs, release)
+    return store
 
 
 def database_build(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -135,15 +129,14 @@ def database_build(spark: SparkSession, source: Source, output: str | None = Non
     Returns, for each raw table, how many rows were read and how many were invalid, orphaned,
     duplicate or loaded. The counts are taken from the published tables and their quarantine.
     """
-    store = Store(spark, output)
-    build_database(open_tables(spark, source), store)
+    store = build_database(open_tables(spark, source), output)
 
     def outcomes(name: str) -> DataFrame:
         loaded = store[name].select(F.lit("LOADED").alias("outcome"), F.lit(1).alias("copies"))
         rejected = store[f"quarantine.{name}"].select("outcome", "copies")
         return loaded.union(rejected).withColumn("table_name", F.lit(name))
 
-    every_table = spark.range(1).select(F.explode(F.lit(list(RAW_TABLES))).alias("table_name"), F.lit(0).alias("copies"))
+    every_table = listed(spark, RAW_TABLES, "table_name").withColumn("copies", F.lit(0))
     counts = [
         F.sum(F.when(F.col("outcome") == outcome, F.col("copies")).otherwise(0)).alias(f"rows_{outcome.lower()}")
         for outcome in OUTCOMES
@@ -158,7 +151,7 @@ def publish_tables(spark: SparkSession, source: Source, output: str | None = Non
     Lists become tables of their own. This also collapses a chain of snapshots, each of which holds
     only the tables that one job changed, into a database that depends on no other folder.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
-    names = [spec.name for spec in present_tables(db)]
+    db = open_tables(spark, source)
+    store, names = output_store(db, output), [spec.name for spec in present_tables(db)]
     store.run_step("copy", db.fingerprint(names), lambda: store.write_all({name: db[name] for name in names}))
     return count_rows({name: store[name] for name in names}, "table_name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.maintenance.targets import TARGET, children, count_references, ids_in, stored_targets
 from wardlake.operators import flag_matches, lookup
 from wardlake.schema import TABLES, OnDelete
-from wardlake.sources import Source, Store, TableFiles, Tables, materialize, next_snapshot, open_tables
+from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
 from wardlake.sources.change_feed import ADDRESSABLE_TABLES
 
 
@@ -51,9 +51,8 @@ def apply_deletes(db: Tables, tables: Collection[str] = ADDRESSABLE_TABLES, outp
     how many rows each deleted row took from each table, and ``cleared.<table>`` shows a table with
     a flag on the rows whose reference was set to null.
     """
-    store = next_snapshot(db, output)
 
-    def build() -> dict[str, TableFiles]:
+    def build(store: Store) -> dict[str, TableFiles]:
         targets = stored_targets(db, "DELETE", tables, "batch_id")
         blockers = store.write("rejected_batches", _blockers(db, targets, tables))
         rejected = store.read(blockers).select("batch_id").distinct()
@@ -70,8 +69,7 @@ def apply_deletes(db: Tables, tables: Collection[str] = ADDRESSABLE_TABLES, outp
             **{f"cleared.{name}": written[name] for name, rows in changed.items() if "cleared" in rows.columns},
         }
 
-    store.run_step("delete", db.fingerprint(["change_request", *TABLES], sorted(tables)), build)
-    return store
+    return publish_changes(db, output, db.fingerprint(["change_request", *TABLES], "delete", sorted(tables)), build)
 
 
 def delete_cascade(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wardlake.operators import flag_matches
 from wardlake.schema import TABLES
-from wardlake.sources import Source, TableFiles, materialize, next_snapshot, open_tables
-from wardlake.sources.change_feed import is_readable, names_column, parsed_requests, with_values
+from wardlake.sources import Source, Store, TableFiles, materialize, open_tables, publish_changes
+from wardlake.sources.change_feed import is_faultless, names_column, parsed_requests, with_values
 
 INVOICE = TABLES["invoice"]
 SETTABLE = tuple(field.name for field in INVOICE.value_fields)
@@ -32,7 +32,8 @@ def as_patches(requests: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(names_column(column), F.struct("request_id", F.col(column).alias("value"))).alias(f"set_{column}")
         for column in columns
     ]
-    return requests.where(is_readable()).select("invoice_id", (F.col("change_type") == "DELETE").alias("deleted"), *settings)
+    deleted = F.col("change_type") == "DELETE"
+    return requests.where(is_faultless()).select("invoice_id", deleted.alias("deleted"), *settings)
 
 
 def combine_patches(patches: DataFrame, *extra: Column) -> DataFrame:
@@ -59,9 +60,8 @@ def invoice_change_merge(spark: SparkSession, source: Source, output: str | None
     Only the invoice table changes; ``delete_cascade`` is the job that removes an invoice's lines too.
     """
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
 
-    def build() -> dict[str, TableFiles]:
+    def build(store: Store) -> dict[str, TableFiles]:
         requests = flag_matches(invoice_requests(db["change_request"]), db.ids("invoice"), "matched")
         faults = F.when(F.col("matched"), F.col("faults")).otherwise(F.array_append("faults", "unknown invoice"))
         requests = materialize(requests.withColumn("faults", faults))
@@ -73,9 +73,8 @@ def invoice_change_merge(spark: SparkSession, source: Source, output: str | None
             .withColumns(patched_values(SETTABLE))
             .select(*INVOICE.columns, F.zeroifnull("updates").alias("updates_applied"))
         )
-        quarantine = requests.where(~is_readable()).select("request_id", "change_type", "invoice_id", "payload", "faults")
-        written = store.write_all({"merged": merged, "quarantine": quarantine})
+        skipped = requests.where(~is_faultless()).select("request_id", "change_type", "invoice_id", "payload", "faults")
+        written = store.write_all({"merged": merged, "quarantine": skipped})
         return {**written, "invoice": written["merged"].select(INVOICE.columns)}
 
-    store.run_step("merge", db.fingerprint(["invoice", "change_request"]), build)
-    return store["merged"]
+    return publish_changes(db, output, db.fingerprint(["invoice", "change_request"], "merge"), build)["merged"]

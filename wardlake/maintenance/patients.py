@@ -7,12 +7,13 @@ from wardlake.functions import any_of, fold
 from wardlake.loading.rows import highest_id
 from wardlake.operators import lookup, running, union_all
 from wardlake.schema import TABLES
-from wardlake.sources import Source, Store, TableFiles, Tables, materialize, next_snapshot, open_tables
-from wardlake.sources.change_feed import is_readable, names_column, parsed_requests, with_values
+from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
+from wardlake.sources.change_feed import is_faultless, names_column, parsed_requests, with_values
 
 PATIENT = TABLES["patient"]
 DETAILS = [field.name for field in PATIENT.value_fields]
 CONTACT = ["last_name", "phone", "email"]
+MOVED_BY_MERGE = {"clinical_visit": "visits_moved", "insurance_coverage": "coverages_moved"}
 
 
 def _upserted(db: Tables, requests: DataFrame) -> DataFrame:
@@ -43,12 +44,12 @@ def patient_upsert(spark: SparkSession, source: Source, output: str | None = Non
     be read or lack a record number go to ``quarantine``.
     """
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
 
-    def build() -> dict[str, TableFiles]:
-        requests = with_values(parsed_requests(db["change_request"], ["INSERT"], ["patient"]), PATIENT, fill_defaults=True)
-        faults = F.when(is_readable() & F.isnull("mrn"), F.array(F.lit("mrn is null"))).otherwise(F.col("faults"))
-        usable, skipped = store.write_split("requests", requests.withColumn("faults", faults), is_readable())
+    def build(store: Store) -> dict[str, TableFiles]:
+        requests = parsed_requests(db["change_request"], ["INSERT"], ["patient"])
+        requests = with_values(requests, PATIENT, fill_defaults=True)
+        faults = F.when(is_faultless() & F.isnull("mrn"), F.array(F.lit("mrn is null"))).otherwise(F.col("faults"))
+        usable, skipped = store.write_split("requests", requests.withColumn("faults", faults), is_faultless())
         upserted = store.write("patient", _upserted(db, store.read(usable)))
         return {
             "upserted": upserted,
@@ -56,13 +57,14 @@ def patient_upsert(spark: SparkSession, source: Source, output: str | None = Non
             "quarantine": skipped.select(["request_id", "payload", "faults"]),
         }
 
-    store.run_step("upsert", db.fingerprint(["patient", "change_request"]), build)
+    store = publish_changes(db, output, db.fingerprint(["patient", "change_request"], "upsert"), build)
     return store["upserted"].drop("created_at")
 
 
 def _contact_versions(db: Tables) -> DataFrame:
     """One row per patient and version. Only patients that have an update are sorted."""
-    requests = with_values(parsed_requests(db["change_request"], ["UPDATE"], ["patient"]), PATIENT).where(is_readable())
+    requests = with_values(parsed_requests(db["change_request"], ["UPDATE"], ["patient"]), PATIENT)
+    requests = requests.where(is_faultless())
     # Values are boxed in structs, so that setting a column to null differs from not naming it.
     boxed = {column: F.struct(F.col(column).alias("value")) for column in CONTACT}
     updates = requests.withColumns({column: F.when(names_column(column), box) for column, box in boxed.items()})
@@ -77,7 +79,11 @@ def _contact_versions(db: Tables) -> DataFrame:
     differs = any_of(F.isnotnull(column) & ~F.equal_null(column, f"old_{column}") for column in CONTACT)
     changes = events.where(differs).withColumns({c: F.coalesce(c, f"old_{c}")["value"] for c in CONTACT})
     versions = running(
-        changes.select(updates.columns), ["patient_id"], order, number="version_no", following={"valid_to": "valid_from"}
+        changes.select(updates.columns),
+        ["patient_id"],
+        order,
+        number="version_no",
+        following={"valid_to": "valid_from"},
     )
     return union_all([versions, stored.join(updated, "patient_id", "left_anti")]).select(
         "patient_id",
@@ -101,6 +107,25 @@ def patient_contact_history(spark: SparkSession, source: Source, output: str | N
     return store["contact_history"]
 
 
+def _record_sharers(db: Tables) -> DataFrame:
+    """The patients that share their record number, each with the lowest id that holds it, ``survivor_id``."""
+    numbered = db["patient"].where(F.col("mrn") != "").select("patient_id", fold("mrn").alias("record"))
+    groups = numbered.groupBy("record").agg(F.min("patient_id").alias("survivor_id"), F.count("*").alias("holders"))
+    return lookup(numbered, groups.where("holders > 1"), "record").select("patient_id", "survivor_id")
+
+
+def _merge_log(db: Tables, sharers: DataFrame) -> DataFrame:
+    """What each removed patient hands over, and how many visits their survivor has in the end."""
+    holdings = sharers
+    for table, moved in MOVED_BY_MERGE.items():
+        counts = db[table].groupBy("patient_id").agg(F.count("*").alias(moved))
+        holdings = holdings.join(counts, "patient_id", "left").fillna(0, moved)
+    holdings = materialize(holdings)
+    totals = holdings.groupBy("survivor_id").agg(F.sum("visits_moved").alias("survivor_visits"))
+    merges = lookup(holdings.where("patient_id <> survivor_id"), totals, "survivor_id")
+    return merges.select(*holdings.columns, "survivor_visits")
+
+
 def merge_duplicate_patients(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Merge patients that share a record number into the one with the lowest id, and list those removed.
 
@@ -108,34 +133,14 @@ def merge_duplicate_patients(spark: SparkSession, source: Source, output: str |
     of their own, so that a survivor of very many registrations does not become one enormous row.
     """
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
-
-    def build() -> dict[str, TableFiles]:
-        numbered = db["patient"].where(F.col("mrn") != "").select("patient_id", fold("mrn").alias("record"))
-        shared = numbered.groupBy("record").agg(F.min("patient_id").alias("survivor_id"), F.count("*").alias("holders"))
-        members = materialize(lookup(numbered, shared.where("holders > 1"), "record").select("patient_id", "survivor_id"))
-        removed = members.where("patient_id <> survivor_id")
-
-        def moved(table: str) -> DataFrame:
-            rows = lookup(db[table], removed, "patient_id", "left")
-            return rows.withColumn("patient_id", F.coalesce("survivor_id", "patient_id")).select(db[table].columns)
-
-        def counted(rows: DataFrame, table: str, name: str) -> DataFrame:
-            counts = db[table].groupBy("patient_id").agg(F.count("*").alias(name))
-            return rows.join(counts, "patient_id", "left").fillna(0, name)
-
-        holdings = counted(counted(members, "clinical_visit", "visits_moved"), "insurance_coverage", "coverages_moved")
-        holdings = materialize(holdings)
-        totals = holdings.groupBy("survivor_id").agg(F.sum("visits_moved").alias("survivor_visits"))
-        merges = lookup(holdings.where("patient_id <> survivor_id"), totals, "survivor_id")
-        return store.write_all(
-            {
-                "patient": db["patient"].join(removed, "patient_id", "left_anti"),
-                "clinical_visit": moved("clinical_visit"),
-                "insurance_coverage": moved("insurance_coverage"),
-                "merges": merges.select(*holdings.columns, "survivor_visits"),
-            }
-        )
-
-    store.run_step("merge", db.fingerprint(["patient", "insurance_coverage", "clinical_visit"]), build)
-    return store["merges"]
+
+    def build(store: Store) -> dict[str, TableFiles]:
+        sharers = materialize(_record_sharers(db))
+        removed = sharers.where("patient_id <> survivor_id")
+        tables = {"patient": db["patient"].join(removed, "patient_id", "left_anti"), "merges": _merge_log(db, sharers)}
+        for name in MOVED_BY_MERGE:
+            rows = lookup(db[name], removed, "patient_id", "left")
+            tables[name] = rows.withColumn("patient_id", F.nvl("survivor_id", "patient_id")).select(db[name].columns)
+        return store.write_all(tables)
+
+    return publish_changes(db, output, db.fingerprint(["patient", *MOVED_BY_MERGE], "merge"), build)["merges"]

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.maintenance.targets import TARGET, children, count_references, ids_in, stored_ids, stored_targets, tables_among
+from wardlake.maintenance.targets import TARGET, children, count_references, ids_in, stored_ids, stored_targets
 from wardlake.operators import flag_matches, lookup
 from wardlake.operators.chains import follow_chains
 from wardlake.schema import TABLES
-from wardlake.sources import Source, TableFiles, Tables, materialize, next_snapshot, open_tables
-from wardlake.sources.change_feed import ADDRESSABLE_TABLES, deliveries, target_id
+from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
+from wardlake.sources.change_feed import ADDRESSABLE_TABLES, deliveries, target_id, target_tables
 
 
 def _judge_changes(db: Tables) -> DataFrame:
@@ -34,7 +34,7 @@ def _judge_changes(db: Tables) -> DataFrame:
 def tables_after_rekey(db: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
     """The tables that change when each target in ``mapping``, and every reference to it, takes its ``new_id``."""
     changed: dict[str, DataFrame] = {}
-    for table in tables_among(mapping):
+    for table in target_tables(mapping):
         column = TABLES[table].own_id
         new_ids = ids_in(mapping, table, column)
         for name in [table, *[child for child, _ in children(db, table)]]:
@@ -43,6 +43,13 @@ def tables_after_rekey(db: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
     return changed
 
 
+def _require_unique_ids(db: Tables) -> None:
+    tables = [name for name in ADDRESSABLE_TABLES if name in db]
+    clash = tables and stored_ids(db, tables).groupBy(TARGET).count().where("count > 1").first()
+    if clash:
+        raise ValueError(f"{clash.target_table} would hold the id {clash.target_id} more than once")
+
+
 def update_cascade(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Change the ids that the feed asks for, in their own table and in every reference to them.
 
@@ -51,9 +58,8 @@ def update_cascade(spark: SparkSession, source: Source, output: str | None = Non
     or new id (AMBIGUOUS). The written ids are checked for uniqueness before anything is published.
     """
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
 
-    def build() -> dict[str, TableFiles]:
+    def build(store: Store) -> dict[str, TableFiles]:
         changes = materialize(_judge_changes(db))
         is_applied = F.col("outcome") == "APPLIED"
         references = count_references(db, changes, ADDRESSABLE_TABLES).groupBy(TARGET)
@@ -64,17 +70,12 @@ def update_cascade(spark: SparkSession, source: Source, output: str | None = Non
             "outcome",
             F.zeroifnull(F.when(is_applied, F.col("n_rows"))).alias("references_changed"),
         )
-        written = store.write_all({**tables_after_rekey(db, changes.where(is_applied).drop("outcome")), "id_changes": log})
-
-        parents = {name: store.read(written[name]) for name in ADDRESSABLE_TABLES if name in written}
-        if parents:
-            clash = stored_ids(open_tables(spark, parents), parents).groupBy(TARGET).count().where("count > 1").first()
-            if clash:
-                raise ValueError(f"{clash.target_table} would hold the id {clash.target_id} more than once")
+        changed = tables_after_rekey(db, changes.where(is_applied).drop("outcome"))
+        written = store.write_all({**changed, "id_changes": log})
+        _require_unique_ids(open_tables(spark, {name: store.read(written[name]) for name in changed}))
         return written
 
-    store.run_step("rekey", db.fingerprint(["change_request", *TABLES]), build)
-    return store["id_changes"]
+    return publish_changes(db, output, db.fingerprint(["change_request", *TABLES], "rekey"), build)["id_changes"]
 
 
 def key_change_chains(spark: SparkSession, source: Source) -> DataFrame:

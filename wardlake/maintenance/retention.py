@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import balance, has_code
 from wardlake.operators import count_rows, flag_matches, lookup
 from wardlake.session import concurrently
-from wardlake.sources import Source, TableFiles, materialize, next_snapshot, open_tables
+from wardlake.sources import Source, Store, TableFiles, materialize, open_tables, publish_changes
 
 PURGED_TABLES = ("clinical_visit", "visit_vitals", "visit_diagnosis", "visit_procedure", "invoice", "invoice_line")
 
@@ -22,9 +22,8 @@ def retention_purge(
     published together. Returns each table's rows before, archived and kept, counted from the files.
     """
     db = open_tables(spark, source)
-    store = next_snapshot(db, output)
 
-    def build() -> dict[str, TableFiles]:
+    def build(store: Store) -> dict[str, TableFiles]:
         settled = has_code("invoice_status", "VOID") | (balance() <= 0)
         still_open = db["invoice"].where(~settled.eqNullSafe(True)).select("visit_id").distinct()
         old = db["clinical_visit"].where(F.col("visit_start") < F.lit(cutoff).cast("timestamp_ntz"))
@@ -39,7 +38,7 @@ def retention_purge(
         halves = concurrently(spark, split, PURGED_TABLES).values()
         return {name: files for pair in halves for name, files in pair.items()}
 
-    store.run_step("purge", db.fingerprint(PURGED_TABLES, cutoff), build)
+    store = publish_changes(db, output, db.fingerprint(PURGED_TABLES, "purge", cutoff), build)
     archived = count_rows({name: store[f"archive.{name}"] for name in PURGED_TABLES}, "table_name")
     kept = count_rows({name: store[name] for name in PURGED_TABLES}, "table_name")
     return (

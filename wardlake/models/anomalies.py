@@ -23,12 +23,15 @@ _MEDIAN_SQUARE = 0.455
 
 def _moments(rows: DataFrame, signal: str, value: Column, times: Column | int = 1) -> DataFrame:
     """Per provider: the number ``n`` of observed values, their ``total`` and the total of their ``squares``."""
-    return (
-        rows.where(value.isNotNull())
-        .groupBy(_PROVIDER)
-        .agg(F.sum(F.lit(times)).alias("n"), F.sum(value * times).alias("total"), F.sum(value * value * times).alias("squares"))
-        .withColumn("signal", F.lit(signal))
-    )
+    terms = {"n": F.lit(times), "total": value * times, "squares": value * value * times}
+    moments = rows.where(value.isNotNull()).groupBy(_PROVIDER).agg(*[F.sum(terms[name]).alias(name) for name in terms])
+    return moments.withColumn("signal", F.lit(signal))
+
+
+def _log_ratio(amount: str, expected: str) -> Column:
+    """The logarithm of a ratio, held within a factor of two so that one mistyped amount makes nobody a suspect."""
+    ratio = F.log2(amount) - F.log2(expected)
+    return ratio / F.greatest(F.abs(ratio), F.lit(1))
 
 
 def _rarity(uses: DataFrame, code: str, signal: str) -> DataFrame:
@@ -44,7 +47,8 @@ def _observations(db: Tables, peers: DataFrame) -> DataFrame:
     visits = lookup(db["clinical_visit"].select("visit_id", "provider_id"), peers, "provider_id")
     procedures = lookup(db["visit_procedure"], db["procedure_master"], "procedure_id").join(visits, "visit_id")
     diagnoses = lookup(db["visit_diagnosis"], db.ids("diagnosis"), "diagnosis_id", "left_semi").join(visits, "visit_id")
-    charges = db["visit_procedure"].groupBy("visit_id").agg(F.count("*").alias("rows"), F.sum(charge()).alias("charged"))
+    by_visit = db["visit_procedure"].groupBy("visit_id")
+    charges = by_visit.agg(F.count("*").alias("rows"), F.sum(charge()).alias("charged"))
     bills = db["invoice"].where(is_not_void()).groupBy("visit_id").agg(F.sum("total_amount").alias("billed"))
     inputs = [
         procedures.groupBy(*_PROVIDER, "procedure_id", "base_price", "unit_price").count(),
@@ -56,9 +60,9 @@ def _observations(db: Tables, peers: DataFrame) -> DataFrame:
         [
             _rarity(priced, "procedure_id", "procedure_rarity"),
             _rarity(diagnosed, "diagnosis_id", "diagnosis_rarity"),
-            _moments(priced, "price_level", F.log("unit_price") - F.log("base_price"), F.col("count")),
+            _moments(priced, "price_level", _log_ratio("unit_price", "base_price"), F.col("count")),
             _moments(treated, "procedures_per_visit", F.log("rows")),
-            _moments(treated, "billed_over_charged", F.log("billed") - F.log("charged")),
+            _moments(treated, "billed_over_charged", _log_ratio("billed", "charged")),
         ]
     )
 
@@ -67,7 +71,8 @@ def _deviations(moments: DataFrame) -> DataFrame:
     """Each provider's ``z`` for each signal: the excess of their mean over the peers', in standard deviations."""
     group = ["peer_group", "signal"]
     mean = F.sum("total") / F.sum("n")
-    norms = moments.groupBy(group).agg(mean.alias("mean"), (F.sum("squares") / F.sum("n") - mean * mean).alias("variance"))
+    variance = F.sum("squares") / F.sum("n") - mean * mean
+    norms = moments.groupBy(group).agg(mean.alias("mean"), variance.alias("variance"))
     compared = lookup(moments, norms, group).withColumns(
         {"excess": F.col("total") / F.col("n") - F.col("mean"), "sampling": F.col("variance") / F.col("n")}
     )

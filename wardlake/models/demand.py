@@ -59,7 +59,12 @@ def _department_shares(departments: DataFrame, history: DataFrame, curve: DataFr
 
 
 def visit_demand_forecast(
-    spark: SparkSession, source: Source, output: str | None = None, *, cutoff: date = date(2026, 3, 1), horizon: int = 28
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    cutoff: date = date(2026, 3, 1),
+    horizon: int = 28,
 ) -> DataFrame:
     """Each department's predicted and actual visits on the ``horizon`` days from ``cutoff``.
 
@@ -92,7 +97,8 @@ def visit_demand_forecast(
             return F.sqrt(F.avg(F.pow(F.col("actual_visits") - predicted, 2)))
 
         in_last_week = F.pmod(F.datediff("forecast_day", F.lit(cutoff)), 7) - 7
-        return predictions.withColumn("offset", in_last_week).join(daily, ["department_id", "offset"], "left").agg(
+        compared = predictions.withColumn("offset", in_last_week).join(daily, ["department_id", "offset"], "left")
+        return compared.agg(
             F.count("*").alias("n_scored"),
             error(F.col("predicted_visits")).alias("root_mean_squared_error"),
             error(F.zeroifnull("visits")).alias("baseline_root_mean_squared_error"),

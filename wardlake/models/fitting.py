@@ -23,7 +23,10 @@ def fit(estimator: Estimator, training: DataFrame, features: Iterable[str]) -> P
 
 
 def publish_predictions(
-    output: str | None, predictions: DataFrame, quality: Callable[[DataFrame], DataFrame], model: PipelineModel | None = None
+    output: str | None,
+    predictions: DataFrame,
+    quality: Callable[[DataFrame], DataFrame],
+    model: PipelineModel | None = None,
 ) -> DataFrame:
     """Publish ``predictions`` and their ``quality`` together, and return the stored predictions.
 
@@ -34,5 +37,6 @@ def publish_predictions(
     model_path = f"{store.folder.uri}/{store.new_folder('model')}" if output and model else None
     if model_path:
         model.save(model_path)
-    store.publish({"predictions": written, "quality": store.write("quality", quality(store.read(written)))}, {"model": model_path})
+    measured = store.write("quality", quality(store.read(written)))
+    store.publish({"predictions": written, "quality": measured}, {"model": model_path})
     return store["predictions"]

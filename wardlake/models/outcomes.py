@@ -57,15 +57,18 @@ def _with_birth_date(db: Tables, visits: DataFrame) -> DataFrame:
     return lookup(visits, births, "patient_id", "left", keys_like=db["clinical_visit"])
 
 
-def _examples(rows: DataFrame, features: Mapping[str, Column], label: Column, training: Column, *kept: Column | str) -> DataFrame:
-    """Features and label, computed once. ``department_effect`` is a department's excess over the mean training label."""
+def _examples(
+    rows: DataFrame, features: Mapping[str, Column], label: Column, training: Column, *kept: Column | str
+) -> DataFrame:
+    """Features and label, computed once, with ``department_effect``: a department's excess in the training labels."""
     columns = [*kept, "department_id", *as_features(features), label.cast("double").alias("label")]
     examples = materialize(rows.select(*columns, training.alias("training")))
     known = examples.where("training")
     excess = F.col("total") - F.col("rows") * known.select(F.avg("label")).scalar()
-    effects = known.groupBy("department_id").agg(F.sum("label").alias("total"), F.count("*").alias("rows"))
-    effects = effects.select("department_id", (excess / (F.col("rows") + DEPARTMENT_CREDIBILITY)).alias("department_effect"))
-    return lookup(examples, materialize(effects), "department_id", "left").fillna(0.0, "department_effect")
+    totals = known.groupBy("department_id").agg(F.sum("label").alias("total"), F.count("*").alias("rows"))
+    effect = excess / (F.col("rows") + DEPARTMENT_CREDIBILITY)
+    effects = materialize(totals.select("department_id", effect.alias("department_effect")))
+    return lookup(examples, effects, "department_id", "left").fillna(0.0, "department_effect")
 
 
 def _classify(
@@ -155,7 +158,8 @@ def unpaid_invoice_model(
     paid_in_time = (balance() <= 0) & (F.col("paid_at") <= F.col("issued_at") + F.make_dt_interval(F.lit(grace_days)))
     invoices = (
         db["invoice"]
-        .where((F.col("total_amount") > 0) & ((issued < cutoff) | issued.between(score_from, score_through)) & is_not_void())
+        .where((issued < cutoff) | issued.between(score_from, score_through))
+        .where((F.col("total_amount") > 0) & is_not_void())
         .withColumn("unpaid", ~paid_in_time.eqNullSafe(True))
         .join(db["clinical_visit"], "visit_id", "left")
     )

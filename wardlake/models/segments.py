@@ -37,7 +37,8 @@ def patient_segments(spark: SparkSession, source: Source, *, segments: int = 5,
     logs = {f"log_{name}": F.log1p(name) for name in measures}
     points = VectorAssembler(inputCols=list(logs), outputCol="logs").transform(patients.withColumns(logs))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
-    models = concurrently(spark, lambda seed: KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points), range(attempts))
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(attempts)]
+    models = concurrently(spark, lambda start: start.fit(points), starts)
     model = min(models.values(), key=lambda fitted: fitted.summary.trainingCost)
 
     centres = model.clusterCenters()

@@ -38,6 +38,9 @@ def provider_communities(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     found = communities(handovers(db)).withColumnRenamed("node", "provider_id")
-    return db.ids("provider").join(found, "provider_id", "left").select(
-        "provider_id", F.zeroifnull("degree").alias("edge_weight"), F.nvl("community", "provider_id").alias("community_id")
+    providers = db.ids("provider").join(found, "provider_id", "left")
+    return providers.select(
+        "provider_id",
+        F.zeroifnull("degree").alias("edge_weight"),
+        F.coalesce("community", "provider_id").alias("community_id"),
     )

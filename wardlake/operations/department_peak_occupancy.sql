@@ -1,7 +1,9 @@
 WITH pieces AS (
     SELECT department_id, day::DATE AS calendar_day, greatest(visit_start, day) AS since,
         least(visit_end, day + INTERVAL 1 DAY) AS until
-    FROM (SELECT *, unnest(generate_series(visit_start::DATE, visit_end::DATE, INTERVAL 1 DAY)) AS day FROM clinical_visit)
+    FROM (
+        SELECT *, unnest(generate_series(visit_start::DATE, visit_end::DATE, INTERVAL 1 DAY)) AS day FROM clinical_visit
+    )
     WHERE since < until
 ), instants AS (
     SELECT department_id, calendar_day, instant, count(*) FILTER (since <= instant AND instant < until) AS under_way,

@@ -62,7 +62,8 @@ def appointment_adherence(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     keys = ["department_id", "scheduled_month"]
-    appointments = db["clinical_visit"].withColumn("scheduled_month", month_start("scheduled_start")).dropna(subset=keys)
+    visits = db["clinical_visit"].dropna(subset=["department_id", "scheduled_start"])
+    appointments = visits.withColumn("scheduled_month", month_start("scheduled_start"))
     waits = appointments.where(is_completed()).withColumn("wait", seconds_between("scheduled_start", "visit_start"))
     quantiles = {"median_wait_seconds": Fraction(1, 2), "p90_wait_seconds": Fraction(9, 10)}
     return (

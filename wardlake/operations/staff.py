@@ -12,14 +12,16 @@ from wardlake.sources import Source, open_tables
 def visits_outside_assignment(spark: SparkSession, source: Source) -> DataFrame:
     """Visits whose provider was not posted to the department that day, but elsewhere or nowhere."""
     db = open_tables(spark, source)
-    visits = db["clinical_visit"].select("visit_id", "provider_id", "department_id", F.to_date("visit_start").alias("visit_day"))
+    dated = db["clinical_visit"].withColumn("visit_day", F.to_date("visit_start"))
+    visits = dated.select("visit_id", "provider_id", "department_id", "visit_day").dropna()
     postings = db.as_lists("staff_assignment", ["department_id", "start_date", "end_date"])
     held = F.filter("items", lambda item: item["department_id"].isNotNull() & holds_on(item, F.col("visit_day")))
+    reason = F.when(F.size("posted_to") > 0, "OTHER_DEPARTMENT").otherwise("NO_POSTING")
     return (
-        lookup(visits.dropna(), postings, "provider_id")
+        lookup(visits, postings, "provider_id")
         .withColumn("posted_to", F.coalesce(held["department_id"], F.array()))
         .where(~F.array_contains("posted_to", F.col("department_id")))
-        .select(*visits.columns, F.when(F.size("posted_to") > 0, "OTHER_DEPARTMENT").otherwise("NO_POSTING").alias("reason"))
+        .select(*visits.columns, reason.alias("reason"))
     )
 
 

@@ -2,6 +2,16 @@
 
 from wardlake.operators.joins import flag_matches, lookup, narrowed
 from wardlake.operators.ordered import exact_quantiles, rank_within, running
-from wardlake.operators.unions import count_rows, union_all
+from wardlake.operators.unions import count_rows, listed, union_all
 
-__all__ = ["count_rows", "exact_quantiles", "flag_matches", "lookup", "narrowed", "rank_within", "running", "union_all"]
+__all__ = [
+    "count_rows",
+    "exact_quantiles",
+    "flag_matches",
+    "listed",
+    "lookup",
+    "narrowed",
+    "rank_within",
+    "running",
+    "union_all",
+]

@@ -17,7 +17,7 @@ def follow_chains(steps: DataFrame, scope: Sequence[str], start: str, end: str)
     finite walk is unfinished, each pass finishes at least one; what is left after that never ends,
     and has null in place of its end and its length.
     """
-    walks = materialize(steps.select(*scope, start, end, F.lit(1).cast("bigint").alias("n_steps"), F.lit(True).alias("loops")))
+    walks = materialize(steps.selectExpr(*scope, start, end, "1L AS n_steps", "true AS loops"))
     finished = 0
     while True:
         onward = walks.select(*scope, start, end, "n_steps", "loops").toDF(*scope, end, "_end", "_steps", "_loops")

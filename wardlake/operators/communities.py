@@ -47,16 +47,14 @@ class _Graph:
         self.weight = float(size.weight or 1)
 
     def divide(self, members: DataFrame) -> _Division:
+        """Measure an assignment of nodes to communities. A community's ``volume`` is its share of all degrees."""
         members = materialize(members.select("node", "degree", "community"))
         volumes = members.groupBy("community").agg((F.sum("degree") / self.weight).alias("volume"))
-        ties = (
-            lookup(self.arcs, members.selectExpr("node AS neighbour", "community AS other"), "neighbour")
-            .groupBy("node", "other")
-            .agg(F.sum("weight").alias("weight"))
-        )
+        neighbours = members.selectExpr("node AS neighbour", "community AS other")
+        ties = lookup(self.arcs, neighbours, "neighbour").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
         ties = lookup(ties, members, "node", keys_like=self.arcs)
         ties = lookup(ties, volumes, "community", keys_like=members)
-        ties = lookup(ties, volumes.toDF("other", "other_volume"), "other", keys_like=members.selectExpr("community AS other"))
+        ties = lookup(ties, volumes.toDF("other", "other_volume"), "other", keys_like=neighbours)
         inside = (F.col("community") == F.col("other")).cast("int")
         ties, total = materialize_measured(ties, excess=F.sum(F.col("weight") * (inside - F.col("volume"))))
         return _Division(members, ties, (total.excess or 0) / self.weight)
@@ -77,7 +75,8 @@ class _Graph:
         own_share = F.when(F.col("community") == F.col("other"), degree / self.weight).otherwise(0)
         awake = division.ties.where(F.pmod(F.xxhash64("node", F.lit(turn)), _RESTING) > 0)
         moves = _best(awake, "node", "other", F.col("weight") - degree * (F.col("other_volume") - own_share))
-        return self.divide(division.members.join(moves, "node", "left").withColumn("community", F.nvl("other", "community")))
+        moved = division.members.join(moves, "node", "left")
+        return self.divide(moved.withColumn("community", F.nvl("other", "community")))
 
     def merge_communities(self, division: _Division, min_gain: float) -> _Division:
         """Merge the communities that are each other's most gainful partner. The best pair of all always is.

@@ -25,7 +25,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node, and its other smaller neighbours, to the smallest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, _with_lowest(edges), "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
+    return lookup(edges, _with_lowest(edges), "high").select(moved, "lowest").toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Those lowest ids, and nodes without an edge, have no row: they are their own component.
     """
-    ends = edges.toDF("one", "other").where("one <> other")
-    edges = materialize(ends.select(F.greatest(*ends.columns).alias("high"), F.least(*ends.columns).alias("low")).distinct())
+    downward = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = materialize(downward.distinct())
     while not _are_stars(edges):
         edges = materialize(_large_star(materialize(_small_star(edges))))
     return edges.toDF("node", "component")

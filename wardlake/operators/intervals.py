@@ -49,16 +49,16 @@ def overlaps(intervals: DataFrame, key: str, row_id: str, start: str, end: str)
     """
     swept = materialize(_sweep(intervals.select(key, row_id, start, end).toDF("key", "id", "start", "end")))
     depths = swept.groupBy("key").agg(F.length(F.bin(F.max(F.col("reach") - F.col("position")))).alias("levels"))
-    blocks = (
+    blocks = materialize(
         lookup(swept, depths, "key")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.col("levels") - 1)))
         .selectExpr("*", "shiftright(position, level) + 1 AS low", "shiftright(reach + 1, level) AS high")
         .selectExpr("key", "id", "level", _BLOCKS)
         .where(F.isnotnull("block"))
     )
-    blocks = materialize(blocks)
     # A reach asks for the lowest id positioned in its blocks, and a position for the lowest that reaches it.
-    answers = blocks.groupBy("key", "level", "block", (~F.col("is_reach")).alias("is_reach")).agg(F.min("id").alias("other"))
-    lowest = lookup(blocks, answers, ["key", "level", "block", "is_reach"]).groupBy("id").agg(F.min("other").alias("other"))
+    block = ["key", "level", "block"]
+    answers = blocks.groupBy(*block, (~F.col("is_reach")).alias("is_reach")).agg(F.min("id").alias("other"))
+    lowest = lookup(blocks, answers, [*block, "is_reach"]).groupBy("id").agg(F.min("other").alias("other"))
     found = swept.join(lowest, "id").select("id", "key", "start", "end", "n_overlaps", "other")
     return found.toDF(row_id, key, start, end, "n_overlaps", "lowest_overlap")

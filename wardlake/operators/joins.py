@@ -11,10 +11,14 @@ from wardlake.sources import materialize
 HOT_KEY_SAMPLE = 0.01
 
 
+def _sql_conf(frame: DataFrame):
+    return frame.sparkSession._jsparkSession.sessionState().conf()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return size <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
 def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
@@ -23,7 +27,7 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     Each such key holds more than half of one partition's share of the rows, so the result has fewer
     than two rows per shuffle partition, whatever the size of the input.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _sql_conf(rows).numShufflePartitions()
     counts = rows.select(key_hash.alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count()
     salts = F.ceil(2 * partitions * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")
     return materialize(counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1"))
@@ -38,22 +42,6 @@ def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(wanted, list(keys), "left_semi") if fits_broadcast(wanted) else table
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame) -> DataFrame:
-    # Both sides must hash a key alike, even if one holds it in a narrower type.
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = F.broadcast(_salts_of_hot_keys(keys_like, key_hash))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
-
-    # Salting by input partition also spreads identical rows, which a hash of their values would not.
-    spread = salted(rows, F.spark_partition_id() % salts)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -61,13 +49,17 @@ def lookup(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` that has few rows per key.
 
     If either side is within the broadcast threshold, a hot key does no harm and Spark plans the join.
     Otherwise the rows of each hot key, null included, are spread over several partitions, and only the
-    table's rows for those keys are copied to each. ``how`` is inner, left, left_semi or left_anti. Hot
-    keys are found in a sample of ``rows``, or of ``keys_like`` if that has them and is cheaper to read.
+    table's rows for those keys are copied to each. ``how`` is inner, left, left_semi or left_anti.
+
+    Hot keys are found in a sample of ``rows``, or of ``keys_like`` if that has them and is cheaper to
+    read. Their rows are spread by input partition, which separates even identical rows. Spreading by
+    the column ``spread_by`` instead lets Catalyst push a later filter down through the join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -76,7 +68,19 @@ def lookup(
         return rows.join(table, keys, how)
     if fits_broadcast(rows):
         return rows.join(table if how == "inner" else narrowed(table, rows, keys), keys, how)
-    return _salted_join(rows, table, keys, how, rows if keys_like is None else keys_like)
+
+    # Both sides must hash a key alike, even if one holds it in a narrower type.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    hot_keys = F.broadcast(_salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    spread = salted(rows, F.pmod(F.hash(spread_by) if spread_by else F.spark_partition_id(), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, *, keys_like: DataFrame | None = None) -> DataFrame:

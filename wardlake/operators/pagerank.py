@@ -23,10 +23,10 @@ def _links(nodes: DataFrame, edges: DataFrame, edges_per_shard: int) -> DataFram
     Every node also gets a link to itself that carries nothing, but keeps the node and its number of
     ``shards`` in the result of each step.
     """
-    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_shard).alias("shards"))
-    outgoing = materialize(outgoing)
-    carrying = lookup(edges, outgoing, "node").select(
-        "node", "target", (F.col("weight") / F.col("total")).alias("share"), F.pmod(F.xxhash64("target"), "shards").alias("shard")
+    shards = F.ceil(F.count("*") / edges_per_shard)
+    outgoing = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total"), shards.alias("shards")))
+    carrying = lookup(edges, outgoing, "node").selectExpr(
+        "node", "target", "weight / total AS share", "pmod(xxhash64(target), shards) AS shard"
     )
     keeping = nodes.join(outgoing, "node", "left").selectExpr(
         "node", "node AS target", "0D AS share", "0L AS shard", "coalesce(shards, 1) AS own_shards"
@@ -39,11 +39,12 @@ def _step(links: DataFrame, scores: DataFrame, step: int, damping: float, sharde
     if sharded:
         scores = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
     kept = [F.expr(f"max(nvl2(own_shards, x{earlier}, NULL)) AS x{earlier}") for earlier in range(step)]
+    received = F.expr(f"1 + {damping!r}D * sum(share * x{step - 1}) AS x{step}")
     # Hashing each partition's scores spares sorting the far more numerous links at every step.
     return (
         links.join(scores.hint("shuffle_hash"), ["node", "shard"] if sharded else "node")
         .groupBy(F.col("target").alias("node"))
-        .agg(F.max("own_shards").alias("shards"), *kept, F.expr(f"1 + {damping!r}D * sum(share * x{step - 1}) AS x{step}"))
+        .agg(F.max("own_shards").alias("shards"), *kept, received)
     )
 
 
@@ -66,7 +67,8 @@ def pagerank(
         raise ValueError("damping must be at least 0 and below 1")
     links = _links(nodes.toDF("node"), edges.toDF("node", "target", "weight"), edges_per_shard)
     links, layout = materialize_measured(links, sharded=F.max("own_shards") > 1)
-    scores = links.where(F.isnotnull("own_shards")).select("node", F.col("own_shards").alias("shards"), F.lit(1 / (1 - damping)).alias("x0"))
+    scores = links.where("own_shards IS NOT NULL").selectExpr("node", "own_shards AS shards")
+    scores = scores.withColumn("x0", F.lit(1 / (1 - damping)))
 
     iterates = [f"x{step}" for step in range(1, STEPS_PER_JOB + 1)]
     changes = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_JOB)]

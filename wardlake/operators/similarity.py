@@ -24,7 +24,7 @@ _REMAINDER = "concat(left(text, first - 1), substr(text, first + 1, second - fir
 
 
 def near_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """From distinct rows of ``block`` and ``text``: each ``text`` and greater ``other`` text at a small ``distance``."""
+    """From distinct rows of ``block`` and ``text``: each ``text``, a greater ``other`` and their ``distance``."""
     sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size")).where("block_size > 1")
     rivals = materialize(lookup(texts, sizes, block))
     is_crowded = F.col("block_size") > SMALL_BLOCK

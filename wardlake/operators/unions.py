@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,9 +12,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def listed(spark: SparkSession, names: Iterable[str], label: str) -> DataFrame:
+    """One row for each name. Stacked with other rows, it keeps a name that has none of those in the result."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
+
+
 def count_rows(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table, empty ones included: its name under ``label``, and ``row_count``."""
     spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(tables))).alias(label), F.lit(0).alias("one"))
+    zeros = listed(spark, tables, label).withColumn("one", F.lit(0))
     ones = [rows.select(F.lit(name).alias(label), F.lit(1).alias("one")) for name, rows in tables.items()]
     return union_all([zeros, *ones]).groupBy(label).agg(F.sum("one").alias("row_count"))

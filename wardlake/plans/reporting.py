@@ -73,7 +73,7 @@ def load_and_report(
 
     The reports read only the published tables, so rejected rows and their dependants count nowhere.
     """
-    store = Store(spark, output)
-    build_database(open_tables(spark, source), store)
+    store = build_database(open_tables(spark, source), output)
     write_reports(open_tables(spark, store), store, start, end, as_of)
-    return store["department_revenue_risk"].orderBy(F.desc("total_outstanding"), F.desc("total_billed"), "department_name")
+    risk = store["department_revenue_risk"]
+    return risk.orderBy(F.desc("total_outstanding"), F.desc("total_billed"), "department_name")

@@ -6,9 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import charge, has_code, month_label
-from wardlake.maintenance.invoices import AMOUNTS, as_patches, combine_patches, invoice_requests, patched_values, survives
+from wardlake.maintenance.invoices import (
+    AMOUNTS,
+    as_patches,
+    combine_patches,
+    invoice_requests,
+    patched_values,
+    survives,
+)
 from wardlake.reports.billing import visits_with_billing
-from wardlake.reports.monthly import SUMMARY_KEY, add_summaries, billing_report, place_invoices, reported_totals, summarize
+from wardlake.reports.monthly import (
+    SUMMARY_KEY,
+    add_summaries,
+    billing_report,
+    place_invoices,
+    reported_totals,
+    summarize,
+)
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables
 
 

@@ -3,7 +3,8 @@ WITH billing AS (
     FROM invoice JOIN clinical_visit USING (visit_id) JOIN department USING (department_id)
     GROUP BY ALL
 ), calendar AS (
-    SELECT department_id, unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM billing)) AS month
+    SELECT department_id,
+        unnest((SELECT generate_series(min(month), max(month), INTERVAL 1 MONTH) FROM billing)) AS month
     FROM department
 )
 SELECT department_id, strftime(month, '%Y-%m') AS billing_month, coalesce(amount, 0) AS billed,

@@ -47,7 +47,7 @@ def department_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
         .join(db.ids("department"), "department_id", "left_semi")
     )
     months = billed_months.select(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).scalar()
-    calendar = db.ids("department").withColumn("months", months).select("department_id", F.explode("months").alias("month"))
+    calendar = db.ids("department").withColumn("months", months).withColumn("month", F.explode("months"))
 
     billed = F.zeroifnull("billed")
     in_order = Window.partitionBy("department_id").orderBy("month")

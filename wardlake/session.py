@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table that is written as two partitions, such as loaded and rejected rows, then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Building the ICU case tables stalls every new executor for seconds on its first lower().
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording Python call sites costs several JVM round trips for every Column operation.

@@ -2,7 +2,7 @@
 
 from wardlake.sources.scratch import materialize, materialize_measured, scratch_path
 from wardlake.sources.store import Store, TableFiles
-from wardlake.sources.tables import Source, Tables, next_snapshot, open_tables
+from wardlake.sources.tables import Source, Tables, open_tables, output_store, publish_changes
 
 __all__ = [
     "Source",
@@ -11,7 +11,8 @@ __all__ = [
     "Tables",
     "materialize",
     "materialize_measured",
-    "next_snapshot",
     "open_tables",
+    "output_store",
+    "publish_changes",
     "scratch_path",
 ]

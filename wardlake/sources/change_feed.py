@@ -23,7 +23,14 @@ def deliveries(feed: DataFrame, change_types: Iterable[str], tables: Iterable[st
 
 def target_id() -> Column:
     """The id of the row that an update, delete or id change names; null if it names none."""
-    return F.coalesce(*[F.when(F.col("target_table") == name, F.col(TABLES[name].own_id)) for name in ADDRESSABLE_TABLES])
+    ids = [F.when(F.col("target_table") == name, F.col(TABLES[name].own_id)) for name in ADDRESSABLE_TABLES]
+    return F.coalesce(*ids)
+
+
+def target_tables(requests: DataFrame) -> list[str]:
+    """The stored tables that any of the requests addresses."""
+    known = requests.where(F.col("target_table").isin(*STORED_TABLES))
+    return sorted(known.agg(F.collect_set("target_table")).first()[0])
 
 
 def with_literals(requests: DataFrame) -> DataFrame:
@@ -65,8 +72,8 @@ def names_column(column: str) -> Column:
     return is_named(F.col("literals"), column)
 
 
-def is_readable() -> Column:
-    """Whether ``with_values`` found no fault in a request."""
+def is_faultless() -> Column:
+    """Whether a request's list of ``faults`` is empty."""
     return F.size("faults") == 0
 
 

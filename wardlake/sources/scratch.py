@@ -2,13 +2,14 @@
 
 import re
 import tempfile
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from wardlake.sources.folder import Folder
 
+_roots: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -20,15 +21,12 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
-@cache
-def _application_folder(application_id: str, shared: str) -> str:
-    return Folder(SparkSession.active(), shared).create_temporary(f"wardlake-{application_id}")
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused location on shared storage that lasts as long as the Spark application."""
-    root = _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{root}/{purpose}-{uuid4().hex}"
+    application, shared = spark.sparkContext.applicationId, shared_folder(spark)
+    if (application, shared) not in _roots:
+        _roots[application, shared] = Folder(spark, shared).create_temporary(f"wardlake-{application}")
+    return f"{_roots[application, shared]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -102,8 +102,10 @@ class Store(Mapping[str, DataFrame]):
         """The rows in ``files``, published or not."""
         if not files.folders:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in files.schema])
-        table = files.folders[0].partition("/")[0]
-        reader = self.spark.read.schema(files.schema).option("basePath", f"{self.folder.uri}/{table}")
+        reader = self.spark.read.schema(files.schema)
+        table, *_, leaf = files.folders[0].split("/")
+        if leaf.partition("=")[0] in files.schema.names:
+            reader = reader.option("basePath", f"{self.folder.uri}/{table}")
         return reader.parquet(*[f"{self.folder.uri}/{folder}" for folder in files.folders]).select(files.schema.names)
 
     @staticmethod
@@ -126,7 +128,8 @@ class Store(Mapping[str, DataFrame]):
 
     def write_split(self, name: str, rows: DataFrame, condition: Column) -> tuple[TableFiles, TableFiles]:
         """Write the rows that meet a condition apart from all others, in a single pass."""
-        files = self.write(name, rows.withColumn("side", F.when(condition, 1).otherwise(2)), "side").select(rows.columns)
+        sided = rows.withColumn("side", F.when(condition, 1).otherwise(2))
+        files = self.write(name, sided, "side").select(rows.columns)
         return files.only([1]), files.only([2])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, TableFiles]:

@@ -2,7 +2,7 @@
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from os import PathLike
 from uuid import uuid4
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from wardlake.schema import CHANGE_REQUEST, NESTED, TABLES
 from wardlake.sources.folder import Folder
-from wardlake.sources.store import Store
+from wardlake.sources.store import Store, TableFiles
 
 
 def file_schema(name: str) -> StructType:
@@ -83,6 +83,10 @@ class Tables(ABC):
         """The own ids of a table."""
         return self[name].select(TABLES[name].own_id)
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A raw table as a stream of the files that arrive for it, under its declared schema."""
+        raise TypeError(f"{name} is not a raw table in a folder, so it cannot be read as a stream")
+
     def version_of(self, name: str) -> str:
         """A text that changes whenever the content of the table does."""
         return self._version(NESTED[name][0] if self.is_nested(name) else name)
@@ -110,6 +114,13 @@ class FolderTables(Tables):
     def _version(self, name: str) -> str:
         return f"{self.location}/{name} {self._folder.stamp(f'{name}.parquet')}"
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        reader = self.spark.readStream.schema(file_schema(name))
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # As a glob, the path may be a single file as well as a folder.
+        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
+
 
 class FrameTables(Tables):
     """Tables that the caller holds as DataFrames. Nothing is known about when their content changes."""
@@ -148,6 +159,9 @@ class SnapshotTables(Tables):
     def _version(self, name: str) -> str:
         return repr(self._files[name].folders) if name in self._files else self._base.version_of(name)
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        return (super() if name in self._files else self._base).stream(name, files_per_batch)
+
 
 Source = str | PathLike | Mapping[str, DataFrame] | Tables
 
@@ -164,13 +178,27 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return SnapshotTables(store) if store.version else FolderTables(spark, store.folder)
 
 
-def next_snapshot(db: Tables, output: str | None) -> Store:
-    """A store for changed tables that, read together with ``db``, is a complete database again."""
+def output_store(db: Tables, output: str | None) -> Store:
+    """The store for a job that publishes clinic tables. It must lie outside the input, which stays intact."""
     store = Store(db.spark, output)
     ancestor = db.location
     while ancestor:
         if ancestor == store.folder.uri:
             raise ValueError(f"{output} is part of the input; changes need an output folder of their own")
         ancestor = Store(db.spark, ancestor).base
-    store.base = db.location
+    return store
+
+
+def publish_changes(
+    db: Tables, output: str | None, inputs: str, build: Callable[[Store], Mapping[str, TableFiles]]
+) -> Store:
+    """Publish the tables that ``build`` writes as one snapshot, in which ``db`` supplies all other tables.
+
+    A finished run on the same ``inputs`` is kept. Otherwise nothing of an earlier snapshot carries over.
+    """
+    store = output_store(db, output)
+    if (store.base, store.progress) != (db.location, {"changes": inputs}):
+        written = build(store)
+        store.base, store.files, store.progress = db.location, {}, {}
+        store.publish(written, {"changes": inputs})
     return store

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import balance, is_completed, money_sum, seconds_between
-from wardlake.maintenance.invoices import AMOUNTS, as_patches, combine_patches, invoice_requests, patched_values, survives
+from wardlake.maintenance.invoices import (
+    AMOUNTS,
+    as_patches,
+    combine_patches,
+    invoice_requests,
+    patched_values,
+    survives,
+)
 from wardlake.operators import union_all
 from wardlake.reports.monthly import add_summaries, billing_report, place_invoices, summarize
 from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import append, cached, id_bucket, merge, read_stream, run_stream, stored, upsert
+from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, upsert
 
 
 def stream_monthly_billing(
@@ -34,7 +41,7 @@ def stream_monthly_billing(
                 "quarantine": append(store, "quarantine", placed.where(~matched).select(batch.columns)),
             }
 
-    run_stream(read_stream(db, "invoice", files_per_batch), store, apply, every)
+    run_stream(db.stream("invoice", files_per_batch), store, apply, every)
     return billing_report(store.read(stored(store, "monthly_billing", summarize(place_invoices(db, db["invoice"])))))
 
 
@@ -53,8 +60,10 @@ def _accounts(db: Tables, invoices: DataFrame, sign: Column) -> DataFrame:
 
 
 def _add_accounts(*accounts: DataFrame) -> DataFrame:
-    totals = [money_sum("total_outstanding").alias("total_outstanding"), F.sum("unpaid_invoices").alias("unpaid_invoices")]
-    return union_all(accounts).groupBy("patient_id", "bucket").agg(*totals)
+    by_patient = union_all(accounts).groupBy("patient_id", "bucket")
+    return by_patient.agg(
+        money_sum("total_outstanding").alias("total_outstanding"), F.sum("unpaid_invoices").alias("unpaid_invoices")
+    )
 
 
 def stream_patient_balances(
@@ -94,7 +103,7 @@ def stream_patient_balances(
             return {"patches": append(store, "patches", patches), "accounts": accounts, "debtors": debtors}
 
     store.run_step("open accounts", db.fingerprint(["invoice"], above), open_accounts)
-    run_stream(read_stream(db, "change_request", files_per_batch), store, apply, every)
+    run_stream(db.stream("change_request", files_per_batch), store, apply, every)
     return store["debtors"].drop("bucket")
 
 
@@ -134,7 +143,7 @@ def stream_unbilled_visits(
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
         return {"open_items": merge(store, "open_items", batch, "bucket", still_open)}
 
-    events = _billing_events(*[read_stream(db, name, files_per_batch) for name in tables])
+    events = _billing_events(*[db.stream(name, files_per_batch) for name in tables])
     run_stream(events, store, apply, every)
     finding = F.nvl2("first_issued_at", F.lit("LATE"), F.lit("UNBILLED"))
     worklist = store.read(stored(store, "open_items", events)).where("billable")

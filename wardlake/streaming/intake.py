@@ -7,7 +7,7 @@ from wardlake.functions.literals import payload_literals
 from wardlake.operators import union_all
 from wardlake.schema import CHANGE_REQUEST, STORED_TABLES
 from wardlake.sources import Source, Store, TableFiles, open_tables
-from wardlake.streaming.runner import append, cached, read_stream, run_stream, stored, within_span
+from wardlake.streaming.runner import append, cached, run_stream, stored, within_span
 
 
 def _count_by_kind(requests: DataFrame, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_request_intake(
         return store.read(stored(store, name, like))
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
-        seen = within_span(held("landed").select("request_id").union(held("quarantine").select("request_id")), batch, "request_id")
+        seen = within_span(union_all([held("landed"), held("quarantine")]), batch, "request_id")
         malformed = F.col("change_type").isin("INSERT", "UPDATE") & payload_literals(F.col("payload")).isNull()
         folder = F.when(F.col("target_table").isin(*STORED_TABLES), F.col("target_table")).otherwise("unknown")
         with cached(batch.distinct().join(seen, "request_id", "left_anti").withColumn("malformed", malformed)) as new:
@@ -47,7 +47,7 @@ def stream_request_intake(
                 "deliveries": append(store, "deliveries", _count_by_kind(batch, "n_deliveries")),
             }
 
-    run_stream(read_stream(db, "change_request", files_per_batch), store, apply, every)
+    run_stream(db.stream("change_request", files_per_batch), store, apply, every)
     counts = {
         "n_deliveries": held("deliveries", _count_by_kind(no_requests, "n_deliveries")),
         "n_landed": _count_by_kind(held("landed"), "n_landed"),

@@ -1,4 +1,4 @@
-"""Reading tables as streams, and applying every micro-batch to stored tables exactly once."""
+"""Applying every micro-batch to stored tables exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -6,25 +6,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.sources import Store, TableFiles, Tables
-from wardlake.sources.tables import FolderTables, file_schema
+from wardlake.sources import Store, TableFiles
 
 # Stored tables are divided into runs of consecutive ids, so that recent rows touch few partitions.
 IDS_PER_RUN = 1 << 20
 MAX_BUCKETS = 1024
 
 
-def read_stream(db: Tables, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A raw table as a stream under its declared schema."""
-    if not isinstance(db, FolderTables):
-        raise TypeError("Only a folder of raw tables can be read as a stream")
-    reader = db.spark.readStream.schema(file_schema(table))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a glob, the path may be a single file as well as a folder.
-    return reader.parquet(f"{db.location}/{{{table}.parquet}}")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of one micro-batch. Their lineage stays, so lost blocks are recomputed."""
@@ -78,7 +66,8 @@ def merge(
     """The table with only the partitions that ``changes`` touch rewritten, as ``combine(their rows, changes)``."""
     files = stored(store, name, changes)
     touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
-    return files.without(touched) + store.write_clustered(name, combine(store.read(files.only(touched)), changes), partition_by)
+    combined = combine(store.read(files.only(touched)), changes)
+    return files.without(touched) + store.write_clustered(name, combined, partition_by)
 
 
 def upsert(

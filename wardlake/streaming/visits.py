@@ -4,19 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import has_code, is_emergency, is_high_pressure, is_plausible_pressure, month_label
-from wardlake.operators import union_all
+from wardlake.operators import narrowed, union_all
 from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import (
-    append,
-    cached,
-    id_bucket,
-    merge,
-    read_stream,
-    run_stream,
-    stored,
-    upsert,
-    within_span,
-)
+from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, upsert, within_span
 
 # What identifies a reading, in the order that decides which is later.
 READING = ["recorded_at", "visit_id", "systolic_bp", "diastolic_bp"]
@@ -29,7 +19,8 @@ def _arrivals(visits: DataFrame, window_hours: int) -> DataFrame:
         .withColumn("emergency", is_emergency())
         .groupBy("department_id", F.window("visit_start", f"{window_hours} hours", "1 hour"))
         .agg(F.count("*").alias("n_arrivals"), F.count_if("emergency").alias("n_emergencies"))
-        .selectExpr("department_id", "window.start AS window_start", "window.end AS window_end", "n_arrivals", "n_emergencies")
+        .select("department_id", "window.*", "n_arrivals", "n_emergencies")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
         .withColumn("month", month_label("window_start"))
     )
 
@@ -52,13 +43,14 @@ def stream_department_arrivals(
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
         return {"arrivals": upsert(store, "arrivals", batch, ["department_id", "window_start"], "month")}
 
-    run_stream(_arrivals(read_stream(db, "clinical_visit", files_per_batch), window_hours), store, apply, every)
+    run_stream(_arrivals(db.stream("clinical_visit", files_per_batch), window_hours), store, apply, every)
     return store.read(stored(store, "arrivals", _arrivals(db["clinical_visit"], window_hours))).drop("month")
 
 
 def _with_patient(db: Tables, vitals: DataFrame) -> DataFrame:
     usable = F.isnotnull("patient_id") & F.isnotnull("recorded_at") & is_plausible_pressure().eqNullSafe(True)
-    return vitals.join(db["clinical_visit"].select("visit_id", "patient_id"), "visit_id", "left").withColumn("usable", usable)
+    visits = narrowed(db["clinical_visit"].select("visit_id", "patient_id"), vitals, ["visit_id"])
+    return vitals.join(visits, "visit_id", "left").withColumn("usable", usable)
 
 
 def _summarize_readings(readings: DataFrame) -> DataFrame:
@@ -102,13 +94,14 @@ def stream_latest_vitals(
         with cached(_with_patient(db, batch)) as vitals:
             readings = vitals.where("usable").select(*READING, "patient_id").distinct()
             earlier = stored(store, "readings", readings)
-            new = store.write("readings", readings.join(within_span(store.read(earlier), batch, "visit_id"), READING, "left_anti"))
+            seen = within_span(store.read(earlier), batch, "visit_id")
+            new = store.write("readings", readings.join(seen, READING, "left_anti"))
             quarantine = append(store, "quarantine", vitals.where("NOT usable").select(batch.columns))
         with cached(_summarize_readings(store.read(new))) as added:
             patients = merge(store, "patient_vitals", added, "bucket", _add_summaries)
         return {"readings": earlier + new, "quarantine": quarantine, "patient_vitals": patients}
 
-    run_stream(read_stream(db, "visit_vitals", files_per_batch), store, apply, every)
+    run_stream(db.stream("visit_vitals", files_per_batch), store, apply, every)
     patients = store.read(stored(store, "patient_vitals", _summarize_readings(_with_patient(db, db["visit_vitals"]))))
     return patients.select(
         "patient_id",
