@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.hostile import hostile_tables
-from tests.support import WITHOUT_SHORTCUTS, settings, write_tables
+from tests.support import as_if_large, write_tables
 from wardlake.session import build_session
 
 
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def distributed(spark):
     """The session, made to treat small tables like large ones: joins are salted and groups are sliced."""
-    with settings(spark, WITHOUT_SHORTCUTS):
+    with as_if_large(spark):
         yield spark
 
 

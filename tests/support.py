@@ -37,6 +37,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Broadcast no table, merge no partitions, and find hot keys even among a handful of rows."""
+    with settings(spark, WITHOUT_SHORTCUTS), mock.patch("wardlake.operators.joins.HOT_KEY_SAMPLE", 1.0):
+        yield
+
+
 @contextmanager
 def failing_writes(table: str) -> Iterator[None]:
     """Stop a job just after it has written the files of one table."""

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import (
-    WITHOUT_SHORTCUTS,
+    as_if_large,
     assert_same_rows,
     expected,
     failing_writes,
     read_tables,
     rows_of,
-    settings,
     tuples_of,
     write_tables,
 )
@@ -28,7 +27,7 @@ from wardlake.sources import Store, open_tables
 def built(spark, hostile_dir, tmp_path_factory):
     """The hostile tables as a published database, and the counts that building it returned."""
     output = str(tmp_path_factory.mktemp("database"))
-    with settings(spark, WITHOUT_SHORTCUTS):
+    with as_if_large(spark):
         return output, rows_of(loading.database_build(spark, hostile_dir, output))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings, tuples_of
-from wardlake.operators import exact_quantiles, lookup, rank_within, running
+from wardlake.operators import exact_quantiles, lookup, rank_within, running, with_children
 from wardlake.operators.intervals import overlaps
 
 ROWS = 30_000
@@ -43,6 +43,11 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(skewed):
         assert largest_share(lookup(copies, table, "key", "left")) < 0.15
 
 
+def test_with_children_equals_a_left_join(skewed):
+    parents = skewed.sparkSession.range(5, 1200).selectExpr("nullif(id, 9) AS key", "-id AS payload")
+    assert_same_rows(with_children(parents, skewed, "key"), parents.join(skewed, "key", "left"))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_equals_a_window(skewed, keys):
     window = Window.partitionBy(*keys).orderBy("id")

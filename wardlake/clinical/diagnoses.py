@@ -12,7 +12,8 @@ from wardlake.sources import Source, Tables, materialize, open_tables
 def _diagnosed(db: Tables, visits: DataFrame) -> DataFrame:
     """The visits with each of their diagnoses that is in the catalogue and was not merely ruled out."""
     made = db["visit_diagnosis"].where(lacks_code("diagnosis_role", "RULE_OUT"))
-    return lookup(made, db.ids("diagnosis"), "diagnosis_id", "left_semi").join(visits, "visit_id")
+    listed = lookup(made, db.ids("diagnosis"), "diagnosis_id", "left_semi")
+    return lookup(listed, visits, "visit_id", keys_like=db["visit_diagnosis"])
 
 
 def diagnosis_prevalence(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,8 +39,9 @@ def diagnosis_prevalence(spark: SparkSession, source: Source) -> DataFrame:
 def diagnosis_pairs(spark: SparkSession, source: Source, *, min_patients: int = 5) -> DataFrame:
     """Pairs of diagnoses that at least ``min_patients`` patients both have, with their lift over chance.
 
-    A patient is reduced to a set that the diagnosis catalogue bounds, however many visits they have.
-    Pairs are counted inside the task that reads the sets, so only counts per pair of codes are shuffled.
+    A patient is reduced to a set that the diagnosis catalogue bounds, however many visits they have,
+    and patients with the same set become one weighted row. Pairs of codes are summed inside the task
+    that reads the sets, so what is shuffled depends on the catalogue and not on the patients.
     """
     db = open_tables(spark, source)
     sets = materialize(
@@ -47,15 +49,16 @@ def diagnosis_pairs(spark: SparkSession, source: Source, *, min_patients: int =
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("diagnosis_id")).alias("ids"))
         .join(db.ids("patient"), "patient_id")
-        .select("ids")
+        .groupBy("ids")
+        .agg(F.count("*").alias("patients"))
     )
-    singles = sets.select(F.explode("ids").alias("id")).groupBy("id").count()
-    expected = F.col("patients_a").cast("double") * F.col("patients_b") / sets.select(F.count("*")).scalar()
+    members = sets.select("*", F.posexplode("ids").alias("index", "diagnosis_a"))
+    singles = members.groupBy("diagnosis_a").agg(F.sum("patients"))
+    expected = F.col("patients_a").cast("double") * F.col("patients_b") / sets.select(F.sum("patients")).scalar()
     return (
-        sets.select("ids", F.posexplode("ids").alias("index", "diagnosis_a"))
-        .select("diagnosis_a", F.explode(F.slice("ids", F.col("index") + 2, F.size("ids"))).alias("diagnosis_b"))
+        members.withColumn("diagnosis_b", F.explode(F.slice("ids", F.col("index") + 2, F.size("ids"))))
         .groupBy("diagnosis_a", "diagnosis_b")
-        .agg(F.count("*").alias("patients_both"))
+        .agg(F.sum("patients").alias("patients_both"))
         .where(F.col("patients_both") >= min_patients)
         .join(singles.toDF("diagnosis_a", "patients_a"), "diagnosis_a")
         .join(singles.toDF("diagnosis_b", "patients_b"), "diagnosis_b")

@@ -94,11 +94,9 @@ def diagnostic_funnel(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     stage = F.coalesce(*[F.when(has_code("category", category), column) for column, category in FUNNEL.items()])
     stages = db["procedure_master"].select("procedure_id", stage.alias("stage")).dropna()
-    events = materialize(
-        lookup(db["visit_procedure"].where(F.isnotnull("performed_at")), stages, "procedure_id")
-        .join(db["clinical_visit"], "visit_id")
-        .select("patient_id", "stage", "performed_at")
-    )
+    performed = lookup(db["visit_procedure"].where(F.isnotnull("performed_at")), stages, "procedure_id")
+    performed = lookup(performed, db["clinical_visit"], "visit_id", keys_like=db["visit_procedure"])
+    events = materialize(performed.select("patient_id", "stage", "performed_at"))
 
     def earliest(candidates: DataFrame, column: str) -> DataFrame:
         return candidates.groupBy("patient_id").agg(F.min("performed_at").alias(column))

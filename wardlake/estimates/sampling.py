@@ -42,11 +42,7 @@ def invoice_audit_sample(spark: SparkSession, source: Source, *, one_in: int = 5
     """
     db = open_tables(spark, source)
     visits = lookup(db["clinical_visit"], db.ids("department"), "department_id", "left_semi")
-    invoices = (
-        db["invoice"]
-        .where(F.isnotnull("issued_at"))
-        .join(visits, "visit_id")
-        .select("invoice_id", "department_id", F.year("issued_at").alias("issue_year"), "total_amount")
-    )
+    placed = lookup(db["invoice"].where(F.isnotnull("issued_at")), visits, "visit_id")
+    invoices = placed.select("invoice_id", "department_id", F.year("issued_at").alias("issue_year"), "total_amount")
     sample = stratified_sample(invoices, ["department_id", "issue_year"], "invoice_id", one_in, seed)
     return sample.select("invoice_id", "department_id", "issue_year", "stratum_size", "total_amount")

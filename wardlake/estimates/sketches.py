@@ -52,11 +52,10 @@ def approx_invoice_quantiles(spark: SparkSession, source: Source, *, accuracy: i
     visits = db["clinical_visit"].where(F.isnotnull("visit_start")).withColumn("visit_year", F.year("visit_start"))
     estimates = F.percentile_approx("total_amount", list(quantiles.values()), accuracy)
     return (
-        db["invoice"]
-        .where(F.isnotnull("total_amount"))
-        .join(lookup(visits, db.ids("department"), "department_id", "left_semi"), "visit_id")
+        lookup(db["invoice"].where(F.isnotnull("total_amount")), visits, "visit_id")
         .groupBy("department_id", "visit_year")
         .agg(F.count("*").alias("n_invoices"), *[estimates[index].alias(name) for index, name in enumerate(quantiles)])
+        .join(db.ids("department"), "department_id", "left_semi")
     )
 
 

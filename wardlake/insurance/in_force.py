@@ -62,9 +62,7 @@ def payer_revenue_mix(spark: SparkSession, source: Source) -> DataFrame:
     ]
     year_total = F.sum("billed").over(Window.partitionBy("visit_year"))
     return (
-        db["invoice"]
-        .withColumn("payer", payer.otherwise("other"))
-        .join(plans, "visit_id")
+        lookup(db["invoice"].withColumn("payer", payer.otherwise("other")), plans, "visit_id")
         .groupBy("visit_year", "plan_id")
         .agg(F.count("*").alias("n_invoices"), money_sum("total_amount", or_zero=True).alias("billed"), *paid)
         .withColumn("billed_share", F.try_divide(F.col("billed").cast("double"), year_total))

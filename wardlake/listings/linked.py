@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import money_sum, number_or_label
-from wardlake.operators import lookup, union_all
+from wardlake.operators import lookup, with_children
 from wardlake.reports.billing import department_names, patient_labels, visits_with_billing
 from wardlake.reports.patients import latest_visits
 from wardlake.sources import Source, open_tables
@@ -13,7 +13,7 @@ from wardlake.sources import Source, open_tables
 def billed_visits(spark: SparkSession, source: Source) -> DataFrame:
     """Each invoice whose visit exists, with that visit's start."""
     db = open_tables(spark, source)
-    billed = db["invoice"].join(db["clinical_visit"], "visit_id")
+    billed = lookup(db["invoice"], db["clinical_visit"], "visit_id")
     return billed.select("invoice_id", "visit_id", "visit_start", "total_amount")
 
 
@@ -21,7 +21,7 @@ def invoice_register(spark: SparkSession, source: Source) -> DataFrame:
     """Each invoice with the names of its patient and department, where visit, patient and department exist."""
     db = open_tables(spark, source)
     visits = db["clinical_visit"]
-    register = lookup(db["invoice"].join(visits, "visit_id"), patient_labels(db), "patient_id", keys_like=visits)
+    register = lookup(db["invoice"], lookup(visits, patient_labels(db), "patient_id"), "visit_id")
     register = lookup(register, department_names(db), "department_id", keys_like=visits)
     return register.select("invoice_id", "patient_name", "department_name", "total_amount")
 
@@ -29,21 +29,16 @@ def invoice_register(spark: SparkSession, source: Source) -> DataFrame:
 def visits_and_invoices(spark: SparkSession, source: Source) -> DataFrame:
     """Every visit with each of its invoices, or once with nulls if it has none."""
     db = open_tables(spark, source)
-    return db["clinical_visit"].join(db["invoice"], "visit_id", "left").select("visit_id", "invoice_id", "total_amount")
+    invoices = db["invoice"].select("visit_id", "invoice_id", "total_amount")
+    return with_children(db.ids("clinical_visit"), invoices, "visit_id")
 
 
 def patient_charts(spark: SparkSession, source: Source) -> DataFrame:
-    """Every patient with each visit and each diagnosis made there; nulls stand in where there is none.
-
-    Spark cannot split a hot key on the optional side of an outer join. The patients with visits and
-    those without are therefore found separately.
-    """
+    """Every patient with each visit and each diagnosis made there; nulls stand in where there is none."""
     db = open_tables(spark, source)
-    visits = db["clinical_visit"].select("patient_id", "visit_id")
     diagnoses = lookup(db["visit_diagnosis"], db["diagnosis"], "diagnosis_id", "left")
-    seen = lookup(visits, db.ids("patient"), "patient_id", "left_semi").join(diagnoses, "visit_id", "left")
-    never_seen = db.ids("patient").join(visits.select("patient_id").distinct(), "patient_id", "left_anti")
-    return union_all([seen.select("patient_id", "visit_id", "diagnosis_id", "icd10_code"), never_seen])
+    visits = with_children(db.ids("patient"), db["clinical_visit"].select("patient_id", "visit_id"), "patient_id")
+    return with_children(visits, diagnoses, "visit_id").select("patient_id", "visit_id", "diagnosis_id", "icd10_code")
 
 
 def patient_balances(spark: SparkSession, source: Source) -> DataFrame:

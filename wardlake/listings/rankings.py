@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import balance, month_label
-from wardlake.operators import rank_within
+from wardlake.operators import lookup, rank_within
 from wardlake.sources import Source, open_tables
 
 
@@ -19,7 +19,7 @@ def top_department_invoices(spark: SparkSession, source: Source, *, top: int = 3
     """The largest invoices of each department, ties kept. Every task passes on only its own leaders."""
     db = open_tables(spark, source)
     rank = F.rank().over(Window.partitionBy("department_id").orderBy(F.desc("total_amount")))
-    invoices = db["invoice"].join(db["clinical_visit"], "visit_id")
+    invoices = lookup(db["invoice"], db["clinical_visit"], "visit_id")
     ranked = invoices.select("department_id", "invoice_id", "total_amount", rank.alias("rank_in_department"))
     return ranked.where(F.col("rank_in_department") <= top)
 

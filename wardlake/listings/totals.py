@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import month_label
+from wardlake.operators import lookup
 from wardlake.sources import Source, open_tables
 
 
@@ -74,5 +75,5 @@ def costly_departments(spark: SparkSession, source: Source) -> DataFrame:
     """Departments whose mean invoice is above the mean of all invoices."""
     db = open_tables(spark, source)
     mean = F.avg("total_amount").alias("mean_invoice")
-    by_department = db["invoice"].join(db["clinical_visit"], "visit_id").groupBy("department_id").agg(mean)
+    by_department = lookup(db["invoice"], db["clinical_visit"], "visit_id").groupBy("department_id").agg(mean)
     return by_department.where(F.col("mean_invoice") > db["invoice"].select(mean).scalar())

@@ -45,8 +45,12 @@ def _rarity(uses: DataFrame, code: str, signal: str) -> DataFrame:
 def _observations(db: Tables, peers: DataFrame) -> DataFrame:
     """The moments of all signals. Prices and amounts enter as logarithms, which ignore non-positive values."""
     visits = lookup(db["clinical_visit"].select("visit_id", "provider_id"), peers, "provider_id")
-    procedures = lookup(db["visit_procedure"], db["procedure_master"], "procedure_id").join(visits, "visit_id")
-    diagnoses = lookup(db["visit_diagnosis"], db.ids("diagnosis"), "diagnosis_id", "left_semi").join(visits, "visit_id")
+
+    def coded(table: str, catalogue: str, code: str) -> DataFrame:
+        return lookup(lookup(db[table], visits, "visit_id"), db[catalogue], code, keys_like=db[table])
+
+    procedures = coded("visit_procedure", "procedure_master", "procedure_id")
+    diagnoses = coded("visit_diagnosis", "diagnosis", "diagnosis_id")
     by_visit = db["visit_procedure"].groupBy("visit_id")
     charges = by_visit.agg(F.count("*").alias("rows"), F.sum(charge()).alias("charged"))
     bills = db["invoice"].where(is_not_void()).groupBy("visit_id").agg(F.sum("total_amount").alias("billed"))

@@ -161,8 +161,8 @@ def unpaid_invoice_model(
         .where((issued < cutoff) | issued.between(score_from, score_through))
         .where((F.col("total_amount") > 0) & is_not_void())
         .withColumn("unpaid", ~paid_in_time.eqNullSafe(True))
-        .join(db["clinical_visit"], "visit_id", "left")
     )
+    invoices = lookup(invoices, db["clinical_visit"], "visit_id", "left", keys_like=db["invoice"])
     rows = with_coverage(db, _with_birth_date(db, invoices), F.least(F.to_date("visit_start"), issued), "plan_type")
     features = {**_visit_features("issued_at"), **_insurance_features(), "amount": F.log("total_amount")}
     return _classify(rows, features, issued < cutoff, "invoice_id", "unpaid", output)

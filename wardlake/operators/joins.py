@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.sources import materialize
+from wardlake.sources.constants import constant_table
 
 # The share of rows inspected to find hot keys. It affects the balance of a join, never its result.
 HOT_KEY_SAMPLE = 0.01
@@ -21,7 +21,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> list[dict]:
     """For each key that would overfill a shuffle partition, the number of parts to split it into.
 
     Each such key holds more than half of one partition's share of the rows, so the result has fewer
@@ -30,7 +30,7 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     partitions = _sql_conf(rows).numShufflePartitions()
     counts = rows.select(key_hash.alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count()
     salts = F.ceil(2 * partitions * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")
-    return materialize(counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1"))
+    return [row.asDict() for row in counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1").collect()]
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,7 +71,10 @@ def lookup(
 
     # Both sides must hash a key alike, even if one holds it in a narrower type.
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
-    hot_keys = F.broadcast(_salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash))
+    found = _salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash)
+    if not found:
+        return rows.join(table, keys, how)
+    hot_keys = F.broadcast(constant_table(rows.sparkSession, found, "_hot_key bigint, _salts int"))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -83,6 +86,18 @@ def lookup(
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """The left join of ``parents`` to their ``children``, of which one parent may have any number.
+
+    The optional side of an outer join cannot be split. With a hot key, the parents that have children
+    and those that have none are therefore found separately.
+    """
+    if fits_broadcast(children) or not _salts_of_hot_keys(children, F.xxhash64(key)):
+        return parents.join(children, key, "left")
+    childless = lookup(parents, children.select(key).distinct(), key, "left_anti")
+    return childless.unionByName(lookup(children, parents, key), allowMissingColumns=True)
+
+
 def flag_matches(rows: DataFrame, keys: DataFrame, flag: str, *, keys_like: DataFrame | None = None) -> DataFrame:
     """Add a boolean ``flag`` that tells whether a row is among ``keys``, a table of distinct keys."""
     matched = lookup(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", keys_like=keys_like)

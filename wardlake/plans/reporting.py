@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlake import reports
 from wardlake.loading.database import build_database
 from wardlake.operators import count_rows
+from wardlake.reports.catalog import create_billing_view, create_pressure_view
 from wardlake.reports.patients import PERIOD_END, PERIOD_START
 from wardlake.schema import STORED_TABLES
 from wardlake.session import concurrently
@@ -20,7 +21,7 @@ def write_reports(db: Tables, store: Store, start: date, end: date, as_of: date)
     """Write the ten standard reports to ``store``, each as a step of its own, and return their names.
 
     A report becomes visible only once it is whole. One that an earlier run finished from the same
-    tables and parameters is kept.
+    tables and parameters is kept. Either way, the session has the two named views afterwards.
     """
     parameters: dict[Callable[..., DataFrame], dict[str, date]] = {
         reports.department_monthly_billing: {},
@@ -41,6 +42,8 @@ def write_reports(db: Tables, store: Store, start: date, end: date, as_of: date)
         store.run_step(name, f"{tables} {parameters[report]}", lambda: {name: store.write(name, make())})
 
     concurrently(db.spark, write, parameters)
+    create_billing_view(db)
+    create_pressure_view(db)
     return [report.__name__ for report in parameters]
 
 

@@ -84,8 +84,8 @@ def _billing_changes(db: Tables) -> DataFrame:
     before = F.struct(F.lit(-1).alias("sign"), *AMOUNTS)
     after = F.struct(F.lit(1).alias("sign"), *[value.alias(name) for name, value in patched_values(AMOUNTS).items()])
     states = F.when(survives(), F.array(before, after)).otherwise(F.array(before))
-    changed = place_invoices(db, db["invoice"].join(patches, "invoice_id"))
-    return summarize(changed.select("department_name", "visit_start", F.inline(states)), F.col("sign"))
+    changed = db["invoice"].join(patches, "invoice_id").select("invoice_id", "visit_id", F.inline(states))
+    return summarize(place_invoices(db, materialize(changed)), F.col("sign"))
 
 
 def monthly_billing_refresh(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

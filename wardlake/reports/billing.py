@@ -104,8 +104,7 @@ def top_billed_visits(spark: SparkSession, source: Source, *, top: int = 3) -> D
     """
     db = open_tables(spark, source)
     visits = db["clinical_visit"].withColumn("month", month_start("visit_start"))
-    billed = db["invoice"].join(visits, "visit_id")
-    billed = lookup(billed, patient_labels(db).drop("mrn"), "patient_id", keys_like=visits)
+    billed = lookup(db["invoice"], lookup(visits, patient_labels(db).drop("mrn"), "patient_id"), "visit_id")
     billed = lookup(billed, department_names(db), "department_id", keys_like=visits)
     largest_first = Window.partitionBy("month").orderBy(F.desc("total_amount"))
     return (

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions import money_sum, month_label, month_start
-from wardlake.operators import lookup, narrowed, union_all
+from wardlake.operators import lookup, union_all
 from wardlake.reports.billing import department_names
 from wardlake.sources import Tables
 
@@ -16,8 +16,8 @@ _AMOUNTS = ("billed", "paid")
 def place_invoices(db: Tables, invoices: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``visit_start`` and ``department_name`` of each invoice's visit, by an inner or a left join."""
     visits = db["clinical_visit"].select("visit_id", "visit_start", "department_id")
-    placed = invoices.join(visits if how == "inner" else narrowed(visits, invoices, ["visit_id"]), "visit_id", how)
-    return lookup(placed, department_names(db), "department_id", how, keys_like=visits)
+    dated = lookup(invoices, visits, "visit_id", how, spread_by="invoice_id")
+    return lookup(dated, department_names(db), "department_id", how, keys_like=visits, spread_by="invoice_id")
 
 
 def summarize(placed: DataFrame, sign: Column | int = 1) -> DataFrame:

@@ -81,7 +81,7 @@ def latest_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     visits = latest_visits(db["clinical_visit"].select("patient_id", "visit_start", "visit_id"))
-    diagnosed = visits.join(db["visit_diagnosis"], "visit_id").join(patient_labels(db), "patient_id")
+    diagnosed = lookup(db["visit_diagnosis"], visits.join(patient_labels(db), "patient_id"), "visit_id")
     return (
         lookup(diagnosed, db["diagnosis"], "diagnosis_id", keys_like=db["visit_diagnosis"])
         .withColumnsRenamed({"name": "diagnosis_name", "visit_start": "diagnosis_date"})

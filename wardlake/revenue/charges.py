@@ -47,7 +47,8 @@ def charge_capture_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     countable = F.isnotnull("visit_id") & F.isnotnull("procedure_id") & (F.col("quantity") > 0)
-    lines = db["invoice_line"].join(db["invoice"].where(is_not_void()), "invoice_id")
+    invoices = db["invoice"].where(is_not_void()).select("invoice_id", "visit_id")
+    lines = lookup(db["invoice_line"], invoices, "invoice_id")
     sides = {"performed_quantity": db["visit_procedure"].distinct(), "billed_quantity": lines}
     performed, billed = map(F.col, sides)
     finding = (

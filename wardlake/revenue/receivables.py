@@ -29,10 +29,9 @@ def receivables_aging(spark: SparkSession, source: Source, *, as_of: date = BOOK
         .otherwise("UNDATED")
     )
     department_total = F.sum("outstanding").over(Window.partitionBy("department_id"))
+    unpaid = db["invoice"].where((balance() > 0) & is_not_void() & (F.zeroifnull(age) >= 0))
     return (
-        db["invoice"]
-        .where((balance() > 0) & is_not_void() & (F.zeroifnull(age) >= 0))
-        .join(db["clinical_visit"], "visit_id", "left")
+        lookup(unpaid, db["clinical_visit"].select("visit_id", "department_id"), "visit_id", "left")
         .groupBy("department_id", bucket.alias("age_bucket"))
         .agg(F.count("*").alias("n_invoices"), money_sum(balance()).alias("outstanding"))
         .withColumn("department_share", F.col("outstanding").cast("double") / department_total)
@@ -45,14 +44,14 @@ def patient_statement(spark: SparkSession, source: Source) -> DataFrame:
     An undated payment is booked at the time of its invoice. A ledger of any length is spread over tasks.
     """
     db = open_tables(spark, source)
-    visits = db["clinical_visit"]
-    invoices = db["invoice"].dropna(subset=["issued_at", "total_amount", "paid_amount"]).join(visits, "visit_id")
+    visits = lookup(db["clinical_visit"].select("visit_id", "patient_id"), db.ids("patient"), "patient_id", "left_semi")
+    invoices = db["invoice"].dropna(subset=["issued_at", "total_amount", "paid_amount"])
     both_entries = """
         stack(2, 'CHARGE', issued_at, total_amount, 'PAYMENT', coalesce(paid_at, issued_at), -paid_amount)
         AS (entry_type, entry_at, amount)
     """
     entries = (
-        lookup(invoices, db.ids("patient"), "patient_id", "left_semi", keys_like=visits)
+        lookup(invoices, visits, "visit_id")
         .selectExpr("patient_id", "invoice_id", both_entries)
         .where("entry_type = 'CHARGE' OR amount <> 0")
     )
@@ -78,12 +77,12 @@ def time_to_payment_curve(spark: SparkSession, source: Source, *, as_of: date =
         .where((F.col("total_amount") > 0) & (F.to_date("issued_at") <= as_of) & is_not_void())
         .where(~fully_paid | F.isnotnull("paid_at"))
         .select("visit_id", duration.alias("days_since_issue"), settled.alias("settled"))
-        .join(db["clinical_visit"], "visit_id")
     )
     department = Window.partitionBy("department_id")
     still_unpaid = 1 - F.col("n_settled") / F.col("n_at_risk")
     return (
-        invoices.groupBy("department_id", "days_since_issue")
+        lookup(invoices, db["clinical_visit"].select("visit_id", "department_id"), "visit_id", keys_like=db["invoice"])
+        .groupBy("department_id", "days_since_issue")
         .agg(F.count("*").alias("ending"), F.count_if("settled").alias("n_settled"))
         .join(db.ids("department"), "department_id", "left_semi")
         .withColumn("n_at_risk", F.sum("ending").over(department.orderBy(F.desc("days_since_issue"))))

@@ -16,9 +16,10 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     categories = db["procedure_master"].select("procedure_id", F.upper("category").alias("category"))
     dimensions = ["visit_year", "department_id", "category"]
+    visits = db["clinical_visit"].withColumn("visit_year", F.year("visit_start"))
+    performed = lookup(db["visit_procedure"], visits, "visit_id")
     return (
-        lookup(db["visit_procedure"], categories, "procedure_id")
-        .join(db["clinical_visit"].withColumn("visit_year", F.year("visit_start")), "visit_id")
+        lookup(performed, categories, "procedure_id", keys_like=db["visit_procedure"])
         .select(*dimensions, "patient_id", charge().alias("charge"))
         .rollup(*[F.col(name) for name in dimensions])
         .agg(
@@ -40,8 +41,7 @@ def department_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     visits = db["clinical_visit"].where(F.isnotnull("visit_start")).withColumn("month", month_start("visit_start"))
     billed_months = materialize(
-        db["invoice"]
-        .join(visits, "visit_id")
+        lookup(db["invoice"], visits, "visit_id")
         .groupBy("department_id", "month")
         .agg(money_sum("total_amount").alias("billed"))
         .join(db.ids("department"), "department_id", "left_semi")
@@ -70,8 +70,7 @@ def revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_tables(spark, source)
     billed = (
-        db["invoice"]
-        .join(db["clinical_visit"], "visit_id")
+        lookup(db["invoice"], db["clinical_visit"], "visit_id")
         .groupBy("patient_id")
         .agg(money_sum("total_amount").alias("billed"))
         .where("billed > 0")

@@ -1,6 +1,5 @@
 """Reading the feed of requested inserts, updates, deletes and id changes."""
 
-import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions import labels_where
 from wardlake.functions.literals import is_named, literal_fault, literal_of, payload_literals, read_literal
 from wardlake.schema import CHANGE_REQUEST, NOW, STORED_TABLES, TABLES, TableSpec
+from wardlake.sources.constants import constant_table
 
 # Tables whose rows a request can name, because the feed has a column for their own id.
 ADDRESSABLE_TABLES = tuple(name for name in STORED_TABLES if TABLES[name].own_id in CHANGE_REQUEST.columns)
@@ -63,8 +63,8 @@ def declared_fields(spark: SparkSession) -> DataFrame:
         for table in STORED_TABLES
         for field in TABLES[table].value_fields
     ]
-    schema = "array<struct<target_table:string,column_name:string,type_name:string,max_length:int,default:string>>"
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(json.dumps(fields)), schema))))
+    schema = "target_table string, column_name string, type_name string, max_length int, default string"
+    return F.broadcast(constant_table(spark, fields, schema))
 
 
 def names_column(column: str) -> Column:

@@ -42,18 +42,18 @@ def stream_monthly_billing(
             }
 
     run_stream(db.stream("invoice", files_per_batch), store, apply, every)
-    return billing_report(store.read(stored(store, "monthly_billing", summarize(place_invoices(db, db["invoice"])))))
+    no_billing = summarize(place_invoices(db, db["invoice"].limit(0)))
+    return billing_report(store.read(stored(store, "monthly_billing", no_billing)))
 
 
 def _accounts(db: Tables, invoices: DataFrame, sign: Column) -> DataFrame:
     """What the invoices add to each stored patient's account, or take from it where ``sign`` is -1."""
     return (
-        invoices.join(db["clinical_visit"], "visit_id")
+        invoices.groupBy("visit_id")
+        .agg(money_sum(sign * balance()).alias("owed"), F.sum(F.when(balance() > 0, sign).otherwise(0)).alias("unpaid"))
+        .join(db["clinical_visit"], "visit_id")
         .groupBy("patient_id")
-        .agg(
-            money_sum(sign * balance(), or_zero=True).alias("total_outstanding"),
-            F.sum(F.when(balance() > 0, sign).otherwise(0)).alias("unpaid_invoices"),
-        )
+        .agg(money_sum("owed", or_zero=True).alias("total_outstanding"), F.sum("unpaid").alias("unpaid_invoices"))
         .join(db.ids("patient"), "patient_id")
         .withColumn("bucket", id_bucket("patient_id"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import has_code, is_emergency, is_high_pressure, is_plausible_pressure, month_label
-from wardlake.operators import narrowed, union_all
+from wardlake.operators import lookup, union_all
 from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
 from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, upsert, within_span
 
@@ -49,8 +49,8 @@ def stream_department_arrivals(
 
 def _with_patient(db: Tables, vitals: DataFrame) -> DataFrame:
     usable = F.isnotnull("patient_id") & F.isnotnull("recorded_at") & is_plausible_pressure().eqNullSafe(True)
-    visits = narrowed(db["clinical_visit"].select("visit_id", "patient_id"), vitals, ["visit_id"])
-    return vitals.join(visits, "visit_id", "left").withColumn("usable", usable)
+    visits = db["clinical_visit"].select("visit_id", "patient_id")
+    return lookup(vitals, visits, "visit_id", "left").withColumn("usable", usable)
 
 
 def _summarize_readings(readings: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def stream_latest_vitals(
         return {"readings": earlier + new, "quarantine": quarantine, "patient_vitals": patients}
 
     run_stream(db.stream("visit_vitals", files_per_batch), store, apply, every)
-    patients = store.read(stored(store, "patient_vitals", _summarize_readings(_with_patient(db, db["visit_vitals"]))))
-    return patients.select(
+    no_patients = _summarize_readings(_with_patient(db, db["visit_vitals"].limit(0)))
+    return store.read(stored(store, "patient_vitals", no_patients)).select(
         "patient_id",
         "n_readings",
         *[F.col("latest")[0][name].alias(name) for name in ("visit_id", "recorded_at", "systolic_bp", "diastolic_bp")],
