@@ -54,7 +54,8 @@ def flat_tables(raw: dict[str, list[dict]]) -> dict[str, list[dict]]:
     tables = {name: [{c: row[c] for c in TABLES[name].columns} for row in raw[name]] for name in STORED_TABLES}
     for name, (owner, column) in NESTED.items():
         owner_id = TABLES[owner].own_id
-        tables[name] = [{owner_id: row[owner_id], **item} for row in raw[owner] for item in row[column] or []]
+        blank = dict.fromkeys(TABLES[name].columns)
+        tables[name] = [(item or blank) | {owner_id: row[owner_id]} for row in raw[owner] for item in row[column] or []]
     return tables
 
 

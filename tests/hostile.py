@@ -169,4 +169,7 @@ class _Clinic:
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
     clinic = _Clinic(seed)
-    return {**{name: clinic.table(name) for name in SIZES}, "change_request": clinic.requests()}
+    tables = {**{name: clinic.table(name) for name in SIZES}, "change_request": clinic.requests()}
+    for owner, column in NESTED.values():
+        tables[owner][0].setdefault(column, []).append(None)
+    return tables

@@ -6,8 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples_of
-from wardlake.functions import fold, has_code, month_label, seconds_between
+from tests.support import settings, tuples_of
+from wardlake.functions import fold, has_code, month_label, month_range, seconds_between
 from wardlake.functions.literals import literal_fault, literal_of, payload_literals, read_literal
 from wardlake.schema.clinic import DATE, FLAG, MONEY, READING, TEXT, TIME
 
@@ -76,3 +76,9 @@ def test_times_are_wall_clock_across_a_clock_change(spark):
     times = ["2025-03-30 02:30", "2025-03-31 23:30"]
     found = evaluate(spark, times, seconds_between(before_change, time), month_label(time))
     assert list(found.values()) == [[3600, "2025-03"], [46 * 3600, "2025-03"]]
+
+
+def test_a_month_range_survives_a_clock_change_at_the_start_of_a_month(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Asuncion"}):
+        found = evaluate(spark, ["2023-10-01"], month_range("text", F.lit(date(2023, 12, 1))))
+    assert found == {"2023-10-01": [[date(2023, month, 1) for month in (10, 11, 12)]]}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import (
+    calendar_months,
     has_code,
     is_completed,
     is_emergency,
@@ -117,7 +118,6 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     A patient is reduced to the set of their active months, which the calendar bounds.
     """
     db = open_tables(spark, source)
-    months_since = F.round(F.months_between("month", "cohort")).cast("int")
     return (
         attended(db["clinical_visit"])
         .groupBy("patient_id")
@@ -130,7 +130,7 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cohort_size", F.max("active_patients").over(Window.partitionBy("cohort")))
         .select(
             month_label("cohort").alias("cohort_month"),
-            months_since.alias("months_since"),
+            calendar_months("cohort", "month").alias("months_since"),
             "active_patients",
             "cohort_size",
             (F.col("active_patients") / F.col("cohort_size")).alias("retention"),

@@ -3,9 +3,11 @@
 from wardlake.functions.calendar import (
     age_in_years,
     calendar_days,
+    calendar_months,
     day_number,
     holds_on,
     month_label,
+    month_range,
     month_start,
     seconds_between,
 )
@@ -33,6 +35,7 @@ __all__ = [
     "any_of",
     "balance",
     "calendar_days",
+    "calendar_months",
     "charge",
     "day_number",
     "fold",
@@ -48,6 +51,7 @@ __all__ = [
     "lacks_code",
     "money_sum",
     "month_label",
+    "month_range",
     "month_start",
     "number_or_label",
     "patient_name",

@@ -1,7 +1,7 @@
 """Arithmetic on wall-clock times.
 
-``date_format`` and ``timestamp_diff`` read a zone-less time in the session's zone, and so shift it
-around daylight-saving changes. These expressions give the same answer in every zone.
+``date_format``, ``timestamp_diff`` and a ``sequence`` of months all work in the session's zone, and so
+go wrong around daylight-saving changes. These expressions give the same answer in every zone.
 """
 
 from datetime import date
@@ -20,6 +20,17 @@ def month_label(time: Column | str) -> Column:
     return F.substring(F.to_date(time).cast("string"), 1, 7)
 
 
+def calendar_months(start: Column | str, end: Column | str) -> Column:
+    """The number of month ends from ``start`` to ``end``."""
+    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
+
+
+def month_range(first: Column | str, last: Column | str) -> Column:
+    """An array of the first day of every month from that of ``first`` through that of ``last``."""
+    offsets = F.sequence(F.lit(0), calendar_months(first, last))
+    return F.transform(offsets, lambda offset: F.add_months(month_start(first), offset))
+
+
 def day_number(time: Column | str) -> Column:
     """The date as a count of days since 1970."""
     return F.unix_date(F.to_date(time))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions import month_label, month_start
+from wardlake.functions import month_label, month_range, month_start
 from wardlake.sources import Source, Tables, open_tables
 
 
@@ -76,7 +76,7 @@ def plan_member_months(
         .agg(F.sum("days").alias("days"))
         .groupBy("plan_id", "since", "until", "days")
         .agg(F.count("*").alias("patients"))
-        .withColumn("month", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("month", F.explode(month_range("since", "until")))
         .groupBy("plan_id", month_label("month").alias("coverage_month"))
         .agg(
             F.sum("patients").alias("members"),

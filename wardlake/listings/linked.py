@@ -51,8 +51,8 @@ def patient_balances(spark: SparkSession, source: Source) -> DataFrame:
 def patient_billed_totals(spark: SparkSession, source: Source) -> DataFrame:
     """All that each patient was ever billed, which is null without an invoice."""
     db = open_tables(spark, source)
-    invoices = db["invoice"].join(db["clinical_visit"], "visit_id")
-    billed = invoices.where(F.col("patient_id") == F.col("own_id").outer()).select(F.sum("total_amount")).scalar()
+    own_visits = visits_with_billing(db).where(F.col("patient_id") == F.col("own_id").outer())
+    billed = own_visits.select(money_sum("billed")).scalar()
     return db.ids("patient").toDF("own_id").select("own_id", billed).toDF("patient_id", "billed")
 
 

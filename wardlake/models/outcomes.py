@@ -162,8 +162,8 @@ def unpaid_invoice_model(
         .where((F.col("total_amount") > 0) & is_not_void())
         .withColumn("unpaid", ~paid_in_time.eqNullSafe(True))
     )
-    invoices = lookup(invoices, db["clinical_visit"], "visit_id", "left", keys_like=db["invoice"])
-    rows = with_coverage(db, _with_birth_date(db, invoices), F.least(F.to_date("visit_start"), issued), "plan_type")
+    visits = with_coverage(db, _with_birth_date(db, db["clinical_visit"]), F.to_date("visit_start"), "plan_type")
+    rows = lookup(invoices, visits, "visit_id", "left", keys_like=db["invoice"])
     features = {**_visit_features("issued_at"), **_insurance_features(), "amount": F.log("total_amount")}
     return _classify(rows, features, issued < cutoff, "invoice_id", "unpaid", output)
 

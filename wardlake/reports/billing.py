@@ -143,13 +143,13 @@ def patient_outstanding_correlated(spark: SparkSession, source: Source, *, above
     the two plans shows what the hand-written form saves.
     """
     db = open_tables(spark, source)
-    visits = db["clinical_visit"]
     # The outer key needs a name that the subquery's own tables lack, or it would bind to theirs.
-    own_invoices = db["invoice"].join(visits, "visit_id").where(F.col("patient_id") == F.col("debtor_id").outer())
+    own_visits = visits_with_billing(db).where(F.col("patient_id") == F.col("debtor_id").outer())
     accounts = (
-        visits.groupBy(F.col("patient_id").alias("debtor_id"))
+        db["clinical_visit"]
+        .groupBy(F.col("patient_id").alias("debtor_id"))
         .agg(F.count("*").alias("visit_count"))
-        .withColumn("total_outstanding", own_invoices.select(money_sum(balance())).scalar())
+        .withColumn("total_outstanding", own_visits.select(money_sum("owed")).scalar())
         .withColumnRenamed("debtor_id", "patient_id")
     )
     return _debtors(db, accounts, above)

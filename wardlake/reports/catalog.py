@@ -49,7 +49,7 @@ def create_pressure_view(db: Tables) -> None:
     (
         lookup(db["visit_vitals"], named, "visit_id")
         .select("patient_id", "patient_name", "visit_id", "visit_date", "systolic_bp", "diastolic_bp")
-        .orderBy("patient_id", "visit_date", "visit_id")
+        .orderBy("patient_id", "visit_date", "visit_id", "systolic_bp", "diastolic_bp")
         .createOrReplaceTempView(PRESSURE_VIEW)
     )
 

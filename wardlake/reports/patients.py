@@ -85,7 +85,7 @@ def latest_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup(diagnosed, db["diagnosis"], "diagnosis_id", keys_like=db["visit_diagnosis"])
         .withColumnsRenamed({"name": "diagnosis_name", "visit_start": "diagnosis_date"})
-        .orderBy("patient_id", "visit_id")
+        .orderBy("patient_id", "visit_id", "diagnosis_id")
         .select("patient_id", "mrn", "patient_name", "icd10_code", "diagnosis_name", "diagnosis_date")
     )
 

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions import CHARGES, TOTAL, charge, money_sum, month_label, month_start, ratio_rounded_up
+from wardlake.functions import (
+    CHARGES,
+    TOTAL,
+    charge,
+    money_sum,
+    month_label,
+    month_range,
+    month_start,
+    ratio_rounded_up,
+)
 from wardlake.operators import lookup, running
 from wardlake.sources import Source, materialize, open_tables
 
@@ -46,7 +55,7 @@ def department_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
         .agg(money_sum("total_amount").alias("billed"))
         .join(db.ids("department"), "department_id", "left_semi")
     )
-    months = billed_months.select(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).scalar()
+    months = billed_months.select(month_range(F.min("month"), F.max("month"))).scalar()
     calendar = db.ids("department").withColumn("months", months).withColumn("month", F.explode("months"))
 
     billed = F.zeroifnull("billed")
