@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from tests.support import rows_of, write_tables
-from wardlake import reports
+from tests.support import assert_same_rows, expected, rows_of, write_tables
+from wardlake import loading, reports
 from wardlake.jobs import JOBS
 
 # Jobs that account for tables or reports, and so return rows even when there is no data.
@@ -51,6 +51,16 @@ def test_reports_read_no_wide_columns_and_force_no_broadcast_of_a_table(distribu
     assert all("_hot_key" in keys for keys in re.findall(r"BroadcastHashJoin\n.*\nRight keys(.*)", plan))
 
 
+def test_a_bucketed_snapshot_joins_visits_without_a_shuffle(distributed, sample_dir, tmp_path, plan_of):
+    output = str(tmp_path / "the clinic's copy")
+    loading.publish_tables(distributed, sample_dir, output, buckets=4)
+    assert not [table for table in distributed.catalog.listTables() if not table.isTemporary]
+    for name in ("department_revenue_risk", "department_monthly_billing", "patient_utilization"):
+        report = JOBS[name](distributed, output)
+        assert "hashpartitioning(visit_id" not in plan_of(report)
+        assert_same_rows(report, expected(sample_dir, name))
+
+
 def test_top_bills_are_cut_down_before_the_shuffle(distributed, sample_dir, plan_of):
     plan = plan_of(reports.top_billed_visits(distributed, sample_dir))
     assert re.search(r"rank\(total_amount#\d+\), 3, Partial", plan)

@@ -76,6 +76,12 @@ def test_a_payment_takes_a_patient_off_the_list_and_an_older_request_cannot_undo
         streaming.stream_patient_balances(spark, source, output, above=50)
 
 
+def test_a_stream_without_its_checkpoint_refuses_to_go_on(spark, hostile_dir, tmp_path):
+    Store(spark, str(tmp_path)).publish({}, {"batch": 5})
+    with pytest.raises(ValueError, match="lost its _checkpoint"):
+        streaming.stream_monthly_billing(spark, hostile_dir, str(tmp_path))
+
+
 def test_a_late_invoice_rewrites_only_its_month(spark, tmp_path):
     visits = [{"visit_id": month, "department_id": 1, "visit_start": datetime(2024, month, 5)} for month in (1, 2)]
     invoices = [{"invoice_id": n, "visit_id": visit, "total_amount": Decimal(10)} for n, visit in enumerate([1, 2, 1])]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wardlake.audits.rows import present_tables, row_rules
 from wardlake.loading.insurance import derive_plans
-from wardlake.operators import count_rows, flag_matches, listed, lookup, union_all
+from wardlake.operators import count_rows, flag_matches, has_hot_key, listed, lookup, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, output_store
+from wardlake.sources.buckets import Bucketing
 
 OUTCOMES = ("INVALID", "ORPHANED", "DUPLICATE", "LOADED")
 
@@ -84,7 +85,8 @@ def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """The table's rows with an ``outcome``, a ``reason`` unless loaded, and their number of ``copies``.
 
     A row that breaks a rule of its own is INVALID. One that refers to no row of ``parents`` is ORPHANED.
-    Of the others, one that cannot keep its key is a DUPLICATE, and the rest are LOADED.
+    Of the others, one that cannot keep its key is a DUPLICATE, and the rest are LOADED. Own ids are
+    generated and so taken to be unique; ``audit_primary_key`` checks that they are.
     """
     raw = raw.select(*spec.columns, _first_label(row_rules(spec)).alias("invalid"))
     mark_duplicates = _mark_later_ids if spec.own_id else _mark_versions
@@ -145,13 +147,23 @@ def database_build(spark: SparkSession, source: Source, output: str | None = Non
     return rows.groupBy("table_name").agg(F.sum("copies").alias("rows_read"), *counts)
 
 
-def publish_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def publish_tables(spark: SparkSession, source: Source, output: str | None = None, *, buckets: int = 0) -> DataFrame:
     """Copy the tables as they stand into one self-contained snapshot, and count what it holds.
 
     Lists become tables of their own. This also collapses a chain of snapshots, each of which holds
     only the tables that one job changed, into a database that depends on no other folder.
+
+    With ``buckets``, visits and the tables that hang on them are stored in that many buckets of
+    ``visit_id``, and later jobs join them without a shuffle. A table in which one visit dominates is
+    left unbucketed, since that visit's bucket could never be split.
     """
     db = open_tables(spark, source)
     store, names = output_store(db, output), [spec.name for spec in present_tables(db)]
-    store.run_step("copy", db.fingerprint(names), lambda: store.write_all({name: db[name] for name in names}))
+
+    def copy(name: str) -> TableFiles:
+        if buckets and "visit_id" in db[name].columns and not has_hot_key(db[name], "visit_id"):
+            return store.write_bucketed(name, db[name], Bucketing("visit_id", buckets))
+        return store.write(name, db[name])
+
+    store.run_step("copy", db.fingerprint(names, buckets), lambda: concurrently(spark, copy, names))
     return count_rows({name: store[name] for name in names}, "table_name")

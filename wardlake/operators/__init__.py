@@ -1,6 +1,6 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from wardlake.operators.joins import flag_matches, lookup, narrowed, with_children
+from wardlake.operators.joins import flag_matches, has_hot_key, lookup, narrowed, with_children
 from wardlake.operators.ordered import exact_quantiles, rank_within, running
 from wardlake.operators.unions import count_rows, listed, union_all
 
@@ -8,6 +8,7 @@ __all__ = [
     "count_rows",
     "exact_quantiles",
     "flag_matches",
+    "has_hot_key",
     "listed",
     "lookup",
     "narrowed",

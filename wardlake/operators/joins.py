@@ -33,6 +33,11 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> list[dict]:
     return [row.asDict() for row in counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1").collect()]
 
 
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether a sample shows a key with too many rows for one task."""
+    return bool(_salts_of_hot_keys(rows, F.xxhash64(key)))
+
+
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``table`` cut down to the keys of ``rows`` if those are few enough to broadcast, and otherwise whole.
 
@@ -92,7 +97,7 @@ def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     The optional side of an outer join cannot be split. With a hot key, the parents that have children
     and those that have none are therefore found separately.
     """
-    if fits_broadcast(children) or not _salts_of_hot_keys(children, F.xxhash64(key)):
+    if fits_broadcast(children) or not has_hot_key(children, key):
         return parents.join(children, key, "left")
     childless = lookup(parents, children.select(key).distinct(), key, "left_anti")
     return childless.unionByName(lookup(children, parents, key), allowMissingColumns=True)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.session import concurrently
+from wardlake.sources.buckets import Bucketing, read_bucketed, write_bucketed
 from wardlake.sources.folder import Folder
 from wardlake.sources.scratch import scratch_path
 
@@ -38,9 +39,18 @@ class TableFiles:
 
     schema: StructType
     folders: tuple[str, ...]
+    bucketing: Bucketing | None = None
+
+    @classmethod
+    def from_json(cls, entry: dict) -> "TableFiles":
+        bucketing = Bucketing(*entry["bucketing"]) if entry["bucketing"] else None
+        return cls(StructType.fromJson(entry["schema"]), tuple(entry["folders"]), bucketing)
+
+    def to_json(self) -> dict:
+        return {"schema": self.schema.jsonValue(), "folders": self.folders, "bucketing": self.bucketing}
 
     def __add__(self, other: "TableFiles") -> "TableFiles":
-        return replace(self, folders=self.folders + other.folders)
+        return TableFiles(self.schema, self.folders + other.folders)
 
     def __sub__(self, other: "TableFiles") -> "TableFiles":
         dropped = set(other.folders)
@@ -68,10 +78,7 @@ class Store(Mapping[str, DataFrame]):
         self.folder = Folder(spark, root or scratch_path(spark, "output"))
         self.version = self._newest_version()
         manifest = json.loads(self.folder.read_text(_manifest_name(self.version))) if self.version else {}
-        self.files = {
-            name: TableFiles(StructType.fromJson(entry["schema"]), tuple(entry["folders"]))
-            for name, entry in manifest.get("tables", {}).items()
-        }
+        self.files = {name: TableFiles.from_json(entry) for name, entry in manifest.get("tables", {}).items()}
         self.progress: dict[str, object] = manifest.get("progress", {})
         self.base: str | None = manifest.get("base")
         self._publishing = Lock()
@@ -102,6 +109,8 @@ class Store(Mapping[str, DataFrame]):
         """The rows in ``files``, published or not."""
         if not files.folders:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in files.schema])
+        if files.bucketing:
+            return read_bucketed(self.spark, f"{self.folder.uri}/{files.folders[0]}", files.schema, files.bucketing)
         reader = self.spark.read.schema(files.schema)
         table, *_, leaf = files.folders[0].split("/")
         if leaf.partition("=")[0] in files.schema.names:
@@ -126,6 +135,12 @@ class Store(Mapping[str, DataFrame]):
         """Write many partitions in few, evenly sized files. A large partition is split among tasks."""
         return self.write(name, rows.hint("rebalance", partition_by), partition_by)
 
+    def write_bucketed(self, name: str, rows: DataFrame, bucketing: Bucketing) -> TableFiles:
+        """Write rows so that readers can join on a key without a shuffle, until rows are appended."""
+        folder = self.new_folder(name)
+        write_bucketed(rows, f"{self.folder.uri}/{folder}", bucketing)
+        return TableFiles(rows.schema, (folder,), bucketing)
+
     def write_split(self, name: str, rows: DataFrame, condition: Column) -> tuple[TableFiles, TableFiles]:
         """Write the rows that meet a condition apart from all others, in a single pass."""
         sided = rows.withColumn("side", F.when(condition, 1).otherwise(2))
@@ -141,7 +156,7 @@ class Store(Mapping[str, DataFrame]):
         with self._publishing:
             files = {**self.files, **tables}
             progress = {**self.progress, **(progress or {})}
-            entries = {name: {"schema": f.schema.jsonValue(), "folders": f.folders} for name, f in files.items()}
+            entries = {name: table.to_json() for name, table in files.items()}
             manifest = {"base": self.base, "progress": progress, "tables": entries}
             self.folder.create_text(_manifest_name(self.version + 1), json.dumps(manifest))
             self.version, self.files, self.progress = self.version + 1, files, progress

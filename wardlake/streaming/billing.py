@@ -14,8 +14,8 @@ from wardlake.maintenance.invoices import (
 )
 from wardlake.operators import union_all
 from wardlake.reports.monthly import add_summaries, billing_report, place_invoices, summarize
-from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, upsert
+from wardlake.sources import Source, TableFiles, Tables, open_tables
+from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, stream_store, upsert
 
 
 def stream_monthly_billing(
@@ -31,7 +31,7 @@ def stream_monthly_billing(
     A batch rewrites only the months of its visits, however old. Invoices without a stored visit and
     department go to ``quarantine``.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db, store = open_tables(spark, source), stream_store(spark, output, "monthly billing")
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
         matched = F.isnotnull("department_name")
@@ -81,12 +81,11 @@ def stream_patient_balances(
     batch takes the invoices that it names out of their accounts as they were and puts them back as they
     are now, so a patient's other invoices are never summed again. ``debtors`` is the stored list.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db = open_tables(spark, source)
+    store = stream_store(spark, output, "patient balances", above, db.fingerprint(["invoice"]))
     owes = F.col("total_outstanding") > above
 
     def open_accounts() -> dict[str, TableFiles]:
-        if "accounts" in store:
-            raise ValueError(f"{output} follows other stored invoices or another threshold; use a new folder")
         accounts = store.write_clustered("accounts", _accounts(db, db["invoice"], F.lit(1)), "bucket")
         return {"accounts": accounts, "debtors": store.write("debtors", store.read(accounts).where(owes), "bucket")}
 
@@ -102,7 +101,8 @@ def stream_patient_balances(
                 debtors = upsert(store, "debtors", changed, ["patient_id"], "bucket", keep=owes)
             return {"patches": append(store, "patches", patches), "accounts": accounts, "debtors": debtors}
 
-    store.run_step("open accounts", db.fingerprint(["invoice"], above), open_accounts)
+    if "accounts" not in store:
+        store.publish(open_accounts())
     run_stream(db.stream("change_request", files_per_batch), store, apply, every)
     return store["debtors"].drop("bucket")
 
@@ -130,7 +130,7 @@ def stream_unbilled_visits(
     invoices that came ahead of their visit. A visit that was billed on time can never be listed again,
     so it is forgotten at once, and the table grows with the open cases rather than with all visits.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db, store = open_tables(spark, source), stream_store(spark, output, "unbilled visits", within_hours)
     tables = ("clinical_visit", "invoice")
 
     def still_open(items: DataFrame, events: DataFrame) -> DataFrame:

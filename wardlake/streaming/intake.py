@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wardlake.functions.literals import payload_literals
 from wardlake.operators import union_all
 from wardlake.schema import CHANGE_REQUEST, STORED_TABLES
-from wardlake.sources import Source, Store, TableFiles, open_tables
-from wardlake.streaming.runner import append, cached, run_stream, stored, within_span
+from wardlake.sources import Source, TableFiles, open_tables
+from wardlake.streaming.runner import append, cached, run_stream, stored, stream_store, within_span
 
 
 def _count_by_kind(requests: DataFrame, name: str) -> DataFrame:
@@ -29,7 +29,7 @@ def stream_request_intake(
     updates with a malformed payload go to ``quarantine``. These two tables are the memory of what has
     been seen, so a redelivery is recognized however late it comes, and the stream holds no state.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db, store = open_tables(spark, source), stream_store(spark, output, "request intake")
     no_requests = db["change_request"].limit(0)
 
     def held(name: str, like: DataFrame = no_requests) -> DataFrame:

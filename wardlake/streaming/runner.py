@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.sources import Store, TableFiles
@@ -12,6 +12,8 @@ from wardlake.sources import Store, TableFiles
 IDS_PER_RUN = 1 << 20
 MAX_BUCKETS = 1024
 
+_CHECKPOINT = "_checkpoint"
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -22,6 +24,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def stream_store(spark: SparkSession, output: str | None, *definition: object) -> Store:
+    """The store of a stream. It refuses to go on where that would mix results or skip rows unnoticed.
+
+    ``definition`` is the stream's name and whatever else its stored tables depend on.
+    """
+    store = Store(spark, output)
+    if store.progress.setdefault("stream", repr(definition)) != repr(definition):
+        raise ValueError(f"{output} belongs to the stream {store.progress['stream']}; use a new folder")
+    if "batch" in store.progress and not store.folder.exists(_CHECKPOINT):
+        raise ValueError(f"{output} has lost its {_CHECKPOINT} folder; use a new folder")
+    return store
+
+
 def run_stream(
     stream: DataFrame, store: Store, apply: Callable[[DataFrame], Mapping[str, TableFiles]], every: str | None = None
 ) -> None:
@@ -39,7 +54,7 @@ def run_stream(
         with cached(batch):
             store.publish(apply(batch), {"batch": batch_id})
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.folder.uri}/_checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.folder.uri}/{_CHECKPOINT}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.foreachBatch(commit).start().awaitTermination()
 

@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import has_code, is_emergency, is_high_pressure, is_plausible_pressure, month_label
 from wardlake.operators import lookup, union_all
-from wardlake.sources import Source, Store, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, upsert, within_span
+from wardlake.sources import Source, TableFiles, Tables, open_tables
+from wardlake.streaming.runner import (
+    append,
+    cached,
+    id_bucket,
+    merge,
+    run_stream,
+    stored,
+    stream_store,
+    upsert,
+    within_span,
+)
 
 # What identifies a reading, in the order that decides which is later.
 READING = ["recorded_at", "visit_id", "systolic_bp", "diastolic_bp"]
@@ -38,7 +48,7 @@ def stream_department_arrivals(
 
     State is one row per department and hour, so it grows with the calendar and not with the visits.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db, store = open_tables(spark, source), stream_store(spark, output, "department arrivals", window_hours)
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
         return {"arrivals": upsert(store, "arrivals", batch, ["department_id", "window_start"], "month")}
@@ -88,7 +98,7 @@ def stream_latest_vitals(
     Rows without a time, a plausible pressure or a patient go to ``quarantine``. ``readings`` holds each
     distinct reading once, so a repeated one is recognized however late it comes.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db, store = open_tables(spark, source), stream_store(spark, output, "latest vitals")
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
         with cached(_with_patient(db, batch)) as vitals:
