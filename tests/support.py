@@ -1,7 +1,8 @@
 """Writing small tables, and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -59,6 +60,13 @@ def failing_writes(table: str) -> Iterator[None]:
         yield
 
 
+def run_ahead(request, run: Callable[[str], object]) -> dict[str, Future]:
+    """Run the jobs of all selected tests that use a fixture, several at a time. Each test takes its own outcome."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     """Add one Parquet file to a raw table. Columns that a row does not name are null."""
     target = Path(folder) / f"{table}.parquet"

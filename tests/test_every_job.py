@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, expected, rows_of, write_tables
+from tests.support import assert_same_rows, expected, rows_of, run_ahead, write_tables
 from wardlake import loading, reports
 from wardlake.jobs import JOBS
 
@@ -18,40 +18,41 @@ ROWS_WITHOUT_DATA = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def plan_of(frame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
 
+@pytest.fixture(scope="module")
+def on_empty(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"), {})
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame) -> str:
-        frame.explain("formatted")
-        return capsys.readouterr().out
+    def run(name: str) -> tuple[str, list[dict]]:
+        result = JOBS[name](spark, folder)
+        return plan_of(result), rows_of(result)
 
-    return explain
+    return run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result_from_a_plan_without_slow_operators(spark, empty_dir, plan_of, name):
-    result = JOBS[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
-    assert len(rows_of(result)) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_empty_tables_give_an_empty_result_from_a_plan_without_slow_operators(on_empty, name):
+    plan, rows = on_empty[name].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
-def test_the_revenue_period_reaches_the_scan_of_visits(spark, sample_dir, plan_of):
+def test_the_revenue_period_reaches_the_scan_of_visits(spark, sample_dir):
     plan = plan_of(reports.monthly_department_revenue(spark, sample_dir))
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(visit_start.*LessThan\(visit_start", plan)
 
 
 @pytest.mark.parametrize("name", reports.__all__)
-def test_reports_read_no_wide_columns_and_force_no_broadcast_of_a_table(distributed, sample_dir, plan_of, name):
+def test_reports_read_no_wide_columns_and_force_no_broadcast_of_a_table(distributed, sample_dir, name):
     plan = plan_of(JOBS[name](distributed, sample_dir))
     assert not re.search("ReadSchema:.*(notes|coverages)", plan)
     assert all("_hot_key" in keys for keys in re.findall(r"BroadcastHashJoin\n.*\nRight keys(.*)", plan))
 
 
-def test_a_bucketed_snapshot_joins_visits_without_a_shuffle(distributed, sample_dir, tmp_path, plan_of):
+def test_a_bucketed_snapshot_joins_visits_without_a_shuffle(distributed, sample_dir, tmp_path):
     output = str(tmp_path / "the clinic's copy")
     loading.publish_tables(distributed, sample_dir, output, buckets=4)
     assert not [table for table in distributed.catalog.listTables() if not table.isTemporary]
@@ -61,11 +62,11 @@ def test_a_bucketed_snapshot_joins_visits_without_a_shuffle(distributed, sample_
         assert_same_rows(report, expected(sample_dir, name))
 
 
-def test_top_bills_are_cut_down_before_the_shuffle(distributed, sample_dir, plan_of):
+def test_top_bills_are_cut_down_before_the_shuffle(distributed, sample_dir):
     plan = plan_of(reports.top_billed_visits(distributed, sample_dir))
     assert re.search(r"rank\(total_amount#\d+\), 3, Partial", plan)
 
 
-def test_a_filter_on_the_pressure_view_passes_through_its_salted_join(distributed, sample_dir, plan_of):
+def test_a_filter_on_the_pressure_view_passes_through_its_salted_join(distributed, sample_dir):
     plan = plan_of(reports.patient_bp_trend(distributed, sample_dir).where("patient_id = 12"))
     assert len(re.findall(r"PushedFilters:.*EqualTo\(patient_id,12\)", plan)) == 2

@@ -62,9 +62,13 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    def cluster(warehouse: str) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+    assert shared_folder(cluster("hdfs:///warehouse")) == "hdfs:///warehouse"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(cluster("file:/home/user/spark-warehouse"))
 
 
 def test_every_job_has_a_command():

@@ -1,4 +1,4 @@
-"""Changing stored rows without breaking the references between them.
+"""Changing stored rows: deletes, id changes, merges, upserts and retention.
 
 Every job leaves its input as it is and publishes the tables that it changed as one new snapshot. The
 output folder can be the source of any other job, which then finds the unchanged tables in the input.

@@ -75,7 +75,8 @@ def running(
             nearest = F.last(column, True).over(in_slice.orderBy(direction("_row")).rowsBetween(*before))
             result[name] = F.coalesce(nearest, name)
 
-    # Only a group that opens a slice can have rows in another one.
+    # Only a group that opens a slice can have rows in another one. The windows across slices therefore
+    # see a row or two per slice, even when there are no keys and all rows form one group.
     cut_groups = _join_summary(sliced, sliced.where("_row = 0").select(*keys), keys, "left_semi") if keys else sliced
     carry = cut_groups.groupBy(*keys, "_slice").agg(*[value.alias(name) for name, value in summary.items()])
     completed = _join_summary(sliced, carry.withColumns(carried), [*keys, "_slice"], "left")

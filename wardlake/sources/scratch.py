@@ -1,7 +1,7 @@
 """Intermediate results, kept on shared storage so that they survive the loss of any executor."""
 
-import re
 import tempfile
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,12 +12,19 @@ _roots: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Where that is unset, a session on one machine uses its temporary folder, and a cluster its
+    warehouse, provided that this is not on a local disk.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster"):
         return f"file://{tempfile.gettempdir()}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if urlparse(warehouse).scheme not in ("", "file"):
+        return warehouse
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
