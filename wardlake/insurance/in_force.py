@@ -23,7 +23,7 @@ def with_coverage(db: Tables, visits: DataFrame, day: Column, *fields: str) -> D
         is_secondary = ~coverage["is_primary"].eqNullSafe(True)
         return F.struct(is_secondary, -F.unix_date(coverage["start_date"]), coverage["plan_id"], coverage.alias("item"))
 
-    lists = db.as_lists("insurance_coverage", ["plan_id", "start_date", "end_date", "is_primary", *fields])
+    lists = db.periods_by_owner("insurance_coverage", "plan_id", "is_primary", *fields)
     return (
         lookup(visits, lists, "patient_id", "left", keys_like=db["clinical_visit"])
         .withColumn("in_force", F.filter("items", lambda item: item["plan_id"].isNotNull() & holds_on(item, day)))

@@ -22,13 +22,14 @@ def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, Table
     References and keys are judged against the stored tables, so a row cannot refer to one that the
     same feed inserts. Tables that no request addresses are not rewritten.
     """
-    inserts = feed.where(F.col("change_type") == "INSERT")
+    # The feed is read once. Sorted by table, its copy lets each table's job skip the rows of the others.
+    inserts = materialize(feed.where(F.col("change_type") == "INSERT").distinct().sortWithinPartitions("target_table"))
 
     def judge(table: str) -> DataFrame:
-        return judge_inserts(db, parsed_requests(feed, ["INSERT"], [table]), TABLES[table], *_ENVELOPE)
+        return judge_inserts(db, parsed_requests(inserts, ["INSERT"], [table], once=False), TABLES[table], *_ENVELOPE)
 
     judged = concurrently(db.spark, judge, target_tables(inserts))
-    unknown = inserts.where(~F.col("target_table").isin(*STORED_TABLES)).distinct()
+    unknown = inserts.where(~F.col("target_table").isin(*STORED_TABLES))
     unknown = unknown.withColumn("faults", F.lit(["unknown table"]))
     verdicts = union_all(rows.select("request_id", *_ENVELOPE, "faults") for rows in [unknown, *judged.values()])
     batches = store.write(

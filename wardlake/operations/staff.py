@@ -14,7 +14,7 @@ def visits_outside_assignment(spark: SparkSession, source: Source) -> DataFrame:
     db = open_tables(spark, source)
     dated = db["clinical_visit"].withColumn("visit_day", F.to_date("visit_start"))
     visits = dated.select("visit_id", "provider_id", "department_id", "visit_day").dropna()
-    postings = db.as_lists("staff_assignment", ["department_id", "start_date", "end_date"])
+    postings = db.periods_by_owner("staff_assignment", "department_id")
     held = F.filter("items", lambda item: item["department_id"].isNotNull() & holds_on(item, F.col("visit_day")))
     reason = F.when(F.size("posted_to") > 0, "OTHER_DEPARTMENT").otherwise("NO_POSTING")
     return (

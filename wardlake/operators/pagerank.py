@@ -3,7 +3,7 @@
 The scores are proportional to the solution of x = 1 + damping · Pᵀx, in which a node without outgoing
 edges passes on nothing. Solving that and scaling at the end spares every step a global sum. Several
 steps run in one Spark job, and between jobs the iterates are combined so that their slowest errors
-cancel (reduced rank extrapolation), which about halves the number of steps.
+cancel (reduced rank extrapolation), which saves many of the steps.
 """
 
 import numpy as np

@@ -69,15 +69,21 @@ class Tables(ABC):
             return elements.select(TABLES[owner].own_id, "element.*")
         return self._held(name).drop(*[column for owner, column in NESTED.values() if owner == name])
 
-    def as_lists(self, name: str, fields: list[str]) -> DataFrame:
-        """One row per owner, with the chosen fields of its rows in a possibly null list, ``items``."""
+    def periods_by_owner(self, name: str, *fields: str) -> DataFrame:
+        """Each owner's coverages or assignments as a possibly null list, ``items``, of their dates and ``fields``.
+
+        Raw rows carry that list already. From a flat table, only the longest of the periods that are
+        otherwise alike is kept. That covers the same days, and lets the calendar bound the list.
+        """
         owner, column = NESTED[name]
-        owner_id = TABLES[owner].own_id
+        owner_id, alike = TABLES[owner].own_id, [*fields, "start_date"]
         if self.is_nested(name):
-            items = F.arrays_zip(*[F.col(f"{column}.{field}").alias(field) for field in fields])
+            items = F.arrays_zip(*[F.col(f"{column}.{field}").alias(field) for field in [*alike, "end_date"]])
             return self._held(owner).select(owner_id, items.alias("items"))
-        lists = self[name].groupBy(owner_id).agg(F.collect_set(F.struct(*fields)).alias("items"))
-        return self[owner].select(owner_id).join(lists, owner_id, "left")
+        last_day = F.when(F.every(F.isnotnull("end_date")), F.max("end_date"))
+        longest = self[name].groupBy(owner_id, *alike).agg(last_day.alias("end_date"))
+        lists = longest.groupBy(owner_id).agg(F.collect_list(F.struct(*alike, "end_date")).alias("items"))
+        return self.ids(owner).join(lists, owner_id, "left")
 
     def ids(self, name: str) -> DataFrame:
         """The own ids of a table."""
