@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.loading.rows import number_requests
-from wardlake.loading.validation import judge_inserts
+from wardlake.loading.validation import validate_inserts
 from wardlake.operators import lookup, union_all
 from wardlake.schema import STORED_TABLES, TABLES
 from wardlake.session import concurrently
@@ -19,19 +19,20 @@ _ENVELOPE = ("batch_id", "target_table", "payload")
 def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, TableFiles]:
     """Write the tables with the feed's accepted insert batches appended, ``batches`` and ``quarantine``.
 
-    References and keys are judged against the stored tables, so a row cannot refer to one that the
+    References and keys are checked against the stored tables, so a row cannot refer to one that the
     same feed inserts. Tables that no request addresses are not rewritten.
     """
     # The feed is read once. Sorted by table, its copy lets each table's job skip the rows of the others.
     inserts = materialize(feed.where(F.col("change_type") == "INSERT").distinct().sortWithinPartitions("target_table"))
 
-    def judge(table: str) -> DataFrame:
-        return judge_inserts(db, parsed_requests(inserts, ["INSERT"], [table], once=False), TABLES[table], *_ENVELOPE)
+    def validate(table: str) -> DataFrame:
+        requests = parsed_requests(inserts, ["INSERT"], [table], once=False)
+        return validate_inserts(db, requests, TABLES[table], *_ENVELOPE)
 
-    judged = concurrently(db.spark, judge, target_tables(inserts))
+    checked = concurrently(db.spark, validate, target_tables(inserts))
     unknown = inserts.where(~F.col("target_table").isin(*STORED_TABLES))
     unknown = unknown.withColumn("faults", F.lit(["unknown table"]))
-    verdicts = union_all(rows.select("request_id", *_ENVELOPE, "faults") for rows in [unknown, *judged.values()])
+    verdicts = union_all(rows.select("request_id", *_ENVELOPE, "faults") for rows in [unknown, *checked.values()])
     batches = store.write(
         "batches",
         verdicts.groupBy("batch_id")
@@ -42,7 +43,7 @@ def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, Table
     ids = materialize(number_requests(db, lookup(verdicts, rejected, "batch_id", "left_anti")))
 
     tables = {"quarantine": lookup(verdicts, rejected, "batch_id", "left_semi")}
-    for table, rows in judged.items():
+    for table, rows in checked.items():
         spec = TABLES[table]
         if spec.own_id:
             own_ids = ids.where(F.col("target_table") == table).withColumnRenamed("assigned_id", spec.own_id)

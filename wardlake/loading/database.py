@@ -81,7 +81,7 @@ def _mark_versions(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFram
     return union_all([uncontested, counted.selectExpr(*spec.columns, verdicts).where("copies > 0")])
 
 
-def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def classify_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """The table's rows with an ``outcome``, a ``reason`` unless loaded, and their number of ``copies``.
 
     A row that breaks a rule of its own is INVALID. One that refers to no row of ``parents`` is ORPHANED.
@@ -90,16 +90,16 @@ def judge_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """
     raw = raw.select(*spec.columns, _first_label(row_rules(spec)).alias("invalid"))
     mark_duplicates = _mark_later_ids if spec.own_id else _mark_versions
-    judged = _mark_orphans(mark_duplicates(raw, spec, parents), _references(spec), parents, raw)
+    checked = _mark_orphans(mark_duplicates(raw, spec, parents), _references(spec), parents, raw)
     outcome = F.coalesce(_first_label({name: F.isnotnull(name.lower()) for name in OUTCOMES[:-1]}), F.lit("LOADED"))
     reason = F.coalesce("invalid", "orphaned", "duplicate")
-    return judged.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
+    return checked.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
 
 
 def build_database(db: Tables, output: str | None = None) -> Store:
     """Load the raw tables, parents first, and publish all fourteen tables in one step.
 
-    Each table is judged and written in one pass, and noted as ``staged.<table>`` when it is done, so
+    Each table is checked and written in one pass, and noted as ``staged.<table>`` when it is done, so
     a restart goes on with the rest. Rejected rows are published as ``quarantine.<table>``. Jobs that
     read the database find the change feed where it was, beside the raw tables.
     """
@@ -111,7 +111,7 @@ def build_database(db: Tables, output: str | None = None) -> Store:
             plans = derive_plans(store["staged.insurance_coverage"]).select(spec.columns)
             return {f"staged.{name}": store.write(name, plans)}
         parents = open_tables(db.spark, {key.parent: store[f"staged.{key.parent}"] for key in _references(spec)})
-        loaded, rejected = store.write_split(name, judge_rows(db[name], spec, parents), F.col("outcome") == "LOADED")
+        loaded, rejected = store.write_split(name, classify_rows(db[name], spec, parents), F.col("outcome") == "LOADED")
         return {f"staged.{name}": loaded.select(spec.columns), f"staged.quarantine.{name}": rejected}
 
     def release() -> dict[str, TableFiles]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.loading.rows import highest_id
-from wardlake.loading.validation import judge_inserts
+from wardlake.loading.validation import validate_inserts
 from wardlake.operators import lookup, running
 from wardlake.schema import PLAN_TEXTS, TABLES, TableSpec
 from wardlake.sources import Store, TableFiles, open_tables
@@ -60,10 +60,10 @@ def insert_rows(
     if table == "insurance_coverage" and not set(PLAN_TEXTS) & set(rows.columns):
         rows = lookup(rows, db["insurance_plan"], "plan_id", "left")
 
-    judged = judge_inserts(db, _as_requests(rows, spec, order_by, now or datetime.now()), spec)
-    refused = judged.where(~is_faultless()).withColumnRenamed("request_id", "row_number")
+    checked = validate_inserts(db, _as_requests(rows, spec, order_by, now or datetime.now()), spec)
+    refused = checked.where(~is_faultless()).withColumnRenamed("request_id", "row_number")
     if first := refused.orderBy("row_number").first():
         raise RejectedInsert(f"Row {first.row_number} for {table}: {'; '.join(first.faults)}", refused)
     if spec.own_id:
-        judged = judged.withColumn(spec.own_id, highest_id(db, table) + F.col("request_id"))
-    store.publish({table: store.files[table] + store.write(table, judged.select(spec.columns))})
+        checked = checked.withColumn(spec.own_id, highest_id(db, table) + F.col("request_id"))
+    store.publish({table: store.files[table] + store.write(table, checked.select(spec.columns))})

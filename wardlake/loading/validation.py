@@ -1,4 +1,4 @@
-"""Judging new rows against a table's rules and against the rows that are stored."""
+"""Checking new rows against a table's rules and against the rows that are stored."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +28,19 @@ def _with_row_faults(db: Tables, requests: DataFrame, spec: TableSpec) -> DataFr
 
 def _with_key_faults(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """Add a fault to each sound row whose key a stored row, or an earlier sound request, has claimed."""
-    judged, clashes = rows, {}
+    checked, clashes = rows, {}
     for index, key in enumerate(spec.supplied_keys):
         values = spec.comparable(key)
         requested = rows.where(is_faultless()).withColumns(values).select(*values, "request_id")
         claims = union_all([narrowed(stored.withColumns(values).select(*values), requested, list(values)), requested])
         first_claim = F.when(F.every(F.isnotnull("request_id")), F.min("request_id"))
         free = claims.groupBy(*values).agg(first_claim.alias(f"_first_{index}")).dropna()
-        judged = lookup(judged.withColumns(values), free, list(values), "left", keys_like=requested)
+        checked = lookup(checked.withColumns(values), free, list(values), "left", keys_like=requested)
         clashes[f"{', '.join(key)} is taken"] = ~F.col("request_id").eqNullSafe(F.col(f"_first_{index}"))
-    return _with_faults(judged, clashes).select(rows.columns)
+    return _with_faults(checked, clashes).select(rows.columns)
 
 
-def judge_inserts(db: Tables, requests: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
+def validate_inserts(db: Tables, requests: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """New rows for one table, typed and with defaults filled, each with the list of its ``faults``.
 
     ``requests`` has a distinct ``request_id``, ``submitted_at``, ``literals`` and the table's references.

@@ -20,7 +20,7 @@ def _blockers(db: Tables, targets: DataFrame, tables: Collection[str]) -> DataFr
 def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     """The references that block requested deletes, per batch, named row and referring table.
 
-    Every request is judged against the tables as they stand, even if another would delete the child.
+    Every request is checked against the tables as they stand, even if another would delete the child.
     """
     db = open_tables(spark, source)
     return _blockers(db, stored_targets(db, "DELETE", ADDRESSABLE_TABLES, "batch_id"), ADDRESSABLE_TABLES)

@@ -11,7 +11,7 @@ from wardlake.sources import Source, Store, TableFiles, Tables, materialize, ope
 from wardlake.sources.change_feed import ADDRESSABLE_TABLES, deliveries, target_id, target_tables
 
 
-def _judge_changes(db: Tables) -> DataFrame:
+def _classify_changes(db: Tables) -> DataFrame:
     """Each distinct change of a stored row's id, with its ``outcome``."""
     changes = stored_targets(db, "REKEY", ADDRESSABLE_TABLES, "new_id")
 
@@ -19,16 +19,16 @@ def _judge_changes(db: Tables) -> DataFrame:
         return changes.groupBy("target_table", column).count().where("count > 1").drop("count")
 
     in_use = stored_ids(db, ADDRESSABLE_TABLES).withColumnRenamed("target_id", "new_id")
-    judged = changes
+    checked = changes
     for flag, keys in {"taken": in_use, "same_row": shared("target_id"), "same_new_id": shared("new_id")}.items():
-        judged = flag_matches(judged, keys, flag, keys_like=changes)
+        checked = flag_matches(checked, keys, flag, keys_like=changes)
     outcome = (
         F.when(F.isnull("new_id"), "NULL_ID")
         .when(F.col("taken"), "TAKEN")
         .when(F.col("same_row") | F.col("same_new_id"), "AMBIGUOUS")
         .otherwise("APPLIED")
     )
-    return judged.select(*TARGET, "new_id", outcome.alias("outcome"))
+    return checked.select(*TARGET, "new_id", outcome.alias("outcome"))
 
 
 def tables_after_rekey(db: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
@@ -60,7 +60,7 @@ def update_cascade(spark: SparkSession, source: Source, output: str | None = Non
     db = open_tables(spark, source)
 
     def build(store: Store) -> dict[str, TableFiles]:
-        changes = materialize(_judge_changes(db))
+        changes = materialize(_classify_changes(db))
         is_applied = F.col("outcome") == "APPLIED"
         references = count_references(db, changes, ADDRESSABLE_TABLES).groupBy(TARGET)
         log = lookup(changes, references.agg(F.sum("n_rows").alias("n_rows")), TARGET, "left").select(

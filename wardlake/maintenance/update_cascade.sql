@@ -4,7 +4,7 @@ WITH ids AS (
     SELECT DISTINCT target_table, target_id AS old_id, new_id
     FROM ${distinct_requests} JOIN ids ON parent = target_table AND id = target_id
     WHERE change_type = 'REKEY'
-), judged AS (
+), checked AS (
     SELECT *,
         CASE
             WHEN new_id IS NULL THEN 'NULL_ID'
@@ -16,5 +16,5 @@ WITH ids AS (
     FROM changes
 )
 SELECT target_table, old_id, new_id, outcome, count(id) FILTER (outcome = 'APPLIED') AS references_changed
-FROM judged LEFT JOIN ${stored_references} ON parent = target_table AND id = old_id
+FROM checked LEFT JOIN ${stored_references} ON parent = target_table AND id = old_id
 GROUP BY ALL
