@@ -1,12 +1,14 @@
 """What must hold for all jobs, and the shape of the plans that matter most at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from tests.support import assert_same_rows, expected, rows_of, run_ahead, write_tables
 from wardlake import loading, reports
 from wardlake.jobs import JOBS
+from wardlake.sources import materialize
 
 # Jobs that account for tables or reports, and so return rows even when there is no data.
 ROWS_WITHOUT_DATA = {
@@ -63,8 +65,9 @@ def test_a_bucketed_snapshot_joins_visits_without_a_shuffle(distributed, sample_
 
 
 def test_top_bills_are_cut_down_before_the_shuffle(distributed, sample_dir):
-    plan = plan_of(reports.top_billed_visits(distributed, sample_dir))
-    assert re.search(r"rank\(total_amount#\d+\), 3, Partial", plan)
+    with mock.patch("wardlake.operators.ordered.materialize", wraps=materialize) as written:
+        reports.top_billed_visits(distributed, sample_dir)
+    assert re.search(r"rank\(total_amount#\d+\), 3, Partial", plan_of(*written.call_args.args))
 
 
 def test_a_filter_on_the_pressure_view_passes_through_its_salted_join(distributed, sample_dir):

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, settings, tuples_of
-from wardlake.operators import exact_quantiles, lookup, rank_within, running, with_children
+from wardlake.operators import exact_quantiles, lookup, rank_within, running, top_within, with_children
 from wardlake.operators.intervals import overlaps
 
 ROWS = 30_000
@@ -69,6 +69,12 @@ def test_rank_within_equals_rank(skewed):
     assert_same_rows(rank_within(skewed, ["key"], "value", "rank"), skewed.withColumn("rank", rank))
 
 
+@pytest.mark.parametrize("top", [1, 3, 100])
+def test_top_within_equals_a_filter_on_rank(skewed, top):
+    ranked = skewed.withColumn("rank", F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
+    assert_same_rows(top_within(skewed, ["key"], "value", top, "rank"), ranked.where(F.col("rank") <= top))
+
+
 def test_exact_quantiles(skewed):
     rows, groups = skewed.dropna(subset="key"), {}
     for key, value in sorted(tuples_of(rows.dropna(), "key", "value")):

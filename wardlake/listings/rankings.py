@@ -1,10 +1,10 @@
 """Listings in order of amount."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import balance, month_label
-from wardlake.operators import lookup, rank_within
+from wardlake.operators import lookup, rank_within, top_within
 from wardlake.sources import Source, open_tables
 
 
@@ -16,12 +16,11 @@ def monthly_invoice_ranks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_department_invoices(spark: SparkSession, source: Source, *, top: int = 3) -> DataFrame:
-    """The largest invoices of each department, ties kept. Every task passes on only its own leaders."""
+    """The largest invoices of each department, ties kept."""
     db = open_tables(spark, source)
-    rank = F.rank().over(Window.partitionBy("department_id").orderBy(F.desc("total_amount")))
-    invoices = lookup(db["invoice"], db["clinical_visit"], "visit_id")
-    ranked = invoices.select("department_id", "invoice_id", "total_amount", rank.alias("rank_in_department"))
-    return ranked.where(F.col("rank_in_department") <= top)
+    placed = lookup(db["invoice"], db["clinical_visit"], "visit_id")
+    invoices = placed.select("department_id", "invoice_id", "total_amount")
+    return top_within(invoices, ["department_id"], "total_amount", top, "rank_in_department")
 
 
 def collection_worklist(spark: SparkSession, source: Source) -> DataFrame:

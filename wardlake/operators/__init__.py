@@ -1,7 +1,7 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
 from wardlake.operators.joins import flag_matches, has_hot_key, lookup, narrowed, with_children
-from wardlake.operators.ordered import exact_quantiles, rank_within, running
+from wardlake.operators.ordered import exact_quantiles, rank_within, running, top_within
 from wardlake.operators.unions import count_rows, listed, union_all
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "narrowed",
     "rank_within",
     "running",
+    "top_within",
     "union_all",
     "with_children",
 ]

@@ -83,18 +83,40 @@ def running(
     return completed.select(*rows.columns, *[value.alias(name) for name, value in result.items()])
 
 
+def _ties(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
+
+
+def _with_rank(rows: DataFrame, ties: DataFrame, columns: Sequence[str], rank: str) -> DataFrame:
+    """Rank each row by its tie, of which ``_through`` counts the rows down to and including its own."""
+    # Structs that hold nulls compare as equal, which plain join keys do not.
+    tie = F.struct(*columns).alias("_tie")
+    ranks = ties.select(tie, (F.col("_through") - F.col("_tied") + 1).alias(rank))
+    return lookup(rows.select("*", tie), ranks, "_tie").drop("_tie")
+
+
 def rank_within(rows: DataFrame, keys: Sequence[str], value: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of the group's rows with a greater value. Nulls rank last.
 
     Tied rows are counted instead of sorted, so a tie may be of any size.
     """
     rows = materialize(rows)
-    ties = rows.groupBy(*keys, value).agg(F.count("*").alias("_tied"))
-    ranked = running(ties, keys, [F.desc(value)], sums={"_through": "_tied"})
-    # Structs that hold nulls compare as equal, which plain join keys do not.
-    tie = F.struct(*keys, value).alias("_tie")
-    ranks = materialize(ranked.select(tie, (F.col("_through") - F.col("_tied") + 1).alias(rank)))
-    return lookup(rows.select("*", tie), ranks, "_tie").drop("_tie")
+    ties = running(_ties(rows, keys, value), keys, [F.desc(value)], sums={"_through": "_tied"})
+    return _with_rank(rows, materialize(ties), [*keys, value], rank)
+
+
+def top_within(rows: DataFrame, keys: Sequence[str], value: str, top: int, rank: str) -> DataFrame:
+    """The rows whose ``rank``, as in ``rank_within``, is at most ``top``.
+
+    Every task keeps only its own leaders. These are ranked through their distinct values, at most
+    ``top`` per group and task, so even a huge tie for first place never meets in one task.
+    """
+    in_task = Window.partitionBy(*keys, "_task").orderBy(F.desc(value))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn(rank, F.rank().over(in_task))
+    leaders = materialize(ranked.where(F.col(rank) <= top).select(rows.columns))
+    through = F.sum("_tied").over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    ranked = _with_rank(leaders, _ties(leaders, keys, value).withColumn("_through", through), [*keys, value], rank)
+    return ranked.where(F.col(rank) <= top).withColumn(rank, F.col(rank).cast("int"))
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
@@ -102,7 +124,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
     Equal values are counted before anything is shuffled, and no task ever holds a group's values.
     """
-    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_tied"))
+    histogram = _ties(rows.where(F.isnotnull(value)), keys, value)
     ranked = running(histogram, keys, [value], sums={"_through": "_tied"})
     sizes = materialize(ranked.groupBy(*keys).agg(F.sum("_tied").alias("n_values")))
 

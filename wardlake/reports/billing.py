@@ -1,10 +1,10 @@
 """Reports on what was billed, paid and is still owed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import balance, money_sum, month_label, month_start, patient_name
-from wardlake.operators import lookup
+from wardlake.operators import lookup, top_within
 from wardlake.sources import Source, Tables, open_tables
 
 
@@ -97,19 +97,14 @@ def procedure_pricing(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def top_billed_visits(spark: SparkSession, source: Source, *, top: int = 3) -> DataFrame:
-    """The largest invoices of each month of visits. Ties share a rank, so a month can have more than ``top``.
-
-    Spark applies the rank limit inside every task before the shuffle, so only each task's few
-    leaders reach the window of a month.
-    """
+    """The largest invoices of each month of visits. Ties share a rank, so a month can have more than ``top``."""
     db = open_tables(spark, source)
     visits = db["clinical_visit"].withColumn("month", month_start("visit_start"))
     billed = lookup(db["invoice"], lookup(visits, patient_labels(db).drop("mrn"), "patient_id"), "visit_id")
     billed = lookup(billed, department_names(db), "department_id", keys_like=visits)
-    largest_first = Window.partitionBy("month").orderBy(F.desc("total_amount"))
+    billed = billed.select("month", "visit_id", "patient_name", "department_name", "total_amount")
     return (
-        billed.withColumn("bill_rank_in_month", F.rank().over(largest_first))
-        .where(F.col("bill_rank_in_month") <= top)
+        top_within(billed, ["month"], "total_amount", top, "bill_rank_in_month")
         .withColumn("visit_month", month_label("month"))
         .select("visit_month", "visit_id", "patient_name", "department_name", "total_amount", "bill_rank_in_month")
         .orderBy("visit_month", "bill_rank_in_month", "visit_id")
