@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import lookup
-from wardlake.sources import materialize
+from wardlake.sources import materialize, release
 
 
 def _with_lowest(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(downward.distinct())
     while not _are_stars(edges):
-        edges = materialize(_large_star(materialize(_small_star(edges))))
+        before, halfway = edges, materialize(_small_star(edges))
+        edges = materialize(_large_star(halfway))
+        release(before, halfway)
     return edges.toDF("node", "component")
 
 

@@ -9,6 +9,8 @@ from wardlake.sources.constants import constant_table
 
 # The share of rows inspected to find hot keys. It affects the balance of a join, never its result.
 HOT_KEY_SAMPLE = 0.01
+# A key that the sample holds less often may be there by chance, and is too small to overload a task.
+HOT_KEY_SIGHTINGS = 3
 
 
 def _sql_conf(frame: DataFrame):
@@ -30,7 +32,8 @@ def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> list[dict]:
     partitions = _sql_conf(rows).numShufflePartitions()
     counts = rows.select(key_hash.alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count()
     salts = F.ceil(2 * partitions * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")
-    return [row.asDict() for row in counts.select("_hot_key", salts.alias("_salts")).where("_salts > 1").collect()]
+    hot = counts.where(F.col("count") >= HOT_KEY_SIGHTINGS).select("_hot_key", salts.alias("_salts"))
+    return [row.asDict() for row in hot.where("_salts > 1").collect()]
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:

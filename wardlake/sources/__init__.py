@@ -1,6 +1,6 @@
 """Where tables come from and where results go."""
 
-from wardlake.sources.scratch import materialize, materialize_measured, scratch_path
+from wardlake.sources.scratch import materialize, materialize_measured, release, scratch_path
 from wardlake.sources.store import Store, TableFiles
 from wardlake.sources.tables import Source, Tables, open_tables, output_store, publish_changes
 
@@ -14,5 +14,6 @@ __all__ = [
     "open_tables",
     "output_store",
     "publish_changes",
+    "release",
     "scratch_path",
 ]

@@ -56,3 +56,7 @@ class Folder:
         self._fs.mkdirs(path)
         self._fs.deleteOnExit(path)
         return path.toString()
+
+    def remove(self) -> None:
+        """Remove the folder and all that it holds. Meant for what lies under ``create_temporary``."""
+        self._fs.delete(self._root, True)

@@ -3,29 +3,30 @@
 import tempfile
 from urllib.parse import urlparse
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from wardlake.sources.folder import Folder
 
 _roots: dict[tuple[str, str], str] = {}
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
     Where that is unset, a session on one machine uses its temporary folder, and a cluster its
-    warehouse, provided that this is not on a local disk.
+    warehouse. A cluster refuses a ``file:`` location, which is a different folder on every machine,
+    unless ``spark.wardlake.sharedMount`` is true to say that all machines mount it.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
     if spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster"):
-        return f"file://{tempfile.gettempdir()}"
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    if urlparse(warehouse).scheme not in ("", "file"):
-        return warehouse
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        return configured or f"file://{tempfile.gettempdir()}"
+    shared = Folder(spark, configured or spark.conf.get("spark.sql.warehouse.dir")).uri
+    if urlparse(shared).scheme == "file" and spark.conf.get("spark.wardlake.sharedMount", "false") != "true":
+        raise RuntimeError(f"{shared} is local. Set spark.checkpoint.dir to a folder that every executor can reach.")
+    return shared
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -44,7 +45,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[written] = path
+    return written
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned and that nothing will read again.
+
+    Any other DataFrame is left alone, so only this application's own scratch files are ever removed.
+    """
+    for table in tables:
+        if path := _written.pop(table, None):
+            Folder(table.sparkSession, path).remove()
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
