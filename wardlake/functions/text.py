@@ -1,4 +1,8 @@
-"""Comparing codes and keys the way the clinic does: case and accents are ignored, white space counts."""
+"""Comparing codes and keys the way the clinic does: case and accents are ignored, white space counts.
+
+``fold`` is the one definition of that. Control and zero-width characters count, and so do letters that
+are not a base letter with an accent, such as Ø and ß.
+"""
 
 import unicodedata
 from functools import cache
@@ -6,8 +10,6 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-COLLATION = "UNICODE_CI_AI"
-
 # Unicode has no letters with a case above this code point.
 _LAST_CASED = 0x1E943
 _COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
@@ -15,8 +17,9 @@ _NOT_UPPER_CASE_ASCII = r"[^\x00-\x60]"
 
 
 def has_code(column: Column | str, *codes: str) -> Column:
-    """Whether the column holds one of the codes; null for null."""
-    return F.collate(column, COLLATION).isin(*codes)
+    """Whether the column holds one of the codes, which are in plain capitals; null for null."""
+    text = F.col(column) if isinstance(column, str) else column
+    return text.isin(*codes) | fold(text).isin(*codes)
 
 
 def lacks_code(column: Column | str, code: str) -> Column:
@@ -26,7 +29,7 @@ def lacks_code(column: Column | str, code: str) -> Column:
 
 def has_prefix(column: Column | str, prefix: str) -> Column:
     """Whether the column starts with the prefix; null for null."""
-    return F.collate(column, COLLATION).startswith(prefix)
+    return fold(column).startswith(fold(F.lit(prefix)))
 
 
 @cache
@@ -44,7 +47,7 @@ def _folding_table() -> tuple[str, str]:
 
 
 def fold(column: Column | str) -> Column:
-    """The text in capitals without accents, for use as a grouping or join key.
+    """The text in capitals without accents, for comparing, grouping and joining.
 
     Grouping by a collated string forces a sort through ICU and is about ten times slower than
     hashing this plain one. Most keys are upper-case ASCII already and pass through untouched.
