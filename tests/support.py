@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlake.duckdb_sql import statement
-from wardlake.schema import STORED_TABLES
+from wardlake.schema import FEEDS, STORED_TABLES
 from wardlake.sources import Store, TableFiles
 from wardlake.sources.tables import file_schema
 
-FILES = (*STORED_TABLES, "change_request")
+FILES = (*STORED_TABLES, *FEEDS)
 
 WITHOUT_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

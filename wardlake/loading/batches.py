@@ -17,10 +17,10 @@ _ENVELOPE = ("batch_id", "target_table", "payload")
 
 
 def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, TableFiles]:
-    """Write the tables with the feed's accepted insert batches appended, ``batches`` and ``quarantine``.
+    """Write the rows of the feed's accepted insert batches as ``added.<table>``, with ``batches`` and ``quarantine``.
 
     References and keys are checked against the stored tables, so a row cannot refer to one that the
-    same feed inserts. Tables that no request addresses are not rewritten.
+    same feed inserts. No stored row is written again.
     """
     # The feed is read once. Sorted by table, its copy lets each table's job skip the rows of the others.
     inserts = materialize(feed.where(F.col("change_type") == "INSERT").distinct().sortWithinPartitions("target_table"))
@@ -50,7 +50,7 @@ def append_batches(db: Tables, feed: DataFrame, store: Store) -> dict[str, Table
             accepted = rows.join(own_ids, "request_id")
         else:
             accepted = lookup(rows, rejected, "batch_id", "left_anti")
-        tables[table] = db[table].unionByName(accepted.select(spec.columns))
+        tables[f"added.{table}"] = accepted.select(spec.columns)
     return {"batches": batches, **store.write_all(tables)}
 
 

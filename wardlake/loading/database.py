@@ -1,13 +1,13 @@
 """Building a database in which every declared rule holds, from raw tables in which none need hold."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.audits.rows import present_tables, row_rules
-from wardlake.loading.insurance import derive_plans
-from wardlake.operators import count_rows, flag_matches, has_hot_key, listed, lookup, union_all
+from wardlake.audits.rows import row_rules
+from wardlake.loading.normal_form import derive_plans
+from wardlake.operators import count_rows, flag_matches, listed, lookup, prepare_lookups, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, output_store
@@ -26,8 +26,9 @@ def _references(spec: TableSpec) -> list[ForeignKey]:
     return [key for key in spec.foreign_keys if key.parent in RAW_TABLES]
 
 
-def _mark_orphans(rows: DataFrame, references: Iterable[ForeignKey], parents: Tables, raw: DataFrame) -> DataFrame:
+def _mark_orphans(rows: DataFrame, references: list[ForeignKey], parents: Tables, raw: DataFrame) -> DataFrame:
     """Add ``orphaned``, which names the first reference whose parent is not among ``parents``."""
+    prepare_lookups(raw, [parents.ids(key.parent) for key in references])
     flagged, dangling = rows, {}
     for key in references:
         flagged = flag_matches(flagged, parents.ids(key.parent), f"_has_{key.parent}", keys_like=raw)
@@ -35,14 +36,15 @@ def _mark_orphans(rows: DataFrame, references: Iterable[ForeignKey], parents: Ta
     return flagged.select(*rows.columns, _first_label(dangling).alias("orphaned"))
 
 
-def _with_rival(rows: DataFrame, raw: DataFrame, spec: TableSpec, key: tuple[str, ...], parents: Tables) -> DataFrame:
-    """Add ``_rival`` where several valid rows with loaded parents hold the key: their lowest first column."""
-    # A reference inside the key orphans all holders of that key alike, so it need not be followed here.
-    outside = [reference for reference in _references(spec) if reference.column not in key]
+def _with_rival(rows: DataFrame, raw: DataFrame, spec: TableSpec, key: tuple[str, ...]) -> DataFrame:
+    """Add ``_rival`` where several valid rows hold the key: their lowest first column.
+
+    Every key that can clash includes all references of its table. Its holders are therefore orphaned
+    all or none, and no parent needs to be joined here.
+    """
     values = spec.comparable(key)
     contested = (
-        _mark_orphans(raw, outside, parents, raw)
-        .where("invalid IS NULL AND orphaned IS NULL")
+        raw.where("invalid IS NULL")
         .withColumns(values)
         .groupBy(*values)
         .agg(F.when(F.count("*") > 1, F.min(spec.columns[0])).alias("_rival"))
@@ -51,23 +53,23 @@ def _with_rival(rows: DataFrame, raw: DataFrame, spec: TableSpec, key: tuple[str
     return lookup(rows.withColumns(values), materialize(contested), list(values), "left")
 
 
-def _mark_later_ids(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def _mark_later_ids(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """In a table with own ids, the lowest id keeps a unique key and every other holder is a ``duplicate``."""
     rows = raw.selectExpr("*", "1L AS copies", "string(NULL) AS duplicate")
     for key in spec.unique:
         clash = F.when(F.col("_rival") < F.col(spec.own_id), f"{', '.join(key)} belongs to a lower id")
-        marked = _with_rival(rows, raw, spec, key, parents).withColumn("duplicate", F.coalesce("duplicate", clash))
+        marked = _with_rival(rows, raw, spec, key).withColumn("duplicate", F.coalesce("duplicate", clash))
         rows = marked.select(rows.columns)
     return rows
 
 
-def _mark_versions(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def _mark_versions(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Without own ids nothing tells which version of a row is right, so all holders of a key are ``duplicate``.
 
     Only if they are all identical does one load. Identical rows travel as one row with a count of ``copies``.
     """
     key = list(spec.comparable(spec.natural_key))
-    rows = _with_rival(raw, raw, spec, spec.natural_key, parents)
+    rows = _with_rival(raw, raw, spec, spec.natural_key)
     is_contested = F.isnotnull("_rival") & F.isnull("invalid")
     versions = materialize(rows.where(is_contested).groupBy(*key, *spec.columns).agg(F.count("*").alias("times")))
     verdicts = """
@@ -90,7 +92,7 @@ def classify_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame
     """
     raw = raw.select(*spec.columns, _first_label(row_rules(spec)).alias("invalid"))
     mark_duplicates = _mark_later_ids if spec.own_id else _mark_versions
-    checked = _mark_orphans(mark_duplicates(raw, spec, parents), _references(spec), parents, raw)
+    checked = _mark_orphans(mark_duplicates(raw, spec), _references(spec), parents, raw)
     outcome = F.coalesce(_first_label({name: F.isnotnull(name.lower()) for name in OUTCOMES[:-1]}), F.lit("LOADED"))
     reason = F.coalesce("invalid", "orphaned", "duplicate")
     return checked.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
@@ -115,7 +117,7 @@ def build_database(db: Tables, output: str | None = None) -> Store:
         return {f"staged.{name}": loaded.select(spec.columns), f"staged.quarantine.{name}": rejected}
 
     def release() -> dict[str, TableFiles]:
-        store.base = db.location
+        store.base = db.pin()
         return {name.removeprefix("staged."): store.files[name] for name in store if name.startswith("staged.")}
 
     after = {name: [key.parent for key in _references(TABLES[name])] for name in RAW_TABLES}
@@ -154,14 +156,14 @@ def publish_tables(spark: SparkSession, source: Source, output: str | None = Non
     only the tables that one job changed, into a database that depends on no other folder.
 
     With ``buckets``, visits and the tables that hang on them are stored in that many buckets of
-    ``visit_id``, and later jobs join them without a shuffle. A table in which one visit dominates is
-    left unbucketed, since that visit's bucket could never be split.
+    ``visit_id``, and later jobs join them without a shuffle. A bucket is never split, so leave it at 0
+    for tables in which one visit holds a large share of the rows.
     """
     db = open_tables(spark, source)
-    store, names = output_store(db, output), [spec.name for spec in present_tables(db)]
+    store, names = output_store(db, output), [spec.name for spec in db.specs()]
 
     def copy(name: str) -> TableFiles:
-        if buckets and "visit_id" in db[name].columns and not has_hot_key(db[name], "visit_id"):
+        if buckets and "visit_id" in db[name].columns:
             return store.write_bucketed(name, db[name], Bucketing("visit_id", buckets))
         return store.write(name, db[name])
 

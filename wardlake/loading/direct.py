@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wardlake.functions import labels_where
+from wardlake.functions.literals import literal_fault, read_literal
 from wardlake.loading.rows import highest_id
 from wardlake.loading.validation import validate_inserts
 from wardlake.operators import lookup, running
-from wardlake.schema import PLAN_TEXTS, TABLES, TableSpec
+from wardlake.schema import PLAN_TEXTS, TABLES, Field, TableSpec
 from wardlake.sources import Store, TableFiles, open_tables
 from wardlake.sources.change_feed import is_faultless
 
@@ -29,17 +32,31 @@ def create_database(spark: SparkSession, location: str) -> None:
         store.publish(missing)
 
 
+def _as_literal(rows: DataFrame, field: Field) -> Column:
+    """A column as the literal of its value. A typed time loses fractions of a second, and a number its exponent."""
+    value, given = F.col(field.name), rows.schema[field.name].dataType
+    if isinstance(given, (T.TimestampType, T.TimestampNTZType)) and not field.is_text:
+        return F.substring(value.cast("string"), 1, 10 if isinstance(field.dtype, T.DateType) else 19)
+    if isinstance(given, T.FractionalType) and not field.is_text:
+        plain = F.regexp_replace(value.try_cast("decimal(38,6)").cast("string"), r"\.?0+$", "")
+        return F.coalesce(plain, value.cast("string"))
+    return value.cast("string")
+
+
 def _as_requests(rows: DataFrame, spec: TableSpec, order_by: Sequence[str], now: datetime) -> DataFrame:
-    sent = [field.name for field in spec.value_fields if field.name in rows.columns]
-    references = [key.column for key in spec.foreign_keys]
-    if unexpected := set(rows.columns) - {*sent, *references, *order_by}:
+    sent = [name for name in spec.columns if name in rows.columns and name != spec.own_id]
+    if unexpected := set(rows.columns) - {*sent, *order_by}:
         raise ValueError(f"An insert into {spec.name} cannot set {', '.join(sorted(unexpected))}")
-    literals = F.struct(F.lit(sent), F.array(*[F.col(name).cast("string") for name in sent]))
+    texts = {name: _as_literal(rows, spec[name]) for name in sent}
+    literals = F.struct(F.lit(sent), F.array(*texts.values()))
+    references = {key.column: texts.get(key.column, F.lit(None).cast("string")) for key in spec.foreign_keys}
+    unreadable = {f"unreadable {name}": F.isnotnull(literal_fault(text, spec[name].dtype)) for name, text in references.items()}
     return running(rows, [], order_by, number="request_id").select(
         "request_id",
         F.lit(now.isoformat(" ", "seconds")).alias("submitted_at"),
         literals.cast("struct<names:array<string>,texts:array<string>>").alias("literals"),
-        *[(F.col(name) if name in rows.columns else F.lit(None)).cast("bigint").alias(name) for name in references],
+        labels_where(unreadable).alias("known_faults"),
+        *[read_literal(text, spec[name].dtype).alias(name) for name, text in references.items()],
     )
 
 
@@ -53,11 +70,12 @@ def insert_rows(
     continue from the highest stored one in the order of ``order_by``, which may name extra columns.
     Only the new rows are written. Raises ``RejectedInsert`` if any of them breaks a rule.
     """
-    store, spec = Store(rows.sparkSession, location), TABLES[table]
-    if table not in store:
-        raise KeyError(f"{location} does not hold the table {table} itself")
+    store = Store(rows.sparkSession, location)
+    if not store.version:
+        raise KeyError(f"{location} is no published database")
     db = open_tables(store.spark, store)
-    if table == "insurance_coverage" and not set(PLAN_TEXTS) & set(rows.columns):
+    spec = db.spec(table)
+    if table == "insurance_coverage" and not db.is_normalized() and not set(PLAN_TEXTS) & set(rows.columns):
         rows = lookup(rows, db["insurance_plan"], "plan_id", "left")
 
     checked = validate_inserts(db, _as_requests(rows, spec, order_by, now or datetime.now()), spec)
@@ -66,4 +84,6 @@ def insert_rows(
         raise RejectedInsert(f"Row {first.row_number} for {table}: {'; '.join(first.faults)}", refused)
     if spec.own_id:
         checked = checked.withColumn(spec.own_id, highest_id(db, table) + F.col("request_id"))
-    store.publish({table: store.files[table] + store.write(table, checked.select(spec.columns))})
+    name = table if table in store else f"added.{table}"
+    added = store.write(name, checked.select(spec.columns))
+    store.publish({name: store.files[name] + added if name in store else added})

@@ -3,27 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.loading.normal_form import derive_plans
 from wardlake.schema import PLAN_TEXTS
-from wardlake.sources import Source, Store, TableFiles, open_tables
-
-
-def derive_plans(coverages: DataFrame) -> DataFrame:
-    """One row per ``plan_id`` under its most frequent spelling, with ``coverage_rows`` and ``variant_rows``.
-
-    Among equally frequent spellings the smallest wins, with nulls last.
-    """
-    spellings = coverages.groupBy("plan_id", *PLAN_TEXTS).agg(F.count("*").alias("times"))
-    preference = F.struct(-F.col("times"), *[part for text in PLAN_TEXTS for part in (F.isnull(text), text)], "times")
-    return (
-        spellings.groupBy("plan_id")
-        .agg(F.min(preference).alias("chosen"), F.sum("times").alias("coverage_rows"))
-        .select(
-            "plan_id",
-            *[f"chosen.{text}" for text in PLAN_TEXTS],
-            "coverage_rows",
-            (F.col("coverage_rows") - F.col("chosen.times")).alias("variant_rows"),
-        )
-    )
+from wardlake.sources import Source, Store, TableFiles, open_tables, publish_changes
 
 
 def normalize_insurance(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -31,10 +13,11 @@ def normalize_insurance(spark: SparkSession, source: Source, output: str | None
 
     Writes ``insurance_plan``, ``insurance_coverage`` without the plan's texts, and ``quarantine`` for
     coverages without a plan id. ``variant_rows`` counts coverages that spell their plan differently.
+    The output is a snapshot of the whole database, on which any report can run.
     """
-    db, store = open_tables(spark, source), Store(spark, output)
+    db = open_tables(spark, source)
 
-    def build() -> dict[str, TableFiles]:
+    def build(store: Store) -> dict[str, TableFiles]:
         coverages = db["insurance_coverage"].where(F.isnotnull("plan_id"))
         members = coverages.groupBy("plan_id").agg(F.count_distinct("patient_id").alias("members"))
         usage = derive_plans(coverages).join(members, "plan_id")
@@ -47,5 +30,4 @@ def normalize_insurance(spark: SparkSession, source: Source, output: str | None
         )
         return {**written, "insurance_plan": written["plan_usage"].select(["plan_id", *PLAN_TEXTS])}
 
-    store.run_step("normalize", db.fingerprint(["insurance_coverage"]), build)
-    return store["plan_usage"]
+    return publish_changes(db, output, db.fingerprint(["insurance_coverage"], "normalize"), build)["plan_usage"]

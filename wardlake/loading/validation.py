@@ -18,6 +18,8 @@ def _with_faults(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
 def _with_row_faults(db: Tables, requests: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows with the ``faults`` that each has regardless of other requests."""
     rows = with_values(requests, spec, fill_defaults=True)
+    if "known_faults" in requests.columns:
+        rows = rows.withColumn("faults", F.concat("known_faults", "faults"))
     rules = {f"{column} is null": rule for column, rule in missing_values(spec).items() if column != spec.own_id}
     rules |= broken_checks(spec)
     for key in spec.foreign_keys:
@@ -43,8 +45,8 @@ def _with_key_faults(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> Dat
 def validate_inserts(db: Tables, requests: DataFrame, spec: TableSpec, *kept: str) -> DataFrame:
     """New rows for one table, typed and with defaults filled, each with the list of its ``faults``.
 
-    ``requests`` has a distinct ``request_id``, ``submitted_at``, ``literals`` and the table's references.
-    Of its other columns, those in ``kept`` are passed on.
+    ``requests`` has a distinct ``request_id``, ``submitted_at``, ``literals`` and the table's references,
+    and may bring ``known_faults``. Of its other columns, those in ``kept`` are passed on.
     """
     columns = [column for column in spec.columns if column != spec.own_id]
     rows = materialize(_with_row_faults(db, requests, spec).select("request_id", *kept, *columns, "faults"))

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions import any_of
 from wardlake.maintenance.targets import TARGET, children, count_references, ids_in, stored_targets
 from wardlake.operators import flag_matches, lookup
 from wardlake.schema import TABLES, OnDelete
@@ -26,21 +27,22 @@ def delete_restrict(spark: SparkSession, source: Source) -> DataFrame:
     return _blockers(db, stored_targets(db, "DELETE", ADDRESSABLE_TABLES, "batch_id"), ADDRESSABLE_TABLES)
 
 
-def tables_after_delete(db: Tables, doomed: DataFrame, tables: Collection[str]) -> dict[str, DataFrame]:
-    """The tables that change when the distinct, unblocked targets in ``doomed`` are deleted.
+def tables_after_delete(db: Tables, doomed: DataFrame, affected: DataFrame) -> dict[str, DataFrame]:
+    """The tables that change when the distinct, unblocked targets in ``doomed`` are deleted, and no others.
 
-    A table whose reference is set to null gains the column ``cleared``, true where that happened.
+    ``affected`` has a row for each ``target_table`` and each ``table_name`` that holds one of its doomed
+    rows or refers to one. A table whose reference is set to null gains the column ``cleared``, true
+    where that happened.
     """
     changed: dict[str, DataFrame] = {}
-    for table in tables:
-        column = TABLES[table].own_id
+    for table, name in sorted(affected.select("target_table", "table_name").distinct().collect()):
+        column, rows = TABLES[table].own_id, changed.get(name, db[name])
         ids = ids_in(doomed, table, column)
-        for name in [table, *[child for child, _ in children(db, table, [OnDelete.CASCADE])]]:
-            rows = changed.get(name, db[name])
-            changed[name] = lookup(rows, ids, column, "left_anti", keys_like=db[name]).select(rows.columns)
-        for name, _ in children(db, table, [OnDelete.SET_NULL]):
-            flagged = flag_matches(changed.get(name, db[name]), ids, "cleared", keys_like=db[name])
+        if name in dict(children(table, [OnDelete.SET_NULL])):
+            flagged = flag_matches(rows, ids, "cleared", keys_like=db[name])
             changed[name] = flagged.withColumn(column, F.when(~F.col("cleared"), F.col(column)))
+        else:
+            changed[name] = lookup(rows, ids, column, "left_anti", keys_like=db[name]).select(rows.columns)
     return changed
 
 
@@ -49,7 +51,7 @@ def apply_deletes(db: Tables, tables: Collection[str] = ADDRESSABLE_TABLES, outp
 
     A batch with any blocker is rejected whole, and listed in ``rejected_batches``. ``deletions`` tells
     how many rows each deleted row took from each table, and ``cleared.<table>`` shows a table with
-    a flag on the rows whose reference was set to null.
+    a flag on the rows whose reference was set to null. Only tables in which a row changes are written.
     """
 
     def build(store: Store) -> dict[str, TableFiles]:
@@ -58,14 +60,20 @@ def apply_deletes(db: Tables, tables: Collection[str] = ADDRESSABLE_TABLES, outp
         rejected = store.read(blockers).select("batch_id").distinct()
         doomed = materialize(lookup(targets, rejected, "batch_id", "left_anti").select(TARGET).distinct())
 
-        dependants = doomed.join(count_references(db, doomed, tables, [OnDelete.CASCADE]), TARGET)
-        deletions = dependants.union(doomed.select(*TARGET, "target_table", F.lit(1)))
-        changed = tables_after_delete(db, doomed, tables)
-        written = store.write_all({**changed, "deletions": deletions.toDF(*TARGET, "table_name", "rows_removed")})
+        references = count_references(db, doomed, tables, [OnDelete.CASCADE, OnDelete.SET_NULL])
+        affected = doomed.join(references, TARGET).union(doomed.select(*TARGET, "target_table", F.lit(1)))
+        affected = materialize(affected.toDF(*TARGET, "table_name", "rows_removed"))
+        only_cleared = any_of(
+            (F.col("target_table") == table) & (F.col("table_name") == child)
+            for table in tables
+            for child, _ in children(table, [OnDelete.SET_NULL])
+        )
+        changed = tables_after_delete(db, doomed, affected)
+        written = store.write_all({**changed, "deletions": affected.where(~only_cleared)})
         return {
             "rejected_batches": blockers,
             "deletions": written["deletions"],
-            **{name: written[name].select(TABLES[name].columns) for name in changed},
+            **{name: written[name].select(db[name].columns) for name in changed},
             **{f"cleared.{name}": written[name] for name, rows in changed.items() if "cleared" in rows.columns},
         }
 
@@ -85,4 +93,6 @@ def delete_set_null(spark: SparkSession, source: Source, output: str | None = No
 
     A batch is rejected if one of its procedures was ever performed. Invoice lines never block.
     """
-    return apply_deletes(open_tables(spark, source), ["procedure_master"], output)["cleared.invoice_line"]
+    db = open_tables(spark, source)
+    untouched = db["invoice_line"].withColumn("cleared", F.lit(False))
+    return apply_deletes(db, ["procedure_master"], output).get("cleared.invoice_line", untouched)

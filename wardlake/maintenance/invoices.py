@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.operators import flag_matches
+from wardlake.operators import flag_matches, lookup
 from wardlake.schema import TABLES
 from wardlake.sources import Source, Store, TableFiles, materialize, open_tables, publish_changes
 from wardlake.sources.change_feed import is_faultless, names_column, parsed_requests, with_values
@@ -57,7 +57,7 @@ def invoice_change_merge(spark: SparkSession, source: Source, output: str | None
 
     An update sets only the columns that it names, and a delete is final. ``updates_applied`` counts an
     invoice's updates. Requests that cannot be read or name no stored invoice go to ``quarantine``.
-    Only the invoice table changes; ``delete_cascade`` is the job that removes an invoice's lines too.
+    A deleted invoice takes its lines with it, in the same snapshot.
     """
     db = open_tables(spark, source)
 
@@ -74,7 +74,13 @@ def invoice_change_merge(spark: SparkSession, source: Source, output: str | None
             .select(*INVOICE.columns, F.zeroifnull("updates").alias("updates_applied"))
         )
         skipped = requests.where(~is_faultless()).select("request_id", "change_type", "invoice_id", "payload", "faults")
-        written = store.write_all({"merged": merged, "quarantine": skipped})
+        tables = {"merged": merged, "quarantine": skipped}
+        deleted = requests.where("matched AND change_type = 'DELETE'").select("invoice_id")
+        if not deleted.isEmpty():
+            lines = db["invoice_line"]
+            tables["invoice_line"] = lookup(lines, deleted.distinct(), "invoice_id", "left_anti").select(lines.columns)
+        written = store.write_all(tables)
         return {**written, "invoice": written["merged"].select(INVOICE.columns)}
 
-    return publish_changes(db, output, db.fingerprint(["invoice", "change_request"], "merge"), build)["merged"]
+    inputs = db.fingerprint(["invoice", "invoice_line", "change_request"], "merge")
+    return publish_changes(db, output, inputs, build)["merged"]

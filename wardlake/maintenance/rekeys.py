@@ -1,5 +1,7 @@
 """Changing ids."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,14 +39,14 @@ def tables_after_rekey(db: Tables, mapping: DataFrame) -> dict[str, DataFrame]:
     for table in target_tables(mapping):
         column = TABLES[table].own_id
         new_ids = ids_in(mapping, table, column)
-        for name in [table, *[child for child, _ in children(db, table)]]:
+        for name in [table, *[child for child, _ in children(table)]]:
             rows = lookup(changed.get(name, db[name]), new_ids, column, "left", keys_like=db[name])
             changed[name] = rows.withColumn(column, F.coalesce("new_id", column)).select(db[name].columns)
     return changed
 
 
-def _require_unique_ids(db: Tables) -> None:
-    tables = [name for name in ADDRESSABLE_TABLES if name in db]
+def _require_unique_ids(spark: SparkSession, written: Mapping[str, DataFrame]) -> None:
+    db, tables = open_tables(spark, written), [name for name in ADDRESSABLE_TABLES if name in written]
     clash = tables and stored_ids(db, tables).groupBy(TARGET).count().where("count > 1").first()
     if clash:
         raise ValueError(f"{clash.target_table} would hold the id {clash.target_id} more than once")
@@ -72,7 +74,7 @@ def update_cascade(spark: SparkSession, source: Source, output: str | None = Non
         )
         changed = tables_after_rekey(db, changes.where(is_applied).drop("outcome"))
         written = store.write_all({**changed, "id_changes": log})
-        _require_unique_ids(open_tables(spark, {name: store.read(written[name]) for name in changed}))
+        _require_unique_ids(spark, {name: store.read(written[name]) for name in changed})
         return written
 
     return publish_changes(db, output, db.fingerprint(["change_request", *TABLES], "rekey"), build)["id_changes"]

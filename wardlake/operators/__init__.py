@@ -1,6 +1,6 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from wardlake.operators.joins import flag_matches, has_hot_key, lookup, narrowed, with_children
+from wardlake.operators.joins import flag_matches, has_hot_key, lookup, narrowed, prepare_lookups, with_children
 from wardlake.operators.ordered import exact_quantiles, rank_within, running, top_within
 from wardlake.operators.unions import count_rows, listed, union_all
 
@@ -12,6 +12,7 @@ __all__ = [
     "listed",
     "lookup",
     "narrowed",
+    "prepare_lookups",
     "rank_within",
     "running",
     "top_within",

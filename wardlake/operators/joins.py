@@ -1,6 +1,7 @@
 """Joins from many rows to few, for keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ HOT_KEY_SAMPLE = 0.01
 # A key that the sample holds less often may be there by chance, and is too small to overload a task.
 HOT_KEY_SIGHTINGS = 3
 
+# For each DataFrame that has been sampled, the salts of its hot keys by the expression that hashes them.
+_profiles: WeakKeyDictionary[DataFrame, dict[str, list[dict]]] = WeakKeyDictionary()
+
 
 def _sql_conf(frame: DataFrame):
     return frame.sparkSession._jsparkSession.sessionState().conf()
@@ -23,22 +27,42 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= _sql_conf(table).autoBroadcastJoinThreshold()
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> list[dict]:
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Both sides of a join must hash a key alike, even if one holds it in a narrower type than ``rows``."""
+    return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
+
+
+def _profile(rows: DataFrame, key_hashes: Iterable[Column]) -> dict[str, list[dict]]:
     """For each key that would overfill a shuffle partition, the number of parts to split it into.
 
-    Each such key holds more than half of one partition's share of the rows, so the result has fewer
-    than two rows per shuffle partition, whatever the size of the input.
+    Each such key holds more than half of one partition's share of the rows, so there are fewer than
+    two per shuffle partition, whatever the size of the input. One scan serves all the hashes that are
+    not yet known for ``rows``.
     """
-    partitions = _sql_conf(rows).numShufflePartitions()
-    counts = rows.select(key_hash.alias("_hot_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_hot_key").count()
-    salts = F.ceil(2 * partitions * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")
-    hot = counts.where(F.col("count") >= HOT_KEY_SIGHTINGS).select("_hot_key", salts.alias("_salts"))
-    return [row.asDict() for row in hot.where("_salts > 1").collect()]
+    known = _profiles.setdefault(rows, {})
+    if new := {str(key_hash): key_hash for key_hash in key_hashes if str(key_hash) not in known}:
+        sampled = rows.select(F.array(*new.values()).alias("keys")).sample(HOT_KEY_SAMPLE, seed=0)
+        counts = sampled.select(F.posexplode("keys").alias("kind", "_hot_key")).groupBy("kind", "_hot_key").count()
+        share = F.col("count") * len(new) / counts.agg(F.sum("count")).scalar()
+        salted = counts.withColumn("_salts", F.ceil(2 * _sql_conf(rows).numShufflePartitions() * share).cast("int"))
+        hot = salted.where((F.col("count") >= HOT_KEY_SIGHTINGS) & (F.col("_salts") > 1)).collect()
+        known |= {name: [row.asDict() for row in hot if row.kind == kind] for kind, name in enumerate(new)}
+    return known
+
+
+def _salts_of_hot_keys(rows: DataFrame, key_hash: Column) -> list[dict]:
+    return _profile(rows, [key_hash])[str(key_hash)]
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether a sample shows a key with too many rows for one task."""
-    return bool(_salts_of_hot_keys(rows, F.xxhash64(key)))
+    return bool(_salts_of_hot_keys(rows, _key_hash(rows, [key])))
+
+
+def prepare_lookups(rows: DataFrame, tables: Iterable[DataFrame]) -> None:
+    """Find the hot keys of ``rows`` for several lookups in one scan. Each table holds just its key columns."""
+    if not fits_broadcast(rows):
+        _profile(rows, [_key_hash(rows, table.columns) for table in tables if not fits_broadcast(table)])
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,8 +101,7 @@ def lookup(
     if fits_broadcast(rows):
         return rows.join(table if how == "inner" else narrowed(table, rows, keys), keys, how)
 
-    # Both sides must hash a key alike, even if one holds it in a narrower type.
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
+    key_hash = _key_hash(rows, keys)
     found = _salts_of_hot_keys(rows if keys_like is None else keys_like, key_hash)
     if not found:
         return rows.join(table, keys, how)

@@ -10,7 +10,6 @@ from wardlake.operators import lookup
 from wardlake.reports.billing import patient_labels
 from wardlake.reports.monthly import billing_report, place_invoices, summarize
 from wardlake.reports.patients import PERIOD_END, PERIOD_START
-from wardlake.schema import TABLES
 from wardlake.sources import Source, Tables, open_tables
 
 BILLING_VIEW = "vw_department_monthly_billing"
@@ -28,6 +27,7 @@ RETURN
   FROM vw_department_invoices
   WHERE visit_start >= CAST(first_day AS TIMESTAMP_NTZ) AND visit_start < CAST(last_day + 1 AS TIMESTAMP_NTZ)
   GROUP BY ALL
+  ORDER BY billing_month, department_name
 """
 
 _CREATE_AGE_FUNCTION = f"""
@@ -70,9 +70,8 @@ def create_age_function(db: Tables, as_of: date | None = None) -> None:
 def register_catalog(spark: SparkSession, source: Source, *, as_of: date | None = None) -> None:
     """Offer all tables of ``source``, both views and both functions to the session's SQL by name."""
     db = open_tables(spark, source)
-    for name in TABLES:
-        if name in db:
-            db[name].createOrReplaceTempView(name)
+    for spec in db.specs():
+        db[spec.name].createOrReplaceTempView(spec.name)
     create_billing_view(db)
     create_pressure_view(db)
     create_revenue_function(db)
@@ -97,7 +96,7 @@ def monthly_department_revenue(
     """Monthly billing per department for the visits from ``start`` through ``end``, both whole days."""
     create_revenue_function(open_tables(spark, source))
     call = f"SELECT * FROM {REVENUE_FUNCTION}(DATE '{start.isoformat()}', DATE '{end.isoformat()}')"
-    return spark.sql(call).orderBy("billing_month", "department_name")
+    return spark.sql(call)
 
 
 def patient_age(spark: SparkSession, source: Source, *, patient_id: int = 1, as_of: date = PERIOD_END) -> DataFrame:

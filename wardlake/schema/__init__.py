@@ -1,11 +1,23 @@
 """The clinic's tables, with the keys, references and checks that Parquet cannot hold by itself."""
 
-from wardlake.schema.clinic import CHANGE_REQUEST, NESTED, PLAN_TEXTS, RAW_TABLES, STORED_TABLES, TABLES, referrers
+from wardlake.schema.clinic import (
+    CHANGE_REQUEST,
+    FEEDS,
+    NESTED,
+    NORMAL_TABLES,
+    PLAN_TEXTS,
+    RAW_TABLES,
+    STORED_TABLES,
+    TABLES,
+    referrers,
+)
 from wardlake.schema.spec import NOW, Field, ForeignKey, OnDelete, TableSpec
 
 __all__ = [
     "CHANGE_REQUEST",
+    "FEEDS",
     "NESTED",
+    "NORMAL_TABLES",
     "NOW",
     "PLAN_TEXTS",
     "RAW_TABLES",

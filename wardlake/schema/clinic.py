@@ -1,4 +1,6 @@
-"""The fourteen clinic tables, parents before children, and the feed of changes to them."""
+"""The fourteen clinic tables, parents before children, and the feeds of changes to them."""
+
+from dataclasses import replace
 
 from pyspark.sql import types as T
 
@@ -243,6 +245,16 @@ _SPECS = (
 
 TABLES = {spec.name: spec for spec in _SPECS}
 
+# In the normal form a coverage only refers to its plan, and the plan's texts are checked on the plan.
+_COVERAGE = TABLES["insurance_coverage"]
+NORMAL_TABLES = TABLES | {
+    _COVERAGE.name: replace(
+        _COVERAGE,
+        fields=tuple(field for field in _COVERAGE.fields if field not in _PLAN),
+        checks=tuple(check for check in _COVERAGE.checks if check not in TABLES["insurance_plan"].checks),
+    )
+}
+
 # Tables that arrive as a list on their owner's row: table -> (owner, list column).
 NESTED = {"staff_assignment": ("provider", "assignments"), "insurance_coverage": ("patient", "coverages")}
 
@@ -273,6 +285,22 @@ CHANGE_REQUEST = TableSpec(
     natural_key=("request_id",),
 )
 
+# Later requests, which can name a row of any table in the normal form by its whole primary key.
+FOLLOWUP_REQUEST = TableSpec(
+    "followup_request",
+    (
+        *CHANGE_REQUEST.fields,
+        Field("plan_id", ID, required=False),
+        Field("invoice_line_id", ID, required=False),
+        Field("member_id", TEXT, required=False),
+        Field("start_date", DATE, required=False),
+        Field("performed_at", TIME, required=False),
+    ),
+    natural_key=("request_id",),
+)
+
+FEEDS = {spec.name: spec for spec in (CHANGE_REQUEST, FOLLOWUP_REQUEST)}
+
 
 def referrers(parent: str) -> list[tuple[str, ForeignKey]]:
     """The tables that refer to ``parent``, each with the reference that it holds."""

@@ -77,19 +77,20 @@ def is_faultless() -> Column:
     return F.size("faults") == 0
 
 
-def with_values(requests: DataFrame, spec: TableSpec, *, fill_defaults: bool = False) -> DataFrame:
+def with_values(requests: DataFrame, spec: TableSpec, *, fill_defaults: Column | bool = False) -> DataFrame:
     """Add one typed column for each column of the table that a payload can set, and ``faults``.
 
     ``faults`` lists what cannot be read: the payload as a whole, or single columns. A column that
-    the payload omits is null, or its default with ``fill_defaults``. An explicit null stays null.
+    the payload omits is null, or its default where ``fill_defaults`` holds. An explicit null stays null.
     """
     literals = F.col("literals")
     texts = {}
     for field in spec.value_fields:
         texts[field.name] = literal_of(literals, field.name)
-        if fill_defaults and field.default is not None:
+        if fill_defaults is not False and field.default is not None:
             default = F.col("submitted_at").cast("string") if field.default == NOW else field.default
-            texts[field.name] = F.when(is_named(literals, field.name), texts[field.name]).otherwise(default)
+            is_sent = is_named(literals, field.name)
+            texts[field.name] = F.when(is_sent | ~F.lit(fill_defaults), texts[field.name]).otherwise(default)
 
     values, unreadable = {}, {MALFORMED: literals.isNull()}
     for field in spec.value_fields:

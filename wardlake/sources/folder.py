@@ -26,10 +26,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def stamp(self, name: str) -> str:
-        """Size and modification time of a file or folder, which change when its content does."""
-        path = self._path(name)
-        return f"{self._fs.getContentSummary(path).getLength()}@{self._fs.getFileStatus(path).getModificationTime()}"
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._fs.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))

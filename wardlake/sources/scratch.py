@@ -23,8 +23,9 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster"):
         return configured or f"file://{tempfile.gettempdir()}"
-    shared = Folder(spark, configured or spark.conf.get("spark.sql.warehouse.dir")).uri
-    if urlparse(shared).scheme == "file" and spark.conf.get("spark.wardlake.sharedMount", "false") != "true":
+    shared = configured or spark.conf.get("spark.sql.warehouse.dir")
+    is_local = urlparse(shared).scheme in (("file",) if configured else ("file", ""))
+    if is_local and spark.conf.get("spark.wardlake.sharedMount", "false") != "true":
         raise RuntimeError(f"{shared} is local. Set spark.checkpoint.dir to a folder that every executor can reach.")
     return shared
 

@@ -65,22 +65,33 @@ class TableFiles:
         """The partitions that have none of the values."""
         return self - self.only(values)
 
+    def writes(self) -> list[str]:
+        """The subfolders of the writes that the table consists of, oldest first."""
+        return list(dict.fromkeys("/".join(folder.split("/")[:2]) for folder in self.folders))
+
+    def from_writes(self, writes: Iterable[str]) -> "TableFiles":
+        """The part of the table that some writes made."""
+        return replace(self, folders=tuple(folder for folder in self.folders if folder.startswith(tuple(writes))))
+
     def select(self, columns: Iterable[str]) -> "TableFiles":
         """The same files, showing only some columns."""
         return replace(self, schema=StructType([self.schema[column] for column in columns]))
 
 
 class Store(Mapping[str, DataFrame]):
-    """The published tables of an output folder, by name. Without ``root``, a scratch folder is used."""
+    """The published tables of an output folder, by name, as of a ``version`` or else the newest.
+
+    Without ``root``, a scratch folder is used.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or scratch_path(spark, "output"))
-        self.version = self._newest_version()
+        self.version = version or self._newest_version()
         manifest = json.loads(self.folder.read_text(_manifest_name(self.version))) if self.version else {}
         self.files = {name: TableFiles.from_json(entry) for name, entry in manifest.get("tables", {}).items()}
         self.progress: dict[str, object] = manifest.get("progress", {})
-        self.base: str | None = manifest.get("base")
+        self.base: dict | None = manifest.get("base")
         self._publishing = Lock()
 
     def _newest_version(self) -> int:
@@ -168,7 +179,7 @@ class Store(Mapping[str, DataFrame]):
 
     def unused_folders(self) -> list[str]:
         """Writes that the newest snapshot does not use, for a retention policy to remove when it sees fit."""
-        used = {"/".join(folder.split("/")[:2]) for files in self.files.values() for folder in files.folders}
+        used = {write for files in self.files.values() for write in files.writes()}
         tables = [name for name in self.folder.names() if not name.startswith("_")]
         writes = [f"{table}/{entry}" for table in tables for entry in self.folder.names(table)]
         return [f"{self.folder.uri}/{write}" for write in writes if "/write_id=" in write and write not in used]

@@ -2,7 +2,8 @@
 
 import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
+from functools import cached_property
 from os import PathLike
 from uuid import uuid4
 
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from wardlake.schema import CHANGE_REQUEST, NESTED, TABLES
+from wardlake.schema import FEEDS, NESTED, NORMAL_TABLES, PLAN_TEXTS, RAW_TABLES, TABLES, TableSpec
 from wardlake.sources.folder import Folder
-from wardlake.sources.store import Store, TableFiles
+from wardlake.sources.stamps import Stamp, stamp_tables, written_at
+from wardlake.sources.store import Store
 
 
 def file_schema(name: str) -> StructType:
     """The declared schema of a table's raw files, with the lists that its rows carry."""
-    schema = (CHANGE_REQUEST if name == CHANGE_REQUEST.name else TABLES[name]).schema
+    schema = (TABLES | FEEDS)[name].schema
     for nested, (owner, column) in NESTED.items():
         if owner == name:
             schema = schema.add(column, ArrayType(TABLES[nested].schema[1:]))
@@ -25,13 +27,17 @@ def file_schema(name: str) -> StructType:
 
 
 class Tables(ABC):
-    """The clinic tables by name, always flat: a table that arrives as lists is shown as rows."""
+    """The clinic tables by name, always flat: a table that arrives as lists is shown as rows.
+
+    Asking for a table that the source lacks raises ``KeyError``.
+    """
 
     location: str | None = None
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
+        self._flat: dict[str, DataFrame] = {}
 
     @abstractmethod
     def _holds(self, name: str) -> bool:
@@ -45,10 +51,13 @@ class Tables(ABC):
     def _version(self, name: str) -> str:
         """A text that changes whenever the content of a held table does."""
 
+    def _missing(self, name: str) -> KeyError:
+        return KeyError(f"{self.location or 'The source'} has no table {name}")
+
     def _held(self, name: str) -> DataFrame:
         if name not in self._opened:
             if not self._holds(name):
-                raise KeyError(f"{self.location or 'The source'} has no table {name}")
+                raise self._missing(name)
             self._opened[name] = self._read(name)
         return self._opened[name]
 
@@ -63,12 +72,31 @@ class Tables(ABC):
         return self._holds(name)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._flat:
+            if name not in self:
+                raise self._missing(name)
+            self._flat[name] = self._flatten(name)
+        return self._flat[name]
+
+    def _flatten(self, name: str) -> DataFrame:
         if self.is_nested(name):
             owner, column = NESTED[name]
             elements = self._held(owner).select(TABLES[owner].own_id, F.explode(column).alias("element"))
             return elements.select(TABLES[owner].own_id, "element.*")
         return self._held(name).drop(*[column for owner, column in NESTED.values() if owner == name])
 
+    def is_normalized(self) -> bool:
+        """Whether coverages leave the texts of their plan to the plan table."""
+        return not set(PLAN_TEXTS) & set(self["insurance_coverage"].columns)
+
+    def spec(self, name: str) -> TableSpec:
+        """The declaration of a table in the form that this source has it in."""
+        return NORMAL_TABLES[name] if name == "insurance_coverage" and self.is_normalized() else TABLES[name]
+
+    def specs(self) -> list[TableSpec]:
+        """The tables that the source must have: all fourteen, or all but the plans, which raw data lacks."""
+        return [self.spec(name) for name in TABLES if name in RAW_TABLES or name in self]
+
     def periods_by_owner(self, name: str, *fields: str) -> DataFrame:
         """Each owner's coverages or assignments as a possibly null list, ``items``, of their dates and ``fields``.
 
@@ -95,30 +123,68 @@ class Tables(ABC):
 
     def version_of(self, name: str) -> str:
         """A text that changes whenever the content of the table does."""
+        if name not in self:
+            raise self._missing(name)
         return self._version(NESTED[name][0] if self.is_nested(name) else name)
 
     def fingerprint(self, names: Iterable[str], *parameters: object) -> str:
         """Identifies the inputs of a step, so that a restart can tell whether its result still holds."""
-        versions = [self.version_of(name) for name in names if name in self]
+        versions = [self.version_of(name) for name in names if name != "insurance_plan" or name in self]
         return hashlib.sha256(repr((versions, parameters)).encode()).hexdigest()
 
+    def locations(self) -> list[str]:
+        """All folders that the tables are read from."""
+        return [self.location] if self.location else []
+
+    def pin(self) -> dict | None:
+        """What a manifest must note to find the tables again exactly as they are now."""
+        return None
+
+    def unpinned(self) -> list[str]:
+        """The tables that cannot be found again through ``pin``."""
+        return []
+
+    def folder_of(self, name: str) -> str | None:
+        """A Parquet folder that holds exactly the table's rows and will never change, if there is one."""
+        return None
+
 
 class FolderTables(Tables):
-    """Raw tables: one Parquet file or folder ``<table>.parquet`` each, read with the declared schema."""
+    """Raw tables: one Parquet file or folder ``<table>.parquet`` each, read with the declared schema.
 
-    def __init__(self, spark: SparkSession, folder: Folder):
+    A table that is ``pinned`` to a stamp shows only the files that it had then, and cannot be read at
+    all if any of those has changed. Feeds are never pinned, since they are meant to grow.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Folder, pinned: Mapping[str, Stamp] | None = None):
         super().__init__(spark)
         self._folder = folder
+        self._pinned = pinned or {}
         self.location = folder.uri
 
+    @cached_property
+    def _stamps(self) -> dict[str, Stamp]:
+        until = {name: None for name in TABLES | FEEDS if self._holds(name)}
+        until |= {name: stamp.newest for name, stamp in self._pinned.items() if name in until}
+        return stamp_tables(self.spark, self.location, until)
+
     def _holds(self, name: str) -> bool:
         return name in self._opened or self._folder.exists(f"{name}.parquet")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(file_schema(name)).parquet(f"{self.location}/{name}.parquet")
+        rows = self.spark.read.schema(file_schema(name)).parquet(f"{self.location}/{name}.parquet")
+        if name not in self._pinned:
+            return rows
+        if self._stamps[name] != self._pinned[name]:
+            raise RuntimeError(f"{self.location}/{name}.parquet has changed since a snapshot was built on it")
+        return rows.where(written_at() <= self._pinned[name].newest)
 
     def _version(self, name: str) -> str:
-        return f"{self.location}/{name} {self._folder.stamp(f'{name}.parquet')}"
+        return f"{self.location}/{name} {self._stamps[name].digest}"
+
+    def pin(self) -> dict:
+        stamps = {name: list(stamp) for name, stamp in self._stamps.items() if name not in FEEDS}
+        return {"location": self.location, "stamps": stamps}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(file_schema(name))
@@ -145,28 +211,58 @@ class FrameTables(Tables):
     def _version(self, name: str) -> str:
         return self._opening
 
+    def unpinned(self) -> list[str]:
+        return [name for name in TABLES | FEEDS if name in self]
+
 
 class SnapshotTables(Tables):
-    """The output of an earlier job. Tables that the job left alone are read from that job's source."""
+    """The output of an earlier job. Tables that the job left alone are read from its source as that was then."""
 
     def __init__(self, store: Store):
         super().__init__(store.spark)
-        self._store = store
-        self._files = store.files
-        self._base = open_tables(store.spark, store.base or {})
+        self._store, self._files, self._number = store, store.files, store.version
+        self._base = _open_pinned(store.spark, store.base)
         self.location = store.folder.uri
 
     def _holds(self, name: str) -> bool:
         return name in self._files or name in self._base
 
     def _read(self, name: str) -> DataFrame:
-        return self._store.read(self._files[name]) if name in self._files else self._base[name]
+        rows = self._store.read(self._files[name]) if name in self._files else self._base[name]
+        added = self._files.get(f"added.{name}")
+        return rows.unionByName(self._store.read(added)) if added else rows
 
     def _version(self, name: str) -> str:
-        return repr(self._files[name].folders) if name in self._files else self._base.version_of(name)
+        version = repr(self._files[name].folders) if name in self._files else self._base.version_of(name)
+        added = self._files.get(f"added.{name}")
+        return f"{version} {added.folders}" if added else version
+
+    def locations(self) -> list[str]:
+        return [self.location, *self._base.locations()]
+
+    def pin(self) -> dict:
+        return {"location": self.location, "version": self._number}
+
+    def folder_of(self, name: str) -> str | None:
+        if f"added.{name}" in self._files:
+            return None
+        if name not in self._files:
+            return self._base.folder_of(name)
+        folders = self._files[name].folders
+        return f"{self.location}/{folders[0]}" if len(folders) == 1 else None
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        return (super() if name in self._files else self._base).stream(name, files_per_batch)
+        is_own = name in self._files or f"added.{name}" in self._files
+        return (super() if is_own else self._base).stream(name, files_per_batch)
+
+
+def _open_pinned(spark: SparkSession, pin: dict | None) -> Tables:
+    if pin is None:
+        return FrameTables(spark, {})
+    if "version" in pin:
+        return SnapshotTables(Store(spark, pin["location"], pin["version"]))
+    stamps = {name: Stamp(*stamp) for name, stamp in pin["stamps"].items()}
+    return FolderTables(spark, Folder(spark, pin["location"]), stamps)
 
 
 Source = str | PathLike | Mapping[str, DataFrame] | Tables
@@ -182,29 +278,3 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
         return FrameTables(spark, source)
     store = Store(spark, str(source))
     return SnapshotTables(store) if store.version else FolderTables(spark, store.folder)
-
-
-def output_store(db: Tables, output: str | None) -> Store:
-    """The store for a job that publishes clinic tables. It must lie outside the input, which stays intact."""
-    store = Store(db.spark, output)
-    ancestor = db.location
-    while ancestor:
-        if ancestor == store.folder.uri:
-            raise ValueError(f"{output} is part of the input; changes need an output folder of their own")
-        ancestor = Store(db.spark, ancestor).base
-    return store
-
-
-def publish_changes(
-    db: Tables, output: str | None, inputs: str, build: Callable[[Store], Mapping[str, TableFiles]]
-) -> Store:
-    """Publish the tables that ``build`` writes as one snapshot, in which ``db`` supplies all other tables.
-
-    A finished run on the same ``inputs`` is kept. Otherwise nothing of an earlier snapshot carries over.
-    """
-    store = output_store(db, output)
-    if (store.base, store.progress) != (db.location, {"changes": inputs}):
-        written = build(store)
-        store.base, store.files, store.progress = db.location, {}, {}
-        store.publish(written, {"changes": inputs})
-    return store
