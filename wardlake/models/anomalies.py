@@ -6,6 +6,8 @@ sampling error at that provider's volume plus the usual difference between provi
 few visits therefore does not stand out by chance, nor one with very many by a trifle.
 """
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ def _moments(rows: DataFrame, signal: str, value: Column, times: Column | int =
     return moments.withColumn("signal", F.lit(signal))
 
 
-def _log_ratio(amount: str, expected: str) -> Column:
-    """The logarithm of a ratio, held within a factor of two so that one mistyped amount makes nobody a suspect."""
-    ratio = F.log2(amount) - F.log2(expected)
+def _log_ratio(amount: str, expected: str, max_factor: float) -> Column:
+    """The logarithm of a ratio, held within ``max_factor`` so that one mistyped amount makes nobody a suspect."""
+    ratio = (F.log(amount) - F.log(expected)) / log(max_factor)
     return ratio / F.greatest(F.abs(ratio), F.lit(1))
 
 
@@ -42,7 +44,7 @@ def _rarity(uses: DataFrame, code: str, signal: str) -> DataFrame:
     return _moments(rated, signal, F.col("surprise"), F.col("count"))
 
 
-def _observations(db: Tables, peers: DataFrame) -> DataFrame:
+def _observations(db: Tables, peers: DataFrame, max_factor: float) -> DataFrame:
     """The moments of all signals. Prices and amounts enter as logarithms, which ignore non-positive values."""
     visits = lookup(db["clinical_visit"].select("visit_id", "provider_id"), peers, "provider_id")
 
@@ -64,9 +66,9 @@ def _observations(db: Tables, peers: DataFrame) -> DataFrame:
         [
             _rarity(priced, "procedure_id", "procedure_rarity"),
             _rarity(diagnosed, "diagnosis_id", "diagnosis_rarity"),
-            _moments(priced, "price_level", _log_ratio("unit_price", "base_price"), F.col("count")),
+            _moments(priced, "price_level", _log_ratio("unit_price", "base_price", max_factor), F.col("count")),
             _moments(treated, "procedures_per_visit", F.log("rows")),
-            _moments(treated, "billed_over_charged", _log_ratio("billed", "charged")),
+            _moments(treated, "billed_over_charged", _log_ratio("billed", "charged", max_factor)),
         ]
     )
 
@@ -87,19 +89,22 @@ def _deviations(moments: DataFrame) -> DataFrame:
     return lookup(compared, spreads, group).select("provider_id", "signal", z.alias("z"))
 
 
-def billing_anomaly_scores(spark: SparkSession, source: Source, *, review_from: float = 4.0) -> DataFrame:
+def billing_anomaly_scores(
+    spark: SparkSession, source: Source, *, review_from: float = 4.0, max_factor: float = 2.0
+) -> DataFrame:
     """Every provider's deviation from their peers on five billing signals, most unusual provider first.
 
     The signals are rare procedures, rare diagnoses, prices above list, many procedures per visit and
     invoices above the charges behind them. Each has a column of z-scores, null without observations.
     ``anomaly_score`` is the length of the vector of the positive ones, ``main_signal`` names the
-    largest, and ``needs_review`` is true from a score of ``review_from``.
+    largest, and ``needs_review`` is true from a score of ``review_from``. A single price or invoice counts
+    as at most ``max_factor`` times more or less than expected.
     """
     db = open_tables(spark, source)
     peers = db["provider"].select("provider_id", F.nvl(fold("role"), F.lit("UNKNOWN")).alias("peer_group"))
     excess = F.when(F.col("z") > 0, F.col("z"))
     scores = (
-        _deviations(materialize(_observations(db, peers)))
+        _deviations(materialize(_observations(db, peers, max_factor)))
         .groupBy("provider_id")
         .agg(
             *[F.max(F.when(F.col("signal") == signal, F.col("z"))).alias(f"{signal}_z") for signal in SIGNALS],

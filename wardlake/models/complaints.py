@@ -1,36 +1,59 @@
-"""Suggesting a diagnosis code from the words of a complaint."""
+"""Suggesting a diagnosis code from the words of a complaint.
+
+The model is naive Bayes over words and pairs of neighbouring words. It is a table of counts that
+complaints are joined to, so it keeps every term, however many there are.
+"""
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, NGram, RegexTokenizer, SQLTransformer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import has_code
 from wardlake.models.fitting import publish_predictions
-from wardlake.operators import lookup
+from wardlake.operators import lookup, union_all
 from wardlake.sources import Source, materialize, open_tables
 
-# Together with the diagnosis catalogue, this bounds the size of the model.
-VOCABULARY_SIZE = 20_000
-
-
-def _classifier(training: DataFrame) -> Pipeline:
-    """Naive Bayes over the words and pairs of neighbouring words of the whole complaint."""
-    labels = StringIndexer(inputCol="diagnosis", outputCol="label").fit(training)
-    return Pipeline(
-        stages=[
-            labels,
-            RegexTokenizer(inputCol="chief_complaint", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
-            NGram(inputCol="words", outputCol="pairs"),
-            SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-            NaiveBayes(weightCol="count", smoothing=0.3),
-            IndexToString(inputCol="prediction", outputCol="suggestion", labels=labels.labels),
-        ]
-    )
+SMOOTHING = 0.3
+
+
+def _terms() -> Column:
+    """One row for each distinct word and word pair of the ``chief_complaint``."""
+    words = F.regexp_extract_all(F.lower("chief_complaint"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, after: F.concat(word, F.lit(" "), after))
+    return F.explode(F.array_distinct(F.concat(words, F.array_compact(pairs)))).alias("term")
+
+
+def _suggest(complaints: DataFrame, training: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``suggestion`` for each distinct complaint, given the ``count`` of each ``term`` and ``diagnosis``.
+
+    A diagnosis scores as if it had been seen with none of the complaint's known terms, plus the evidence
+    of those that it has been seen with. Of the diagnoses without evidence only the best can win, and
+    which that is depends only on the number of known terms.
+    """
+    vocabulary = counts.select("term").distinct()
+    sizes = counts.groupBy("diagnosis").agg(F.sum("count").alias("size"))
+    unseen = -F.log(F.zeroifnull("size") / SMOOTHING + max(vocabulary.count(), 1))
+    priors = training.groupBy("diagnosis").agg(F.log(F.sum("count")).alias("prior")).join(sizes, "diagnosis", "left")
+    labels = materialize(priors.select("diagnosis", "prior", unseen.alias("unseen")))
+
+    def loss(label: Column, evidence: Column | float) -> Column:
+        score = label.prior + F.col("known") * label.unseen + evidence
+        return F.struct(F.round(-score, 9).alias("loss"), label.diagnosis.alias("diagnosis"))
+
+    terms = complaints.select("chief_complaint", _terms())
+    known = lookup(terms, vocabulary, "term", "left_semi").groupBy("chief_complaint").agg(F.count("*").alias("known"))
+    sized = complaints.join(known, "chief_complaint", "left").fillna(0, "known")
+    # The diagnosis catalogue bounds this list.
+    every_label = labels.agg(F.collect_list(F.struct("*"))).scalar()
+    lengths = sized.select("known").distinct().withColumn("labels", every_label)
+    defaults = lengths.select("known", F.array_min(F.transform("labels", lambda label: loss(label, 0.0))).alias("option"))
+
+    matches = lookup(terms, counts, "term").groupBy("chief_complaint", "diagnosis")
+    supported = matches.agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence")).join(labels, "diagnosis")
+    scored = supported.join(sized, "chief_complaint").withColumn("option", loss(F.struct(*labels.columns), F.col("evidence")))
+    options = union_all(rows.select("chief_complaint", "option") for rows in (scored, sized.join(defaults, "known")))
+    return options.groupBy("chief_complaint").agg(F.min("option")["diagnosis"].alias("suggestion"))
 
 
 def diagnosis_from_complaint(
@@ -38,7 +61,8 @@ def diagnosis_from_complaint(
 ) -> DataFrame:
     """The most likely primary diagnosis for each visit from ``cutoff`` on, given only its chief complaint.
 
-    Visits with the same complaint and diagnosis are learned as one weighted example.
+    Visits with the same complaint and diagnosis are learned as one weighted example. The model is
+    published as ``term_counts``. Among equally likely diagnoses, the lowest id is suggested.
     """
     db = open_tables(spark, source)
     actual = F.col("actual_diagnosis_id")
@@ -52,9 +76,11 @@ def diagnosis_from_complaint(
     )
     known = visits.where(F.col("training") & actual.isNotNull())
     training = materialize(known.groupBy("chief_complaint", actual.alias("diagnosis")).count())
-    model = None if training.isEmpty() else _classifier(training).fit(training)
-    scored = visits.where("NOT training")
-    scored = model.transform(scored) if model else scored.withColumn("suggestion", F.lit(None))
+    by_term = training.select("diagnosis", "count", _terms()).groupBy("term", "diagnosis")
+    counts = materialize(by_term.agg(F.sum("count").alias("count")))
+    later = visits.where("NOT training")
+    suggestions = materialize(_suggest(materialize(later.select("chief_complaint").distinct()), training, counts))
+    scored = lookup(later, suggestions, "chief_complaint", "left")
 
     def quality(predictions: DataFrame) -> DataFrame:
         return predictions.withColumn("commonest", known.select(F.mode(actual, True)).scalar()).agg(
@@ -63,5 +89,5 @@ def diagnosis_from_complaint(
             F.avg((actual == F.col("commonest")).cast("int")).alias("baseline_accuracy"),
         )
 
-    predictions = scored.select("visit_id", actual, F.col("suggestion").cast("bigint").alias("predicted_diagnosis_id"))
-    return publish_predictions(output, predictions, quality, model)
+    predictions = scored.select("visit_id", actual, F.col("suggestion").alias("predicted_diagnosis_id"))
+    return publish_predictions(output, predictions, quality, term_counts=counts)

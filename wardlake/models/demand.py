@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.models.fitting import as_features, fit, publish_predictions
-from wardlake.sources import Source, materialize, materialize_measured, open_tables
+from wardlake.sources import Source, materialize, open_tables
 
 # The age in days at which a day counts half: for the clinic's curve, and for a department's share of it.
 CURVE_HALF_LIFE = 730
@@ -21,23 +21,31 @@ SHARE_HALF_LIFE = 180
 # A department's own weekday pattern counts for half once this many visits were expected on that weekday.
 WEEKDAY_CREDIBILITY = 200
 DAYS_PER_YEAR = 365.25
+# A ridge penalty. Trend and season hardly vary within a short history, and then it holds them near zero.
+SHRINKAGE = 0.03
+# Weekdays enter at a scale that the penalty does not reach.
+WEEKDAY_SCALE = 20
 
 
 def _weight(half_life: int) -> Column:
     return F.pow(2, F.col("offset") / half_life)
 
 
-def _clinic_curve(history: DataFrame, first_offset: int, horizon: int) -> DataFrame:
-    """The ``expected`` visits of the whole clinic on each day, by its ``offset`` from the cut-off."""
-    years = F.col("offset") / DAYS_PER_YEAR
-    features = {f"weekday_{day}": F.pmod("offset", 7) == day for day in range(6)}
-    if -first_offset >= 1.5 * DAYS_PER_YEAR:
-        features |= {"trend": years, "season_sin": F.sin(tau * years), "season_cos": F.cos(tau * years)}
-    days = history.sparkSession.range(first_offset, horizon, numPartitions=1).toDF("offset")
+def _clinic_curve(history: DataFrame, horizon: int) -> DataFrame:
+    """The ``expected`` visits of the whole clinic on each day, by its ``offset`` from the cut-off.
+
+    A day without visits counts as zero only in a week that has some. A week without any is taken to be
+    unrecorded, so one mistyped date cannot put years of empty days before the real history.
+    """
+    offset, years = F.col("offset"), F.col("offset") / DAYS_PER_YEAR
+    features = {f"weekday_{day}": F.when(F.pmod(offset, 7) == day, WEEKDAY_SCALE) for day in range(6)}
+    features |= {"trend": years, "season_sin": F.sin(tau * years), "season_cos": F.cos(tau * years)}
+    weeks = history.select((offset - F.pmod(offset, 7)).alias("offset")).distinct()
+    days = weeks.select(F.explode(F.sequence(offset, offset + 6)).alias("offset")).union(history.sparkSession.range(horizon))
     totals = days.join(history.groupBy("offset").agg(F.sum("visits").alias("visits")), "offset", "left")
     columns = as_features({**features, "label": F.col("visits"), "weight": _weight(CURVE_HALF_LIFE)})
-    totals = materialize(totals.select("offset", *columns))
-    poisson = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3)
+    totals = materialize(totals.select("offset", *columns).coalesce(1))
+    poisson = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=SHRINKAGE, tol=1e-4)
     model = fit(poisson, totals.where("offset < 0"), features)
     curve = model.transform(totals) if model else totals.withColumn("prediction", F.lit(0.0))
     return curve.select("offset", F.pmod("offset", 7).alias("weekday"), F.col("prediction").alias("expected"))
@@ -71,15 +79,14 @@ def visit_demand_forecast(
     Only visits before ``cutoff`` affect the prediction. The baseline repeats the last week before it.
     """
     db = open_tables(spark, source)
-    daily = (
+    daily = materialize(
         db["clinical_visit"]
         .groupBy("department_id", F.datediff(F.to_date("visit_start"), F.lit(cutoff)).alias("offset"))
         .agg(F.count("*").alias("visits"))
         .join(db.ids("department"), "department_id", "left_semi")
     )
-    daily, span = materialize_measured(daily, first=F.least(F.min("offset"), F.lit(0)))
     history = daily.where("offset < 0")
-    curve = materialize(_clinic_curve(history, span.first, horizon))
+    curve = materialize(_clinic_curve(history, horizon))
     forecast = (
         _department_shares(db.ids("department"), history, curve)
         .join(curve.where("offset >= 0"), "weekday")

@@ -27,8 +27,9 @@ def publish_predictions(
     predictions: DataFrame,
     quality: Callable[[DataFrame], DataFrame],
     model: PipelineModel | None = None,
+    **tables: DataFrame,
 ) -> DataFrame:
-    """Publish ``predictions`` and their ``quality`` together, and return the stored predictions.
+    """Publish ``predictions`` and their ``quality`` together with any other ``tables``, and return the stored predictions.
 
     With an ``output`` folder the fitted model is saved too, at the path noted as the store's ``model``.
     """
@@ -38,5 +39,5 @@ def publish_predictions(
     if model_path:
         model.save(model_path)
     measured = store.write("quality", quality(store.read(written)))
-    store.publish({"predictions": written, "quality": measured}, {"model": model_path})
+    store.publish({"predictions": written, "quality": measured, **store.write_all(tables)}, {"model": model_path})
     return store["predictions"]
