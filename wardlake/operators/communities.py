@@ -2,7 +2,8 @@
 
 The two moves of the Louvain method, a node changing community and two communities merging, are each
 made for the whole graph at once with joins. Starting from every node joined to its best neighbour,
-rather than from single nodes, saves most of the passes.
+rather than from single nodes, saves most of the passes. Merges run on the graph of the communities
+themselves, and the tables of a pass are freed as soon as a later one supersedes them.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.components import with_component
 from wardlake.operators.joins import lookup
 from wardlake.session import concurrently
-from wardlake.sources import materialize, materialize_measured
+from wardlake.sources import materialize, materialize_measured, release
 
 # One in this many nodes sits out each pass, so that neighbours do not swap communities for ever.
 _RESTING = 5
@@ -79,20 +80,49 @@ class _Graph:
         return self.divide(moved.withColumn("community", F.nvl("other", "community")))
 
     def merge_communities(self, division: _Division, min_gain: float) -> _Division:
-        """Merge the communities that are each other's most gainful partner. The best pair of all always is.
-
-        The gains of separate pairs add up, so nothing is merged unless their sum exceeds ``min_gain``.
-        """
-        gain = F.sum("weight") / self.weight - F.col("volume") * F.col("other_volume")
-        between = division.ties.where("community <> other").groupBy("community", "other", "volume", "other_volume")
-        wishes = _best(between.agg(gain.alias("gain")).where("gain > 0"), "community", "other", F.col("gain"))
-        pair = [F.greatest("community", "other").alias("community"), F.least("community", "other").alias("other")]
-        mutual = wishes.groupBy(pair).agg(F.count("*").alias("wishes"), F.sum("gain").alias("gain")).where("wishes = 2")
-        merges, total = materialize_measured(mutual, gain=F.sum("gain"))
-        if (total.gain or 0) <= min_gain:
-            return division
-        merged = lookup(division.members, merges, "community", "left")
-        return self.divide(merged.withColumn("community", F.nvl("other", "community")))
+        """Merge communities for as long as a pass over their contracted graph gains more than ``min_gain``."""
+        between = division.ties.where("community <> other").groupBy("community", "other")
+        arcs = materialize(between.agg(F.sum("weight").alias("weight")))
+        degrees = division.members.groupBy("community").agg(F.sum("degree").alias("degree"))
+        unmerged = parts = degrees.withColumn("part", F.col("community"))
+        while (merges := _mutual_merges(arcs, parts, self.weight, min_gain)) is not None:
+            contracted = _renamed(_renamed(arcs, merges, "community"), merges, "other").where("community <> other")
+            spent = (arcs, parts)
+            arcs = materialize(contracted.groupBy("community", "other").agg(F.sum("weight").alias("weight")))
+            parts = materialize(_renamed(parts, merges, "community"))
+            release(*spent)
+        if parts is not unmerged:
+            division = self.divide(_renamed(division.members, parts.select("part", "community"), "community"))
+        release(arcs, parts)
+        return division
+
+
+def _renamed(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
+    """The rows with ``column`` changed as the two columns of ``names``, old and new, say."""
+    named = lookup(rows, names.toDF(column, "new_name"), column, "left")
+    return named.withColumn(column, F.nvl("new_name", column)).drop("new_name")
+
+
+def _mutual_merges(arcs: DataFrame, parts: DataFrame, weight: float, min_gain: float) -> DataFrame | None:
+    """The pairs of communities that are each other's most gainful partner. The best pair of all always is.
+
+    The gains of separate pairs add up, so there is no result unless their sum exceeds ``min_gain``.
+    """
+    volumes = parts.groupBy("community").agg((F.sum("degree") / weight).alias("volume"))
+    sized = lookup(lookup(arcs, volumes, "community"), volumes.toDF("other", "other_volume"), "other", keys_like=arcs)
+    gain = F.col("weight") / weight - F.col("volume") * F.col("other_volume")
+    wishes = _best(sized.where(gain > 0), "community", "other", gain)
+    pair = [F.greatest("community", "other").alias("community"), F.least("community", "other").alias("other")]
+    mutual = wishes.groupBy(pair).agg(F.count("*").alias("wishes"), F.sum("gain").alias("gain")).where("wishes = 2")
+    merges, total = materialize_measured(mutual, gain=F.sum("gain"))
+    return merges.select("community", "other") if (total.gain or 0) > min_gain else None
+
+
+def _better(kept: _Division, other: _Division) -> _Division:
+    """The division with the higher modularity, the first if they tie. The other one's tables are freed."""
+    best, worse = sorted((kept, other), key=attrgetter("modularity"), reverse=True)
+    release(worse.members, worse.ties)
+    return best
 
 
 def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
@@ -103,15 +133,15 @@ def communities(edges: DataFrame, min_gain: float = 1e-3) -> DataFrame:
     """
     graph = _Graph(edges)
     starts = concurrently(edges.sparkSession, graph.join_best_neighbours, [False, True])
-    modularity = attrgetter("modularity")
-    best = max(starts.values(), key=modularity)
+    best = _better(*starts.values())
     for turn in count():
-        before = best
-        best = max(best, graph.move_nodes(best, turn), key=modularity)
-        if best.modularity <= before.modularity + min_gain:
+        before = best.modularity
+        best = _better(best, graph.move_nodes(best, turn))
+        if best.modularity <= before + min_gain:
             merged = graph.merge_communities(best, min_gain)
             if merged is best:
                 break
-            best = merged
+            best = _better(merged, best)
+    release(graph.arcs, best.ties)
     names = best.members.groupBy("community").agg(F.min("node").alias("lowest"))
     return lookup(best.members, names, "community").select("node", "degree", F.col("lowest").alias("community"))

@@ -1,11 +1,12 @@
 """Derived tables that are stored by month, so that one month can be read or replaced by itself."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions import charge, has_code, month_label
+from wardlake.functions import any_of, charge, has_code, month_label
 from wardlake.maintenance.invoices import (
     AMOUNTS,
     as_patches,
@@ -14,6 +15,7 @@ from wardlake.maintenance.invoices import (
     patched_values,
     survives,
 )
+from wardlake.operators import lookup
 from wardlake.reports.billing import visits_with_billing
 from wardlake.reports.monthly import (
     SUMMARY_KEY,
@@ -61,6 +63,18 @@ def visit_facts(db: Tables) -> DataFrame:
     )
 
 
+def _of_months(db: Tables, months: Collection[str]) -> Tables:
+    """The visits of some months, chosen by time ranges that reach the scan, and only the rows that hang on them."""
+    start = F.col("visit_start")
+    firsts = [F.lit(date.fromisoformat(f"{month}-01")) for month in months]
+    ranges = [(first.cast("timestamp_ntz"), F.add_months(first, 1).cast("timestamp_ntz")) for first in firsts]
+    visits = db["clinical_visit"].where(any_of((start >= first) & (start < beyond) for first, beyond in ranges))
+    ids = materialize(visits.select("visit_id"))
+    details = ("visit_vitals", "visit_diagnosis", "visit_procedure", "invoice")
+    chosen = {name: lookup(db[name], ids, "visit_id", "left_semi") for name in details}
+    return open_tables(db.spark, {"clinical_visit": visits, **chosen})
+
+
 def visit_fact_table(
     spark: SparkSession, source: Source, output: str | None = None, *, months: Collection[str] = ()
 ) -> DataFrame:
@@ -68,9 +82,8 @@ def visit_fact_table(
 
     A run replaces all months, or only ``months`` (yyyy-MM) if any are given.
     """
-    facts, store = visit_facts(open_tables(spark, source)), Store(spark, output)
-    if months:
-        facts = facts.where(F.col("visit_month").isin(*months))
+    db, store = open_tables(spark, source), Store(spark, output)
+    facts = visit_facts(_of_months(db, months) if months else db)
     files = store.write_clustered("visit_facts", facts, "visit_month")
     if months and "visit_facts" in store:
         files += store.files["visit_facts"].without(months)

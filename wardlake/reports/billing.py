@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import balance, money_sum, month_label, month_start, patient_name
 from wardlake.operators import lookup, top_within
-from wardlake.sources import Source, Tables, open_tables
+from wardlake.sources import Source, Tables, materialize, open_tables
 
 
 def visits_with_billing(db: Tables) -> DataFrame:
@@ -100,11 +100,13 @@ def top_billed_visits(spark: SparkSession, source: Source, *, top: int = 3) -> D
     """The largest invoices of each month of visits. Ties share a rank, so a month can have more than ``top``."""
     db = open_tables(spark, source)
     visits = db["clinical_visit"].withColumn("month", month_start("visit_start"))
-    billed = lookup(db["invoice"], lookup(visits, patient_labels(db).drop("mrn"), "patient_id"), "visit_id")
-    billed = lookup(billed, department_names(db), "department_id", keys_like=visits)
-    billed = billed.select("month", "visit_id", "patient_name", "department_name", "total_amount")
+    known = lookup(visits, db.ids("patient"), "patient_id", "left_semi", keys_like=db["clinical_visit"])
+    known = lookup(known, db.ids("department"), "department_id", "left_semi", keys_like=db["clinical_visit"])
+    billed = lookup(db["invoice"], known, "visit_id").select("month", "visit_id", "patient_id", "department_id", "total_amount")
+    # Only the few leaders are given names.
+    leaders = materialize(top_within(billed, ["month"], "total_amount", top, "bill_rank_in_month"))
     return (
-        top_within(billed, ["month"], "total_amount", top, "bill_rank_in_month")
+        lookup(lookup(leaders, department_names(db), "department_id"), patient_labels(db), "patient_id", keys_like=leaders)
         .withColumn("visit_month", month_label("month"))
         .select("visit_month", "visit_id", "patient_name", "department_name", "total_amount", "bill_rank_in_month")
         .orderBy("visit_month", "bill_rank_in_month", "visit_id")

@@ -20,7 +20,8 @@ from wardlake.sources import Source, materialize, open_tables
 def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Procedure rows, distinct patients and charges by year, department and category, with all subtotals.
 
-    ``rollup_level`` counts the dimensions that are rolled up, which tells their nulls from real ones.
+    ``rollup_level`` counts the dimensions that are rolled up, which tells their nulls from real ones. Rows
+    are reduced to one per patient and cell before the subtotals multiply them.
     """
     db = open_tables(spark, source)
     categories = db["procedure_master"].select("procedure_id", F.upper("category").alias("category"))
@@ -29,11 +30,12 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     performed = lookup(db["visit_procedure"], visits, "visit_id")
     return (
         lookup(performed, categories, "procedure_id", keys_like=db["visit_procedure"])
-        .select(*dimensions, "patient_id", charge().alias("charge"))
+        .groupBy(*dimensions, "patient_id")
+        .agg(F.count("*").alias("rows"), F.sum(charge()).alias("charge"))
         .rollup(*[F.col(name) for name in dimensions])
         .agg(
             F.bit_count(F.grouping_id()).alias("rollup_level"),
-            F.count("*").alias("procedure_rows"),
+            F.sum("rows").alias("procedure_rows"),
             F.count_distinct("patient_id").alias("n_patients"),
             F.sum("charge").cast(CHARGES).alias("charges"),
         )
