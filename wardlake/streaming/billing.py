@@ -1,5 +1,7 @@
 """Billing tables that follow invoices, and changes to them, as they arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from wardlake.maintenance.invoices import (
 )
 from wardlake.operators import union_all
 from wardlake.reports.monthly import add_summaries, billing_report, place_invoices, summarize
-from wardlake.sources import Source, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import append, cached, id_bucket, merge, run_stream, stored, stream_store, upsert
+from wardlake.sources import Source, TableFiles, open_tables
+from wardlake.streaming.runner import append, cached, id_bucket, merge, near_keys, run_stream, stored, stream_store
 
 
 def stream_monthly_billing(
@@ -38,7 +40,7 @@ def stream_monthly_billing(
         with cached(place_invoices(db, batch, "left")) as placed, cached(summarize(placed.where(matched))) as added:
             return {
                 "monthly_billing": merge(store, "monthly_billing", added, "billing_month", add_summaries),
-                "quarantine": append(store, "quarantine", placed.where(~matched).select(batch.columns)),
+                "quarantine": append(store, "quarantine", placed.where(~matched).select(batch.columns), "invoice_id"),
             }
 
     run_stream(db.stream("invoice", files_per_batch), store, apply, every)
@@ -46,26 +48,27 @@ def stream_monthly_billing(
     return billing_report(store.read(stored(store, "monthly_billing", no_billing)))
 
 
-def _accounts(db: Tables, invoices: DataFrame, sign: Column) -> DataFrame:
-    """What the invoices add to each stored patient's account, or take from it where ``sign`` is -1."""
-    return (
-        invoices.groupBy("visit_id")
-        .agg(money_sum(sign * balance()).alias("owed"), F.sum(F.when(balance() > 0, sign).otherwise(0)).alias("unpaid"))
-        .join(db["clinical_visit"], "visit_id")
-        .groupBy("patient_id")
-        .agg(money_sum("owed", or_zero=True).alias("total_outstanding"), F.sum("unpaid").alias("unpaid_invoices"))
-        .join(db.ids("patient"), "patient_id")
-        .withColumn("bucket", id_bucket("patient_id"))
+def _per_visit(invoices: DataFrame, sign: Column) -> DataFrame:
+    """What the invoices add to what is owed for each visit, or take from it where ``sign`` is -1."""
+    unpaid = F.sum(F.when(balance() > 0, sign).otherwise(0))
+    return invoices.groupBy("visit_id").agg(
+        money_sum(sign * balance()).alias("total_outstanding"), unpaid.alias("unpaid_invoices")
     )
 
 
-def _add_accounts(*accounts: DataFrame) -> DataFrame:
-    by_patient = union_all(accounts).groupBy("patient_id", "bucket")
-    return by_patient.agg(
-        money_sum("total_outstanding").alias("total_outstanding"), F.sum("unpaid_invoices").alias("unpaid_invoices")
+def _per_patient(amounts: DataFrame, version: int) -> DataFrame:
+    return amounts.groupBy("patient_id").agg(
+        money_sum("total_outstanding", or_zero=True).alias("total_outstanding"),
+        F.sum("unpaid_invoices").alias("unpaid_invoices"),
+        F.lit(version).cast("long").alias("version"),
     )
 
 
+def _newest_accounts(accounts: DataFrame) -> DataFrame:
+    newest = [F.max_by(column, "version").alias(column) for column in accounts.columns if column != "patient_id"]
+    return accounts.groupBy("patient_id").agg(*newest)
+
+
 def stream_patient_balances(
     spark: SparkSession,
     source: Source,
@@ -79,32 +82,52 @@ def stream_patient_balances(
 
     ``accounts`` opens with the stored invoices, and ``patches`` logs what was asked of each invoice. A
     batch takes the invoices that it names out of their accounts as they were and puts them back as they
-    are now, so a patient's other invoices are never summed again. ``debtors`` is the stored list.
+    are now, so a patient's other invoices are never summed again. A changed account is appended under a
+    higher ``version``, which supersedes its earlier rows. ``debtors`` gets that row too if the patient owes
+    enough or did so before, in which case the row takes them off the list.
     """
     db = open_tables(spark, source)
     store = stream_store(spark, output, "patient balances", above, db.fingerprint(["invoice"]))
     owes = F.col("total_outstanding") > above
 
     def open_accounts() -> dict[str, TableFiles]:
-        accounts = store.write_clustered("accounts", _accounts(db, db["invoice"], F.lit(1)), "bucket")
-        return {"accounts": accounts, "debtors": store.write("debtors", store.read(accounts).where(owes), "bucket")}
+        owed = _per_patient(_per_visit(db["invoice"], F.lit(1)).join(db["clinical_visit"], "visit_id"), 0)
+        accounts = store.write("accounts", owed.join(db.ids("patient"), "patient_id").orderBy("patient_id"))
+        return {"accounts": accounts, "debtors": store.write("debtors", store.read(accounts).where(owes))}
+
+    def changes_by_visit(patches: DataFrame) -> DataFrame:
+        nearby = near_keys(patches, "invoice_id")
+        logged = store.read(stored(store, "patches", patches)).where(nearby).join(patches, "invoice_id", "left_semi")
+        before = combine_patches(union_all([logged, patches.select("invoice_id")])).withColumn("sign", F.lit(-1))
+        after = combine_patches(union_all([logged, patches])).withColumn("sign", F.lit(1))
+        states = db["invoice"].where(nearby).join(before.unionByName(after), "invoice_id").where(survives())
+        return _per_visit(states.withColumns(patched_values(AMOUNTS)), F.col("sign"))
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
-        with cached(combine_patches(as_patches(invoice_requests(batch, once=False), AMOUNTS))) as patches:
-            logged = store.read(stored(store, "patches", patches)).join(patches, "invoice_id", "left_semi")
-            before = combine_patches(union_all([logged, patches.select("invoice_id")])).withColumn("sign", F.lit(-1))
-            after = combine_patches(union_all([logged, patches])).withColumn("sign", F.lit(1))
-            states = db["invoice"].join(before.unionByName(after), "invoice_id").where(survives())
-            with cached(_accounts(db, states.withColumns(patched_values(AMOUNTS)), F.col("sign"))) as changes:
-                accounts = merge(store, "accounts", changes, "bucket", _add_accounts)
-                changed = store.read(accounts - store.files["accounts"]).join(changes, "patient_id", "left_semi")
-                debtors = upsert(store, "debtors", changed, ["patient_id"], "bucket", keep=owes)
-            return {"patches": append(store, "patches", patches), "accounts": accounts, "debtors": debtors}
+        with ExitStack() as caches:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                return caches.enter_context(cached(rows))
+
+            patches = keep(combine_patches(as_patches(invoice_requests(batch, once=False), AMOUNTS)))
+            by_visit = keep(changes_by_visit(patches))
+            visits = db["clinical_visit"].where(near_keys(by_visit, "visit_id"))
+            changes = keep(_per_patient(by_visit.join(visits, "visit_id"), store.version))
+            held = store["accounts"].where(near_keys(changes, "patient_id")).join(changes, "patient_id", "left_semi")
+            before = keep(_newest_accounts(held))
+            # Every stored patient with an invoice has had an account from the start.
+            after = keep(_per_patient(before.union(changes.join(before, "patient_id", "left_semi")), store.version))
+            listed = after.join(before.union(after).where(owes), "patient_id", "left_semi")
+            return {
+                "patches": append(store, "patches", patches, "invoice_id", condense=combine_patches),
+                "accounts": append(store, "accounts", after, "patient_id", condense=_newest_accounts),
+                "debtors": append(store, "debtors", listed, "patient_id", condense=_newest_accounts),
+            }
 
     if "accounts" not in store:
         store.publish(open_accounts())
     run_stream(db.stream("change_request", files_per_batch), store, apply, every)
-    return store["debtors"].drop("bucket")
+    return _newest_accounts(store["debtors"]).where(owes).drop("version")
 
 
 def _billing_events(visits: DataFrame, invoices: DataFrame) -> DataFrame:

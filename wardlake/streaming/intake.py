@@ -7,7 +7,7 @@ from wardlake.functions.literals import payload_literals
 from wardlake.operators import union_all
 from wardlake.schema import CHANGE_REQUEST, STORED_TABLES
 from wardlake.sources import Source, TableFiles, open_tables
-from wardlake.streaming.runner import append, cached, run_stream, stored, stream_store, within_span
+from wardlake.streaming.runner import append, cached, near_keys, run_stream, stored, stream_store
 
 
 def _count_by_kind(requests: DataFrame, name: str) -> DataFrame:
@@ -36,15 +36,16 @@ def stream_request_intake(
         return store.read(stored(store, name, like))
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
-        seen = within_span(union_all([held("landed"), held("quarantine")]), batch, "request_id")
+        seen = union_all([held("landed"), held("quarantine")]).where(near_keys(batch, "request_id"))
         malformed = F.col("change_type").isin("INSERT", "UPDATE") & payload_literals(F.col("payload")).isNull()
         folder = F.when(F.col("target_table").isin(*STORED_TABLES), F.col("target_table")).otherwise("unknown")
         with cached(batch.distinct().join(seen, "request_id", "left_anti").withColumn("malformed", malformed)) as new:
             landed = new.where("NOT malformed").select(*CHANGE_REQUEST.columns, folder.alias("target"))
+            broken = new.where("malformed").select(CHANGE_REQUEST.columns)
             return {
-                "landed": append(store, "landed", landed, "target"),
-                "quarantine": append(store, "quarantine", new.where("malformed").select(CHANGE_REQUEST.columns)),
-                "deliveries": append(store, "deliveries", _count_by_kind(batch, "n_deliveries")),
+                "landed": append(store, "landed", landed, "request_id", "target"),
+                "quarantine": append(store, "quarantine", broken, "request_id"),
+                "deliveries": append(store, "deliveries", _count_by_kind(batch, "n_deliveries"), "submitted_day"),
             }
 
     run_stream(db.stream("change_request", files_per_batch), store, apply, every)

@@ -6,12 +6,18 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions import any_of
 from wardlake.sources import Store, TableFiles
 
 # Stored tables are divided into runs of consecutive ids, so that recent rows touch few partitions.
 IDS_PER_RUN = 1 << 20
 MAX_BUCKETS = 1024
 
+# An appended table never consists of more writes than this.
+MAX_WRITES = 8
+# Reads of a large table are narrowed to at most this many ranges of a batch's keys.
+KEY_RANGES = 32
+
 _CHECKPOINT = "_checkpoint"
 
 
@@ -69,10 +75,38 @@ def stored(store: Store, name: str, like: DataFrame) -> TableFiles:
     return store.files.get(name, TableFiles(like.schema, ()))
 
 
-def append(store: Store, name: str, rows: DataFrame, partition_by: str | None = None) -> TableFiles:
-    """The table with ``rows`` added."""
-    added = store.write_clustered(name, rows, partition_by) if partition_by else store.write(name, rows)
-    return stored(store, name, rows) + added
+def _newest_writes(store: Store, files: TableFiles) -> TableFiles:
+    """The newer half of a table's writes, and each older one that is no larger than all that came after it.
+
+    Rewriting those merges writes of like size, so a large old one is rewritten only when as much has been added.
+    """
+    writes = files.writes()
+    sizes, first = [store.folder.size(write) for write in writes], len(writes) // 2
+    while first and sizes[first - 1] <= sum(sizes[first:]):
+        first -= 1
+    return files.from_writes(writes[first:])
+
+
+def append(
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    key: str,
+    partition_by: str | None = None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> TableFiles:
+    """The table with ``rows`` added. Before it would exceed ``MAX_WRITES``, its newest writes are compacted.
+
+    Compacted rows are ordered by ``key``, so that ``near_keys`` can skip most of them. If the rows are
+    partial totals, ``condense`` adds them up on that occasion.
+    """
+    files = stored(store, name, rows)
+    if len(files.writes()) >= MAX_WRITES:
+        newest = _newest_writes(store, files)
+        merged = condense(store.read(newest)) if condense else store.read(newest)
+        order = [partition_by, key] if partition_by else [key]
+        files = files - newest + store.write(name, merged.repartitionByRange(*order).sortWithinPartitions(*order), partition_by)
+    return files + (store.write_clustered(name, rows, partition_by) if partition_by else store.write(name, rows))
 
 
 def merge(
@@ -96,7 +130,15 @@ def upsert(
     return merge(store, name, changes, partition_by, combine)
 
 
-def within_span(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the batch's lowest and highest id. Parquet statistics then skip most old files."""
-    low, high = batch.agg(F.min(column), F.max(column)).first()
-    return history.where(F.col(column).between(low, high))
+def near_keys(batch: DataFrame, column: str) -> Column:
+    """A condition on an id that holds for all of the batch's, as a few ranges that reach the Parquet scan.
+
+    Statistics then skip the row groups and pages of a large table that lie between those ranges.
+    """
+    key = F.col(column)
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((key.cast("double") - low) * KEY_RANGES / float(high - low + 1))
+    ranges = batch.where(key.isNotNull()).groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return any_of(key.between(first, last) for _, first, last in sorted(ranges))

@@ -4,19 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import has_code, is_emergency, is_high_pressure, is_plausible_pressure, month_label
-from wardlake.operators import lookup, union_all
-from wardlake.sources import Source, TableFiles, Tables, open_tables
-from wardlake.streaming.runner import (
-    append,
-    cached,
-    id_bucket,
-    merge,
-    run_stream,
-    stored,
-    stream_store,
-    upsert,
-    within_span,
-)
+from wardlake.operators import lookup
+from wardlake.sources import Source, TableFiles, open_tables
+from wardlake.streaming.runner import append, cached, near_keys, run_stream, stored, stream_store, upsert
 
 # What identifies a reading, in the order that decides which is later.
 READING = ["recorded_at", "visit_id", "systolic_bp", "diastolic_bp"]
@@ -57,10 +47,9 @@ def stream_department_arrivals(
     return store.read(stored(store, "arrivals", _arrivals(db["clinical_visit"], window_hours))).drop("month")
 
 
-def _with_patient(db: Tables, vitals: DataFrame) -> DataFrame:
+def _with_patient(vitals: DataFrame, visits: DataFrame) -> DataFrame:
     usable = F.isnotnull("patient_id") & F.isnotnull("recorded_at") & is_plausible_pressure().eqNullSafe(True)
-    visits = db["clinical_visit"].select("visit_id", "patient_id")
-    return lookup(vitals, visits, "visit_id", "left").withColumn("usable", usable)
+    return lookup(vitals, visits.select("visit_id", "patient_id"), "visit_id", "left").withColumn("usable", usable)
 
 
 def _summarize_readings(readings: DataFrame) -> DataFrame:
@@ -76,13 +65,12 @@ def _summarize_readings(readings: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(*READING)), asc=False).alias("latest"))
     )
     counts = readings.groupBy("patient_id").agg(F.count("*").alias("n_readings"))
-    return counts.join(latest, "patient_id").withColumn("bucket", id_bucket("patient_id"))
+    return counts.join(latest, "patient_id")
 
 
-def _add_summaries(*summaries: DataFrame) -> DataFrame:
+def _add_summaries(summaries: DataFrame) -> DataFrame:
     latest = F.slice(F.sort_array(F.flatten(F.collect_list("latest")), asc=False), 1, SUSTAINED_READINGS)
-    by_patient = union_all(summaries).groupBy("patient_id", "bucket")
-    return by_patient.agg(F.sum("n_readings").alias("n_readings"), latest.alias("latest"))
+    return summaries.groupBy("patient_id").agg(F.sum("n_readings").alias("n_readings"), latest.alias("latest"))
 
 
 def stream_latest_vitals(
@@ -96,24 +84,28 @@ def stream_latest_vitals(
     """Keep each patient's latest blood pressure, and flag those whose last three readings were all high.
 
     Rows without a time, a plausible pressure or a patient go to ``quarantine``. ``readings`` holds each
-    distinct reading once, so a repeated one is recognized however late it comes.
+    distinct reading once, so a repeated one is recognized however late it comes. A batch appends a summary
+    of its own new readings to ``patient_vitals``; compaction and readers add up a patient's summaries.
     """
     db, store = open_tables(spark, source), stream_store(spark, output, "latest vitals")
+    visits = db["clinical_visit"]
 
     def apply(batch: DataFrame) -> dict[str, TableFiles]:
-        with cached(_with_patient(db, batch)) as vitals:
+        nearby = near_keys(batch, "visit_id")
+        with cached(_with_patient(batch, visits.where(nearby))) as vitals:
             readings = vitals.where("usable").select(*READING, "patient_id").distinct()
-            earlier = stored(store, "readings", readings)
-            seen = within_span(store.read(earlier), batch, "visit_id")
-            new = store.write("readings", readings.join(seen, READING, "left_anti"))
-            quarantine = append(store, "quarantine", vitals.where("NOT usable").select(batch.columns))
-        with cached(_summarize_readings(store.read(new))) as added:
-            patients = merge(store, "patient_vitals", added, "bucket", _add_summaries)
-        return {"readings": earlier + new, "quarantine": quarantine, "patient_vitals": patients}
+            seen = store.read(stored(store, "readings", readings)).where(nearby)
+            with cached(readings.join(seen, READING, "left_anti")) as new:
+                unusable, summary = vitals.where("NOT usable").select(batch.columns), _summarize_readings(new)
+                return {
+                    "readings": append(store, "readings", new, "visit_id"),
+                    "quarantine": append(store, "quarantine", unusable, "visit_id"),
+                    "patient_vitals": append(store, "patient_vitals", summary, "patient_id", condense=_add_summaries),
+                }
 
     run_stream(db.stream("visit_vitals", files_per_batch), store, apply, every)
-    no_patients = _summarize_readings(_with_patient(db, db["visit_vitals"].limit(0)))
-    return store.read(stored(store, "patient_vitals", no_patients)).select(
+    no_patients = _summarize_readings(_with_patient(db["visit_vitals"].limit(0), visits))
+    return _add_summaries(store.read(stored(store, "patient_vitals", no_patients))).select(
         "patient_id",
         "n_readings",
         *[F.col("latest")[0][name].alias(name) for name in ("visit_id", "recorded_at", "systolic_bp", "diastolic_bp")],
