@@ -11,7 +11,9 @@ from decimal import Decimal
 
 from pyspark.sql import types as T
 
-from wardlake.schema import CHANGE_REQUEST, NESTED, STORED_TABLES, TABLES, Field
+from tests.brute_force import is_invalid
+from tests.sequential import normalized
+from wardlake.schema import CHANGE_REQUEST, NESTED, NORMAL_TABLES, STORED_TABLES, TABLES, Field
 from wardlake.schema.checks import OneOf
 
 SIZES = {
@@ -166,10 +168,29 @@ class _Clinic:
         requests = self.repeated(requests)
         return self.random.sample(requests, len(requests))
 
+    def followups(self, tables: dict[str, list[dict]]) -> list[dict]:
+        """Requests that keep coming back to a few rows and a few new ids, so that their outcomes hang on one another."""
+        new_ids, requests, batch = [5001, 5002, 5003], [], 0
+        chosen = {}
+        for name, spec in NORMAL_TABLES.items():
+            sound = [row for row in tables[name] if not is_invalid(spec, row)]
+            chosen[name] = sound[:8] + tables[name][:2]
+        for request_id in range(1, 500):
+            batch += self.chance(0.75)
+            spec = self.pick(list(NORMAL_TABLES.values()))
+            kind, row = self.pick(["INSERT", "INSERT", "UPDATE", "DELETE", "REKEY"]), self.pick(chosen[spec.name])
+            row = row | {column: self.pick(new_ids) for column in row if column in PARENT_OF and self.chance(0.3)}
+            values = self.pick(chosen[spec.name]) | {f.name: self.value(f, {}) for f in spec.value_fields if self.chance(0.3)}
+            sent = {name: value for name, value in values.items() if kind == "INSERT" or self.chance(0.4)}
+            header = {"request_id": request_id, "batch_id": batch - 3 * self.chance(0.05), "submitted_at": self.time()}
+            request = {"change_type": kind, "target_table": spec.name, "payload": json.dumps(sent, default=str)}
+            requests.append(row | header | request | {"new_id": self.pick([*new_ids, values.get(spec.own_id)])})
+        return self.repeated(requests)
+
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
     clinic = _Clinic(seed)
     tables = {**{name: clinic.table(name) for name in SIZES}, "change_request": clinic.requests()}
     for owner, column in NESTED.values():
         tables[owner][0].setdefault(column, []).append(None)
-    return tables
+    return tables | {"followup_request": clinic.followups(normalized(tables))}

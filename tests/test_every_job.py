@@ -17,6 +17,8 @@ ROWS_WITHOUT_DATA = {
     "report_run": 10,
     "retention_purge": 6,
     "patient_age": 1,
+    "delete_by_keys": 14,
+    "named_database": 32,
 }
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions import has_code, holds_on, money_sum
+from wardlake.loading.normal_form import normal_form
 from wardlake.operators import lookup
-from wardlake.sources import Source, Tables, open_tables
+from wardlake.reports.billing import visits_with_billing
+from wardlake.sources import Source, Tables, materialize, open_tables
 
 
 def with_coverage(db: Tables, visits: DataFrame, day: Column, *fields: str) -> DataFrame:
@@ -67,3 +69,23 @@ def payer_revenue_mix(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("n_invoices"), money_sum("total_amount", or_zero=True).alias("billed"), *paid)
         .withColumn("billed_share", F.try_divide(F.col("billed").cast("double"), year_total))
     )
+
+
+def payer_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Plans, patients, visits and billing per payer and plan type. Each visit counts once, under the plan that pays."""
+    db = normal_form(open_tables(spark, source))
+    covered = with_coverage(db, visits_with_billing(db), F.to_date("visit_start"))
+    totals = [F.sum(column).alias(column) for column in ("invoices", "billed", "paid")]
+    per_member = covered.groupBy("coverage.plan_id", "patient_id").agg(F.count("*").alias("visits"), *totals)
+    return (
+        lookup(materialize(per_member), db["insurance_plan"], "plan_id", "left")
+        .groupBy("payer_name", "plan_type")
+        .agg(
+            F.count_distinct("plan_id").alias("n_plans"),
+            F.count_distinct("patient_id").alias("n_patients"),
+            F.sum("visits").alias("n_visits"),
+            F.zeroifnull(F.sum("invoices")).alias("n_invoices"),
+            money_sum("billed", or_zero=True).alias("billed"),
+            money_sum("paid", or_zero=True).alias("paid"),
+        )
+    )

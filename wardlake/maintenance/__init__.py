@@ -4,13 +4,18 @@ Every job leaves its input as it is and publishes the tables that it changed as
 output folder can be the source of any other job, which then finds the unchanged tables in the input.
 """
 
+from wardlake.maintenance.by_keys import delete_by_keys, renumber_ids
 from wardlake.maintenance.deletes import delete_cascade, delete_restrict, delete_set_null
+from wardlake.maintenance.differences import snapshot_diff
+from wardlake.maintenance.feed import apply_change_feed
 from wardlake.maintenance.invoices import invoice_change_merge
 from wardlake.maintenance.patients import merge_duplicate_patients, patient_contact_history, patient_upsert
 from wardlake.maintenance.rekeys import key_change_chains, update_cascade
 from wardlake.maintenance.retention import retention_purge
 
 __all__ = [
+    "apply_change_feed",
+    "delete_by_keys",
     "delete_cascade",
     "delete_restrict",
     "delete_set_null",
@@ -19,6 +24,8 @@ __all__ = [
     "merge_duplicate_patients",
     "patient_contact_history",
     "patient_upsert",
+    "renumber_ids",
     "retention_purge",
+    "snapshot_diff",
     "update_cascade",
 ]

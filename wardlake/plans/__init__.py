@@ -1,6 +1,15 @@
 """Runs of several stages that publish tables for others to read, and that resume after a stop."""
 
+from wardlake.plans.databases import named_database
+from wardlake.plans.insurance import insurance_load_and_report
 from wardlake.plans.reporting import load_and_report, report_run
 from wardlake.plans.summaries import monthly_billing_refresh, visit_fact_table
 
-__all__ = ["load_and_report", "monthly_billing_refresh", "report_run", "visit_fact_table"]
+__all__ = [
+    "insurance_load_and_report",
+    "load_and_report",
+    "monthly_billing_refresh",
+    "named_database",
+    "report_run",
+    "visit_fact_table",
+]
