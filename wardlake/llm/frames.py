@@ -1,6 +1,6 @@
 """The DataFrame conventions that all corpus operators share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -58,18 +58,26 @@ def restore(
     return worked.select(*columns, *[result.alias(name) for name, result in results.items() if name not in present])
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to shared scratch storage, and at once free the shuffle files that it took to compute them.
 
     Spark would keep those files until a garbage collection, and each set can be as large as the corpus.
+    ``settings`` hold for the session while the rows are computed.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    conf, wanted = rows.sparkSession.conf, {_SHUFFLE_CLEANUP: "true", **(settings or {})}
+    changed = {name: conf.get(name) for name in wanted if conf.get(name) != wanted[name]}
+    for name in changed:
+        conf.set(name, wanted[name])
     try:
         return materialize(rows)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        for name, before in changed.items():
+            conf.set(name, before)
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Catalyst may inline a plain column into a lambda, and then computes it for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def parts_for(rows: DataFrame, size: str, capacity: int) -> int:

@@ -15,8 +15,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.llm.frames import keyed, restore, row_key, stage
+from wardlake.llm.frames import computed_once, keyed, restore, stage
 from wardlake.llm.licence_texts import TEMPLATES, UNKNOWN_EXAMPLES, notices
+from wardlake.llm.words import SEPARATORS, lower_words
 from wardlake.sources.constants import constant_table
 
 UNKNOWN = "unknown"
@@ -28,6 +29,9 @@ _FUNCTION_WORDS = (
     "shall she should that the this to was were when which with you"
 ).split()
 
+# Punctuation outside ASCII that often touches the words of a notice.
+_TYPOGRAPHIC_MARKS = "\u00a0©®™«»‘’“”„–—…•"
+
 _VARIANTS, _HELD_OUT_VARIANTS = 16, 4
 _TEMPERATURES = (0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 2.8)
 _NOTICES = "array<struct<paragraph: int, family: string, probability: double, similarity: double, confirmed: boolean>>"
@@ -48,19 +52,19 @@ class LicenceModel(NamedTuple):
     templates: DataFrame
 
 
-def _words(text: Column | str) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: str) -> Column:
+    american = F.replace(F.replace(text, F.lit("icence"), F.lit("icense")), F.lit("ICENCE"), F.lit("ICENSE"))
+    return lower_words(american, SEPARATORS + _TYPOGRAPHIC_MARKS)
 
 
-def _grams(*lengths: int) -> Column:
-    """The distinct n-grams of the column ``words``."""
+def _grams(words: Column, lengths: tuple[int, ...] = (1, 2, 3)) -> Column:
+    """The distinct n-grams of a list of words."""
 
-    def of_length(length: int) -> Column:
-        starts = F.slice("words", 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
-        return F.transform(starts, lambda _, i: F.concat_ws(" ", *[F.get("words", i + step) for step in range(length)]))
+    def of_length(listed: Column, length: int) -> Column:
+        starts = F.slice(listed, 1, F.greatest(F.size(listed) - length + 1, F.lit(0)))
+        return F.transform(starts, lambda _, i: F.concat_ws(" ", *[F.get(listed, i + step) for step in range(length)]))
 
-    return F.array_distinct(F.concat(*map(of_length, lengths)))
+    return computed_once(words, lambda listed: F.array_distinct(F.concat(*[of_length(listed, n) for n in lengths])))
 
 
 def _is_keyword(word: Column) -> Column:
@@ -79,16 +83,17 @@ def _examples(texts: DataFrame) -> DataFrame:
     def draw(place: Column) -> Column:
         return F.xxhash64("text", "variant", place)
 
-    damaged = F.filter("words", lambda _, place: (F.col("variant") == 0) | (F.pmod(draw(place), F.lit(12)) > 0))
-    shuffled = F.sort_array(F.transform("words", lambda word, place: F.struct(draw(place), word.alias("word"))))
-    # The mark between the words is in no vocabulary, so they form no longer n-gram.
-    scattered = F.flatten(F.transform(F.slice(shuffled, 1, 3), lambda drawn: F.array(drawn.word, F.lit("-"))))
+    # This mark is in no vocabulary, so the words around it form no n-gram.
+    gap, is_whole = F.lit("-"), F.col("variant") == 0
+    damaged = F.transform("words", lambda word, i: F.when(is_whole | (draw(i) % 12 != 0), word).otherwise(gap))
+    shuffled = F.sort_array(F.transform("words", lambda word, i: F.struct(draw(i), word.alias("word"))))
+    scattered = F.flatten(F.transform(F.slice(shuffled, 1, 3), lambda drawn: F.array(drawn.word, gap)))
     held_out = (F.col("variant") >= _VARIANTS - _HELD_OUT_VARIANTS).alias("held_out")
     both = variants.select("family", held_out, damaged.alias("words")).union(
         variants.select(F.lit(UNKNOWN), held_out, scattered)
     )
     label = F.array_position(F.lit(list(CLASSES)), F.col("family")) - 1
-    return both.select(label.cast("int").alias("label"), "held_out", _grams(1, 2, 3).alias("grams"))
+    return both.select(label.cast("int").alias("label"), "held_out", _grams(F.col("words")).alias("grams"))
 
 
 def _calibrate(scored: DataFrame, false_alarms: float) -> tuple[float, float]:
@@ -108,7 +113,7 @@ def train_licence_model(spark: SparkSession, *, false_alarms: float = 0.002) ->
     """
     rows = [*notices(), *({"family": UNKNOWN, "text": text} for text in UNKNOWN_EXAMPLES)]
     texts = stage(constant_table(spark, rows, "family string, text string").withColumn("words", _words("text")))
-    grams = texts.select(F.explode(_grams(1, 2, 3)).alias("gram")).where(F.exists(F.split("gram", " "), _is_keyword))
+    grams = texts.select(F.explode(_grams(F.col("words"))).alias("gram")).where(F.exists(F.split("gram", " "), _is_keyword))
     vocabulary = grams.agg(F.sort_array(F.collect_set("gram"))).first()[0]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     examples = vectorizer.transform(stage(_examples(texts).coalesce(1)))
@@ -124,7 +129,7 @@ def train_licence_model(spark: SparkSession, *, false_alarms: float = 0.002) ->
         intercepts=(fitted.interceptVector.toArray() / temperature).tolist(),
         keywords=[gram for gram in vocabulary if " " not in gram],
         threshold=threshold,
-        templates=texts.groupBy("family").agg(F.collect_list(_grams(2)).alias("pairs")),
+        templates=texts.groupBy("family").agg(F.collect_list(_grams(F.col("words"), (2,))).alias("pairs")),
     )
 
 
@@ -132,8 +137,8 @@ def _classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
     """The paragraphs that are given a ``family``, with its ``probability`` and their known ``grams``."""
     # Without a keyword a paragraph has no feature, and is unknown. Most are never exploded or shuffled.
     worded = paragraphs.where(F.exists(_words("text"), lambda word: word.isin(model.keywords))).distinct()
-    split = worded.withColumn("words", _words("text"))
-    grams = split.select("key", "paragraph", F.size("words").alias("size"), F.explode(_grams(1, 2, 3)).alias("gram"))
+    sized = worded.withColumn("size", F.size(_words("text")))
+    grams = sized.select("key", "paragraph", "size", F.explode_outer(_grams(_words("text"))).alias("gram"))
     logits = [F.sum(F.col("weights")[i]) + intercept for i, intercept in enumerate(model.intercepts)]
     per_paragraph = grams.join(F.broadcast(model.weights), "gram").groupBy("key", "paragraph", "size")
     scored = per_paragraph.agg(F.array(*logits).alias("logits"), F.collect_list("gram").alias("grams"))
@@ -164,7 +169,7 @@ def scan_licences(
     null id is like any other.
     """
     pieces = F.posexplode_outer(F.split("text", paragraph_break)).alias("paragraph", "text")
-    predicted = _classify(docs.select(row_key().alias("key"), pieces), model)
+    predicted = _classify(keyed(docs).select("key", pieces), model)
     with_templates = predicted.join(F.broadcast(model.templates), "family")
     compared = with_templates.withColumn("similarity", F.array_max(F.transform("pairs", _similarity)))
     notice = F.struct("paragraph", "family", "probability", "similarity", F.col("similarity") >= min_similarity)
