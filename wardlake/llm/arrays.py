@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST, _SECOND = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
-# A task works on this much text at a time, so that its arrays stay small whatever the Arrow batch size.
-SLICE_BYTES = 1 << 20
+# A task works on this much text at a time, so that its arrays stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions import ratio_rounded_up
 from wardlake.llm.arrays import GOLDEN, Texts, as_lists, changes, mix, offsets_of, owners_of, ranges, sliced, sums
 from wardlake.llm.divide_skip import SetIndex, smallest_partner
 from wardlake.llm.frames import KEY, meetings, parts_for, restore, row_key, shield, stage, text_function
@@ -98,19 +99,33 @@ def _with_prefixes(members: DataFrame, shingling: Shingling) -> DataFrame:
     Here the rarest shingles come first, so a common passage stays out of the prefixes. The family is
     only a guess at where partners are: the member that most often is first to hold one of the shingles.
     """
-    postings = members.select("member", F.explode(shingling.set_of_text()).alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("owners"), F.min("member").alias("leader"))
-    shared = stage(lists.where("owners > 1"))
-    per_member = lookup(postings, shared, "shingle").repartition("member").groupBy("member")
-    ranked = per_member.agg(
-        F.sort_array(F.collect_list(F.struct("owners", "shingle")))["shingle"].alias("shared"),
-        F.mode("leader", deterministic=True).alias("family"),
-    )
+
+    def rank(postings: pa.Table) -> pa.Table:
+        columns = postings.select(["member", "length", "shingle", "owners"]).columns
+        member, length, shingle, owners = (column.to_numpy() for column in columns)
+        order = np.lexsort((shingle, owners, member))
+        starts = np.flatnonzero(changes(member[order]))
+        lengths = length[order[starts]]
+        votes = postings.group_by(["member", "leader"], use_threads=False).aggregate([([], "count_all")])
+        votes = votes.sort_by([("member", "ascending"), ("count_all", "descending"), ("leader", "ascending")])
+        families = votes.filter(changes(votes["member"].to_numpy()))
+        prefixes = as_lists(shingle[order[ranges(starts, lengths)]], offsets_of(lengths))
+        return pa.table({"member": families["member"], "family": families["leader"], "prefix": prefixes})
+
+    each_shingle = F.explode(shingling.set_of_text()).alias("shingle")
+    lists = members.select("member", each_shingle).groupBy("shingle")
+    lists = lists.agg(F.count("*").alias("owners"), F.min("member").alias("leader"))
+    lists = stage(lists.withColumn("shingle", F.when(F.col("owners") > 1, F.col("shingle"))))
+    unshared = lists.where("owners = 1").groupBy(F.col("leader").alias("member")).count()
     numerator, denominator = shingling.threshold.as_integer_ratio()
-    length = F.size("shared") + 1 - F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
-    hopeful = members.join(ranked, "member").where(length > 0)
-    prefixed = stage(hopeful.withColumn("prefix", F.slice("shared", 1, length.cast("int"))).drop("shared"))
-    release(shared)
+    length = F.col("size") - ratio_rounded_up(F.col("size") * numerator, denominator) + 1 - F.zeroifnull("count")
+    hopeful = stage(members.join(unshared, "member", "left").withColumn("length", length).where("length > 0"))
+
+    shared = lookup(hopeful.select("member", "length", each_shingle), lists.where("owners > 1"), "shingle")
+    dealt = shared.withColumn("part", F.pmod(F.hash("member"), F.lit(parts_for(hopeful, "size", TILE_SHINGLES))))
+    ranked = dealt.groupBy("part").applyInArrow(rank, "member long, family long, prefix array<long>")
+    prefixed = stage(hopeful.select(members.columns).join(ranked, "member"))
+    release(lists, hopeful)
     return prefixed
 
 
@@ -179,10 +194,11 @@ def _spanning_links(docs: DataFrame, shingling: Shingling, tile_shingles: int) -
     texts = worded.select(row_key().alias("key"), "text")
     loners = stage(_loners(texts, shingling))
     others = texts.join(loners, "key", "left_anti")
-    suspects = stage(others.select(F.col("key.id").alias("doc_id"), F.unhex(F.sha2("text", 256)).alias("digest"), "text"))
+    suspects = stage(others.selectExpr("key.id AS doc_id", "unhex(sha2(text, 256)) AS digest", "text"))
 
     originals = suspects.groupBy("digest", "text").agg(F.min("doc_id").alias("doc_id"))
-    members = stage(originals.withColumns({"member": F.monotonically_increasing_id(), "size": shingling.size_of_text()}))
+    described = {"member": F.monotonically_increasing_id(), "size": shingling.size_of_text()}
+    members = stage(originals.withColumns(described))
     prefixed = _with_prefixes(members.drop("digest"), shingling)
     labelled = stage(_search_within_tiles(_deal_tiles(prefixed, tile_shingles), shingling))
     across = _search_across_tiles(labelled.where("home"), shingling, tile_shingles)
