@@ -54,7 +54,7 @@ def test_hits_equal_a_plain_scan_with_or_without_the_broadcast(distributed, max_
 def test_removing_documents_or_spans_leaves_clean_ones_alone(spark):
     docs, clean = documents(spark, ROWS), [row for row in ROWS if not scan(row[1])[1]]
     assert_same(outcome(decontaminate(docs, benchmark(spark)), "doc_id", "text"), clean)
-    cut = [(1, "Intro. Outro, "), (4, f"{prose(2, 30)} {prose(3, 30)} "), (5, "two"), (6, "An "), (6, "An "), (None, "")]
+    cut = [(1, "Intro. Outro, "), (4, f"{prose(2, 30)} {prose(3, 30)} "), (5, "two"), *[(6, "An ")] * 2, (None, "")]
     assert_same(outcome(decontaminate(docs, benchmark(spark), remove="spans"), "doc_id", "text"), clean + cut)
 
 

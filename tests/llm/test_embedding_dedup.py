@@ -20,7 +20,8 @@ def cloud(seed: int, size: int, dimensions: int) -> np.ndarray:
     """Scattered points, a loose cluster, a tight one, and scaled copies."""
     random = np.random.default_rng(seed)
     spread = random.choice([1, 1, 0.15, 0.002, 0], (size, 1))
-    return (np.where(spread < 1, 1.0, 0.0) + spread * random.normal(size=(size, dimensions))) * random.integers(1, 4, (size, 1))
+    points = np.where(spread < 1, 1.0, 0.0) + spread * random.normal(size=(size, dimensions))
+    return points * random.integers(1, 4, (size, 1))
 
 
 @pytest.mark.parametrize("dimensions", [2, 5, 64])

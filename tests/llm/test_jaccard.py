@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import Document, assert_same, documents, lowest_reachable, odd_documents, outcome, prose
-from wardlake.llm import drop_near_duplicates, jaccard_components
+from wardlake.llm import count_jaccard_links, drop_near_duplicates, jaccard_components
 from wardlake.llm.arrays import offsets_of
 from wardlake.llm.divide_skip import SetIndex, merge_skip
 
@@ -23,14 +23,15 @@ def compare_all(rows: list[Document], size: int, percent: int) -> list[tuple]:
         words = (text or "").encode().lower().split()
         return {tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))}
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles(text) for _, text in rows]
     links = [
-        (one, other)
-        for (one, a), (other, b) in combinations([row for row in sets if row[0] is not None and row[1]], 2)
-        if (100 + percent) * len(a & b) >= percent * (len(a) + len(b))
+        (a, b)
+        for a, b in combinations([row for row in range(len(rows)) if ids[row] is not None and sets[row]], 2)
+        if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))
     ]
-    lowest = lowest_reachable(dict(rows), links)
-    return [(doc_id, len(found), lowest[doc_id]) for doc_id, found in sets]
+    lowest = lowest_reachable(ids, [(ids[a], ids[b]) for a, b in links])
+    degrees = Counter(row for link in links for row in link)
+    return [(doc_id, len(sets[row]), lowest[doc_id], degrees[row]) for row, doc_id in enumerate(ids)]
 
 
 def families() -> list[Document]:
@@ -54,7 +55,8 @@ def families() -> list[Document]:
 @given(SETS, st.integers(1, 6))
 def test_merging_finds_the_values_on_enough_lists(sets, needed):
     counts = Counter(value for values in sets for value in values)
-    assert list(merge_skip(list(map(sorted, sets)), needed)) == sorted(item for item in counts.items() if item[1] >= needed)
+    wanted = sorted((value, count) for value, count in counts.items() if count >= needed)
+    assert list(merge_skip(list(map(sorted, sets)), needed)) == wanted
 
 
 @settings(deadline=None, database=None)
@@ -64,6 +66,7 @@ def test_the_index_finds_exactly_the_similar_sets(sets, threshold):
     values = np.array([value for values in stored for value in values])
     index = SetIndex(values, offsets_of(list(map(len, stored))), np.arange(len(stored)), threshold)
     wanted = [number for number, other in enumerate(stored) if len(query & other) >= threshold * len(query | other)]
+    assert index.similar(np.array(sorted(query))) == wanted
     assert index.link(np.array(sorted(query)), -1) == wanted
 
 
@@ -72,7 +75,14 @@ def test_components_equal_those_of_all_pairs(distributed, size, percent, tile_sh
     rows = [*families(), *odd_documents(), (None, prose(2, 60))]
     docs = documents(distributed, rows)
     grouped = jaccard_components(docs, shingle_words=size, threshold=percent / 100, tile_shingles=tile_shingles)
-    assert_same(outcome(grouped, "doc_id", "n_shingles", "component_id"), compare_all(rows, size, percent))
+    wanted = [row[:3] for row in compare_all(rows, size, percent)]
+    assert_same(outcome(grouped, "doc_id", "n_shingles", "component_id"), wanted)
+
+
+def test_numbers_of_links_equal_those_of_all_pairs(spark):
+    rows = [*families(), *odd_documents(), (None, prose(2, 60))]
+    counted = count_jaccard_links(documents(spark, rows), tile_shingles=3000)
+    assert_same(outcome(counted, "doc_id", "n_links"), [(row[0], row[3]) for row in compare_all(rows, 5, 80)])
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -1,17 +1,13 @@
 """The jobs on the sample tables, against the DuckDB statements beside them."""
 
-import duckdb
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, query
 from wardlake.duckdb_sql import statement
 from wardlake.llm import jobs
 
 
 @pytest.mark.parametrize("job", [jobs.contamination_report, jobs.embedding_duplicates, jobs.near_duplicate_groups])
 def test_a_job_returns_the_rows_of_its_statement(spark, sample_dir, job):
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "embeddings"):
-            connection.read_parquet(f"{sample_dir}/{table}.parquet").create(table)
-        wanted = connection.sql(statement(job.__name__)).to_arrow_table().to_pylist()
+    wanted = query(sample_dir, statement(job.__name__), ("documents", "benchmark", "embeddings"))
     assert_same_rows(job(spark, sample_dir), wanted)

@@ -68,7 +68,8 @@ def test_the_baseline_is_exact_for_broadcast_and_joined_words(distributed, model
     assert len(rows) == len(ROWS)
     for text, *found in rows:
         seen = [counts[token] for token in tokens_of(text)]
-        assert found == [len(seen), np.count_nonzero(seen), pytest.approx(sum(math.log10((c + 1) / mass) for c in seen))]
+        base_score = sum(math.log10((count + 1) / mass) for count in seen)
+        assert found == [len(seen), np.count_nonzero(seen), pytest.approx(base_score)]
 
 
 def test_empty_tables(spark):

@@ -30,7 +30,7 @@ def model(spark):
 
 
 def test_unseen_wording_and_odd_rows(distributed, model):
-    rows = [(i, f"{prose(i, 40)}\n{text}\n{prose(i + 50, 40)}", found) for i, (text, found) in enumerate(UNSEEN.items())]
+    rows = [(i, f"{prose(i, 40)}\n{text}\n{prose(i + 50, 40)}", UNSEEN[text]) for i, text in enumerate(UNSEEN)]
     rows += [rows[0], (None, *rows[1][1:]), (70, f"{prose(70, 50_000)}\nAll rights reserved.", ["proprietary"])]
     rows += [(doc_id, text, []) for doc_id, text in odd_documents()]
     scanned = scan_licences(documents(distributed, [row[:2] for row in rows]), model)

@@ -20,7 +20,7 @@ def awkward_texts(model: PieceModel) -> list[str]:
     """Runs in which equal merges tie, characters without a piece, and pieces glued together at random."""
     pick = random.Random(0)
     pieces = [surface.decode() for surface in model.surfaces[model.first_byte_id + 256 :]]
-    runs = [unit * length + tail for unit in (" ", "a", "=", "ab", ".") for length in range(1, 40) for tail in ("", "b")]
+    runs = [unit * times + tail for unit in (*" a=.", "ab") for times in range(1, 40) for tail in ("", "b")]
     glued = ["".join(pick.choices(pieces[:6000] if i % 2 else pieces, k=40)) for i in range(300)]
     return [*runs, *glued, "<s> </s> <unk> <0x41>", "🫠\U0010ffff\x7f", "a▁b", " " * 500 + "end", "\n\n\tx = 1;\r\n"]
 

@@ -31,7 +31,7 @@ def folder(tmp_path_factory):
 
 def test_every_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
     once = list(dict.fromkeys(odd_documents()))
-    unrepeated = [row for row in once if row[0] not in (9006, 9008)]
+    unrepeated = [row for row in once if row[0] != 9006]
     cut = [(doc_id, text.replace(PASSAGE, "")) for doc_id, text in SHARING[:2]]
     kept_by_stage = [
         CLEAN + COPIES + SHARING + LEAKING + odd_documents(),
@@ -44,7 +44,8 @@ def test_every_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
         result = apply(spark, docs, folder)
         assert result.dtypes == docs.dtypes
         docs = restore(stage(shield(result)), result)
-        assert_same(outcome(docs, "doc_id", "text", "n_chars"), [(i, text, None if text is None else len(text)) for i, text in wanted])
+        measured = [(doc_id, text, None if text is None else len(text)) for doc_id, text in wanted]
+        assert_same(outcome(docs, "doc_id", "text", "n_chars"), measured)
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert_same(tuples_of(encoded, "doc_id", "round_trip"), [(doc_id, True) for doc_id, _ in kept_by_stage[-1]])
 

@@ -72,7 +72,8 @@ def test_the_gradient_matches_finite_differences():
 
 
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir):
-    labelled = quality_scores(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    held_out = quality_scores(spark, sample_dir).where("held_out")
+    labelled = held_out.join(read_table(spark, sample_dir, "labels"), "doc_id")
     rows = rows_of(labelled)
     for label in (0, 1):
         assert np.mean([row["predicted"] == label for row in rows if row["quality"] == label]) >= 0.9

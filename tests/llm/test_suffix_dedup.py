@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import compress
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,7 +12,8 @@ from tests.llm.corpus import Document, assert_same, documents, odd_documents, ou
 from wardlake.llm import remove_repeated_substrings
 from wardlake.llm.suffix_sort import SuffixSorter
 
-REPETITIVE = st.lists(st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"aab\0"]), st.integers(1, 150)), max_size=6)
+UNITS = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"aab\0"])
+REPETITIVE = st.lists(st.tuples(UNITS, st.integers(1, 150)), max_size=6)
 
 
 def count_windows(rows: list[Document], length: int) -> list[tuple]:
@@ -56,7 +56,8 @@ def test_long_repeats_and_odd_rows(distributed):
 
 def test_crowded_anchors_are_split_without_changing_the_result(spark):
     pick = random.Random(1)
-    rows = [(i, "".join(pick.choices(["a" * 9, "ab" * 7, "c", "é", prose(5, 7)], k=pick.randrange(30)))) for i in range(80)]
+    fragments = ["a" * 9, "ab" * 7, "c", "é", prose(5, 7)]
+    rows = [(i, "".join(pick.choices(fragments, k=pick.randrange(30)))) for i in range(80)]
     assert_exact(spark, rows, 48, bucket_bytes=600)
 
 

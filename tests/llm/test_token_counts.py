@@ -42,7 +42,7 @@ def test_very_long_runs_of_white_space(afresh):
 
 def test_odd_rows_and_odd_edits(distributed, afresh):
     rows = [(1, "Hello world <|endoftext|>"), (2, "abc"), (3, "kept"), *odd_documents()]
-    edits = [(1, 2, 0, 2, "Bye"), (1, 1, 0, 5, "Hi"), (1, 1, 0, 5, "Hi"), (9001, 1, 7, 7, "new"), (9005, 1, 5000, 3, "Z")]
+    edits = [(1, 2, 0, 2, "Bye"), *[(1, 1, 0, 5, "Hi")] * 2, (9001, 1, 7, 7, "new"), (9005, 1, 5000, 3, "Z")]
     edits += [(2, 1, 99, None, "!"), (2, 1, -4, 1, None), (3, None, 0, 1, ""), (3, 1, None, 1, ""), (None, 1, 0, 1, "")]
     long = prose(9005, 200_000)
     changed = {1: "Bye world <|endoftext|>", 2: "bc!", 9001: "new", 9005: f"{long[:5000]}Z{long[5003:]}"}

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from wardlake.llm.chunk_dedup import remove_repeated_chunks
 from wardlake.llm.decontamination import decontaminate, find_contamination
 from wardlake.llm.embedding_dedup import link_embeddings
-from wardlake.llm.jaccard import drop_near_duplicates, jaccard_components
+from wardlake.llm.jaccard import count_jaccard_links, drop_near_duplicates, jaccard_components
 from wardlake.llm.language_model import score_language_model, score_unigram_baseline, train_language_model
 from wardlake.llm.licences import scan_licences, train_licence_model
 from wardlake.llm.piece_model import PieceModel
@@ -23,6 +23,7 @@ from wardlake.llm.token_counts import apply_edits, count_tokens
 __all__ = [
     "PieceModel",
     "apply_edits",
+    "count_jaccard_links",
     "count_tokens",
     "decode_pieces",
     "decontaminate",

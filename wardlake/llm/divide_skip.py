@@ -79,14 +79,16 @@ class SetIndex:
             wanted, long_lists = long_lists[:step, None] + candidates, long_lists[step:]
             missing -= (self._postings.take(np.searchsorted(self._postings, wanted), mode="clip") == wanted).sum(0)
 
-    def _next_matches(self, size: int, lists: np.ndarray, label: int, low: int, high: int) -> np.ndarray:
-        """The first few sets from ``low`` up to ``high`` that are similar to the query and in another group."""
+    def _matches(self, size: int, lists: np.ndarray, low: int, high: int, label: int | None) -> Iterator[np.ndarray]:
+        """A few at a time, the sets from ``low`` up to ``high`` that are similar to the query and lack ``label``."""
+        if low >= high:
+            return
         starts = np.searchsorted(self._postings, lists + low)
         lengths = np.searchsorted(self._postings, lists + high) - starts
         by_length = np.argsort(lengths)[np.count_nonzero(lengths == 0) :]
         needed = required_overlap(size, int(self._sizes[low]), self._threshold)
         if len(by_length) < needed:
-            return lists[:0]
+            return
         n_long = min(int(needed / (_PROBE_COST * math.log2(lengths.max()) + 1)), needed - 1)
         short, long = np.split(by_length, [len(by_length) - n_long])
 
@@ -98,22 +100,30 @@ class SetIndex:
         while found := list(islice(merged, batch)):
             matches = self._probe(size, *np.array(found).T, lists[long])
             if len(matches):
-                return matches
+                yield matches
             batch = min(2 * batch, 256)
-        return lists[:0]
+
+    def _scope(self, query: np.ndarray, below: int | None) -> tuple[np.ndarray, int, int]:
+        """The query's lists, and the range of sets whose size lets them be similar to it."""
+        size, threshold = len(query), self._threshold
+        low = np.searchsorted(self._sizes, smallest_partner(size, threshold))
+        high = np.searchsorted(self._sizes[:below], size * threshold.denominator // threshold.numerator, "right")
+        slots = np.searchsorted(self._elements, query)
+        return slots[self._elements.take(slots, mode="clip") == query] * len(self.labels), low, high
+
+    def similar(self, query: np.ndarray) -> list[int]:
+        """The numbers of all sets that are similar to ``query``."""
+        lists, low, high = self._scope(query, None)
+        return [number for some in self._matches(len(query), lists, low, high, None) for number in some.tolist()]
 
     def link(self, query: np.ndarray, label: int, below: int | None = None) -> list[int]:
         """Give ``label`` to each group with a set similar to ``query``, and return the labels that they had.
 
         With ``below``, only the sets with a lower number are searched.
         """
-        size, threshold = len(query), self._threshold
-        low = np.searchsorted(self._sizes, smallest_partner(size, threshold))
-        high = np.searchsorted(self._sizes[:below], size * threshold.denominator // threshold.numerator, "right")
-        slots = np.searchsorted(self._elements, query)
-        lists = slots[self._elements.take(slots, mode="clip") == query] * len(self.labels)
+        lists, low, high = self._scope(query, below)
         absorbed = []
-        while low < high and len(matches := self._next_matches(size, lists, label, low, high)):
+        while len(matches := next(self._matches(len(query), lists, low, high, label), ())):
             groups = np.unique(self.labels[matches])
             self.labels[np.isin(self.labels, groups)] = label
             absorbed += groups.tolist()

@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, which returns connected groups instead of pairs.
+"""An exact Jaccard self-join on word shingles, which returns connected groups and counts instead of pairs.
 
 1. Documents with too many shingles of their own to have any partner are set aside.
 2. Exact copies among the rest collapse into one member each.
@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardlake.functions import ratio_rounded_up
@@ -42,6 +42,12 @@ class Shingling(NamedTuple):
     words: int
     threshold: Fraction
 
+    @classmethod
+    def of(cls, words: int, threshold: float) -> "Shingling":
+        if words < 1 or not 0.001 <= threshold <= 1:
+            raise ValueError("A shingle needs at least one word, and the threshold must lie from 0.001 to 1")
+        return cls(words, Fraction(threshold).limit_denominator(1_000_000))
+
     def sets(self, column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted 64-bit hashes of each text's distinct shingles, and the offsets of the texts in them."""
         texts = Texts.of(column).lowered()
@@ -159,6 +165,21 @@ def _search_within_tiles(dealt: DataFrame, shingling: Shingling) -> DataFrame:
     return dealt.groupBy("tile").applyInArrow(search, dealt.schema.toNullable().add("label", "long"))
 
 
+def _postings(members: DataFrame, *columns: str) -> DataFrame:
+    return members.select("member", *columns, F.explode("prefix").alias("shingle"))
+
+
+def _visits(members: DataFrame, postings: DataFrame) -> DataFrame:
+    """The ``postings``, each with every ``holder``: a tile in which some prefix has that shingle."""
+    return postings.join(_postings(members, "tile").selectExpr("shingle", "tile AS holder").distinct(), "shingle")
+
+
+def _meet_in_tiles(members: DataFrame, visits: DataFrame, carried: str, tile_shingles: int) -> GroupedData:
+    residents = members.select("tile", "member", "text", "size", carried)
+    travelling = stage(visits.selectExpr("member", "holder AS tile").distinct())
+    return meetings(residents, travelling.join(residents.drop("tile"), "member"), ["tile"], tile_shingles)
+
+
 def _search_across_tiles(members: DataFrame, shingling: Shingling, tile_shingles: int) -> DataFrame:
     """Pairs of labels that links between tiles connect.
 
@@ -177,35 +198,41 @@ def _search_across_tiles(members: DataFrame, shingling: Shingling, tile_shingles
                 pairs += [(label, other) for other in index.link(shingles[offsets[row] : offsets[row + 1]], label)]
         return pa.table(list(np.array(pairs, np.int64).reshape(-1, 2).T), ["label", "other"])
 
-    postings = members.select("member", "label", "tile", F.explode("prefix").alias("shingle"))
+    postings = _postings(members, "label", "tile")
     per_label = postings.groupBy("shingle", "label").count()
     commonest = per_label.groupBy("shingle").agg(F.max(F.struct("count", "label"))["label"].alias("commonest"))
     dissenting = lookup(postings, commonest, "shingle").where("label <> commonest")
-    holders = postings.select("shingle", F.col("tile").alias("holder")).distinct()
-    visits = dissenting.join(holders, "shingle").where("holder <> tile").select("member", "holder").distinct()
-    residents = members.select("tile", "member", "label", "text", "size")
-    visitors = stage(visits).withColumnRenamed("holder", "tile").join(residents.drop("tile"), "member")
-    return meetings(residents, visitors, ["tile"], tile_shingles).applyInArrow(search, "label long, other long")
+    visits = _visits(members, dissenting).where("holder <> tile")
+    return _meet_in_tiles(members, visits, "label", tile_shingles).applyInArrow(search, "label long, other long")
 
 
-def _spanning_links(docs: DataFrame, shingling: Shingling, tile_shingles: int) -> DataFrame:
-    """Pairs of ids, about one per duplicate, that connect exactly what all links would."""
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
+def _suspects_and_members(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have a partner, and their distinct texts with the number of their ``copies``."""
     worded = docs.where(F.isnotnull("doc_id") & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     texts = worded.select(row_key().alias("key"), "text")
     loners = stage(_loners(texts, shingling))
     others = texts.join(loners, "key", "left_anti")
-    suspects = stage(others.selectExpr("key.id AS doc_id", "unhex(sha2(text, 256)) AS digest", "text"))
-
-    originals = suspects.groupBy("digest", "text").agg(F.min("doc_id").alias("doc_id"))
+    suspects = stage(others.select(F.col("key.id").alias("doc_id"), _digest(), "text"))
+    release(loners)
+    originals = suspects.groupBy("digest", "text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     described = {"member": F.monotonically_increasing_id(), "size": shingling.size_of_text()}
-    members = stage(originals.withColumns(described))
-    prefixed = _with_prefixes(members.drop("digest"), shingling)
+    return suspects, stage(originals.withColumns(described))
+
+
+def _spanning_links(docs: DataFrame, shingling: Shingling, tile_shingles: int) -> DataFrame:
+    """Pairs of ids, about one per duplicate, that connect exactly what all links would."""
+    suspects, members = _suspects_and_members(docs, shingling)
+    prefixed = _with_prefixes(members.drop("digest", "copies"), shingling)
     labelled = stage(_search_within_tiles(_deal_tiles(prefixed, tile_shingles), shingling))
     across = _search_across_tiles(labelled.where("home"), shingling, tile_shingles)
 
     copies = lookup(suspects.drop("text"), members.selectExpr("digest", "doc_id AS label"), "digest").drop("digest")
     links = stage(copies.union(labelled.select("doc_id", "label")).union(across).where("doc_id <> label"))
-    release(loners, suspects, members, prefixed, labelled)
+    release(suspects, members, prefixed, labelled)
     return links
 
 
@@ -222,14 +249,44 @@ def jaccard_components(
     Rows that share an id are one document in the graph of links. A row with a null id links with
     nothing and has a null component.
     """
-    if shingle_words < 1 or not 0.001 <= threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must lie from 0.001 to 1")
-    shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
+    shingling = Shingling.of(shingle_words, threshold)
     sized = shield(docs).withColumn("size", shingling.size_of_text())
     grouped = with_component(sized, "doc_id", _spanning_links(docs, shingling, tile_shingles), "component")
     return restore(grouped, docs, n_shingles=F.col("size"), component_id=F.col("component"))
 
 
+def count_jaccard_links(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Add ``n_links``, the number of other rows that each links with as in ``jaccard_components``.
+
+    No pair is emitted, but every link between different texts has to be found. Unlike the components,
+    this therefore costs a family of near copies the square of its size. Repeated rows link with one another.
+    """
+    shingling = Shingling.of(shingle_words, threshold)
+
+    def count(meeting: pa.Table) -> pa.Table:
+        residents = meeting.filter(pc.invert(meeting["visiting"])).sort_by("size")
+        visitors = meeting.filter(meeting["visiting"])
+        links, copies = np.zeros(len(visitors), np.int64), residents["copies"].to_numpy()
+        if len(residents):
+            index = SetIndex(*shingling.sets(residents["text"]), np.arange(len(residents)), shingling.threshold)
+            shingles, offsets = shingling.sets(visitors["text"])
+            links[:] = [copies[index.similar(shingles[start:end])].sum() for start, end in zip(offsets, offsets[1:])]
+        return pa.table({"member": visitors["member"], "links": links})
+
+    suspects, members = _suspects_and_members(docs, shingling)
+    prefixed = _with_prefixes(members.drop("digest"), shingling)
+    tiled = stage(_deal_tiles(prefixed, tile_shingles).where("home"))
+    met = _meet_in_tiles(tiled, _visits(tiled, _postings(tiled)), "copies", tile_shingles)
+    found = met.applyInArrow(count, "member long, links long").groupBy("member").agg(F.sum("links").alias("links"))
+    # A member has met its own copies as well, or else it has only those.
+    per_text = stage(members.join(found, "member", "left").selectExpr("digest", "nvl(links, copies) - 1 AS links"))
+    release(suspects, members, prefixed, tiled)
+    counted = lookup(shield(docs).withColumn("digest", _digest()), per_text, "digest", "left")
+    return restore(counted, docs, n_links=F.zeroifnull(F.when(F.isnotnull("doc_id"), F.col("links"))))
+
+
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the lowest id of each of the ``jaccard_components``, and a repeated row once."""
     grouped = jaccard_components(shield(docs), shingle_words=shingle_words, threshold=threshold)

@@ -127,5 +127,7 @@ def notices() -> list[dict]:
     """The ``family`` and ``text`` of every template, and of every grant of every name."""
     granted = {family: [grant.format(name) for name in names for grant in GRANTS] for family, names in NAMES.items()}
     return [
-        {"family": family, "text": text} for family in TEMPLATES for text in (*TEMPLATES[family], *granted.get(family, ()))
+        {"family": family, "text": text}
+        for family, templates in TEMPLATES.items()
+        for text in (*templates, *granted.get(family, ()))
     ]

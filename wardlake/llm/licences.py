@@ -113,13 +113,15 @@ def train_licence_model(spark: SparkSession, *, false_alarms: float = 0.002) ->
     """
     rows = [*notices(), *({"family": UNKNOWN, "text": text} for text in UNKNOWN_EXAMPLES)]
     texts = stage(constant_table(spark, rows, "family string, text string").withColumn("words", _words("text")))
-    grams = texts.select(F.explode(_grams(F.col("words"))).alias("gram")).where(F.exists(F.split("gram", " "), _is_keyword))
+    grams = texts.select(F.explode(_grams(F.col("words"))).alias("gram"))
+    grams = grams.where(F.exists(F.split("gram", " "), _is_keyword))
     vocabulary = grams.agg(F.sort_array(F.collect_set("gram"))).first()[0]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
     examples = vectorizer.transform(stage(_examples(texts).coalesce(1)))
 
     fitted = LogisticRegression(regParam=1e-4, standardization=False, maxIter=40).fit(examples.where("NOT held_out"))
-    scored = fitted.transform(examples.where("held_out")).select("label", vector_to_array("rawPrediction").alias("logits"))
+    logits = vector_to_array("rawPrediction").alias("logits")
+    scored = fitted.transform(examples.where("held_out")).select("label", logits)
     temperature, threshold = _calibrate(stage(scored), false_alarms)
 
     coefficients = (fitted.coefficientMatrix.toArray().T / temperature).round(4).tolist()
