@@ -55,7 +55,8 @@ def flat_tables(raw: dict[str, list[dict]]) -> dict[str, list[dict]]:
     for name, (owner, column) in NESTED.items():
         owner_id = TABLES[owner].own_id
         blank = dict.fromkeys(TABLES[name].columns)
-        tables[name] = [(item or blank) | {owner_id: row[owner_id]} for row in raw[owner] for item in row.get(column) or []]
+        listed = [(row, item) for row in raw[owner] for item in row.get(column) or []]
+        tables[name] = [(item or blank) | {owner_id: row[owner_id]} for row, item in listed]
     return tables
 
 

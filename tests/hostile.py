@@ -169,7 +169,7 @@ class _Clinic:
         return self.random.sample(requests, len(requests))
 
     def followups(self, tables: dict[str, list[dict]]) -> list[dict]:
-        """Requests that keep coming back to a few rows and a few new ids, so that their outcomes hang on one another."""
+        """Requests that keep coming back to a few rows and new ids, so that their outcomes hang on one another."""
         new_ids, requests, batch = [5001, 5002, 5003], [], 0
         chosen = {}
         for name, spec in NORMAL_TABLES.items():
@@ -180,7 +180,8 @@ class _Clinic:
             spec = self.pick(list(NORMAL_TABLES.values()))
             kind, row = self.pick(["INSERT", "INSERT", "UPDATE", "DELETE", "REKEY"]), self.pick(chosen[spec.name])
             row = row | {column: self.pick(new_ids) for column in row if column in PARENT_OF and self.chance(0.3)}
-            values = self.pick(chosen[spec.name]) | {f.name: self.value(f, {}) for f in spec.value_fields if self.chance(0.3)}
+            random_values = {field.name: self.value(field, {}) for field in spec.value_fields if self.chance(0.3)}
+            values = self.pick(chosen[spec.name]) | random_values
             sent = {name: value for name, value in values.items() if kind == "INSERT" or self.chance(0.4)}
             header = {"request_id": request_id, "batch_id": batch - 3 * self.chance(0.05), "submitted_at": self.time()}
             request = {"change_type": kind, "target_table": spec.name, "payload": json.dumps(sent, default=str)}
@@ -193,4 +194,6 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     tables = {**{name: clinic.table(name) for name in SIZES}, "change_request": clinic.requests()}
     for owner, column in NESTED.values():
         tables[owner][0].setdefault(column, []).append(None)
-    return tables | {"followup_request": clinic.followups(normalized(tables))}
+    tables["followup_request"] = clinic.followups(normalized(tables))
+    claims = [row if clinic.chance(0.7) else clinic.row("visit_procedure") for row in tables["visit_procedure"]]
+    return tables | {"claim_line": [row | {"claim_line_id": number} for number, row in enumerate(claims)]}

@@ -58,7 +58,8 @@ def _require_sound(db: Database, spec: TableSpec, row: dict) -> None:
 def _replace(db: Database, table: str, rows: list[dict], values: dict | None) -> int:
     """Remove some rows of a table, or set ``values`` on them. Lists and rows are never changed in place."""
     chosen = set(map(id, rows))
-    db[table] = [row for row in db[table] if id(row) not in chosen] + [row | values for row in rows if values is not None]
+    changed = [] if values is None else [row | values for row in rows]
+    db[table] = [row for row in db[table] if id(row) not in chosen] + changed
     return len(rows)
 
 
@@ -126,7 +127,7 @@ def differences(old: Database, new: Database) -> list[dict]:
         by_key = defaultdict(lambda: ([], []))
         for side, db in enumerate((old, new)):
             for row in db[name]:
-                by_key[tuple(row[column] for column in spec.primary_key)][side].append(tuple(map(row.get, spec.columns)))
+                by_key[tuple(map(row.get, spec.primary_key))][side].append(tuple(map(row.get, spec.columns)))
         for key, (before, after) in by_key.items():
             if Counter(before) != Counter(after):
                 is_pair = len(before) == len(after) == 1

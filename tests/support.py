@@ -10,15 +10,15 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlake.duckdb_sql import statement
-from wardlake.schema import FEEDS, STORED_TABLES
+from wardlake.schema import SIDE_TABLES, STORED_TABLES
 from wardlake.sources import Store, TableFiles
 from wardlake.sources.tables import file_schema
 
-FILES = (*STORED_TABLES, *FEEDS)
+FILES = (*STORED_TABLES, *SIDE_TABLES)
 
 WITHOUT_SHORTCUTS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -60,6 +60,23 @@ def failing_writes(table: str) -> Iterator[None]:
         yield
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of everything that is written meanwhile, to an output or to scratch."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def run_ahead(request, run: Callable[[str], object]) -> dict[str, Future]:
     """Run the jobs of all selected tests that use a fixture, several at a time. Each test takes its own outcome."""
     names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
@@ -89,10 +106,10 @@ def read_tables(folder: str) -> dict[str, list[dict]]:
     return {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in FILES}
 
 
-def query(folder: str, sql: str) -> list[dict]:
+def query(folder: str, sql: str, tables: tuple[str, ...] = FILES) -> list[dict]:
     """The rows of a DuckDB statement over a folder of raw tables."""
     with duckdb.connect() as connection:
-        for table in FILES:
+        for table in tables:
             connection.from_arrow(pq.read_table(f"{folder}/{table}.parquet")).create(table)
         return connection.sql(sql).to_arrow_table().to_pylist()
 

@@ -13,7 +13,9 @@ from wardlake.schema import NORMAL_TABLES, OnDelete, referrers
 from wardlake.sources import Store, open_tables
 
 REFERENCES = [(name, key) for name, spec in NORMAL_TABLES.items() for key in spec.foreign_keys]
-for_each_reference = pytest.mark.parametrize(("child", "key"), REFERENCES, ids=lambda part: getattr(part, "column", part))
+for_each_reference = pytest.mark.parametrize(
+    ("child", "key"), REFERENCES, ids=[f"{child}.{key.column}" for child, key in REFERENCES]
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +30,11 @@ def fates_of(tables: dict, keys: dict) -> dict[int, str]:
         fates |= {id(row): "blocked" for key in keys[name] for row in holders(tables[name], key, spec.primary_key)}
     for name in [*NORMAL_TABLES] * 5:
         for row in [row for row in tables[name] if fates.get(id(row)) == "blocked"]:
-            found = [(key.on_delete, id(child)) for table, key in referrers(name) for child in holders(tables[table], row, (key.column,))]
+            found = [
+                (key.on_delete, id(child))
+                for table, key in referrers(name)
+                for child in holders(tables[table], row, (key.column,))
+            ]
             remaining = [(action, child) for action, child in found if fates.get(child) not in ("deleted", "cascaded")]
             if all(action is not OnDelete.RESTRICT for action, _ in remaining):
                 fates[id(row)] = "deleted"
@@ -40,7 +46,8 @@ def fates_of(tables: dict, keys: dict) -> dict[int, str]:
 def summary_of(tables: dict, fates: dict) -> list[dict]:
     counts = {name: Counter(fates.get(id(row)) for row in rows) for name, rows in tables.items()}
     return [
-        {"table_name": name, "rows_before": count.total(), "rows_after": count.total() - count["deleted"] - count["cascaded"]}
+        {"table_name": name, "rows_before": count.total()}
+        | {"rows_after": count.total() - count["deleted"] - count["cascaded"]}
         | {f"rows_{fate}": count[fate] for fate in FATES}
         for name, count in counts.items()
     ]
@@ -58,9 +65,11 @@ def deleted(spark, hostile_dir, tables):
 def test_a_delete_honours_the_reference(deleted, tables, child, key):
     after, fates = deleted
     remaining = [row for row in tables[child] if fates.get(id(row)) not in ("deleted", "cascaded")]
-    assert_same_rows(after[child], [row | {"procedure_id": None} if fates.get(id(row)) == "cleared" else row for row in remaining])
+    wanted = [row | {"procedure_id": None} if fates.get(id(row)) == "cleared" else row for row in remaining]
+    assert_same_rows(after[child], wanted)
     blocked = {row[key.column] for row in tables[key.parent] if fates.get(id(row)) == "blocked"}
-    blocking = Counter(row[key.column] for row in remaining if key.on_delete is OnDelete.RESTRICT and row[key.column] in blocked)
+    restricting = remaining if key.on_delete is OnDelete.RESTRICT else []
+    blocking = Counter(row[key.column] for row in restricting if row[key.column] in blocked)
     recorded = after["blocked_keys"].where(f"table_name = '{key.parent}' AND child_table = '{child}'")
     assert dict(tuples_of(recorded, "blocked_id", "blocking_rows")) == blocking
     assert blocking or key.on_delete is not OnDelete.RESTRICT
@@ -69,8 +78,10 @@ def test_a_delete_honours_the_reference(deleted, tables, child, key):
 def test_the_feeds_deletes_are_counted_by_table(spark, data_root):
     raw = read_tables(data_root / "sf0.001")
     deletes = [request for request in raw["followup_request"] if request["change_type"] == "DELETE"]
-    keys, tables = {name: [row for row in deletes if row["target_table"] == name] for name in NORMAL_TABLES}, normalized(raw)
-    assert_same_rows(maintenance.delete_by_keys(spark, data_root / "sf0.001"), summary_of(tables, fates_of(tables, keys)))
+    keys = {name: [row for row in deletes if row["target_table"] == name] for name in NORMAL_TABLES}
+    tables = normalized(raw)
+    wanted = summary_of(tables, fates_of(tables, keys))
+    assert_same_rows(maintenance.delete_by_keys(spark, data_root / "sf0.001"), wanted)
 
 
 @pytest.fixture(scope="module")
@@ -78,15 +89,20 @@ def renumbered(spark, hostile_dir, tables, tmp_path_factory):
     """The renumbered snapshot, what the job returned, and for each id column the new ids that it should have."""
     output = str(tmp_path_factory.mktemp("renumbered"))
     listed = rows_of(maintenance.renumber_ids(spark, hostile_dir, output, first_id=3))
-    ids = {spec.own_id: sorted(row[spec.own_id] for row in tables[name]) for name, spec in NORMAL_TABLES.items() if spec.own_id}
-    return open_tables(spark, output), listed, {column: {old: new for new, old in enumerate(ids[column], 3)} for column in ids}
+    new_ids = {
+        spec.own_id: {old: new for new, old in enumerate(sorted(row[spec.own_id] for row in tables[name]), 3)}
+        for name, spec in NORMAL_TABLES.items()
+        if spec.own_id
+    }
+    return open_tables(spark, output), listed, new_ids
 
 
 @for_each_reference
 def test_a_new_id_reaches_the_reference(renumbered, tables, child, key):
     after, _, new_ids = renumbered
     for name in (child, key.parent):
-        wanted = [row | {column: ids.get(row[column]) for column, ids in new_ids.items() if column in row} for row in tables[name]]
+        columns = set(new_ids) & set(NORMAL_TABLES[name].columns)
+        wanted = [row | {column: new_ids[column].get(row[column]) for column in columns} for row in tables[name]]
         assert_same_rows(after[name], wanted)
     dangling = Counter(row[key.column] for row in tables[child] if row[key.column] not in (None, *new_ids[key.column]))
     cleared = after["cleared_references"].where(f"table_name = '{child}' AND column_name = '{key.column}'")
@@ -114,7 +130,8 @@ def test_an_ambiguous_or_colliding_mapping_is_refused(spark, hostile_dir, tmp_pa
 
 def test_swapping_two_plans_rewrites_only_plans_and_coverages(spark, hostile_dir, tables):
     swap = {1: 2, 2: 1}
-    store = change_ids(spark, hostile_dir, {"insurance_plan": spark.createDataFrame(swap.items(), ["old_id", "new_id"])})
+    mapping = spark.createDataFrame(swap.items(), ["old_id", "new_id"])
+    store = change_ids(spark, hostile_dir, {"insurance_plan": mapping})
     assert set(store) & set(NORMAL_TABLES) == {"insurance_plan", "insurance_coverage"}
     moved = [row | {"plan_id": swap.get(row["plan_id"], row["plan_id"])} for row in tables["insurance_coverage"]]
     assert_same_rows(store["insurance_coverage"], moved)

@@ -1,7 +1,5 @@
 """Named databases, and reports on the normal form."""
 
-import pytest
-
 from tests.sequential import normalized
 from tests.support import assert_same_rows, expected, read_tables, tuples_of
 from wardlake import insurance, loading, plans
@@ -18,10 +16,11 @@ def assert_views(spark, database: str, folder: str) -> None:
 
 
 def test_two_databases_coexist_and_views_follow_replaced_tables(spark, hostile_dir, data_root, tmp_path):
-    listed = plans.named_database(spark, hostile_dir, str(tmp_path / "the clinic's"), raw_name="north", clean_name="south")
-    counts = {(label, name): count for label, name, count in tuples_of(listed, "database_label", "object_name", "row_count")}
+    output = str(tmp_path / "the clinic's")
+    listed = plans.named_database(spark, hostile_dir, output, raw_name="north", clean_name="south")
+    counts = {(label, name): count for label, name, _, count, _ in tuples_of(listed)}
     assert len(counts) == 32 and listed.where("object_kind = 'VIEW'").count() == 4
-    built = Store(spark, str(tmp_path / "the clinic's" / "built"))
+    built = Store(spark, f"{output}/built")
     for name, rows in normalized(read_tables(hostile_dir)).items():
         assert (counts["raw", name], counts["clean", name]) == (len(rows), built[name].count())
     assert_views(spark, "north", hostile_dir)

@@ -1,14 +1,18 @@
 """What must hold for all jobs, and the shape of the plans that matter most at scale."""
 
 import re
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from tests.support import assert_same_rows, expected, rows_of, run_ahead, write_tables
-from wardlake import loading, reports
+from tests.support import assert_same_rows, expected, plan_of, rows_of, run_ahead, settings, write_tables, written_plans
+from wardlake import loading, network, plans, reports, revenue
 from wardlake.jobs import JOBS
-from wardlake.sources import materialize
+from wardlake.loading.database import classify_rows
+from wardlake.reports.catalog import register_catalog
+from wardlake.schema import TABLES
+from wardlake.sources import Store, materialize, open_tables
 
 # Jobs that account for tables or reports, and so return rows even when there is no data.
 ROWS_WITHOUT_DATA = {
@@ -20,27 +24,29 @@ ROWS_WITHOUT_DATA = {
     "delete_by_keys": 14,
     "named_database": 32,
 }
-
-
-def plan_of(frame) -> str:
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
+PROMISED_COLUMNS = dict(re.findall(r"(?m)^(\w+): (.*)", Path(__file__).with_name("result_columns.txt").read_text()))
 
 
 @pytest.fixture(scope="module")
 def on_empty(request, spark, tmp_path_factory):
+    """By job: its plan, columns and rows on empty tables. And the plans of all that the jobs wrote on the way."""
     folder = write_tables(tmp_path_factory.mktemp("empty"), {})
 
-    def run(name: str) -> tuple[str, list[dict]]:
+    def run(name: str) -> tuple[str, str, list[dict]]:
         result = JOBS[name](spark, folder)
-        return plan_of(result), rows_of(result)
+        return plan_of(result), ", ".join(map(" ".join, result.dtypes)), rows_of(result)
 
-    return run_ahead(request, run)
+    with written_plans() as written:
+        return run_ahead(request, run), written
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result_from_a_plan_without_slow_operators(on_empty, name):
-    plan, rows = on_empty[name].result()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+def test_empty_tables_give_the_promised_columns_from_plans_without_slow_operators(on_empty, name):
+    results, written = on_empty
+    plan, columns, rows = results[name].result()
+    assert not [operator for operator in SLOW_OPERATORS for text in (plan, *written) if operator in text]
+    assert columns == PROMISED_COLUMNS.get(name, columns)
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
@@ -75,3 +81,44 @@ def test_top_bills_are_cut_down_before_the_shuffle(distributed, sample_dir):
 def test_a_filter_on_the_pressure_view_passes_through_its_salted_join(distributed, sample_dir):
     plan = plan_of(reports.patient_bp_trend(distributed, sample_dir).where("patient_id = 12"))
     assert len(re.findall(r"PushedFilters:.*EqualTo\(patient_id,12\)", plan)) == 2
+
+
+def test_top_bills_are_ranked_before_any_name_is_read(distributed, sample_dir):
+    with written_plans() as written:
+        reports.top_billed_visits(distributed, sample_dir)
+    assert written and not any("first_name" in plan for plan in written)
+
+
+def test_buckets_are_obeyed_whatever_the_number_of_partitions(spark, sample_dir, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        loading.publish_tables(spark, sample_dir, str(tmp_path), buckets=4)
+    assert sum(files.bucketing == ("visit_id", 4) for files in Store(spark, str(tmp_path)).files.values()) == 5
+
+
+def test_the_rollup_multiplies_totals_rather_than_rows(spark, sample_dir):
+    assert re.search(r"Expand \(\d+\)\s+\+- HashAggregate", plan_of(revenue.revenue_rollup(spark, sample_dir)))
+
+
+def test_the_months_of_the_fact_table_reach_the_scan_of_visits(spark, sample_dir):
+    with written_plans() as written:
+        plans.visit_fact_table(spark, sample_dir, months=["2024-02"])
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(visit_start.*LessThan\(visit_start", written[-1])
+    assert written[-1].count("Join type: LeftSemi") == 4
+
+
+def test_a_table_is_sampled_for_hot_keys_once(distributed, sample_dir):
+    db = open_tables(distributed, sample_dir)
+    frame = type(db["invoice"])
+    with mock.patch.object(frame, "sample", autospec=True, side_effect=frame.sample) as sampled:
+        classify_rows(db["clinical_visit"], TABLES["clinical_visit"], db)
+        assert sampled.call_count == 1
+        register_catalog(distributed, db)
+        sampled.reset_mock()
+        register_catalog(distributed, db)
+        assert sampled.call_count == 0
+
+
+def test_the_search_for_communities_frees_the_passes_that_it_has_superseded(spark, hostile_dir, tmp_path):
+    with mock.patch("wardlake.sources.scratch.shared_folder", return_value=str(tmp_path)), written_plans() as written:
+        network.provider_communities(spark, hostile_dir)
+    assert len(list(tmp_path.glob("*/rows-*"))) < len(written) * 0.6

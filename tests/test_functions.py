@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings, tuples_of
-from wardlake.functions import fold, has_code, month_label, month_range, seconds_between
+from wardlake.functions import fold, has_code, has_prefix, month_label, month_range, seconds_between
 from wardlake.functions.literals import literal_fault, literal_of, payload_literals, read_literal
 from wardlake.schema.clinic import DATE, FLAG, MONEY, READING, TEXT, TIME
 
@@ -62,11 +62,16 @@ def test_literals(spark, dtype, wanted):
 
 def test_codes_and_keys_ignore_case_and_accents_but_not_space(spark):
     alike = ["TELE", "tele", "TÉLÉ", "te\u0301lè"]
-    different = ["TELE ", " TELE", "TE LE", "TELE\t", "TEL", ""]
+    different = ["TELE ", " TELE", "TE LE", "TELE\t", "TEL", "", "TELE\x1f", "TELE\u200b", "ＴELE"]
     found = evaluate(spark, alike + different, has_code("text", "TELE"), fold("text") == "TELE")
     assert found == dict.fromkeys(alike, [True, True]) | dict.fromkeys(different, [False, False])
 
 
+def test_letters_without_a_base_letter_are_their_own_in_codes_and_keys_alike(spark):
+    checks = has_code("text", "O", "SS"), has_prefix("text", "ø"), fold("text")
+    assert evaluate(spark, ["Ø", "ß"], *checks) == {"Ø": [False, True, "Ø"], "ß": [False, False, "ß"]}
+
+
 def test_folding_covers_other_alphabets(spark):
     assert evaluate(spark, ["άς", "ёж", "ấ漢😀"], fold("text")) == {"άς": ["ΑΣ"], "ёж": ["ЕЖ"], "ấ漢😀": ["A漢😀"]}
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import FILES, assert_same_rows, expected, query, rows_of
+from tests.support import FILES, assert_same_rows, expected, query, rows_of, tuples_of, write_tables
 from wardlake import models
 from wardlake.schema import NESTED
 from wardlake.sources import Store, open_tables
@@ -83,6 +83,50 @@ def test_complaints_predict_diagnoses_whatever_their_case_and_spacing(spark, sam
     assert scored.groupby(words).predicted_diagnosis_id.nunique().max() == 1
 
 
+def test_a_word_seen_once_among_very_many_decides_a_diagnosis(spark, tmp_path):
+    # Made-up complaints: 60,000 terms that occur at least twice, and one word that does not.
+    common = [" ".join(f"w{100 * line + place}" for place in range(100)) for line in range(300)]
+    training = [*((text, diagnosis) for text in common for diagnosis in (1, 2)), ("rarity", 2), *[("w1", 1)] * 2]
+    visits = [{"chief_complaint": text, "visit_start": datetime(2025, 1, 1)} for text, _ in training]
+    visits += [{"chief_complaint": text, "visit_start": datetime(2025, 8, 1)} for text in ("Rarity", "unseen")]
+    tables = {
+        "diagnosis": [{"diagnosis_id": 1}, {"diagnosis_id": 2}],
+        "clinical_visit": [{"visit_id": n, **visit} for n, visit in enumerate(visits)],
+        "visit_diagnosis": [
+            {"visit_id": n, "diagnosis_id": found, "diagnosis_role": "PRIMARY"} for n, (_, found) in enumerate(training)
+        ],
+    }
+    predicted = models.diagnosis_from_complaint(spark, write_tables(tmp_path, tables)).orderBy("visit_id")
+    assert tuples_of(predicted, "predicted_diagnosis_id") == [(2,), (1,)]
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "later", "unknown_then"),
+    [
+        (
+            "unpaid_invoice_model",
+            "invoice",
+            "issued_at >= TIMESTAMP_NTZ '2025-04-01' AND upper(invoice_status) IN ('OPEN', 'PAID', 'PARTIALLY_PAID')",
+            dict.fromkeys(["invoice_status", "paid_amount", "paid_at", "payment_method", "payer_type"], "NULL"),
+        ),
+        (
+            "visit_duration_model",
+            "clinical_visit",
+            "date(visit_start) >= '2025-07-01' AND timestampdiff(MINUTE, visit_start, visit_end) BETWEEN 1 AND 400",
+            {"visit_end": "visit_end + INTERVAL 30 MINUTES", "notes": "'changed'"},
+        ),
+    ],
+)
+def test_a_prediction_ignores_what_becomes_known_only_afterwards(spark, data_root, name, table, later, unknown_then):
+    source = str(data_root / "sf0.001")
+    tables = frames(spark, source)
+    altered = {column: F.expr(f"if({later}, {value}, {column})") for column, value in unknown_then.items()}
+    tables[table] = tables[table].withColumns(altered)
+    before, after = [table_of(getattr(models, name)(spark, db).orderBy(1)) for db in (source, tables)]
+    assert (before.iloc[:, 1] != after.iloc[:, 1]).any()
+    np.testing.assert_allclose(before.iloc[:, 2], after.iloc[:, 2], atol=1e-6)
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, data_root, size):
     patients = table_of(models.patient_segments(spark, str(data_root / size)))
@@ -118,6 +162,24 @@ def test_the_forecast_ignores_the_days_that_it_predicts(spark, sample_dir):
     assert_same_rows(blind.drop("actual_visits"), informed.drop("actual_visits"))
 
 
+def test_a_mistyped_year_or_one_more_week_of_history_hardly_moves_the_forecast(spark, large_dir):
+    tables = frames(spark, large_dir)
+    visits = tables["clinical_visit"]
+
+    def total(history) -> float:
+        forecast = models.visit_demand_forecast(spark, tables | {"clinical_visit": history})
+        return table_of(forecast).predicted_visits.sum()
+
+    def last_weeks(weeks: int):
+        return visits.where(F.to_date("visit_start") >= date(2026, 3, 1) - timedelta(weeks=weeks))
+
+    stray = visits.where("department_id = 1").limit(1).withColumn("visit_start", F.expr("TIMESTAMP_NTZ '2020-01-01'"))
+    usual = total(visits)
+    assert total(visits.union(stray)) == pytest.approx(usual, rel=0.02)
+    assert total(last_weeks(78)) == pytest.approx(total(last_weeks(79)), rel=0.01)
+    assert total(last_weeks(3)) == pytest.approx(usual, rel=0.15)
+
+
 def test_a_no_show_score_ignores_its_own_and_later_outcomes(spark, sample_dir):
     day, tables = datetime(2025, 10, 6).date(), frames(spark, sample_dir)
     scheduled = F.to_date("scheduled_start")

@@ -3,7 +3,7 @@
 Names, codes and member numbers are made up for the test.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -112,6 +112,26 @@ def test_one_bad_row_rejects_the_insert(spark, database, bad_row, fault):
     assert Store(spark, database).version == version
 
 
+def test_an_unreadable_reference_is_a_fault_like_any_other(spark, database):
+    with pytest.raises(RejectedInsert, match="unreadable procedure_id"):
+        insert(spark, database, "invoice_line", "invoice_id description unit_price procedure_id", [(1, "X", 5, "abc")])
+
+
+def test_typed_times_and_numbers_are_taken_as_they_are_meant(spark, tmp_path):
+    create_database(spark, str(tmp_path))
+    typed = """
+        SELECT 'R1' AS mrn, 'A' AS first_name, 'B' AS last_name, 'F' AS sex,
+               TIMESTAMP_NTZ '1990-05-06 07:08:09' AS date_of_birth,
+               TIMESTAMP_NTZ '2026-01-02 03:04:05.678' AS created_at
+    """
+    insert_rows(str(tmp_path), "patient", spark.sql(typed), ["mrn"])
+    insert(spark, str(tmp_path), "procedure_master", "proc_code name category base_price", [("P", "Dear", "ECG", 2e7)])
+    db = open_tables(spark, tmp_path)
+    [(born, created)] = tuples_of(db["patient"], "date_of_birth", "created_at")
+    assert (born, created) == (date(1990, 5, 6), datetime(2026, 1, 2, 3, 4, 5))
+    assert tuples_of(db["procedure_master"], "base_price") == [(20_000_000,)]
+
+
 @pytest.mark.parametrize("report", [reports.department_monthly_billing, reports.monthly_department_revenue])
 def test_monthly_billing(spark, database, report):
     assert tuples_of(report(spark, database)) == [

@@ -19,7 +19,8 @@ DELETE = {"request_id": 1, "batch_id": 1, "change_type": "DELETE", "target_table
 
 @pytest.fixture
 def source(tmp_path):
-    tables = {"clinical_visit": [{"visit_id": 1}], "invoice": INVOICES, "invoice_line": LINES, "change_request": [DELETE]}
+    tables = {"clinical_visit": [{"visit_id": 1}], "invoice": INVOICES, "invoice_line": LINES}
+    tables["change_request"] = [DELETE]
     return write_tables(tmp_path / "in", tables)
 
 
@@ -64,7 +65,9 @@ def test_a_snapshot_of_dataframes_keeps_all_their_tables(spark, source, output):
     assert set(Store(spark, output)) >= {*FILES, *NESTED}
 
 
-@pytest.mark.parametrize("job", [audits.audit_foreign_key, audits.audit_not_null, loading.assign_keys, maintenance.delete_restrict])
+@pytest.mark.parametrize(
+    "job", [audits.audit_foreign_key, audits.audit_not_null, loading.assign_keys, maintenance.delete_restrict]
+)
 def test_a_missing_table_is_an_error(spark, source, job):
     db = open_tables(spark, source)
     with pytest.raises(KeyError, match="no table invoice"):

@@ -1,7 +1,9 @@
 """Snapshots, scratch space and the command line."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,7 +11,7 @@ from tests.support import add_file, assert_same_rows, tuples_of, write_tables
 from wardlake import reports
 from wardlake.cli import build_parser, main
 from wardlake.jobs import JOBS
-from wardlake.sources import Store, materialize, open_tables
+from wardlake.sources import Store, materialize, open_tables, release
 from wardlake.sources.scratch import shared_folder
 
 
@@ -62,13 +64,23 @@ def test_intermediate_rows_go_to_the_shared_folder(spark):
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
-    def cluster(warehouse: str) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def cluster(warehouse: str, checkpoints: str | None = None) -> SimpleNamespace:
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoints)
         return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
 
     assert shared_folder(cluster("hdfs:///warehouse")) == "hdfs:///warehouse"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster("file:/home/user/spark-warehouse"))
+    with pytest.raises(RuntimeError, match="is local"):
+        shared_folder(cluster("hdfs:///warehouse", "file:/tmp/checkpoints"))
+
+
+def test_only_scratch_tables_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    scratch, given = materialize(spark.range(3)), spark.read.parquet(str(tmp_path / "given"))
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (scratch, given)]
+    release(scratch, given)
+    assert [file.exists() for file in files] == [False, True]
 
 
 def test_every_job_has_a_command():

@@ -10,9 +10,10 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same_rows, expected, read_tables, tuples_of, write_tables
+from tests.support import add_file, assert_same_rows, expected, plan_of, read_tables, settings, tuples_of, write_tables
 from wardlake import streaming
 from wardlake.sources import Store
+from wardlake.streaming.runner import MAX_WRITES, near_keys
 
 STREAMED_TABLES = {
     "stream_request_intake": ["change_request"],
@@ -22,6 +23,12 @@ STREAMED_TABLES = {
     "stream_department_arrivals": ["clinical_visit"],
     "stream_unbilled_visits": ["clinical_visit", "invoice"],
 }
+# The table that would be costly to rewrite in every batch.
+MAIN_TABLES = {
+    "stream_request_intake": "landed",
+    "stream_patient_balances": "accounts",
+    "stream_latest_vitals": "patient_vitals",
+}
 
 
 def crash(*, after_publishing: bool):
@@ -59,6 +66,40 @@ def test_portions_and_crashes_do_not_change_the_result(spark, hostile_dir, tmp_p
         assert_same_rows(store["quarantine"], Store(spark, str(tmp_path / "at_once"))["quarantine"])
 
 
+@pytest.fixture(scope="module")
+def after_thirty_batches(spark, data_root, tmp_path_factory):
+    """By stream: its result and its output folder after its input came as thirty files."""
+    raw = read_tables(data_root / "sf0.001")
+    folders = {name: tmp_path_factory.mktemp(name) for name in MAIN_TABLES}
+
+    def run(name: str) -> tuple:
+        [table], output = STREAMED_TABLES[name], str(folders[name] / "out")
+        source = write_tables(folders[name] / "in", {**raw, table: raw[table][::30]})
+        for portion in range(1, 30):
+            add_file(source, table, raw[table][portion::30])
+        return getattr(streaming, name)(spark, source, output, files_per_batch=1), output
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), ThreadPoolExecutor() as pool:
+        return dict(zip(MAIN_TABLES, pool.map(run, MAIN_TABLES)))
+
+
+@pytest.mark.parametrize("name", MAIN_TABLES)
+def test_small_batches_append_and_leave_few_folders(spark, data_root, after_thirty_batches, name):
+    result, output = after_thirty_batches[name]
+    assert_same_rows(result, expected(str(data_root / "sf0.001"), name))
+    versions = [Store(spark, output, version).files for version in range(1, Store(spark, output).version + 1)]
+    assert len(versions) >= 30
+    assert all(len(files.writes()) <= MAX_WRITES for tables in versions for files in tables.values())
+    main = [tables[MAIN_TABLES[name]] for tables in versions]
+    assert sum(bool((before - after).folders) for before, after in zip(main, main[1:])) <= len(versions) / 3
+
+
+def test_a_batchs_keys_reach_the_scan_as_ranges(spark, sample_dir):
+    batch = spark.createDataFrame([(5,), (7,), (None,), (9000,)], "visit_id long")
+    visits = spark.read.parquet(f"{sample_dir}/clinical_visit.parquet").where(near_keys(batch, "visit_id"))
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(visit_id,5),LessThanOrEqual(visit_id,7))" in plan_of(visits)
+
+
 def test_a_payment_takes_a_patient_off_the_list_and_an_older_request_cannot_undo_it(spark, tmp_path):
     invoice = {"invoice_id": 1, "visit_id": 1, "total_amount": Decimal(300), "paid_amount": Decimal(0)}
     tables = {"patient": [{"patient_id": 7}], "clinical_visit": [{"visit_id": 1, "patient_id": 7}]}

@@ -50,7 +50,9 @@ def _as_requests(rows: DataFrame, spec: TableSpec, order_by: Sequence[str], now:
     texts = {name: _as_literal(rows, spec[name]) for name in sent}
     literals = F.struct(F.lit(sent), F.array(*texts.values()))
     references = {key.column: texts.get(key.column, F.lit(None).cast("string")) for key in spec.foreign_keys}
-    unreadable = {f"unreadable {name}": F.isnotnull(literal_fault(text, spec[name].dtype)) for name, text in references.items()}
+    unreadable = {
+        f"unreadable {name}": F.isnotnull(literal_fault(text, spec[name].dtype)) for name, text in references.items()
+    }
     return running(rows, [], order_by, number="request_id").select(
         "request_id",
         F.lit(now.isoformat(" ", "seconds")).alias("submitted_at"),

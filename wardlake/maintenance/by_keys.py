@@ -101,11 +101,12 @@ def delete_rows(spark: SparkSession, source: Source, keys: Mapping[str, DataFram
     def build(store: Store) -> dict[str, TableFiles]:
         deletion = _Deletion(db, named)
         marked = concurrently(spark, deletion.marked, NORMAL_TABLES)
-        fates = [rows.select(F.lit(name).alias("table_name"), "fate", F.lit(1).alias("row")) for name, rows in marked.items()]
+        fates = [rows.selectExpr(f"'{name}' AS table_name", "fate", "1 AS row") for name, rows in marked.items()]
         counts = [F.count_if(F.col("fate") == fate).alias(f"rows_{fate}") for fate in FATES]
         per_table = union_all([listed(spark, marked, "table_name"), *fates]).groupBy("table_name")
         counted = per_table.agg(F.count("row").alias("rows_before"), *counts)
-        summary = store.write("summary", counted.selectExpr("*", "rows_before - rows_deleted - rows_cascaded AS rows_after"))
+        rows_after = F.expr("rows_before - rows_deleted - rows_cascaded")
+        summary = store.write("summary", counted.withColumn("rows_after", rows_after))
         changed = store.read(summary).where("rows_after < rows_before OR rows_cleared > 0").select("table_name")
         tables = {name: marked[name].where(_REMAINS).drop("fate") for (name,) in changed.collect()}
         return {"summary": summary, **store.write_all({**tables, "blocked_keys": deletion.blockers()})}
@@ -127,14 +128,18 @@ def _complete_mapping(db: Tables, spec: TableSpec, mapping: DataFrame) -> DataFr
     """Every stored id of the table with its ``new_id``, if that leaves each row an id of its own."""
     given = mapping.select(F.col("old_id").alias(spec.own_id), "new_id", F.lit(True).alias("given"))
     new_id = F.when(F.col("given"), F.col("new_id")).otherwise(F.col(spec.own_id))
-    complete = materialize(db.ids(spec.name).join(given, spec.own_id, "left").select(spec.own_id, new_id.alias("new_id")))
-    uses = complete.selectExpr(f"stack(2, 'from', {spec.own_id}, 'to', new_id) AS (side, id)").groupBy("side", "id").count()
+    stored = db.ids(spec.name).join(given, spec.own_id, "left")
+    complete = materialize(stored.select(spec.own_id, new_id.alias("new_id")))
+    ends = complete.selectExpr(f"stack(2, 'from', {spec.own_id}, 'to', new_id) AS (side, id)")
+    uses = ends.groupBy("side", "id").count()
     if fault := uses.where("count > 1 OR id IS NULL").first():
         raise ValueError(f"The mapping for {spec.name} leads {fault['count']} row(s) {fault.side} the id {fault.id}")
     return complete
 
 
-def change_ids(spark: SparkSession, source: Source, mappings: Mapping[str, DataFrame], output: str | None = None) -> Store:
+def change_ids(
+    spark: SparkSession, source: Source, mappings: Mapping[str, DataFrame], output: str | None = None
+) -> Store:
     """Change own ids from ``old_id`` to ``new_id`` as ``mappings`` says by table, and carry all references along.
 
     All changes take effect at once, so ids may be swapped. Raises ``ValueError`` before anything is
@@ -147,7 +152,8 @@ def change_ids(spark: SparkSession, source: Source, mappings: Mapping[str, DataF
         raise ValueError("Give a mapping for at least one table, and only for tables with an id of their own")
 
     def distinct_pairs(table: str) -> DataFrame:
-        return materialize(mappings[table].selectExpr("bigint(old_id) AS old_id", "bigint(new_id) AS new_id").distinct())
+        pairs = mappings[table].selectExpr("bigint(old_id) AS old_id", "bigint(new_id) AS new_id")
+        return materialize(pairs.distinct())
 
     given = concurrently(spark, distinct_pairs, mappings)
 

@@ -47,11 +47,13 @@ def _suggest(complaints: DataFrame, training: DataFrame, counts: DataFrame) -> D
     # The diagnosis catalogue bounds this list.
     every_label = labels.agg(F.collect_list(F.struct("*"))).scalar()
     lengths = sized.select("known").distinct().withColumn("labels", every_label)
-    defaults = lengths.select("known", F.array_min(F.transform("labels", lambda label: loss(label, 0.0))).alias("option"))
+    best_unsupported = F.array_min(F.transform("labels", lambda label: loss(label, 0.0)))
+    defaults = lengths.select("known", best_unsupported.alias("option"))
 
     matches = lookup(terms, counts, "term").groupBy("chief_complaint", "diagnosis")
     supported = matches.agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence")).join(labels, "diagnosis")
-    scored = supported.join(sized, "chief_complaint").withColumn("option", loss(F.struct(*labels.columns), F.col("evidence")))
+    option = loss(F.struct(*labels.columns), F.col("evidence"))
+    scored = supported.join(sized, "chief_complaint").withColumn("option", option)
     options = union_all(rows.select("chief_complaint", "option") for rows in (scored, sized.join(defaults, "known")))
     return options.groupBy("chief_complaint").agg(F.min("option")["diagnosis"].alias("suggestion"))
 

@@ -41,7 +41,8 @@ def _clinic_curve(history: DataFrame, horizon: int) -> DataFrame:
     features = {f"weekday_{day}": F.when(F.pmod(offset, 7) == day, WEEKDAY_SCALE) for day in range(6)}
     features |= {"trend": years, "season_sin": F.sin(tau * years), "season_cos": F.cos(tau * years)}
     weeks = history.select((offset - F.pmod(offset, 7)).alias("offset")).distinct()
-    days = weeks.select(F.explode(F.sequence(offset, offset + 6)).alias("offset")).union(history.sparkSession.range(horizon))
+    recorded = weeks.select(F.explode(F.sequence(offset, offset + 6)).alias("offset"))
+    days = recorded.union(history.sparkSession.range(horizon))
     totals = days.join(history.groupBy("offset").agg(F.sum("visits").alias("visits")), "offset", "left")
     columns = as_features({**features, "label": F.col("visits"), "weight": _weight(CURVE_HALF_LIFE)})
     totals = materialize(totals.select("offset", *columns).coalesce(1))

@@ -29,7 +29,7 @@ def publish_predictions(
     model: PipelineModel | None = None,
     **tables: DataFrame,
 ) -> DataFrame:
-    """Publish ``predictions`` and their ``quality`` together with any other ``tables``, and return the stored predictions.
+    """Publish ``predictions``, their ``quality`` and any other ``tables`` together, and return the stored predictions.
 
     With an ``output`` folder the fitted model is saved too, at the path noted as the store's ``model``.
     """

@@ -15,7 +15,8 @@ from wardlake.sources import Source, open_tables, output_store
 _VIEWS = {
     BILLING_VIEW: """
         SELECT name AS department_name, left(string(date(visit_start)), 7) AS billing_month,
-               count(*) AS total_invoices, sum(total_amount) AS total_billed_amount, sum(paid_amount) AS total_paid_amount
+               count(*) AS total_invoices, sum(total_amount) AS total_billed_amount,
+               sum(paid_amount) AS total_paid_amount
         FROM {database}.invoice
         JOIN {database}.clinical_visit USING (visit_id)
         JOIN {database}.department USING (department_id)
@@ -45,8 +46,8 @@ def register_database(spark: SparkSession, source: Source, name: str, output: st
         raise ValueError(f"{name!r} is no database name: use letters, digits and underscores")
     db, database = normal_form(open_tables(spark, source)), f"`{name}`"
     store = output_store(db, output)
-    unwritten = [table for table in NORMAL_TABLES if not db.folder_of(table)]
-    store.run_step("copy", db.fingerprint(NORMAL_TABLES), lambda: store.write_all({table: db[table] for table in unwritten}))
+    unwritten = {table: db[table] for table in NORMAL_TABLES if not db.folder_of(table)}
+    store.run_step("copy", db.fingerprint(NORMAL_TABLES), lambda: store.write_all(unwritten))
     copies = open_tables(spark, store)
 
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", args={"path": f"{store.folder.uri}/_catalog"})
@@ -55,7 +56,8 @@ def register_database(spark: SparkSession, source: Source, name: str, output: st
         if spark.catalog.tableExists(f"{database}.{table}"):
             spark.sql(f"ALTER TABLE {database}.{table} SET LOCATION :path", args=where)
         else:
-            spark.sql(f"CREATE TABLE {database}.{table} ({spec.schema.toDDL()}) USING parquet LOCATION :path", args=where)
+            columns = spec.schema.toDDL()
+            spark.sql(f"CREATE TABLE {database}.{table} ({columns}) USING parquet LOCATION :path", args=where)
     for view, definition in _VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {definition.format(database=database)}")
 

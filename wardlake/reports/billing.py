@@ -102,11 +102,13 @@ def top_billed_visits(spark: SparkSession, source: Source, *, top: int = 3) -> D
     visits = db["clinical_visit"].withColumn("month", month_start("visit_start"))
     known = lookup(visits, db.ids("patient"), "patient_id", "left_semi", keys_like=db["clinical_visit"])
     known = lookup(known, db.ids("department"), "department_id", "left_semi", keys_like=db["clinical_visit"])
-    billed = lookup(db["invoice"], known, "visit_id").select("month", "visit_id", "patient_id", "department_id", "total_amount")
+    billed = lookup(db["invoice"], known, "visit_id")
+    billed = billed.select("month", "visit_id", "patient_id", "department_id", "total_amount")
     # Only the few leaders are given names.
     leaders = materialize(top_within(billed, ["month"], "total_amount", top, "bill_rank_in_month"))
+    placed = lookup(leaders, department_names(db), "department_id")
     return (
-        lookup(lookup(leaders, department_names(db), "department_id"), patient_labels(db), "patient_id", keys_like=leaders)
+        lookup(placed, patient_labels(db), "patient_id", keys_like=leaders)
         .withColumn("visit_month", month_label("month"))
         .select("visit_month", "visit_id", "patient_name", "department_name", "total_amount", "bill_rank_in_month")
         .orderBy("visit_month", "bill_rank_in_month", "visit_id")

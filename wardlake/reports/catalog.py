@@ -44,10 +44,10 @@ def create_billing_view(db: Tables) -> None:
 
 def create_pressure_view(db: Tables) -> None:
     """Create or replace ``vw_patient_bp_trend``."""
-    visits = db["clinical_visit"].withColumnRenamed("visit_start", "visit_date")
-    named = lookup(visits, patient_labels(db).drop("mrn"), "patient_id", spread_by="visit_id")
+    named = lookup(db["clinical_visit"], patient_labels(db).drop("mrn"), "patient_id", spread_by="visit_id")
     (
         lookup(db["visit_vitals"], named, "visit_id")
+        .withColumnRenamed("visit_start", "visit_date")
         .select("patient_id", "patient_name", "visit_id", "visit_date", "systolic_bp", "diastolic_bp")
         .orderBy("patient_id", "visit_date", "visit_id", "systolic_bp", "diastolic_bp")
         .createOrReplaceTempView(PRESSURE_VIEW)

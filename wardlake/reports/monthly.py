@@ -15,8 +15,9 @@ _AMOUNTS = ("billed", "paid")
 
 def place_invoices(db: Tables, invoices: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``visit_start`` and ``department_name`` of each invoice's visit, by an inner or a left join."""
-    visits = db["clinical_visit"].select("visit_id", "visit_start", "department_id")
-    dated = lookup(invoices, visits, "visit_id", how, spread_by="invoice_id")
+    visits = db["clinical_visit"]
+    placing = visits.select("visit_id", "visit_start", "department_id")
+    dated = lookup(invoices, placing, "visit_id", how, spread_by="invoice_id")
     return lookup(dated, department_names(db), "department_id", how, keys_like=visits, spread_by="invoice_id")
 
 

@@ -1,6 +1,7 @@
 """The revenue cycle: what was charged, whether it was billed, and how it gets paid."""
 
 from wardlake.revenue.charges import charge_capture_gaps, invoice_line_reconciliation, price_outliers, procedure_bundles
+from wardlake.revenue.claims import overclaiming_providers
 from wardlake.revenue.receivables import patient_statement, receivables_aging, time_to_payment_curve
 from wardlake.revenue.trends import department_revenue_growth, revenue_concentration, revenue_rollup
 
@@ -8,6 +9,7 @@ __all__ = [
     "charge_capture_gaps",
     "department_revenue_growth",
     "invoice_line_reconciliation",
+    "overclaiming_providers",
     "patient_statement",
     "price_outliers",
     "procedure_bundles",

@@ -7,6 +7,7 @@ from wardlake.schema.clinic import (
     NORMAL_TABLES,
     PLAN_TEXTS,
     RAW_TABLES,
+    SIDE_TABLES,
     STORED_TABLES,
     TABLES,
     referrers,
@@ -21,6 +22,7 @@ __all__ = [
     "NOW",
     "PLAN_TEXTS",
     "RAW_TABLES",
+    "SIDE_TABLES",
     "STORED_TABLES",
     "TABLES",
     "Field",

@@ -301,6 +301,22 @@ FOLLOWUP_REQUEST = TableSpec(
 
 FEEDS = {spec.name: spec for spec in (CHANGE_REQUEST, FOLLOWUP_REQUEST)}
 
+# What was claimed from payers. No rule is declared for it.
+CLAIM_LINE = TableSpec(
+    "claim_line",
+    (
+        Field("claim_line_id", ID),
+        Field("visit_id", ID, required=False),
+        Field("procedure_id", ID, required=False),
+        Field("quantity", QUANTITY, required=False),
+        Field("unit_price", MONEY, required=False),
+    ),
+    own_id="claim_line_id",
+)
+
+# Files that lie beside the database without being part of it. No load, audit or change touches them.
+SIDE_TABLES = FEEDS | {CLAIM_LINE.name: CLAIM_LINE}
+
 
 def referrers(parent: str) -> list[tuple[str, ForeignKey]]:
     """The tables that refer to ``parent``, each with the reference that it holds."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from wardlake.schema import FEEDS, NESTED, NORMAL_TABLES, PLAN_TEXTS, RAW_TABLES, TABLES, TableSpec
+from wardlake.schema import NESTED, NORMAL_TABLES, PLAN_TEXTS, RAW_TABLES, SIDE_TABLES, TABLES, TableSpec
 from wardlake.sources.folder import Folder
 from wardlake.sources.stamps import Stamp, stamp_tables, written_at
 from wardlake.sources.store import Store
@@ -19,7 +19,7 @@ from wardlake.sources.store import Store
 
 def file_schema(name: str) -> StructType:
     """The declared schema of a table's raw files, with the lists that its rows carry."""
-    schema = (TABLES | FEEDS)[name].schema
+    schema = (TABLES | SIDE_TABLES)[name].schema
     for nested, (owner, column) in NESTED.items():
         if owner == name:
             schema = schema.add(column, ArrayType(TABLES[nested].schema[1:]))
@@ -153,7 +153,7 @@ class FolderTables(Tables):
     """Raw tables: one Parquet file or folder ``<table>.parquet`` each, read with the declared schema.
 
     A table that is ``pinned`` to a stamp shows only the files that it had then, and cannot be read at
-    all if any of those has changed. Feeds are never pinned, since they are meant to grow.
+    all if any of those has changed. Feeds and claims are no part of the database, and are never pinned.
     """
 
     def __init__(self, spark: SparkSession, folder: Folder, pinned: Mapping[str, Stamp] | None = None):
@@ -164,7 +164,7 @@ class FolderTables(Tables):
 
     @cached_property
     def _stamps(self) -> dict[str, Stamp]:
-        until = {name: None for name in TABLES | FEEDS if self._holds(name)}
+        until = {name: None for name in TABLES | SIDE_TABLES if self._holds(name)}
         until |= {name: stamp.newest for name, stamp in self._pinned.items() if name in until}
         return stamp_tables(self.spark, self.location, until)
 
@@ -183,7 +183,7 @@ class FolderTables(Tables):
         return f"{self.location}/{name} {self._stamps[name].digest}"
 
     def pin(self) -> dict:
-        stamps = {name: list(stamp) for name, stamp in self._stamps.items() if name not in FEEDS}
+        stamps = {name: list(stamp) for name, stamp in self._stamps.items() if name not in SIDE_TABLES}
         return {"location": self.location, "stamps": stamps}
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -212,7 +212,7 @@ class FrameTables(Tables):
         return self._opening
 
     def unpinned(self) -> list[str]:
-        return [name for name in TABLES | FEEDS if name in self]
+        return [name for name in TABLES | SIDE_TABLES if name in self]
 
 
 class SnapshotTables(Tables):

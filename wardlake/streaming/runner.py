@@ -105,7 +105,8 @@ def append(
         newest = _newest_writes(store, files)
         merged = condense(store.read(newest)) if condense else store.read(newest)
         order = [partition_by, key] if partition_by else [key]
-        files = files - newest + store.write(name, merged.repartitionByRange(*order).sortWithinPartitions(*order), partition_by)
+        ordered = merged.repartitionByRange(*order).sortWithinPartitions(*order)
+        files = files - newest + store.write(name, ordered, partition_by)
     return files + (store.write_clustered(name, rows, partition_by) if partition_by else store.write(name, rows))
 
 
