@@ -12,7 +12,7 @@ from wardlake.llm.jaccard import jaccard_components
 from wardlake.llm.language_model import score_language_model, score_unigram_baseline, train_language_model
 from wardlake.llm.licences import UNKNOWN, scan_licences, train_licence_model
 from wardlake.llm.piece_model import PieceModel
-from wardlake.llm.pieces import decode_pieces, encode_pieces
+from wardlake.llm.pieces import encode_pieces
 from wardlake.llm.quality import score_quality, train_quality_model
 from wardlake.llm.suffix_dedup import remove_repeated_substrings
 
@@ -44,13 +44,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_and_verified(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether decoding them gives its text back."""
-    model = PieceModel.load(model_path)
-    return encode_pieces(docs.select("doc_id", "text"), model).select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).cast("long").alias("n_pieces"),
-        decode_pieces("piece_ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_pieces(docs.select("doc_id", "text"), PieceModel.load(model_path))
+    n_pieces = F.zeroifnull(F.array_size("piece_ids")).cast("long")
+    return encoded.select("doc_id", "piece_ids", n_pieces.alias("n_pieces"), "round_trip")
 
 
 def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

@@ -9,27 +9,35 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from wardlake.llm.arrays import Texts
+from wardlake.llm.arrays import Texts, offsets_of
 
-# Words up to this long go through the lattice, so a position within one is always below it.
-MAX_WORD_BYTES = 64
+# Words up to this long go through the lattice.
+MAX_WORD_BYTES = 62
 
+_CACHED_BYTES = 1 << 16
 _SPACE_MARK = "▁"
+# The protocol buffer "normalizer_spec { add_dummy_prefix: false }", which overrides a model that it is appended to.
+_NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 
 
 def _merges(piece: str, priorities: dict[str, int]) -> list[int] | None:
-    """The merges by which BPE builds a piece from its characters; None if it never does.
+    """The merges by which BPE builds a piece from its bytes, its own last; None if BPE never gets there.
 
-    Each is one number, which is higher the sooner BPE applies it: by priority, then from the left.
+    A merge is the priority of its result, refined by how far before the piece's end it joins two parts.
     """
-    cuts, merges = list(range(len(piece) + 1)), []
+
+    def merge(left: int, right: int, bytes_after: int) -> int:
+        return priorities.get(piece[left:right], -1) * 2 * MAX_WORD_BYTES + bytes_after
+
+    cuts = list(range(len(piece) + 1))
+    after = [len(piece[cut:].encode()) for cut in cuts]
+    wide = [i for i, letter in enumerate(piece) if not letter.isascii() and letter in priorities]
+    merges = [merge(i, i + 1, after[i] - 1) for i in wide]
     while len(cuts) > 2:
-        joined = [(priorities.get(piece[left:right]), cut) for left, cut, right in zip(cuts, cuts[1:], cuts[2:])]
-        possible = [(priority * MAX_WORD_BYTES - cut, cut) for priority, cut in joined if priority]
-        if not possible:
+        best, cut = max((merge(left, right, after[cut]), cut) for left, cut, right in zip(cuts, cuts[1:], cuts[2:]))
+        if best < 0:
             return None
-        merge, cut = max(possible)
-        merges.append(merge)
+        merges.append(best)
         cuts.remove(cut)
     return merges
 
@@ -73,36 +81,45 @@ class PieceModel(NamedTuple):
         return cls(content, surfaces, first_byte_id, joinable)
 
     def pieces(self) -> pa.Table:
-        """Each ordinary ``piece``, with its id as the list ``ids`` and with the ``merges`` that build it."""
-        library = SentencePieceProcessor(model_proto=self.content)
+        """Each ``piece`` that BPE can build, with its ``id`` and the ``merges`` that build it.
+
+        A merge less the position at which the piece ends is the higher, the sooner BPE applies it: by
+        priority, and then from the left. A byte that is no ordinary piece has its fallback piece.
+        """
+        library = self.library()
         special = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
-        ids = [piece_id for piece_id in range(len(library)) if not any(test(piece_id) for test in special)]
-        ranks = np.unique([library.get_score(piece_id) for piece_id in ids], return_inverse=True)[1]
-        priorities = {self.surfaces[piece_id].decode(): int(rank) + 1 for piece_id, rank in zip(ids, ranks)}
-        lists = pa.list_(pa.int32())
-        columns = {
-            "piece": list(priorities),
-            "ids": pa.array([[piece_id] for piece_id in ids], lists),
-            "merges": pa.array([_merges(piece, priorities) for piece in priorities], lists),
-        }
-        return pa.table(columns).drop_null()
+        ids = {text.decode(): i for i, text in enumerate(self.surfaces) if not any(test(i) for test in special)}
+        ranks = np.unique([library.get_score(piece_id) for piece_id in ids.values()], return_inverse=True)[1]
+        priorities = dict(zip(ids, (ranks + 1).tolist()))
+        pieces = {bytes([byte]): (self.first_byte_id + byte, []) for byte in range(256)}
+        for text, piece_id in ids.items():
+            if (merges := _merges(text, priorities)) is not None:
+                pieces[text.encode()] = (piece_id, merges)
+        schema = pa.schema({"piece": pa.binary(), "id": pa.int32(), "merges": pa.list_(pa.int32())})
+        return pa.table([list(pieces), *map(list, zip(*pieces.values()))], schema=schema)
 
     def split_words(self, column: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut texts wherever no piece can reach across, and give the offsets of each text's words."""
-        spaced = Texts.of(pc.replace_substring(column, _SPACE_MARK, " "))
-        filled = np.diff(spaced.offsets) > 0
-        data = np.insert(spaced.data, spaced.offsets[:-1][filled], ord(" "))
-        offsets = spaced.offsets + np.append(0, np.cumsum(filled))
+        if _SPACE_MARK.encode() in Texts.of(column).data.tobytes():
+            column = pc.replace_substring(column, _SPACE_MARK, " ")
+        prefix = pc.if_else(pc.equal(column, ""), "", " ")
+        data, offsets = Texts.of(pc.binary_join_element_wise(prefix, column.cast(pa.string()), ""))
         cut = np.ones(len(data) + 1, bool)
-        cut[1:-1] = ~self.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        for start in range(0, len(data), _CACHED_BYTES):
+            some = data[start : start + _CACHED_BYTES + 1].astype(np.uint16)
+            cut[start + 1 : start + len(some)] = ~self.joinable.take(some[:-1] << 8 | some[1:])
         cut[offsets] = True
         starts = np.flatnonzero(cut)
         return Texts(data, starts).to_arrow(), np.searchsorted(starts, offsets)
 
-    def encode_long_words(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of the rare words that are too long for the lattice, from SentencePiece itself."""
-        if not words:
-            return []
-        library = SentencePieceProcessor(model_proto=self.content)
-        library.override_normalizer_spec(add_dummy_prefix=False)
-        return [library.encode(word.decode()) for word in words]
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for, without the leading space that encoding adds."""
+        flat, nothing = ids.flatten().fill_null(-1).to_numpy(), len(self.surfaces)
+        pieces = Texts.of(pa.array([*self.surfaces, b""]).take(np.where((flat < 0) | (flat > nothing), nothing, flat)))
+        joined = Texts(pieces.data, pieces.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]).to_arrow()
+        bare = pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, ""), joined)
+        return pc.if_else(ids.is_null(), None, bare)
+
+    def library(self) -> SentencePieceProcessor:
+        """SentencePiece's own processor, set to encode single words, for the rare ones that outgrow the lattice."""
+        return SentencePieceProcessor(model_proto=self.content + _NO_DUMMY_PREFIX)

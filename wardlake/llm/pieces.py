@@ -5,10 +5,12 @@ matches are grouped as the edges of its lattice, and a Viterbi fold picks the be
 
 A BPE model has ranks instead of probabilities, so a path is weighed by the merges that build its pieces:
 of two paths, the one with the earliest merge that the other lacks wins. BPE always applies the earliest
-merge that it can, so that best path is exactly SentencePiece's own encoding.
+merge that it can, so that best path is exactly SentencePiece's own encoding. The weight is one
+64-bit number, with a bit for each merge that is possible in the word.
 """
 
 from collections.abc import Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from wardlake.llm.arrays import as_lists, offsets_of, sliced, sums
 from wardlake.llm.frames import KEY, keyed, restore, stage, text_function
@@ -24,49 +26,90 @@ from wardlake.llm.piece_model import MAX_WORD_BYTES, PieceModel
 from wardlake.llm.vocabulary import HEAD_BYTES, LOOKUP_BYTES, count_words, split_head
 from wardlake.sources import release
 
-_PATHS = "array<struct<merges: array<int>, ids: array<int>>>"
-
-
-def _lattice(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add each word's ``edges`` in the order of their ends. A character without a piece is spelt in bytes."""
-    table = model.pieces()
-    pieces = F.broadcast(words.sparkSession.createDataFrame(table))
-    longest = pc.max(pc.utf8_length(table["piece"])).as_py()
-    start, size, length = F.col("start"), F.col("size"), F.col("length")
-
-    spelled = words.withColumn("spelling", F.col("word").cast("string")).withColumn("length", F.char_length("spelling"))
-    starts = spelled.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1)))
-    sized = starts.withColumn("size", F.explode(F.sequence(F.lit(1), F.least(length - start, F.lit(longest)))))
-    substrings = sized.withColumn("piece", F.substring("spelling", start + 1, size))
-    matches = substrings.join(pieces, "piece", "left").where(F.isnotnull("ids") | (size == 1))
-
-    hex_bytes = F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0)
-    byte_ids = F.transform(hex_bytes, lambda byte: F.conv(byte, 16, 10).cast("int") + model.first_byte_id)
-    edge = F.struct(
-        (start + size).alias("end"),
-        start,
-        F.coalesce("merges", F.array()).alias("merges"),
-        F.coalesce("ids", byte_ids).alias("ids"),
+# A task groups the edges of about this many words, which it can then do in memory instead of by sorting.
+_WORDS_PER_TASK = 10_000
+_GROUP_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * _WORDS_PER_TASK)}
+_PATH_BITS, _ID_BITS = 63, 24
+
+
+def _bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
+def _substring(start: Column, end: Column) -> Column:
+    return F.substring(F.col("word").cast("binary"), start + 1, end - start)
+
+
+def _each_end(words: DataFrame) -> DataFrame:
+    return words.withColumn("end", F.explode_outer(F.sequence(F.lit(1), F.octet_length("word"))))
+
+
+def _lattice(words: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each word with the ``ends`` of all its edges, and its possible merges ``ranked``.
+
+    The ``edges`` that are longer than a byte are listed too, each packed as its end, start and id.
+    """
+    longest = pieces.agg(F.max(F.octet_length("piece"))).first()[0]
+    start, end = F.col("start"), F.col("end")
+    spans = _each_end(words).withColumn("start", F.explode(F.sequence(F.greatest(end - longest, F.lit(0)), end - 1)))
+    matches = spans.withColumn("piece", _substring(start, end)).join(F.broadcast(pieces), "piece")
+    edge = F.shiftleft((F.shiftleft(end, 8) + start).cast("long"), _ID_BITS) + F.col("id")
+    lists = {"ends": end, "ranked": F.try_element_at("merges", F.lit(-1)) - end, "edges": F.when(end - start > 1, edge)}
+    in_order = [F.sort_array(F.collect_list(value)).alias(name) for name, value in lists.items()]
+    return matches.groupBy("word", "count").agg(*in_order)
+
+
+def _weighted(lattices: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each word's longer edges as ``steps``, in the order of their ends. A single byte weighs nothing.
+
+    A step's ``weight`` has a bit for each of its merges and, below those, for each position that it joins.
+    ``after`` counts the steps that end before it starts.
+    """
+    edge = F.col("edge")
+    end, start = F.shiftright(edge, _ID_BITS + 8).cast("int"), (F.shiftright(edge, _ID_BITS) % 256).cast("int")
+    edges = lattices.withColumn("edge", F.explode_outer("edges")).withColumns(
+        {"id": (edge % (1 << _ID_BITS)).cast("int"), "after": F.array_position("ends", start + 1) - 1 - start}
     )
-    return matches.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
+    merges = edges.join(F.broadcast(pieces), "id", "left").withColumn("merge", F.explode_outer("merges"))
+    place = F.array_position("ranked", F.col("merge") - end) - 1 + F.octet_length("word")
+    weight = F.bit_or(_bit(place)).bitwiseOR(_bit(end) - _bit(start + 1))
+    step = F.struct(edge, F.min("after").cast("int").alias("after"), weight.alias("weight"))
+    per_edge = merges.groupBy("word", "count", "edge").agg(F.when(edge.isNotNull(), step).alias("step"))
+    return per_edge.groupBy("word", "count").agg(F.sort_array(F.collect_list("step")).alias("steps"))
 
 
-def _viterbi(edges: Column) -> Column:
-    """The ids on the best path. The fold's state is the best path to each position reached so far."""
+def _viterbi() -> Column:
+    """The weight of a word's best path. The fold's state has the best weight after each step, the latest first."""
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge.start)
-        merges = F.concat(before.merges, F.transform(edge.merges, lambda merge: merge - edge.start))
-        path = F.struct(F.sort_array(merges, asc=False).alias("merges"), F.concat(before.ids, edge.ids).alias("ids"))
-        return F.concat(F.slice(best, 1, edge.end), F.array(F.greatest(path, F.get(best, edge.end))))
+    def relax(best: Column, step: Column) -> Column:
+        through = F.element_at(best, F.bitwise_not(step.after)).bitwiseOR(step.weight)
+        return F.array_prepend(best, F.greatest(best[0], through))
 
-    origin = F.array(F.struct(F.array(), F.array())).cast(_PATHS)
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1).ids)
+    return F.aggregate("steps", F.array(F.lit(0)).cast("array<long>"), relax, lambda best: best[0])
 
 
-def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the ``ids`` of each distinct ``word``, a text of 1 to ``MAX_WORD_BYTES`` bytes."""
-    return _lattice(words, model).select(*words.columns, _viterbi(F.col("edges")).alias("ids"))
+def _encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The ``ids`` of each distinct ``word``. They are null if its merges and bytes outnumber a weight's bits.
+
+    Spark interprets the lambdas of a fold, which is slow. All else is therefore done by exploding and
+    regrouping, in generated code and without a further shuffle.
+    """
+    pieces = stage(words.sparkSession.createDataFrame(model.pieces()).coalesce(1))
+    # Spark copies a binary key for every comparison, but not a string.
+    spelled = words.withColumn("word", F.col("word").cast("string"))
+    lattices = _lattice(spelled.repartition(words.count() // _WORDS_PER_TASK + 1, "word"), pieces)
+    fits = F.size("steps") + F.octet_length("word") <= _PATH_BITS
+    joined = F.when(fits, _viterbi() % _bit(F.octet_length("word")))
+    ends = _each_end(_weighted(lattices, pieces).withColumn("joined", joined))
+
+    # The path's pieces reach from each position that it leaves unjoined to the next.
+    end, cuts = F.col("end"), F.bitwise_not("joined")
+    piece = _substring(F.length(F.bin(cuts.bitwiseAND(_bit(end) - 1))) - 1, end)
+    chosen = ends.where(~F.getbit(cuts, end).eqNullSafe(0)).withColumn("piece", piece)
+    ids = F.sort_array(F.collect_list(F.when(F.isnotnull("id"), F.struct("end", "id"))))["id"]
+    encoded = chosen.join(F.broadcast(pieces), "piece", "left").groupBy("word", "count").agg(ids.alias("ids"))
+    columns = {"word": F.col("word").cast("binary"), "ids": F.when(F.size("ids") > 0, F.col("ids"))}
+    return stage(encoded.withColumns(columns), _GROUP_IN_MEMORY)
 
 
 def _classify(words: pa.Array, head: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,15 +132,16 @@ def _decompress(packed: pa.Array) -> pa.Array:
 def encode_pieces(docs: DataFrame, model: PieceModel, *, head_bytes: int = HEAD_BYTES) -> DataFrame:
     """Add ``piece_ids``, the ids that SentencePiece gives the whole text, without start or end marks.
 
-    The encodings of the commonest words, up to ``head_bytes``, are broadcast. Those of all other words
-    reach their documents by a join, for which the texts are shuffled once, compressed.
+    ``round_trip`` tells whether decoding them gives that text back. The encodings of the commonest
+    words, up to ``head_bytes``, are broadcast. Those of all other words reach their documents by a join,
+    for which the texts are shuffled once, compressed.
 
     A null text has null ids and an empty one has none. Bytes that are not UTF-8 become U+FFFD. Texts
     and words may have any length. Equal texts get equal ids, whatever their other columns hold.
     """
     rows = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
-    words = count_words(rows, model.split_words).where(F.octet_length("word") <= MAX_WORD_BYTES)
-    lexicon = stage(encode_words(words, model))
+    vocabulary = stage(count_words(rows, model.split_words).where(F.octet_length("word") <= MAX_WORD_BYTES))
+    lexicon = _encode_words(vocabulary, model)
     head, tail = split_head(lexicon, head_bytes)
 
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,30 +152,34 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, head_bytes: int = HEAD_
             yield pa.record_batch({"key": batch["key"], "words": lists})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = head.value["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+        common, library = head.value["ids"].combine_chunks().cast(pa.list_(pa.int32())), model.library()
         for batch in sliced(batches, "size", LOOKUP_BYTES):
             texts = _decompress(batch["packed"])
             words, offsets = model.split_words(texts)
             entry, rare, too_long = _classify(words, head.value)
-            joined = batch["rare_ids"].flatten().cast(common.type)
-            spelled = pa.array(model.encode_long_words(words.filter(too_long).to_pylist()), common.type)
-            entry[rare] = len(common) + np.arange(len(joined))
-            entry[too_long] = len(common) + len(joined) + np.arange(len(spelled))
-            per_word = pa.concat_arrays([common, joined, spelled]).take(entry)
+            known = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(common.type), pa.nulls(1, common.type)])
+            entry[rare] = np.arange(len(common), len(known) - 1)
+            outgrown = too_long | known.is_null().to_numpy(zero_copy_only=False)[entry]
+            spelled = [library.encode(word.decode()) for word in words.filter(outgrown).to_pylist()]
+            entry[outgrown] = len(known) + np.arange(len(spelled))
+            per_word = pa.concat_arrays([known, pa.array(spelled, known.type)]).take(entry)
             per_text = per_word.offsets.take(offsets)
             ids = pa.ListArray.from_arrays(per_text, per_word.values, mask=texts.is_null())
-            yield batch.drop_columns(["packed", "rare_ids"]).append_column("text", texts).append_column("ids", ids)
+            verified = pc.equal(model.decode(ids), texts.cast(pa.binary())).fill_null(True)
+            others = batch.drop_columns(["packed", "rare_ids"])
+            yield pa.record_batch([*others.columns, texts, ids, verified], [*others.column_names, *results])
 
     listed = rows.select("key", "text").mapInArrow(list_rare, f"{KEY}, words array<binary>")
     wanted = listed.distinct().select("key", F.posexplode("words").alias("place", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     rare_ids = stage(wanted.join(tail, "word").groupBy("key").agg(in_order.alias("rare_ids")))
-    release(lexicon)
+    release(vocabulary, lexicon)
 
     packing = {"size": F.octet_length("text"), "packed": text_function(_compress, "binary")("text")}
     supplied = rows.withColumns(packing).drop("text").join(rare_ids, "key", "left").drop("key")
-    schema = supplied.drop("packed", "rare_ids").schema.add("text", "string").add("ids", ArrayType(IntegerType()))
-    return restore(supplied.mapInArrow(assemble, schema), docs, piece_ids=F.col("ids"))
+    results = {"text": StringType(), "ids": ArrayType(IntegerType()), "verified": BooleanType()}
+    schema = StructType([*supplied.drop("packed", "rare_ids").schema, *starmap(StructField, results.items())])
+    return restore(supplied.mapInArrow(assemble, schema), docs, piece_ids=F.col("ids"), round_trip=F.col("verified"))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -139,7 +187,4 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 
     This undoes ``encode_pieces``, except that U+2581, SentencePiece's mark for a space, returns as a space.
     """
-    # One piece can be a part of a character, so pieces are joined as hexadecimal digits.
-    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    digits = F.array_join(F.transform(ids, lambda piece_id: F.get(surfaces, piece_id)), "")
-    return F.regexp_replace(F.make_valid_utf8(F.unhex(digits).cast("string")), r"\A ", "")
+    return F.make_valid_utf8(F.arrow_udf(lambda lists: model.decode(lists), "binary")(ids).cast("string"))

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import sliced
+from wardlake.llm.arrays import slice_bounds
 
 HEAD_BYTES = 16 << 20
 # What a word costs in the head beyond its own bytes: offsets and a count or a few ids.
@@ -27,9 +27,12 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     """Every distinct ``word`` of the texts, with its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", LOOKUP_BYTES):
-            words, _ = split(batch["text"])
-            yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
+        for batch in batches:
+            texts = batch["text"]
+            slices = [split(texts[rows])[0].value_counts() for rows in slice_bounds(texts, LOOKUP_BYTES)]
+            counts = pa.table(pa.concat_arrays(slices).flatten(), ["word", "count"])
+            totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
+            yield from totals.rename_columns({"count_sum": "count"}).select(["word", "count"]).to_batches()
 
     partial = docs.select("text").mapInArrow(count, "word binary, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
