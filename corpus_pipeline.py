@@ -34,10 +34,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, and bring ``n_chars`` up to date.
 
-    A document goes if that leaves only white space. One that had nothing cut stays, even if it is empty.
+    A document goes if that leaves nothing of it. One that had nothing cut stays, even if it is empty.
     """
     cut = remove_repeated_substrings(shield(docs), min_bytes=REPEAT_BYTES)
-    remaining = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    remaining = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
     lengths = {"n_chars": F.char_length("text").cast("long")} if "n_chars" in docs.columns else {}
     return restore(remaining, docs, **lengths)
 
