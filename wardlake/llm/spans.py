@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.frames import keyed, restore
+from wardlake.llm.frames import computed_once, keyed, restore
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -14,13 +14,20 @@ SPANS = "array<struct<start: int, end: int>>"
 def merged_spans(ranges: DataFrame, *also: Column) -> DataFrame:
     """Per ``key``, the sorted maximal ``spans`` that its rows' ``start`` and ``end`` cover, and other aggregates.
 
-    With starts and ends sorted separately, a gap lies wherever a start is beyond the end before it.
+    With starts and ends sorted separately, a gap lies wherever a start is beyond the end before it. A row
+    without an end covers nothing.
     """
-    listed = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"), *also)
-    ordered = listed.withColumns({"starts": F.sort_array("ranges.start"), "ends": F.sort_array("ranges.end")})
-    opening = F.filter("starts", lambda start, i: F.coalesce(start > F.get("ends", i - 1), F.lit(True)))
-    closing = F.filter("ends", lambda end, i: F.coalesce(F.get("starts", i + 1) > end, F.lit(True)))
-    return ordered.withColumn("spans", F.arrays_zip(opening, closing).cast(SPANS)).drop("ranges", "starts", "ends")
+
+    def maximal(sides: Column) -> Column:
+        starts, ends = sides[0], sides[1]
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        closing = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
+        return F.arrays_zip(opening, closing).cast(SPANS)
+
+    span = F.when(F.isnotnull("end"), F.struct("start", "end"))
+    listed = ranges.groupBy("key").agg(F.collect_set(span).alias("spans"), *also)
+    sorted_sides = F.array(F.sort_array("spans.start"), F.sort_array("spans.end"))
+    return listed.withColumn("spans", computed_once(sorted_sides, maximal))
 
 
 def spans_or_none() -> Column:
