@@ -14,7 +14,11 @@ DOCUMENT_COLUMNS = ("doc_id", "text")
 # The column that ``row_key`` makes, as part of a schema.
 KEY = "key struct<id: long, text_hash: long>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and the Python worker each hold a batch several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,7 +68,7 @@ def stage(rows: DataFrame, settings: Mapping[str, str] | None = None) -> DataFra
     Spark would keep those files until a garbage collection, and each set can be as large as the corpus.
     ``settings`` hold for the session while the rows are computed.
     """
-    conf, wanted = rows.sparkSession.conf, {_SHUFFLE_CLEANUP: "true", **(settings or {})}
+    conf, wanted = rows.sparkSession.conf, {**_STAGING, **(settings or {})}
     changed = {name: conf.get(name) for name in wanted if conf.get(name) != wanted[name]}
     for name in changed:
         conf.set(name, wanted[name])

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, S
 from wardlake.llm.arrays import as_lists, offsets_of, sliced, sums
 from wardlake.llm.frames import KEY, keyed, restore, stage, text_function
 from wardlake.llm.piece_model import MAX_WORD_BYTES, PieceModel
-from wardlake.llm.vocabulary import HEAD_BYTES, LOOKUP_BYTES, count_words, split_head
+from wardlake.llm.vocabulary import HEAD_BYTES, LOOKUP_BYTES, count_words, look_up, split_head
 from wardlake.sources import release
 
 # A task groups the edges of about this many words, which it can then do in memory instead of by sorting.
@@ -112,11 +112,11 @@ def _encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return stage(encoded.withColumns(columns), _GROUP_IN_MEMORY)
 
 
-def _classify(words: pa.Array, head: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's row in the head, whether it is in the tail instead, and whether it is too long for either."""
-    rows = pc.index_in(words, head["word"]).fill_null(-1).to_numpy().astype(np.int64)
-    too_long = pc.binary_length(words).to_numpy() > MAX_WORD_BYTES
-    return rows, (rows < 0) & ~too_long, too_long
+def _classify(words: pa.Array, head: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The head's ids for the distinct words, each word's place among those, and whether it is in the tail instead."""
+    found, places = look_up(words, head)
+    rare = found["word"].is_null().to_numpy()[places] & (pc.binary_length(words).to_numpy() <= MAX_WORD_BYTES)
+    return found["ids"].combine_chunks().cast(pa.list_(pa.int32())), places.copy(), rare
 
 
 def _compress(texts: pa.Array) -> pa.Array:
@@ -147,19 +147,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, head_bytes: int = HEAD_
     def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", LOOKUP_BYTES):
             words, offsets = model.split_words(batch["text"])
-            _, rare, _ = _classify(words, head.value)
+            _, _, rare = _classify(words, head.value)
             lists = as_lists(words.filter(rare), offsets_of(sums(rare, offsets)))
             yield pa.record_batch({"key": batch["key"], "words": lists})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, library = head.value["ids"].combine_chunks().cast(pa.list_(pa.int32())), model.library()
+        library = model.library()
         for batch in sliced(batches, "size", LOOKUP_BYTES):
             texts = _decompress(batch["packed"])
             words, offsets = model.split_words(texts)
-            entry, rare, too_long = _classify(words, head.value)
-            known = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(common.type), pa.nulls(1, common.type)])
-            entry[rare] = np.arange(len(common), len(known) - 1)
-            outgrown = too_long | known.is_null().to_numpy(zero_copy_only=False)[entry]
+            common, entry, rare = _classify(words, head.value)
+            known = pa.concat_arrays([common, batch["rare_ids"].flatten().cast(common.type)])
+            entry[rare] = np.arange(len(common), len(known))
+            outgrown = known.is_null().to_numpy(zero_copy_only=False)[entry]
             spelled = [library.encode(word.decode()) for word in words.filter(outgrown).to_pylist()]
             entry[outgrown] = len(known) + np.arange(len(spelled))
             per_word = pa.concat_arrays([known, pa.array(spelled, known.type)]).take(entry)

@@ -7,17 +7,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.arrays import slice_bounds
+from wardlake.llm.arrays import Texts, sliced
 
 HEAD_BYTES = 16 << 20
 # What a word costs in the head beyond its own bytes: offsets and a count or a few ids.
 ENTRY_BYTES = 24
-# Looking words up builds a hash table of the head for every slice, so these slices are large.
-LOOKUP_BYTES = 4 << 20
+# Each distinct word of a slice is handled once, so these slices are larger than usual.
+LOOKUP_BYTES = 1 << 20
+# A task adds up the counts of this much text before Spark sees them.
+_COUNTED_BYTES = 16 << 20
 
 # Gives all words of some texts as one binary column, and the offsets of each text's words in it.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -27,9 +30,8 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     """Every distinct ``word`` of the texts, with its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"]
-            slices = [split(texts[rows])[0].value_counts() for rows in slice_bounds(texts, LOOKUP_BYTES)]
+        for batch in sliced(batches, "text", _COUNTED_BYTES):
+            slices = [split(part["text"])[0].value_counts() for part in sliced([batch], "text", LOOKUP_BYTES)]
             counts = pa.table(pa.concat_arrays(slices).flatten(), ["word", "count"])
             totals = counts.group_by("word", use_threads=False).aggregate([("count", "sum")])
             yield from totals.rename_columns({"count_sum": "count"}).select(["word", "count"]).to_batches()
@@ -38,8 +40,24 @@ def count_words(docs: DataFrame, split: Splitter) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _hashes(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    texts = Texts.of(words)
+    filled, hashes = np.diff(texts.offsets) > 0, np.zeros(len(words), np.uint64)
+    hashes[filled] = texts.hashes(texts.offsets[:-1][filled], texts.offsets[1:][filled])
+    return hashes
+
+
+def look_up(words: pa.Array, head: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The head's row for each distinct word, all null if it has none, and each word's place among those rows."""
+    encoded = words.dictionary_encode()
+    rows = np.searchsorted(head["hash"].to_numpy(), _hashes(encoded.dictionary))
+    rows = pa.array(rows, mask=rows == len(head))
+    found = head.take(pc.if_else(pc.equal(head["word"].take(rows), encoded.dictionary), rows, None))
+    return found, encoded.indices.to_numpy()
+
+
 def split_head(vocabulary: DataFrame, max_bytes: int) -> tuple[Broadcast, DataFrame]:
-    """The commonest words that fit in ``max_bytes``, as a broadcast Arrow table, and all other rows.
+    """The commonest words that fit in ``max_bytes``, broadcast for ``look_up``, and all other rows.
 
     The cut comes from a histogram of at most 256 logarithmic frequency bands, so nothing is sorted.
     """
@@ -51,5 +69,6 @@ def split_head(vocabulary: DataFrame, max_bytes: int) -> tuple[Broadcast, DataFr
         if room < 0:
             highest_left_out = level
             break
-    head = vocabulary.where(band > highest_left_out).toArrow().combine_chunks()
+    head = vocabulary.where(band > highest_left_out).toArrow()
+    head = head.append_column("hash", pa.array(_hashes(head["word"]))).sort_by("hash").combine_chunks()
     return vocabulary.sparkSession.sparkContext.broadcast(head), vocabulary.where(band <= highest_left_out)
