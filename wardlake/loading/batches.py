@@ -70,4 +70,4 @@ def inserted_invoices(spark: SparkSession, source: Source, output: str | None =
     db = open_tables(spark, source)
     feed = db["change_request"].where(F.col("target_table") == "invoice")
     inputs = db.fingerprint(["change_request", "invoice", "clinical_visit"], "insert invoices")
-    return publish_changes(db, output, inputs, partial(append_batches, db, feed)).get("invoice", db["invoice"])
+    return open_tables(spark, publish_changes(db, output, inputs, partial(append_batches, db, feed)))["invoice"]
