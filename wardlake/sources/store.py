@@ -119,7 +119,9 @@ class Store(Mapping[str, DataFrame]):
     def read(self, files: TableFiles) -> DataFrame:
         """The rows in ``files``, published or not."""
         if not files.folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in files.schema])
+            # With the limit, Catalyst knows that there is no row, and drops joins instead of looping over them.
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in files.schema]
+            return self.spark.range(1).select(nulls).limit(0)
         if files.bucketing:
             return read_bucketed(self.spark, f"{self.folder.uri}/{files.folders[0]}", files.schema, files.bucketing)
         reader = self.spark.read.schema(files.schema)
