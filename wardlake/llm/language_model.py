@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import GOLDEN, Texts, as_lists, mix, offsets_of, run_offsets, sliced, sums
 from wardlake.llm.frames import KEY, keyed, parts_for, restore, row_key, stage, text_function
 from wardlake.llm.frequency_filter import FrequencyFilter, addresses_of, build_shard, typical_counts
-from wardlake.llm.vocabulary import HEAD_BYTES, LOOKUP_BYTES, count_words, split_head
+from wardlake.llm.vocabulary import HEAD_BYTES, LOOKUP_BYTES, count_words, look_up, split_head
 from wardlake.sources import release
 
 SHARD_NGRAMS = 1 << 20
 MAX_BROADCAST_BYTES = 256 << 20
 
 _START, _END = np.uint64(1), np.uint64(2)
-_BLOCK_BYTES = 4 << 20
+_COUNTED_BYTES, _BLOCK_BYTES = 1 << 20, 4 << 20
 
 
 def split_tokens(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -119,7 +119,7 @@ def train_language_model(
     shape = ModelShape(order, order * n_tokens // shard_ngrams + 1, prior, n_tokens, n_types)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", _COUNTED_BYTES):
             ngrams = shape.ngrams(batch["text"])
             yield pa.record_batch(ngrams.by_shard(counts=np.bincount(ngrams.places.ravel())))
 
@@ -173,7 +173,8 @@ def _score_by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
     questions = blocks.applyInArrow(ask, "shard long, fingerprints array<int>, asker long").groupBy("shard")
     at_shards = questions.cogroup(model.shards.groupBy("shard"))
     answers = at_shards.applyInArrow(answer, "asker long, shard long, levels array<byte>")
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score, f"{KEY}, score double")
+    scores = texts.select("key").schema.add("score", "double")
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(score, scores)
 
 
 def score_language_model(
@@ -199,10 +200,11 @@ def score_unigram_baseline(docs: DataFrame, model: LanguageModel, *, head_bytes:
     """
     head, tail = split_head(model.vocabulary, head_bytes)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", LOOKUP_BYTES):
             tokens, offsets = split_tokens(batch["text"])
-            counts = head.value["count"].take(pc.index_in(tokens, head.value["word"])).fill_null(0).to_numpy()
+            found, places = look_up(tokens, head.value)
+            counts = found["count"].fill_null(0).to_numpy()[places]
             yield pa.record_batch(
                 {
                     "key": batch["key"],
@@ -213,12 +215,14 @@ def score_unigram_baseline(docs: DataFrame, model: LanguageModel, *, head_bytes:
             )
 
     schema = f"{KEY}, tokens long, logs double, rare array<binary>"
-    common = stage(docs.select(row_key().alias("key"), "text").mapInArrow(look_up, schema).dropDuplicates(["key"]))
+    common = stage(docs.select(row_key().alias("key"), "text").mapInArrow(score_common, schema))
     # A word that training never saw may be frequent here, so this join is left to Spark's splitting of skew.
     rare = common.select("key", F.explode("rare").alias("word")).join(tail, "word").groupBy("key")
     found = rare.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    whole = common.join(found, "key", "left").fillna(0)
-    totals = stage(whole.selectExpr("key", "tokens", "tokens - size(rare) + rare_known AS known", "logs + rare_logs AS logs"))
+    own = common.groupBy("key").agg(F.count("*"), F.max("tokens"), F.max(F.size("rare")), F.max("logs"))
+    whole = own.toDF("key", "copies", "tokens", "n_rare", "logs").join(found, "key", "left").fillna(0)
+    known, logs = "tokens - n_rare + rare_known div copies AS known", "logs + rare_logs / copies AS logs"
+    totals = stage(whole.selectExpr("key", "tokens", known, logs))
     release(common)
     base_score = F.col("logs") - F.col("tokens") * F.log10(F.lit(model.shape.n_tokens + model.shape.n_types + 1))
     joined = keyed(docs).join(totals, "key")
