@@ -7,25 +7,18 @@ document probes that set, and the few hits are verified against the n-grams' own
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.frames import keyed, restore, row_key, stage
-from wardlake.llm.spans import covered, merged_spans, spans_or_none
+from wardlake.llm.frames import computed_once, keyed, restore, row_key, stage
+from wardlake.llm.spans import covered, merged_spans
+from wardlake.llm.words import SEPARATORS, lower_words
 from wardlake.operators import lookup
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 256 << 20
 
-# A word is a run of ASCII letters, digits and characters outside ASCII.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # What one row takes in the two broadcast tables, beyond its text.
 _ROW_BYTES = 96
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.translate("text", _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
-
-
 def _fingerprint(length: int) -> Column:
     """The hash of ``length`` of the ``words`` from ``start`` on, or of as many as there are."""
     return F.xxhash64(*[F.get("words", F.col("start") + step) for step in range(length)])
@@ -36,7 +29,7 @@ def _phrase() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
+    items = benchmark.select("item_id", lower_words("text").alias("words")).where(F.size("words") > 0)
     sized = items.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
     windows = sized.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
     fingerprint = _fingerprint(window_words).alias("fingerprint")
@@ -44,30 +37,33 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
+    """A window of each length at every word, and at a null ``start`` for a text without words."""
     # Below an inner generator, Catalyst would add a filter that splits every text two more times.
-    words = docs.select(row_key().alias("key"), _words().alias("words"))
+    words = docs.select(row_key().alias("key"), lower_words("text").alias("words"))
     starts = words.select("key", "words", F.posexplode_outer("words").alias("start", "word"))
     cells = [cell for length in lengths for cell in (F.lit(length), _fingerprint(length))]
-    windows = starts.select("*", F.stack(F.lit(len(lengths)), *cells).alias("length", "fingerprint"))
-    return windows.where(F.col("start") + F.col("length") <= F.size("words"))
+    return starts.select("*", F.stack(F.lit(len(lengths)), *cells).alias("length", "fingerprint"))
 
 
-def _with_hits(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
-    """Keyed documents with their ``spans`` of hit words and their ``item_ids``, both null if they are clean."""
+def _scan(docs: DataFrame, benchmark: DataFrame, window_words: int, max_broadcast_bytes: int) -> DataFrame:
+    """For each ``key``: its ``n_words``, the ``spans`` of hit words and the ``item_ids``, from one pass."""
     if window_words < 1:
         raise ValueError("A window needs at least one word")
     wanted = stage(_benchmark_windows(benchmark, window_words))
     lengths, size = wanted.agg(F.collect_set("length"), F.sum(F.octet_length("phrase") + _ROW_BYTES)).first()
     windows = _document_windows(docs, sorted(lengths) or [window_words])
-    spelled = ("key", "start", (F.col("start") + F.col("length")).alias("end"), _phrase().alias("phrase"))
-    phrases = wanted.select("phrase", "item_id")
+    spelled = ("key", "start", F.size("words").alias("n_words"), _phrase().alias("phrase"))
+    phrases = wanted.select("phrase", "length", "item_id")
+    # A text's first window stays even if it misses, to carry the number of its words.
+    is_first = F.zeroifnull("start") == 0
     if (size or 0) <= max_broadcast_bytes:
-        probable = windows.join(F.broadcast(wanted.select("fingerprint")), "fingerprint", "left_semi")
-        hits = probable.select(*spelled).join(F.broadcast(phrases), "phrase")
+        fingerprints = F.broadcast(wanted.select("fingerprint", F.lit(True).alias("probable")).distinct())
+        probable = windows.join(fingerprints, "fingerprint", "left").where(F.col("probable") | is_first)
+        verified = probable.select(*spelled).join(F.broadcast(phrases), "phrase", "left")
     else:
-        hits = lookup(windows.select(*spelled), phrases, "phrase")
-    found = stage(merged_spans(hits, F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    return keyed(docs).join(found, "key", "left")
+        verified = lookup(windows.select(*spelled), phrases, "phrase", "left").where(F.isnotnull("length") | is_first)
+    totals = F.max("n_words").alias("n_words"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return merged_spans(verified.withColumn("end", F.col("start") + F.col("length")), *totals)
 
 
 def find_contamination(
@@ -88,14 +84,14 @@ def find_contamination(
     scanned whole. Repeated rows get the same result, and repeated items are listed once. A null
     ``doc_id`` is like any other. An item with a null id hits words but cannot be listed.
     """
-    marked = _with_hits(docs, benchmark, window_words, max_broadcast_bytes)
+    found = stage(_scan(docs, benchmark, window_words, max_broadcast_bytes))
     return restore(
-        marked,
+        keyed(docs).join(found, "key"),
         docs,
-        n_words=F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long"),
-        spans=spans_or_none(),
-        n_hit=covered(spans_or_none()),
-        item_ids=F.coalesce("item_ids", F.array().cast(marked.schema["item_ids"].dataType)),
+        n_words=F.col("n_words").cast("long"),
+        spans=F.col("spans"),
+        n_hit=covered(F.col("spans")),
+        item_ids=F.col("item_ids"),
     )
 
 
@@ -108,9 +104,9 @@ def _without_hit_words() -> Column:
         gaps = F.zip_with(starts, ends, lambda start, end: F.slice(pieces, start + 1, end - start))
         return F.array_join(F.flatten(gaps), "")
 
-    # As the only element of an array, the pieces are computed once rather than for every gap.
-    once = F.array(F.regexp_extract_all("text", F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0))
-    return F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.transform(once, remainder)[0])
+    separators = "".join(rf"\x{ord(character):02X}" for character in SEPARATORS)
+    pieces = F.regexp_extract_all("text", F.lit(f"[^{separators}]+[{separators}]*"), 0)
+    return F.concat(F.regexp_extract("text", f"^[{separators}]*", 0), computed_once(pieces, remainder))
 
 
 def decontaminate(
@@ -127,7 +123,8 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"Cannot remove {remove!r}; choose 'documents' or 'spans'")
-    marked, clean = _with_hits(docs, benchmark, window_words, max_broadcast_bytes), F.isnull("spans")
+    found = stage(_scan(docs, benchmark, window_words, max_broadcast_bytes).where(F.size("spans") > 0))
+    marked, clean = keyed(docs).join(found, "key", "left"), F.isnull("spans")
     if remove == "documents":
         return restore(marked.where(clean), docs)
     return restore(marked, docs, text=F.when(clean, F.col("text")).otherwise(_without_hit_words()))
