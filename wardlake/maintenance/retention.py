@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions import balance, has_code
-from wardlake.operators import count_rows, flag_matches, lookup
+from wardlake.operators import IdSet, count_rows
 from wardlake.session import concurrently
-from wardlake.sources import Source, Store, TableFiles, materialize, open_tables, publish_changes
+from wardlake.sources import Source, Store, TableFiles, open_tables, publish_changes
 
 PURGED_TABLES = ("clinical_visit", "visit_vitals", "visit_diagnosis", "visit_procedure", "invoice", "invoice_line")
 
@@ -25,13 +25,13 @@ def retention_purge(
 
     def build(store: Store) -> dict[str, TableFiles]:
         settled = has_code("invoice_status", "VOID") | (balance() <= 0)
-        still_open = db["invoice"].where(~settled.eqNullSafe(True)).select("visit_id").distinct()
+        still_open = IdSet(db["invoice"].where(~settled.eqNullSafe(True)), "visit_id")
         old = db["clinical_visit"].where(F.col("visit_start") < F.lit(cutoff).cast("timestamp_ntz"))
-        visits = materialize(old.select("visit_id").join(still_open, "visit_id", "left_anti"))
-        invoices = materialize(lookup(db["invoice"], visits, "visit_id", "left_semi").select("invoice_id"))
+        visits = IdSet(still_open.flag(old.select("visit_id"), "is_open").where("NOT is_open"), "visit_id")
+        invoices = IdSet(visits.flag(db["invoice"], "purged").where("purged"), "invoice_id")
 
         def split(name: str) -> dict[str, TableFiles]:
-            rows = flag_matches(db[name], invoices if name == "invoice_line" else visits, "purged")
+            rows = (invoices if name == "invoice_line" else visits).flag(db[name], "purged")
             archived, kept = store.write_split(name, rows, F.col("purged"))
             return {name: kept.select(db[name].columns), f"archive.{name}": archived.select(db[name].columns)}
 
