@@ -1,7 +1,15 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
 from wardlake.operators.id_sets import IdSet
-from wardlake.operators.joins import flag_matches, has_hot_key, lookup, narrowed, prepare_lookups, with_children
+from wardlake.operators.joins import (
+    fits_broadcast,
+    flag_matches,
+    has_hot_key,
+    lookup,
+    narrowed,
+    prepare_lookups,
+    with_children,
+)
 from wardlake.operators.ordered import exact_quantiles, rank_within, running, top_within
 from wardlake.operators.unions import count_rows, listed, union_all
 
@@ -9,6 +17,7 @@ __all__ = [
     "IdSet",
     "count_rows",
     "exact_quantiles",
+    "fits_broadcast",
     "flag_matches",
     "has_hot_key",
     "listed",
