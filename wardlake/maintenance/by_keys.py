@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.loading.normal_form import normal_form
 from wardlake.maintenance.targets import children
-from wardlake.operators import flag_matches, listed, lookup, running, union_all
+from wardlake.operators import IdMapping, IdSet, flag_matches, listed, running, union_all
 from wardlake.schema import NORMAL_TABLES, OnDelete, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
@@ -124,17 +124,18 @@ def delete_by_keys(spark: SparkSession, source: Source, output: str | None = Non
     return delete_rows(spark, db, keys, output)["summary"]
 
 
-def _complete_mapping(db: Tables, spec: TableSpec, mapping: DataFrame) -> DataFrame:
+def _complete_mapping(db: Tables, spec: TableSpec, mapping: DataFrame) -> IdMapping:
     """Every stored id of the table with its ``new_id``, if that leaves each row an id of its own."""
     given = mapping.select(F.col("old_id").alias(spec.own_id), "new_id", F.lit(True).alias("given"))
     new_id = F.when(F.col("given"), F.col("new_id")).otherwise(F.col(spec.own_id))
     stored = db.ids(spec.name).join(given, spec.own_id, "left")
     complete = materialize(stored.select(spec.own_id, new_id.alias("new_id")))
-    ends = complete.selectExpr(f"stack(2, 'from', {spec.own_id}, 'to', new_id) AS (side, id)")
-    uses = ends.groupBy("side", "id").count()
-    if fault := uses.where("count > 1 OR id IS NULL").first():
+    ids = IdMapping(complete, spec.own_id)
+    if not (ids.is_key and IdSet(complete, "new_id").is_key):
+        ends = complete.selectExpr(f"stack(2, 'from', {spec.own_id}, 'to', new_id) AS (side, id)")
+        fault = ends.groupBy("side", "id").count().where("count > 1 OR id IS NULL").first()
         raise ValueError(f"The mapping for {spec.name} leads {fault['count']} row(s) {fault.side} the id {fault.id}")
-    return complete
+    return ids
 
 
 def change_ids(
@@ -163,14 +164,15 @@ def change_ids(
         for parent, ids in new_ids.items():
             column = NORMAL_TABLES[parent].own_id
             for name in [parent, *dict(children(parent))]:
-                rows = lookup(tables.get(name, db[name]), ids, column, "left", keys_like=db[name])
-                tables[name] = rows.withColumn(column, F.col("new_id")).select(db[name].columns)
+                tables[name] = ids.translate(tables.get(name, db[name]), keys_like=db[name])
             for name in dict(children(parent)):
-                orphans = lookup(db[name], ids, column, "left_anti").where(F.isnotnull(column))
+                orphans = ids.flag(db[name], "has_parent").where(F.isnotnull(column) & ~F.col("has_parent"))
                 where = [F.lit(name).alias("table_name"), F.lit(column).alias("column_name")]
                 old_key = F.to_json(F.struct(*NORMAL_TABLES[name].primary_key)).alias("old_key")
                 dangling.append(orphans.select(*where, F.col(column).alias("old_id"), old_key))
-        changes = [ids.select(F.lit(name), "*").toDF("table_name", "old_id", "new_id") for name, ids in new_ids.items()]
+        changes = [
+            ids.pairs.select(F.lit(name), "*").toDF("table_name", "old_id", "new_id") for name, ids in new_ids.items()
+        ]
         return store.write_all({**tables, "id_changes": union_all(changes), "cleared_references": union_all(dangling)})
 
     return publish_changes(db, output, db.fingerprint(NORMAL_TABLES, "change ids", _digest(given)), build)

@@ -1,6 +1,6 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from wardlake.operators.id_sets import IdSet
+from wardlake.operators.id_sets import IdMapping, IdSet
 from wardlake.operators.joins import (
     fits_broadcast,
     flag_matches,
@@ -14,6 +14,7 @@ from wardlake.operators.ordered import exact_quantiles, rank_within, running, to
 from wardlake.operators.unions import count_rows, listed, union_all
 
 __all__ = [
+    "IdMapping",
     "IdSet",
     "count_rows",
     "exact_quantiles",

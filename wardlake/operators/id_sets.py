@@ -18,7 +18,7 @@ _WORDS = tuple(f"_word_{index}" for index in range(1 << (_BLOCK_SHIFT - _WORD_SH
 class IdSet:
     """The non-null values of an integer ``column``. ``is_key`` tells whether every row has one of its own."""
 
-    def __init__(self, rows: DataFrame, column: str):
+    def __init__(self, rows: DataFrame, column: str, *per_block: Column):
         self._block, self._id = f"_block_{column}", F.col(column).cast("long")
         self._word = F.shiftright(self._id, _WORD_SHIFT).bitwiseAND(len(_WORDS) - 1)
         self._bit = self._id.bitwiseAND((1 << _WORD_SHIFT) - 1).cast("int")
@@ -26,7 +26,7 @@ class IdSet:
             F.bit_or(F.when(self._word == index, self._shifted(1)).otherwise(0)).alias(word)
             for index, word in enumerate(_WORDS)
         ]
-        blocks = self.with_block(rows).groupBy(self._block).agg(F.count("*").alias("_rows"), *words)
+        blocks = self.with_block(rows).groupBy(self._block).agg(F.count("*").alias("_rows"), *words, *per_block)
         surplus = F.sum(F.col("_rows") - sum(map(F.bit_count, _WORDS)))
         written, measured = materialize_measured(blocks, blocks=F.count("*"), surplus=surplus)
         self._blocks, self.is_key = written.drop("_rows"), not measured.surplus
@@ -56,3 +56,30 @@ class IdSet:
     def flag(self, rows: DataFrame, flag: str, *, keys_like: DataFrame | None = None) -> DataFrame:
         """Add a boolean ``flag`` that tells whether a row's id is in the set. ``keys_like`` is as in ``lookup``."""
         return self._joined(rows, keys_like).select(*rows.columns, self._holds().alias(flag))
+
+
+class IdMapping(IdSet):
+    """The ids in ``column``, each with the ``new_id`` that ``pairs`` gives it.
+
+    If neighbouring ids get consecutive new ones, as when gaps are closed, a block's first new id and its
+    bits tell all the others. That is checked for every pair, and any other mapping is joined pair by pair.
+    """
+
+    def __init__(self, pairs: DataFrame, column: str):
+        super().__init__(pairs, column, F.min("new_id").alias("_first_id"))
+        self.pairs, self._column = pairs, column
+        self._is_consecutive = self._joined(pairs, None).where(~self._counted().eqNullSafe(F.col("new_id"))).isEmpty()
+
+    def _counted(self) -> Column:
+        lower_bits = F.bitwise_not(self._shifted(-1))
+        masks = [F.when(self._word > index, -1).when(self._word == index, lower_bits) for index in range(len(_WORDS))]
+        lower_ids = sum(F.bit_count(mask.otherwise(0).bitwiseAND(F.col(word))) for mask, word in zip(masks, _WORDS))
+        return F.when(self._holds(), F.try_add("_first_id", lower_ids))
+
+    def translate(self, rows: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
+        """The rows with each id replaced by its new one, or by null if it has none."""
+        if self._is_consecutive:
+            joined, new_id = self._joined(rows, keys_like), self._counted()
+        else:
+            joined, new_id = lookup(rows, self.pairs, self._column, "left", keys_like=keys_like), F.col("new_id")
+        return joined.withColumn(self._column, new_id).select(rows.columns)
