@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.audits.rows import row_rules
 from wardlake.loading.normal_form import derive_plans
-from wardlake.operators import count_rows, flag_matches, listed, lookup, prepare_lookups, union_all
+from wardlake.operators import IdSet, count_rows, listed, lookup, prepare_lookups, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, output_store
@@ -28,10 +28,13 @@ def _references(spec: TableSpec) -> list[ForeignKey]:
 
 def _mark_orphans(rows: DataFrame, references: list[ForeignKey], parents: Tables, raw: DataFrame) -> DataFrame:
     """Add ``orphaned``, which names the first reference whose parent is not among ``parents``."""
-    prepare_lookups(raw, [parents.ids(key.parent) for key in references])
+    loaded = {key: IdSet(parents.ids(key.parent), key.column) for key in references}
+    for ids in loaded.values():
+        raw = ids.with_block(raw)
+    prepare_lookups(raw, [ids.block_keys() for ids in loaded.values()])
     flagged, dangling = rows, {}
-    for key in references:
-        flagged = flag_matches(flagged, parents.ids(key.parent), f"_has_{key.parent}", keys_like=raw)
+    for key, ids in loaded.items():
+        flagged = ids.flag(flagged, f"_has_{key.parent}", keys_like=raw)
         dangling[f"{key.column} has no loaded parent"] = F.isnotnull(key.column) & ~F.col(f"_has_{key.parent}")
     return flagged.select(*rows.columns, _first_label(dangling).alias("orphaned"))
 
