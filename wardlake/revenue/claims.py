@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators import union_all
+from wardlake.operators.groups import in_parts
 from wardlake.sources import Source, Tables, materialize, open_tables
 
 EXCESSES = ("upcoded", "extra_item", "higher_quantity", "higher_price")
@@ -11,20 +12,24 @@ EXCESSES = ("upcoded", "extra_item", "higher_quantity", "higher_price")
 _LINE = ["visit_id", "procedure_id", "quantity", "unit_price"]
 
 
-def _compared_items(db: Tables) -> DataFrame:
-    """Per visit and procedure, the quantity and the highest price on each side. A line entered twice counts once."""
+def _usable_lines(db: Tables) -> DataFrame:
+    """The lines of both ``side``s that have all their values, and positive ones."""
     sides = {"claimed": db["claim_line"], "performed": db["visit_procedure"]}
     lines = union_all(rows.select(*_LINE, F.lit(side).alias("side")) for side, rows in sides.items())
+    return lines.dropna().where("quantity > 0 AND unit_price > 0")
+
+
+def _compared_items(lines: DataFrame) -> DataFrame:
+    """Per visit and procedure, the quantity and the highest price on each side. A line entered twice counts once."""
     totals = [
         total(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{name}")
-        for side in sides
+        for side in ("claimed", "performed")
         for name, total, column in (("quantity", F.sum, "quantity"), ("price", F.max, "unit_price"))
     ]
-    usable = lines.dropna().where("quantity > 0 AND unit_price > 0")
-    return usable.distinct().groupBy("visit_id", "procedure_id").agg(*totals)
+    return lines.distinct().groupBy("visit_id", "procedure_id").agg(*totals)
 
 
-def _visit_excesses(db: Tables) -> DataFrame:
+def _visit_excesses(lines: DataFrame) -> DataFrame:
     """For each visit with a claim, which of the ``EXCESSES`` it shows."""
     unperformed = F.when(F.isnull("performed_price"), F.col("claimed_price"))
     unclaimed = F.when(F.isnull("claimed_price"), F.col("performed_price"))
@@ -35,7 +40,7 @@ def _visit_excesses(db: Tables) -> DataFrame:
         F.bool_or(F.col("claimed_price") > F.col("performed_price")),
     )
     flags = [flag.alias(excess) for excess, flag in zip(EXCESSES, found)]
-    per_visit = _compared_items(db).groupBy("visit_id").agg(F.count("claimed_price").alias("items"), *flags)
+    per_visit = _compared_items(lines).groupBy("visit_id").agg(F.count("claimed_price").alias("items"), *flags)
     return per_visit.where("items > 0")
 
 
@@ -58,7 +63,8 @@ def overclaiming_providers(spark: SparkSession, source: Source, *, review_from:
     unusual provider comes first. Lines with a null, zero or negative value are left out on both sides.
     """
     db = open_tables(spark, source)
-    visits = _visit_excesses(db).join(db["clinical_visit"].where(F.isnotnull("provider_id")), "visit_id")
+    excesses = in_parts(_usable_lines(db), ["visit_id"], _visit_excesses)
+    visits = excesses.join(db["clinical_visit"].where(F.isnotnull("provider_id")), "visit_id")
     counts = [F.count_if(excess).alias(f"{excess}_visits") for excess in EXCESSES]
     providers = materialize(visits.groupBy("provider_id").agg(F.count("*").alias("claimed_visits"), *counts))
     rates = providers.agg(*[F.sum(f"{excess}_visits") / F.sum("claimed_visits") for excess in EXCESSES]).first()
