@@ -1,8 +1,11 @@
 """References are checked where the rows lie, even if the parents are too many to broadcast as a list."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, settings, tuples_of
+from tests.support import plan_of, settings, tuples_of, written_plans
+from wardlake import plans
 from wardlake.loading.database import classify_rows
 from wardlake.schema import TABLES
 from wardlake.sources import open_tables
@@ -18,3 +21,11 @@ def test_visits_are_not_shuffled_to_meet_their_parents(spark):
         classified = classify_rows(spark.range(50_000).select(columns), spec, parents)
         assert "hashpartitioning" not in plan_of(classified)
         assert dict(tuples_of(classified.groupBy("outcome").count())) == {"ORPHANED": 5, "LOADED": 49_995}
+
+
+def test_a_named_database_is_built_without_joining_rows_to_lists_of_ids(spark, hostile_dir):
+    with written_plans() as written:
+        objects = plans.named_database(spark, hostile_dir, raw_name="unchecked", clean_name="checked")
+    keys = re.findall(r"Right keys \[1\]: \[(\w+)", "".join(written))
+    assert "_block_visit_id" in keys and "visit_id" not in keys
+    assert objects.count() == 32
