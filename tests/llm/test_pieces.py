@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import assert_same, documents, odd_documents, outcome
-from tests.support import tuples_of
+from tests.support import plan_of, tuples_of
 from wardlake.llm import PieceModel, decode_pieces, encode_pieces
 
 
@@ -37,6 +37,11 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(distributed, model):
     assert_same(outcome(decoded, "doc_id", "text", "piece_ids", "decoded"), wanted)
 
 
+def test_a_shuffle_parts_packing_from_assembling_even_if_rare_words_are_few(spark, model):
+    plan = plan_of(encode_pieces(documents(spark, [(1, "one two two")]), model))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_an_empty_table(spark, model):
     assert outcome(encode_pieces(documents(spark, []), model)) == []
 
