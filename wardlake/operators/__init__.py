@@ -2,6 +2,7 @@
 
 from wardlake.operators.id_sets import IdMapping, IdSet
 from wardlake.operators.joins import (
+    estimated_bytes,
     fits_broadcast,
     flag_matches,
     has_hot_key,
@@ -17,6 +18,7 @@ __all__ = [
     "IdMapping",
     "IdSet",
     "count_rows",
+    "estimated_bytes",
     "exact_quantiles",
     "fits_broadcast",
     "flag_matches",

@@ -1,6 +1,6 @@
 """Where tables come from and where results go."""
 
-from wardlake.sources.scratch import materialize, materialize_measured, release, scratch_path
+from wardlake.sources.scratch import materialize, materialize_measured, read_together, release, scratch_path
 from wardlake.sources.snapshots import output_store, publish_changes
 from wardlake.sources.store import Store, TableFiles
 from wardlake.sources.tables import Source, Tables, open_tables
@@ -15,6 +15,7 @@ __all__ = [
     "open_tables",
     "output_store",
     "publish_changes",
+    "read_together",
     "release",
     "scratch_path",
 ]
