@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, expected, plan_of, settings, tuples_of, written_plans
 from wardlake import maintenance
-from wardlake.operators import IdSet
+from wardlake.operators import IdSet, sparse_lookup
 
 EDGES = [-(2**63), -513, -512, -65, -64, -1, 0, 1, 63, 64, 511, 512, 2**40, 2**63 - 1]
 
@@ -41,3 +41,11 @@ def test_the_purge_broadcasts_no_list_of_ids(spark, hostile_dir):
     keys = re.findall(r"BroadcastHashJoin\n.*\nRight keys(.*)", "".join(written))
     assert keys and all("_block_" in key for key in keys)
     assert_same_rows(counts, expected(hostile_dir, "retention_purge"))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "100", "20k", "10m"])
+def test_a_sparse_lookup_is_a_left_join_however_full_its_bitmap(spark, threshold):
+    rows = spark.range(20_000).selectExpr("id", "nullif(id % 15000, 5) AS number", "string(id % 2) AS text")
+    table = spark.range(0, 15_000, 5).selectExpr("nullif(id, 5) AS number", "'0' AS text", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_same_rows(sparse_lookup(rows, table, ["number", "text"]), rows.join(table, ["number", "text"], "left"))

@@ -1,6 +1,7 @@
 """References are checked where the rows lie, even if the parents are too many to broadcast as a list."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -29,3 +30,21 @@ def test_a_named_database_is_built_without_joining_rows_to_lists_of_ids(spark, h
     keys = re.findall(r"Right keys \[1\]: \[(\w+)", "".join(written))
     assert "_block_visit_id" in keys and "visit_id" not in keys
     assert objects.count() == 32
+
+
+def test_rows_with_a_key_of_their_own_stay_put_when_repeated_keys_are_too_many_to_broadcast(spark, tmp_path):
+    spec, path = TABLES["visit_vitals"], str(tmp_path / "vitals")
+    values = {"visit_id": F.col("id") % 50_000, "recorded_at": "2025-01-01"}
+    columns = [F.lit(values.get(field.name)).cast(field.dtype).alias(field.name) for field in spec.fields]
+    spark.range(55_000).select(columns).write.parquet(path)
+    parents = open_tables(spark, {"clinical_visit": spark.range(50_000).toDF("visit_id")})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        classified = classify_rows(spark.read.parquet(path), spec, parents)
+        rows = tuples_of(classified.select("outcome", "copies"))
+        plan = plan_of(classified)
+    assert Counter(rows) == {("LOADED", 1): 50_000, ("DUPLICATE", 1): 5_000}
+    tree, _, details = plan.partition("\n\n")
+    scans = re.findall(r"(\(\d+\)) Scan parquet.*\n.*\n.*\nLocation: .*/vitals", details)
+    branches = re.split(r"(?<=Scan parquet) +(\(\d+\))", tree)
+    above_scans = [above for above, scan in zip(branches[::2], branches[1::2]) if scan in scans]
+    assert any(" Exchange" not in above for above in above_scans)

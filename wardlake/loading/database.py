@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.audits.rows import row_rules
 from wardlake.loading.normal_form import derive_plans
-from wardlake.operators import IdSet, count_rows, listed, lookup, prepare_lookups, union_all
+from wardlake.operators import IdSet, count_rows, listed, lookup, prepare_lookups, sparse_lookup, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, output_store
@@ -53,7 +53,7 @@ def _with_rival(rows: DataFrame, raw: DataFrame, spec: TableSpec, key: tuple[str
         .agg(F.when(F.count("*") > 1, F.min(spec.columns[0])).alias("_rival"))
         .where(F.isnotnull("_rival"))
     )
-    return lookup(rows.withColumns(values), materialize(contested), list(values), "left")
+    return sparse_lookup(rows.withColumns(values), materialize(contested), list(values))
 
 
 def _mark_later_ids(raw: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,6 +1,6 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from wardlake.operators.id_sets import IdMapping, IdSet
+from wardlake.operators.id_sets import IdMapping, IdSet, sparse_lookup
 from wardlake.operators.joins import (
     estimated_bytes,
     fits_broadcast,
@@ -29,6 +29,7 @@ __all__ = [
     "prepare_lookups",
     "rank_within",
     "running",
+    "sparse_lookup",
     "top_within",
     "union_all",
     "with_children",

@@ -4,15 +4,19 @@ Ids that come from a sequence take little more than a bit each in this form, so
 broadcast. A set that is too large or too scattered for that is joined by a shuffle, like any other table.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import lookup
+from wardlake.operators.joins import broadcast_threshold, fits_broadcast, lookup
 from wardlake.sources import materialize_measured
 
 # A block has a bit for each of 512 neighbouring ids, in eight words of 64 bits.
 _WORD_SHIFT, _BLOCK_SHIFT = 6, 9
 _WORDS = tuple(f"_word_{index}" for index in range(1 << (_BLOCK_SHIFT - _WORD_SHIFT)))
+# With so many bits for each key, about 3% of all other keys share a bit with one.
+_BITS_PER_KEY = 32
 
 
 class IdSet:
@@ -83,3 +87,19 @@ class IdMapping(IdSet):
         else:
             joined, new_id = lookup(rows, self.pairs, self._column, "left", keys_like=keys_like), F.col("new_id")
         return joined.withColumn(self._column, new_id).select(rows.columns)
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The left ``lookup`` of ``rows`` in a ``table`` that few of them match. Keys have the same types on both sides.
+
+    Where the table is too large to broadcast, a bitmap of its keys' hashes is broadcast instead, and
+    only the rows that hit it are shuffled. The bitmap never outgrows the threshold; it only gets fuller.
+    """
+    # A block takes up its words and its key.
+    blocks = broadcast_threshold(table) // (8 * (len(_WORDS) + 1))
+    if blocks < 1 or fits_broadcast(table) or fits_broadcast(rows):
+        return lookup(rows, table, keys, "left")
+    bit = F.pmod(F.xxhash64(*keys), F.lit(min(_BITS_PER_KEY * table.count() + 1, blocks << _BLOCK_SHIFT)))
+    flagged = IdSet(table.select(bit.alias("_bit")), "_bit").flag(rows.withColumn("_bit", bit), "_hit")
+    hit, missed = (flagged.where(side).select(rows.columns) for side in ("_hit", "NOT _hit"))
+    return lookup(hit, table, keys, "left").unionByName(missed, allowMissingColumns=True)
