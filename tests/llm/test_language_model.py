@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_documents, outcome, prose
 from tests.support import tuples_of
@@ -72,6 +75,16 @@ def test_the_baseline_is_exact_for_broadcast_and_joined_words(distributed, model
         assert found == [len(seen), np.count_nonzero(seen), pytest.approx(base_score)]
 
 
+def test_texts_reach_the_scoring_workers_in_small_batches(spark, model):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(float(texts.nbytes), len(texts))
+
+    docs = spark.range(3000, numPartitions=1).selectExpr("id AS doc_id", "repeat(concat(id, ' '), 1000) AS text")
+    with mock.patch("wardlake.llm.language_model.text_function", return_value=F.arrow_udf(batch_bytes, "double")):
+        sizes = [size for (size,) in tuples_of(score_language_model(docs, model).select("score"))]
+    assert len(sizes) == 3000 and max(sizes) < 3 << 20
+
+
 def test_empty_tables(spark):
     empty, one = documents(spark, []), documents(spark, [(1, "two words")])
     model = train_language_model(empty)
