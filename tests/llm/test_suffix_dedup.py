@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import Document, assert_same, documents, odd_documents, outcome, prose
+from tests.support import tuples_of
 from wardlake.llm import remove_repeated_substrings
+from wardlake.llm.jobs import repeated_substring_report
 from wardlake.llm.suffix_sort import SuffixSorter
 
 UNITS = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"aab\0"])
@@ -68,5 +70,13 @@ def test_the_text_loses_characters_that_a_span_cuts_in_two(spark):
     assert_same(outcome(cut, "doc_id", "text", "kept_bytes"), wanted)
 
 
+def test_the_report_goes_by_the_bytes_of_a_passage_and_not_by_its_words(spark, tmp_path):
+    short, long = (" ".join(f"{size}{i:02}" for i in range(60)).ljust(size, ".") for size in (399, 400))
+    rows = [(1, f"<{short}>"), (2, f"[{short}]"), (3, f"<{long}>"), (4, f"[{long}]"), (5, prose(5, 200))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    removed = tuples_of(repeated_substring_report(spark, str(tmp_path)), "doc_id", "n_removed")
+    assert dict(removed) == {1: 0, 2: 0, 3: 400, 4: 400, 5: 0}
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [], 400)
