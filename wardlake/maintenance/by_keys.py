renumber_ids: stop rereading tables and id mappings

Symptom: Child tables were scanned once per reference, twice over, and each id mapping was deduplicated, joined to the stored ids and read again for its digest.
Evidence: At sf0.01 the job read 823,094 rows in 203 scans and 239 stages. At 0.01 GB it was stopped at the 1,500 MB limit of the Spark driver.
Fix: One scan per table finds its lost references, one counts its references, and one sample finds its hot keys. A consecutive mapping that is verified to cover exactly the stored ids is used as it is; others are completed as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1996 -> 1061 s, shuffle 1.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.97 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8729 -> 3957 s, shuffle 15.18 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 31.30 -> 23.77 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1886 -> 948 s, shuffle 1.97 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.95 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -1,13 +1,14 @@
 """Deleting rows and changing ids by tables of keys, in any of the fourteen tables of the normal form."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.functions import any_of
 from wardlake.loading.normal_form import normal_form
 from wardlake.maintenance.targets import children
-from wardlake.operators import IdMapping, IdSet, flag_matches, listed, running, union_all
+from wardlake.operators import IdMapping, IdSet, flag_matches, keys_for, listed, running, union_all
 from wardlake.schema import NORMAL_TABLES, OnDelete, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
@@ -124,11 +125,13 @@ def delete_by_keys(spark: SparkSession, source: Source, output: str | None = Non
     return delete_rows(spark, db, keys, output)["summary"]
 
 
-def _complete_mapping(db: Tables, spec: TableSpec, mapping: DataFrame) -> IdMapping:
+def _complete_mapping(db: Tables, spec: TableSpec, mapping: IdMapping) -> IdMapping:
     """Every stored id of the table with its ``new_id``, if that leaves each row an id of its own."""
-    given = mapping.select(F.col("old_id").alias(spec.own_id), "new_id", F.lit(True).alias("given"))
+    if mapping.renumbers(db.ids(spec.name)):
+        return mapping
+    pairs = mapping.pairs if mapping.is_key else materialize(mapping.pairs.distinct())
     new_id = F.when(F.col("given"), F.col("new_id")).otherwise(F.col(spec.own_id))
-    stored = db.ids(spec.name).join(given, spec.own_id, "left")
+    stored = db.ids(spec.name).join(pairs.withColumn("given", F.lit(True)), spec.own_id, "left")
     complete = materialize(stored.select(spec.own_id, new_id.alias("new_id")))
     ids = IdMapping(complete, spec.own_id)
     if not (ids.is_key and IdSet(complete, "new_id").is_key):
@@ -138,6 +141,26 @@ def _complete_mapping(db: Tables, spec: TableSpec, mapping: DataFrame) -> IdMapp
     return ids
 
 
+def _referring_tables(parents: Iterable[str]) -> list[str]:
+    """The tables that refer to any of the parents, each once."""
+    return list(dict.fromkeys(child for parent in parents for child, _ in children(parent)))
+
+
+def _cleared_references(
+    stored: DataFrame, spec: TableSpec, new_ids: Mapping[str, IdMapping], keys_like: DataFrame
+) -> DataFrame:
+    """The table's references to missing rows of the mapped tables, all found in one scan."""
+    rows, lost = stored, {}
+    for key in spec.foreign_keys:
+        if key.parent in new_ids:
+            rows = new_ids[key.parent].flag(rows, f"has_{key.parent}", keys_like=keys_like)
+            lost[key.column] = F.when(~F.col(f"has_{key.parent}"), F.col(key.column))
+    old_key = F.to_json(F.struct(*spec.primary_key))
+    orphans = rows.where(any_of(map(F.isnotnull, lost.values()))).withColumns({"old_key": old_key, **lost})
+    cleared = orphans.unpivot("old_key", list(lost), "column_name", "old_id").where(F.isnotnull("old_id"))
+    return cleared.withColumn("table_name", F.lit(spec.name))
+
+
 def change_ids(
     spark: SparkSession, source: Source, mappings: Mapping[str, DataFrame], output: str | None = None
 ) -> Store:
@@ -152,30 +175,32 @@ def change_ids(
     if not mappings or not all(NORMAL_TABLES[name].own_id for name in mappings):
         raise ValueError("Give a mapping for at least one table, and only for tables with an id of their own")
 
-    def distinct_pairs(table: str) -> DataFrame:
-        pairs = mappings[table].selectExpr("bigint(old_id) AS old_id", "bigint(new_id) AS new_id")
-        return materialize(pairs.distinct())
+    def read_mapping(table: str) -> IdMapping:
+        own_id = NORMAL_TABLES[table].own_id
+        pairs = mappings[table].selectExpr(f"bigint(old_id) AS {own_id}", "bigint(new_id) AS new_id")
+        return IdMapping(materialize(pairs), own_id)
 
-    given = concurrently(spark, distinct_pairs, mappings)
+    given = concurrently(spark, read_mapping, mappings)
 
     def build(store: Store) -> dict[str, TableFiles]:
         new_ids = concurrently(spark, lambda name: _complete_mapping(db, NORMAL_TABLES[name], given[name]), given)
         tables, dangling = {}, [spark.range(0).selectExpr("'' AS table_name", "'' AS column_name", "id AS old_id")]
-        for parent, ids in new_ids.items():
-            column = NORMAL_TABLES[parent].own_id
-            for name in [parent, *dict(children(parent))]:
-                tables[name] = ids.translate(tables.get(name, db[name]), keys_like=db[name])
-            for name in dict(children(parent)):
-                orphans = ids.flag(db[name], "has_parent").where(F.isnotnull(column) & ~F.col("has_parent"))
-                where = [F.lit(name).alias("table_name"), F.lit(column).alias("column_name")]
-                old_key = F.to_json(F.struct(*NORMAL_TABLES[name].primary_key)).alias("old_key")
-                dangling.append(orphans.select(*where, F.col(column).alias("old_id"), old_key))
+        referring = _referring_tables(new_ids)
+        for name in dict.fromkeys([*new_ids, *referring]):
+            spec, stored = NORMAL_TABLES[name], db[name]
+            applied = [ids for table, ids in new_ids.items() if NORMAL_TABLES[table].own_id in spec.columns]
+            tables[name], keys_like = stored, keys_for(stored, applied)
+            for ids in applied:
+                tables[name] = ids.translate(tables[name], keys_like=keys_like)
+            if name in referring:
+                dangling.append(_cleared_references(stored, spec, new_ids, keys_like))
         changes = [
             ids.pairs.select(F.lit(name), "*").toDF("table_name", "old_id", "new_id") for name, ids in new_ids.items()
         ]
         return store.write_all({**tables, "id_changes": union_all(changes), "cleared_references": union_all(dangling)})
 
-    return publish_changes(db, output, db.fingerprint(NORMAL_TABLES, "change ids", _digest(given)), build)
+    digest = _digest({name: ids.definition() for name, ids in given.items()})
+    return publish_changes(db, output, db.fingerprint(NORMAL_TABLES, "change ids", digest), build)
 
 
 def renumber_ids(spark: SparkSession, source: Source, output: str | None = None, *, first_id: int = 1001) -> DataFrame:
@@ -188,10 +213,11 @@ def renumber_ids(spark: SparkSession, source: Source, output: str | None = None,
         return numbered.withColumn("new_id", F.col("position") + (first_id - 1))
 
     store = change_ids(spark, db, concurrently(spark, consecutive, parents), output)
-    references = union_all(
-        store[child].select(F.lit(parent).alias("table_name"), F.col(key.column).alias("new_id"))
-        for parent in parents
-        for child, key in children(parent)
-    )
+
+    def references_in(child: str) -> DataFrame:
+        by_parent = [F.col(key.column).alias(key.parent) for key in NORMAL_TABLES[child].foreign_keys]
+        return store[child].unpivot([], by_parent, "table_name", "new_id")
+
+    references = union_all(map(references_in, _referring_tables(parents)))
     counted = store["id_changes"].join(references.groupBy(references.columns).count(), references.columns, "left")
     return counted.select("table_name", "old_id", "new_id", F.zeroifnull("count").alias("referring_rows"))

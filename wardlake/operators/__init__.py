@@ -1,6 +1,6 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from wardlake.operators.id_sets import IdMapping, IdSet, sparse_lookup
+from wardlake.operators.id_sets import IdMapping, IdSet, keys_for, sparse_lookup
 from wardlake.operators.joins import (
     estimated_bytes,
     fits_broadcast,
@@ -23,6 +23,7 @@ __all__ = [
     "fits_broadcast",
     "flag_matches",
     "has_hot_key",
+    "keys_for",
     "listed",
     "lookup",
     "narrowed",

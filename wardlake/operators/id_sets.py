@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.joins import broadcast_threshold, fits_broadcast, lookup
+from wardlake.operators.joins import broadcast_threshold, fits_broadcast, lookup, prepare_lookups
 from wardlake.sources import materialize_measured
 
 # A block has a bit for each of 512 neighbouring ids, in eight words of 64 bits.
@@ -20,7 +20,7 @@ _BITS_PER_KEY = 32
 
 
 class IdSet:
-    """The non-null values of an integer ``column``. ``is_key`` tells whether every row has one of its own."""
+    """The ``size`` non-null values of an integer ``column``. ``is_key`` tells whether every row has one of its own."""
 
     def __init__(self, rows: DataFrame, column: str, *per_block: Column):
         self._block, self._id = f"_block_{column}", F.col(column).cast("long")
@@ -31,10 +31,10 @@ class IdSet:
             for index, word in enumerate(_WORDS)
         ]
         blocks = self.with_block(rows).groupBy(self._block).agg(F.count("*").alias("_rows"), *words, *per_block)
-        surplus = F.sum(F.col("_rows") - sum(map(F.bit_count, _WORDS)))
-        written, measured = materialize_measured(blocks, blocks=F.count("*"), surplus=surplus)
-        self._blocks, self.is_key = written.drop("_rows"), not measured.surplus
-        self._bytes = 8 * len(self._blocks.columns) * measured.blocks
+        ids = F.sum(sum(map(F.bit_count, _WORDS)))
+        written, measured = materialize_measured(blocks, blocks=F.count("*"), seen=F.sum("_rows"), ids=ids)
+        self._blocks, self.size, self.is_key = written.drop("_rows"), measured.ids or 0, measured.seen == measured.ids
+        self.bytes = 8 * len(self._blocks.columns) * measured.blocks
 
     def _shifted(self, bits: int) -> Column:
         return F.call_function("shiftleft", F.lit(bits).cast("long"), self._bit)
@@ -45,7 +45,7 @@ class IdSet:
 
     def _joined(self, rows: DataFrame, keys_like: DataFrame | None) -> DataFrame:
         like = None if keys_like is None else self.with_block(keys_like)
-        return lookup(self.with_block(rows), self._blocks, self._block, "left", keys_like=like, table_bytes=self._bytes)
+        return lookup(self.with_block(rows), self._blocks, self._block, "left", keys_like=like, table_bytes=self.bytes)
 
     def with_block(self, rows: DataFrame) -> DataFrame:
         """Rows with the key by which they are joined to the set."""
@@ -72,7 +72,9 @@ class IdMapping(IdSet):
     def __init__(self, pairs: DataFrame, column: str):
         super().__init__(pairs, column, F.min("new_id").alias("_first_id"))
         self.pairs, self._column = pairs, column
-        self._is_consecutive = self._joined(pairs, None).where(~self._counted().eqNullSafe(F.col("new_id"))).isEmpty()
+        # Distinct ids cannot make a block hot, so there is no need to sample them.
+        joined = self._joined(pairs, self._blocks if self.is_key else None)
+        self._is_consecutive = joined.where(~self._counted().eqNullSafe(F.col("new_id"))).isEmpty()
 
     def _counted(self) -> Column:
         lower_bits = F.bitwise_not(self._shifted(-1))
@@ -80,6 +82,17 @@ class IdMapping(IdSet):
         lower_ids = sum(F.bit_count(mask.otherwise(0).bitwiseAND(F.col(word))) for mask, word in zip(masks, _WORDS))
         return F.when(self._holds(), F.try_add("_first_id", lower_ids))
 
+    def definition(self) -> DataFrame:
+        """The smallest table from which all pairs follow."""
+        return self._blocks if self._is_consecutive else self.pairs
+
+    def renumbers(self, rows: DataFrame) -> bool:
+        """Whether the mapping is consecutive, has a pair for each row and no other, and gives no two rows one id."""
+        if not (self.is_key and self._is_consecutive):
+            return False
+        new_ids = IdSet(self.translate(rows, keys_like=self._blocks), self._column)
+        return new_ids.is_key and new_ids.size == self.size
+
     def translate(self, rows: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
         """The rows with each id replaced by its new one, or by null if it has none."""
         if self._is_consecutive:
@@ -89,6 +102,14 @@ class IdMapping(IdSet):
         return joined.withColumn(self._column, new_id).select(rows.columns)
 
 
+def keys_for(rows: DataFrame, sets: Sequence[IdSet]) -> DataFrame:
+    """The ``keys_like`` with which any number of joins of ``rows`` to the sets find their hot keys in one scan."""
+    for ids in sets:
+        rows = ids.with_block(rows)
+    prepare_lookups(rows, [ids.block_keys() for ids in sets], [ids.bytes for ids in sets])
+    return rows
+
+
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The left ``lookup`` of ``rows`` in a ``table`` that few of them match. Keys have the same types on both sides.
 

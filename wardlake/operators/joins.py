@@ -1,6 +1,7 @@
 """Joins from many rows to few, for keys that may be hot."""
 
 from collections.abc import Iterable, Sequence
+from itertools import zip_longest
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
@@ -75,10 +76,17 @@ def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin(hashes) if hashes else None
 
 
-def prepare_lookups(rows: DataFrame, tables: Iterable[DataFrame]) -> None:
-    """Find the hot keys of ``rows`` for several lookups in one scan. Each table holds just its key columns."""
-    if not fits_broadcast(rows):
-        _profile(rows, [_key_hash(rows, table.columns) for table in tables if not fits_broadcast(table)])
+def prepare_lookups(rows: DataFrame, tables: Iterable[DataFrame], table_bytes: Iterable[int] = ()) -> None:
+    """Find the hot keys of ``rows`` for several lookups in one scan. Each table holds just its key columns.
+
+    ``table_bytes`` has, in the same order, the sizes that those lookups will be given.
+    """
+    shuffled = [
+        table
+        for table, size in zip_longest(tables, table_bytes)
+        if (size is not None and size > broadcast_threshold(table)) or not any(map(fits_broadcast, (table, rows)))
+    ]
+    _profile(rows, [_key_hash(rows, table.columns) for table in shuffled])
 
 
 def narrowed(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
