@@ -1,13 +1,14 @@
 """Building a database in which every declared rule holds, from raw tables in which none need hold."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.audits.rows import row_rules
 from wardlake.loading.normal_form import derive_plans
-from wardlake.operators import IdSet, count_rows, listed, lookup, prepare_lookups, sparse_lookup, union_all
+from wardlake.operators import IdSet, count_rows, keys_for, listed, lookup, sparse_lookup, union_all
 from wardlake.schema import RAW_TABLES, TABLES, ForeignKey, TableSpec
 from wardlake.session import concurrently
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, output_store
@@ -26,15 +27,26 @@ def _references(spec: TableSpec) -> list[ForeignKey]:
     return [key for key in spec.foreign_keys if key.parent in RAW_TABLES]
 
 
-def _mark_orphans(rows: DataFrame, references: list[ForeignKey], parents: Tables, raw: DataFrame) -> DataFrame:
-    """Add ``orphaned``, which names the first reference whose parent is not among ``parents``."""
-    loaded = {key: IdSet(parents.ids(key.parent), key.column) for key in references}
-    for ids in loaded.values():
-        raw = ids.with_block(raw)
-    prepare_lookups(raw, [ids.block_keys() for ids in loaded.values()])
+class _ParentIds:
+    """The ids of the parents in one load. Each set is gathered once, however many tables refer to it."""
+
+    def __init__(self):
+        self._sets: dict[str, IdSet] = {}
+        self._gathering = {name: Lock() for name in RAW_TABLES}
+
+    def of(self, parents: Tables, key: ForeignKey) -> IdSet:
+        with self._gathering[key.parent]:
+            if key.parent not in self._sets:
+                self._sets[key.parent] = IdSet(parents.ids(key.parent), key.column)
+            return self._sets[key.parent]
+
+
+def _mark_orphans(rows: DataFrame, loaded: Mapping[ForeignKey, IdSet], raw: DataFrame) -> DataFrame:
+    """Add ``orphaned``, which names the first reference whose parent is not among the ``loaded`` ids."""
+    keys_like = keys_for(raw, list(loaded.values()))
     flagged, dangling = rows, {}
     for key, ids in loaded.items():
-        flagged = ids.flag(flagged, f"_has_{key.parent}", keys_like=raw)
+        flagged = ids.flag(flagged, f"_has_{key.parent}", keys_like=keys_like)
         dangling[f"{key.column} has no loaded parent"] = F.isnotnull(key.column) & ~F.col(f"_has_{key.parent}")
     return flagged.select(*rows.columns, _first_label(dangling).alias("orphaned"))
 
@@ -86,7 +98,7 @@ def _mark_versions(raw: DataFrame, spec: TableSpec) -> DataFrame:
     return union_all([uncontested, counted.selectExpr(*spec.columns, verdicts).where("copies > 0")])
 
 
-def classify_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def classify_rows(raw: DataFrame, spec: TableSpec, parents: Tables, ids: _ParentIds | None = None) -> DataFrame:
     """The table's rows with an ``outcome``, a ``reason`` unless loaded, and their number of ``copies``.
 
     A row that breaks a rule of its own is INVALID. One that refers to no row of ``parents`` is ORPHANED.
@@ -95,7 +107,8 @@ def classify_rows(raw: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame
     """
     raw = raw.select(*spec.columns, _first_label(row_rules(spec)).alias("invalid"))
     mark_duplicates = _mark_later_ids if spec.own_id else _mark_versions
-    checked = _mark_orphans(mark_duplicates(raw, spec), _references(spec), parents, raw)
+    marked, ids = mark_duplicates(raw, spec), ids or _ParentIds()
+    checked = _mark_orphans(marked, {key: ids.of(parents, key) for key in _references(spec)}, raw)
     outcome = F.coalesce(_first_label({name: F.isnotnull(name.lower()) for name in OUTCOMES[:-1]}), F.lit("LOADED"))
     reason = F.coalesce("invalid", "orphaned", "duplicate")
     return checked.select(*spec.columns, outcome.alias("outcome"), reason.alias("reason"), "copies")
@@ -108,7 +121,7 @@ def build_database(db: Tables, output: str | None = None) -> Store:
     a restart goes on with the rest. Rejected rows are published as ``quarantine.<table>``. Jobs that
     read the database find the change feed where it was, beside the raw tables.
     """
-    store, inputs = output_store(db, output), db.fingerprint(RAW_TABLES)
+    store, inputs, ids = output_store(db, output), db.fingerprint(RAW_TABLES), _ParentIds()
 
     def load(name: str) -> dict[str, TableFiles]:
         spec = TABLES[name]
@@ -116,7 +129,8 @@ def build_database(db: Tables, output: str | None = None) -> Store:
             plans = derive_plans(store["staged.insurance_coverage"]).select(spec.columns)
             return {f"staged.{name}": store.write(name, plans)}
         parents = open_tables(db.spark, {key.parent: store[f"staged.{key.parent}"] for key in _references(spec)})
-        loaded, rejected = store.write_split(name, classify_rows(db[name], spec, parents), F.col("outcome") == "LOADED")
+        classified = classify_rows(db[name], spec, parents, ids)
+        loaded, rejected = store.write_split(name, classified, F.col("outcome") == "LOADED")
         return {f"staged.{name}": loaded.select(spec.columns), f"staged.quarantine.{name}": rejected}
 
     def release() -> dict[str, TableFiles]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.joins import broadcast_threshold, fits_broadcast, lookup, prepare_lookups
-from wardlake.sources import materialize_measured
+from wardlake.sources import materialize, materialize_measured
 
 # A block has a bit for each of 512 neighbouring ids, in eight words of 64 bits.
 _WORD_SHIFT, _BLOCK_SHIFT = 6, 9
@@ -115,6 +115,7 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
 
     Where the table is too large to broadcast, a bitmap of its keys' hashes is broadcast instead, and
     only the rows that hit it are shuffled. The bitmap never outgrows the threshold; it only gets fuller.
+    The hits are set aside, so that sampling them, or using only the matches, needs no further scan of ``rows``.
     """
     # A block takes up its words and its key.
     blocks = broadcast_threshold(table) // (8 * (len(_WORDS) + 1))
@@ -123,4 +124,4 @@ def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     bit = F.pmod(F.xxhash64(*keys), F.lit(min(_BITS_PER_KEY * table.count() + 1, blocks << _BLOCK_SHIFT)))
     flagged = IdSet(table.select(bit.alias("_bit")), "_bit").flag(rows.withColumn("_bit", bit), "_hit")
     hit, missed = (flagged.where(side).select(rows.columns) for side in ("_hit", "NOT _hit"))
-    return lookup(hit, table, keys, "left").unionByName(missed, allowMissingColumns=True)
+    return lookup(materialize(hit), table, keys, "left").unionByName(missed, allowMissingColumns=True)
