@@ -3,6 +3,7 @@
 from wardlake.operators.id_sets import IdMapping, IdSet, keys_for, sparse_lookup
 from wardlake.operators.joins import (
     estimated_bytes,
+    expect_no_hot_key,
     fits_broadcast,
     flag_matches,
     has_hot_key,
@@ -20,6 +21,7 @@ __all__ = [
     "count_rows",
     "estimated_bytes",
     "exact_quantiles",
+    "expect_no_hot_key",
     "fits_broadcast",
     "flag_matches",
     "has_hot_key",

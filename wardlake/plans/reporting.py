@@ -9,12 +9,27 @@ from pyspark.sql import functions as F
 
 from wardlake import reports
 from wardlake.loading.database import build_database
-from wardlake.operators import count_rows
-from wardlake.reports.catalog import create_billing_view, create_pressure_view
+from wardlake.operators import count_rows, estimated_bytes, expect_no_hot_key, prepare_lookups
+from wardlake.reports.catalog import (
+    BILLING_TOTALS,
+    billing_totals,
+    create_billing_view,
+    create_pressure_view,
+    create_revenue_function,
+)
 from wardlake.reports.patients import PERIOD_END, PERIOD_START
 from wardlake.schema import STORED_TABLES
 from wardlake.session import concurrently
-from wardlake.sources import Source, Store, Tables, open_tables
+from wardlake.sources import Source, Store, Tables, materialize, open_tables
+
+_MONTHLY_REPORTS = (reports.department_monthly_billing, reports.monthly_department_revenue)
+
+
+def _sample_visits(db: Tables) -> None:
+    """Find in one scan the hot keys for all the reports' joins of visits."""
+    visits = db["clinical_visit"]
+    tables = [db.ids("patient"), db.ids("department"), visits.select("patient_id", "visit_start")]
+    prepare_lookups(visits, tables, [estimated_bytes(rows) for rows in (db["patient"], db["department"], tables[-1])])
 
 
 def write_reports(db: Tables, store: Store, start: date, end: date, as_of: date) -> list[str]:
@@ -36,14 +51,28 @@ def write_reports(db: Tables, store: Store, start: date, end: date, as_of: date)
         reports.patient_ages: {"as_of": as_of},
     }
     tables = db.fingerprint(STORED_TABLES)
+    inputs = {report: f"{tables} {parameters[report]}" for report in parameters}
+
+    def write(source: Source, report: Callable[..., DataFrame]) -> None:
+        name, make = report.__name__, partial(report, db.spark, source, **parameters[report])
+        store.run_step(name, inputs[report], lambda: {name: store.write(name, make())})
 
-    def write(report: Callable[..., DataFrame]) -> None:
-        name, make = report.__name__, partial(report, db.spark, db, **parameters[report])
-        store.run_step(name, f"{tables} {parameters[report]}", lambda: {name: store.write(name, make())})
+    def write_monthly() -> None:
+        """If both are due, they share one join of invoices to visits. Their names then go back to the tables."""
+        both_due = all(store.progress.get(report.__name__) != inputs[report] for report in _MONTHLY_REPORTS)
+        source = {BILLING_TOTALS: materialize(billing_totals(db, start, end))} if both_due else db
+        try:
+            concurrently(db.spark, partial(write, source), _MONTHLY_REPORTS)
+        finally:
+            create_billing_view(db)
+            create_revenue_function(db)
 
-    concurrently(db.spark, write, parameters)
+    # The views come first, so that the reports find the tables sampled instead of each sampling them at once.
+    _sample_visits(db)
     create_billing_view(db)
     create_pressure_view(db)
+    others = [partial(write, db, report) for report in parameters if report not in _MONTHLY_REPORTS]
+    concurrently(db.spark, lambda job: job(), [write_monthly, *others])
     return [report.__name__ for report in parameters]
 
 
@@ -77,6 +106,10 @@ def load_and_report(
     The reports read only the published tables, so rejected rows and their dependants count nowhere.
     """
     store = build_database(open_tables(spark, source), output)
-    write_reports(open_tables(spark, store), store, start, end, as_of)
+    published = open_tables(spark, store)
+    # The load leaves a visit one invoice and one set of vitals at most.
+    for name in ("invoice", "visit_vitals"):
+        expect_no_hot_key(published[name], ["visit_id"])
+    write_reports(published, store, start, end, as_of)
     risk = store["department_revenue_risk"]
     return risk.orderBy(F.desc("total_outstanding"), F.desc("total_billed"), "department_name")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlake.functions import age_in_years
+from wardlake.functions import age_in_years, money_sum, month_start
 from wardlake.operators import lookup
 from wardlake.reports.billing import patient_labels
 from wardlake.reports.monthly import billing_report, place_invoices, summarize
@@ -17,13 +17,17 @@ PRESSURE_VIEW = "vw_patient_bp_trend"
 REVENUE_FUNCTION = "sp_monthly_department_revenue"
 AGE_FUNCTION = "fn_patient_age_years"
 
+# Under this name, a source may offer ``billing_totals`` in place of the tables that they are made from.
+BILLING_TOTALS = "_billing_totals"
+
 # The bounds are compared with visit_start itself, so that they reach the Parquet scan of the visits.
 _CREATE_REVENUE_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION {REVENUE_FUNCTION}(first_day DATE, last_day DATE)
 RETURNS TABLE
 RETURN
-  SELECT department_name, left(string(date(visit_start)), 7) AS billing_month, count(*) AS total_invoices,
-         sum(total_amount) AS total_billed_amount, sum(paid_amount) AS total_paid_amount
+  SELECT department_name, left(string(date(visit_start)), 7) AS billing_month, sum(invoices) AS total_invoices,
+         CAST(sum(total_amount) AS DECIMAL(20,2)) AS total_billed_amount,
+         CAST(sum(paid_amount) AS DECIMAL(20,2)) AS total_paid_amount
   FROM vw_department_invoices
   WHERE visit_start >= CAST(first_day AS TIMESTAMP_NTZ) AND visit_start < CAST(last_day + 1 AS TIMESTAMP_NTZ)
   GROUP BY ALL
@@ -37,9 +41,33 @@ RETURN SELECT max(age_years) FROM vw_patient_age WHERE patient_id = wanted_id
 """
 
 
+def _placed_invoices(db: Tables) -> DataFrame:
+    """Amounts by ``department_name`` and ``visit_start``. Each row stands for a number of ``invoices``."""
+    if BILLING_TOTALS in db:
+        return db[BILLING_TOTALS]
+    return place_invoices(db, db["invoice"]).withColumn("invoices", F.lit(1))
+
+
+def billing_totals(db: Tables, start: date, end: date) -> DataFrame:
+    """The few rows from which both the billing view and the revenue from ``start`` through ``end`` follow.
+
+    A department's invoices are summed by month, those within the period apart from the others. The
+    earliest visit of each sum therefore lies in the same month as all of them, and in or out of the period alike.
+    """
+    in_period = F.to_date("visit_start").between(start, end)
+    groups = _placed_invoices(db).groupBy("department_name", month_start("visit_start"), in_period)
+    totals = {
+        "visit_start": F.min("visit_start"),
+        "invoices": F.sum("invoices"),
+        "total_amount": money_sum("total_amount"),
+        "paid_amount": money_sum("paid_amount"),
+    }
+    return groups.agg(*[total.alias(name) for name, total in totals.items()]).select("department_name", *totals)
+
+
 def create_billing_view(db: Tables) -> None:
     """Create or replace ``vw_department_monthly_billing``."""
-    billing_report(summarize(place_invoices(db, db["invoice"]))).createOrReplaceTempView(BILLING_VIEW)
+    billing_report(summarize(_placed_invoices(db), F.col("invoices"))).createOrReplaceTempView(BILLING_VIEW)
 
 
 def create_pressure_view(db: Tables) -> None:
@@ -56,7 +84,7 @@ def create_pressure_view(db: Tables) -> None:
 
 def create_revenue_function(db: Tables) -> None:
     """Create or replace the table function ``sp_monthly_department_revenue(first_day, last_day)``."""
-    place_invoices(db, db["invoice"]).createOrReplaceTempView("vw_department_invoices")
+    _placed_invoices(db).createOrReplaceTempView("vw_department_invoices")
     db.spark.sql(_CREATE_REVENUE_FUNCTION)
 
 

@@ -80,7 +80,7 @@ def latest_diagnosis(spark: SparkSession, source: Source) -> DataFrame:
     A patient whose most recent visit has none is absent; an earlier visit never stands in.
     """
     db = open_tables(spark, source)
-    visits = latest_visits(db["clinical_visit"].select("patient_id", "visit_start", "visit_id"))
+    visits = latest_visits(db["clinical_visit"]).select("patient_id", "visit_start", "visit_id")
     diagnosed = lookup(db["visit_diagnosis"], visits.join(patient_labels(db), "patient_id"), "visit_id")
     return (
         lookup(diagnosed, db["diagnosis"], "diagnosis_id", keys_like=db["visit_diagnosis"])
