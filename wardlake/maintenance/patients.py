@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions import any_of, fold
 from wardlake.loading.rows import highest_id
-from wardlake.operators import lookup, running, union_all
+from wardlake.operators import lookup, running, sparse_lookup, union_all
 from wardlake.schema import TABLES
 from wardlake.sources import Source, Store, TableFiles, Tables, materialize, open_tables, publish_changes
 from wardlake.sources.change_feed import is_faultless, names_column, parsed_requests, with_values
@@ -29,7 +29,8 @@ def _upserted(db: Tables, requests: DataFrame) -> DataFrame:
         for column in DETAILS
         if column != "mrn"
     }
-    known = db["patient"].join(matched, "patient_id", "left")
+    # Apart from the new patients, the updates have a true size. Patients without one need not be shuffled.
+    known = sparse_lookup(db["patient"], materialize(matched.where(F.isnotnull("patient_id"))), ["patient_id"])
     known = known.withColumns({**updates, "outcome": F.nvl2("sent", F.lit("UPDATED"), F.lit("UNCHANGED"))})
     new = running(matched.where(F.isnull("patient_id")).select("sent.*"), [], ["request_id"], number="position")
     new = new.withColumns({"patient_id": highest_id(db, "patient") + F.col("position"), "outcome": F.lit("INSERTED")})
