@@ -1,5 +1,7 @@
 """Ids are changed by any mapping, and without shuffling the tables where gaps are closed."""
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, plan_of, settings
@@ -21,3 +23,14 @@ def test_closing_gaps_needs_no_shuffle_though_the_pairs_are_too_many_to_broadcas
         translated = IdMapping(pairs, "id").translate(pairs.toDF("id", "wanted"))
         assert "hashpartitioning" not in plan_of(translated)
         assert translated.where("id = wanted").count() == 100_000
+
+
+def test_translating_two_columns_stays_within_the_8000_bytes_that_the_jvm_compiles(spark):
+    rows = ids(spark, [1, 700, None]).selectExpr("id AS first", "id AS second")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for column in rows.columns:
+            pairs = spark.range(1000).selectExpr(f"id AS {column}", "id + 5 AS new_id")
+            rows = IdMapping(pairs, column).translate(rows)
+        code = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+    assert_same_rows(rows, [{"first": new_id, "second": new_id} for new_id in (6, 705, None)])

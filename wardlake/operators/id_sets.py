renumber_ids: work out an id's place in its block once per row

Symptom: Writing a table with two or more changed id columns took several times the CPU per row of a table with one.
Evidence: The id's word was worked out anew in every term, and two translations made a generated method of over 8,000 bytes, which the JVM only interprets. At 0.01 GB, the five large tables with several id columns took 11.7 s of task CPU to write.
Fix: The word and its index are columns that the count reuses. Visits, with four id columns, still exceed that size.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1996 -> 1061 s, shuffle 1.99 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 3.97 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 8729 -> 3957 s, shuffle 15.18 -> 9.02 GB, spill 0.00 -> 0.00 GB, read 31.30 -> 23.77 GB, longest task 63 -> 42 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1886 -> 948 s, shuffle 1.97 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 3.95 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -73,14 +73,21 @@ class IdMapping(IdSet):
         super().__init__(pairs, column, F.min("new_id").alias("_first_id"))
         self.pairs, self._column = pairs, column
         # Distinct ids cannot make a block hot, so there is no need to sample them.
-        joined = self._joined(pairs, self._blocks if self.is_key else None)
-        self._is_consecutive = joined.where(~self._counted().eqNullSafe(F.col("new_id"))).isEmpty()
-
-    def _counted(self) -> Column:
-        lower_bits = F.bitwise_not(self._shifted(-1))
-        masks = [F.when(self._word > index, -1).when(self._word == index, lower_bits) for index in range(len(_WORDS))]
-        lower_ids = sum(F.bit_count(mask.otherwise(0).bitwiseAND(F.col(word))) for mask, word in zip(masks, _WORDS))
-        return F.when(self._holds(), F.try_add("_first_id", lower_ids))
+        counted = self._counted(pairs, self._blocks if self.is_key else None)
+        self._is_consecutive = counted.where(~F.equal_null("_counted", "new_id")).isEmpty()
+
+    def _counted(self, rows: DataFrame, keys_like: DataFrame | None) -> DataFrame:
+        """Add ``_counted``, the block's first new id plus its number of lower ids; null for an unknown id.
+
+        The id's word is picked once, as a column. Picked at every use, it makes more code than the JVM compiles.
+        """
+        index, own_word = F.col("_index"), F.col("_own_word")
+        joined = self._joined(rows, keys_like).withColumn("_index", self._word)
+        joined = joined.withColumn("_own_word", F.get(F.array(*_WORDS), index))
+        in_own_word = F.bit_count(own_word.bitwiseAND(F.bitwise_not(self._shifted(-1))))
+        in_others = [F.when(index > place, F.bit_count(word)).otherwise(0) for place, word in enumerate(_WORDS[:-1])]
+        new_id = F.try_add("_first_id", sum(in_others, in_own_word))
+        return joined.withColumn("_counted", F.when(F.getbit(own_word, self._bit) == 1, new_id))
 
     def definition(self) -> DataFrame:
         """The smallest table from which all pairs follow."""
@@ -96,7 +103,7 @@ class IdMapping(IdSet):
     def translate(self, rows: DataFrame, *, keys_like: DataFrame | None = None) -> DataFrame:
         """The rows with each id replaced by its new one, or by null if it has none."""
         if self._is_consecutive:
-            joined, new_id = self._joined(rows, keys_like), self._counted()
+            joined, new_id = self._counted(rows, keys_like), F.col("_counted")
         else:
             joined, new_id = lookup(rows, self.pairs, self._column, "left", keys_like=keys_like), F.col("new_id")
         return joined.withColumn(self._column, new_id).select(rows.columns)
